@@ -1,13 +1,15 @@
 """Watching the feeds: failed requests, quota, missed polls, changing fields and lost teams."""
 
 from collections.abc import Sequence
+from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fairline.functions.names import team_key
-from fairline.functions.times import hour_start, snapshot_date
+from fairline.functions.times import HOUR, hour_start, snapshot_date
 from fairline.models.mart import WORLD_CUP, Race, book_slice, team_markets
+from fairline.models.odds import market_entries
 from fairline.operators.ranking import stack
 from fairline.sources.feeds import DETAIL_LENGTH, MARKETS, ODDS
 
@@ -150,3 +152,44 @@ def unmatched_teams(odds: DataFrame, markets: DataFrame, race: Race = WORLD_CUP)
             "IF(both_polled, 'no_name_match', 'no_snapshot') AS reason",
         )
     )
+
+
+def load_lateness(events: DataFrame, markets: DataFrame, late_after: timedelta = HOUR) -> DataFrame:
+    """Per feed and day, how many runs reached bronze late or more than once.
+
+    ``settled_at`` is the day's last load, until which its figures in gold could still change.
+    """
+    loads = stack(
+        rows.select(F.lit(feed.name).alias("feed"), "snapshot_ts", "loaded_at")
+        for feed, rows in ((ODDS, events), (MARKETS, markets))
+    )
+    runs = loads.groupBy("feed", "snapshot_ts").agg(
+        F.min("loaded_at").alias("first_load"), F.max("loaded_at").alias("last_load")
+    )
+    delay = F.expr("first_load - snapshot_ts")
+    return runs.groupBy("feed", snapshot_date()).agg(
+        F.count("*").alias("runs"),
+        F.count_if(delay > late_after).alias("late_runs"),
+        F.expr("count_if(last_load > first_load) AS reloaded_runs"),
+        F.max(delay).cast("bigint").alias("max_delay_seconds"),
+        F.max("last_load").alias("settled_at"),
+    )
+
+
+def quote_staleness(events: DataFrame, stale_after: timedelta = HOUR) -> DataFrame:
+    """Per day and bookmaker, how old its books already were when they were polled.
+
+    Stale prices make for false divergence and for arbitrage that nobody can take.
+    """
+    age = F.expr("snapshot_ts - last_update")
+    return (
+        market_entries(events)
+        .where("bookmaker IS NOT NULL AND last_update IS NOT NULL")
+        .groupBy(snapshot_date(), "bookmaker")
+        .agg(
+            F.count("*").alias("books"),
+            F.count_if(age > stale_after).alias("stale_books"),
+            F.avg(age.cast("bigint")).alias("mean_age_seconds"),
+            F.max(age).cast("bigint").alias("max_age_seconds"),
+        )
+    )

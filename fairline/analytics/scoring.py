@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from fairline.models.competitions import CONTENDER
 from fairline.models.markets import usable_markets
 from fairline.models.matches import SIDES
 from fairline.operators.ranking import top_per_group
@@ -89,3 +90,28 @@ def bookmaker_brier_scores(closing: DataFrame, results: DataFrame) -> DataFrame:
             F.avg(F.expr(winner_prob)).alias("mean_winner_prob"),
         )
     )
+
+
+def source_accuracy(divergence: DataFrame, lookup: DataFrame, resolutions: DataFrame) -> DataFrame:
+    """Who was right when they disagreed: each bookmaker's Brier score next to the market's.
+
+    Both are scored on the same rows of ``competition_divergence``: the days before a contender's
+    market, found through the ``title_lookup``, was ruled on. A contender whose markets were ruled
+    both ways is left out.
+    """
+    outcomes = (
+        lookup.join(market_results(resolutions), "market_id")
+        .groupBy(*CONTENDER)
+        .agg(F.avg("result").alias("result"), F.to_date(F.min("resolved_at")).alias("ruled_on"))
+        .where("result IN (0, 1)")
+    )
+    return (
+        divergence.join(outcomes, list(CONTENDER))
+        .where("snapshot_date < ruled_on")
+        .groupBy("competition", "bookmaker")
+        .agg(
+            F.count("*").alias("forecasts"),
+            F.expr("avg(pow(bookmaker_prob - result, 2)) AS bookmaker_brier"),
+            F.expr("avg(pow(market_prob - result, 2)) AS market_brier"),
+        )
+    )

@@ -1,5 +1,7 @@
 """Team names: reading them from questions, and making spellings comparable."""
 
+import unicodedata
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -11,12 +13,25 @@ WORLD_CUP_PATTERN = "Will (.+) win the 2026 FIFA World Cup"
 # The space and the no-break space.
 PADDING = " \u00a0"
 
+# Each accented Latin letter with the plain letter that Unicode composes it from.
+PLAIN_LETTERS = {
+    letter: unicodedata.normalize("NFD", letter)[0]
+    for letter in map(chr, range(0xC0, 0x250))
+    if letter.islower() and not unicodedata.is_normalized("NFD", letter)
+}
+
 
 def team_key(name: ColumnOrName) -> Column:
     """The key on which names are joined: lower case and unpadded, with accents kept."""
     return F.lower(F.btrim(name, F.lit(PADDING)))
 
 
+def plain_spelling(key: ColumnOrName) -> Column:
+    """A team key without accents and punctuation, for comparing spellings loosely."""
+    plain = F.translate(key, "".join(PLAIN_LETTERS), "".join(PLAIN_LETTERS.values()))
+    return F.trim(F.regexp_replace(plain, r"[^\p{L}\p{N}]+", " "))
+
+
 def extract_team(question: ColumnOrName, pattern: str = WORLD_CUP_PATTERN) -> Column:
     """Group 1 of the first match of ``pattern``, untrimmed; null without a match."""
     # With (?d), a dot matches everything but a line feed.

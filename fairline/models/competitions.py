@@ -30,14 +30,22 @@ def title_quotes(events: DataFrame, bookmaker: str | None = None) -> DataFrame:
     return quotes if bookmaker is None else quotes.where(F.col("bookmaker") == bookmaker)
 
 
-def competition_divergence(events: DataFrame, markets: DataFrame) -> DataFrame:
-    """Mean fair probability against mean Yes price, per day, competition, bookmaker and team."""
-    book = (
-        title_quotes(events)
-        .groupBy(snapshot_date(), *CONTENDER, "bookmaker")
-        .agg(F.avg("fair_probability").alias("bookmaker_prob"))
-    )
-    return book.join(daily_title_prices(markets), ["snapshot_date", *CONTENDER]).selectExpr(
+def title_lookup(markets: DataFrame) -> DataFrame:
+    """Which contender each title market is about, over all of bronze."""
+    return title_markets(markets).select("market_id", *CONTENDER).distinct()
+
+
+def competition_divergence(
+    events: DataFrame, markets: DataFrame, aliases: DataFrame | None = None
+) -> DataFrame:
+    """Mean fair probability against mean Yes price, per day, competition, bookmaker and team.
+
+    ``aliases`` may give a contender a ``canonical_name``, under which its spellings are merged.
+    """
+    book = _daily_mean(title_quotes(events), "fair_probability", aliases, "bookmaker")
+    book = book.withColumnRenamed("mean", "bookmaker_prob")
+    market = daily_title_prices(markets, aliases)
+    return book.join(market, ["snapshot_date", *CONTENDER]).selectExpr(
         "snapshot_date",
         "competition",
         "bookmaker",
@@ -48,10 +56,24 @@ def competition_divergence(events: DataFrame, markets: DataFrame) -> DataFrame:
     )
 
 
-def daily_title_prices(markets: DataFrame) -> DataFrame:
+def daily_title_prices(markets: DataFrame, aliases: DataFrame | None = None) -> DataFrame:
     """The mean Yes price, as ``market_prob``, per day, competition and team."""
-    mean = F.avg("yes_price").alias("market_prob")
-    return title_markets(markets).groupBy(snapshot_date(), *CONTENDER).agg(mean)
+    daily = _daily_mean(title_markets(markets), "yes_price", aliases)
+    return daily.withColumnRenamed("mean", "market_prob")
+
+
+def _daily_mean(rows: DataFrame, value: str, aliases: DataFrame | None, *by: str) -> DataFrame:
+    groups = rows.groupBy(snapshot_date(), *CONTENDER, *by)
+    if aliases is None:
+        return groups.agg(F.avg(value).alias("mean"))
+    # Each spelling is summed first, so that only the sums have to be joined with the aliases.
+    return (
+        groups.agg(F.sum(value).alias("total"), F.count("*").alias("observations"))
+        .join(aliases, list(CONTENDER), "left")
+        .withColumn("team_key", F.coalesce("canonical_name", "team_key"))
+        .groupBy("snapshot_date", *CONTENDER, *by)
+        .agg(F.expr("sum(total) / sum(observations) AS mean"))
+    )
 
 
 def bookmaker_points(events: DataFrame, bookmaker: str = WORLD_CUP.bookmaker) -> DataFrame:

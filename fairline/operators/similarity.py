@@ -88,10 +88,17 @@ def cosine_pairs(
 ) -> DataFrame:
     """The pairs of one group whose sparse vectors have a cosine of at least ``threshold``.
 
-    Input and result are as for ``jaccard_pairs``, with a positive ``weight`` for each feature.
+    Input and result are as for ``jaccard_pairs``, but each feature has a positive ``weight`` and
+    each pair is listed once. Weights are first divided by the square root of the number of the
+    group's items that have the feature, so that what sets an item apart counts most.
     """
-    vectors = _rare_first(features, groups, "weight").withColumn(
-        "energy", F.expr("aggregate(features, 0D, (sum, f) -> sum + f.weight * f.weight)")
+    damped = F.transform(
+        "features", lambda f: f.withField("weight", f["weight"] / F.sqrt(f["frequency"]))
+    )
+    vectors = (
+        _rare_first(features, groups, "weight")
+        .withColumn("features", damped)
+        .withColumn("energy", F.expr("aggregate(features.weight, 0D, (sum, w) -> sum + w * w)"))
     )
     # The prefix ends once the rest of the vector is too short to reach the threshold by itself.
     spare = F.col("energy") * (1 - threshold**2 + TOLERANCE)
@@ -104,21 +111,32 @@ def cosine_pairs(
         ),
         lambda seen: seen["length"],
     )
-    items = vectors.withColumns(
-        {
-            "prefix": F.slice("features", 1, prefix_length),
-            "features": F.map_from_arrays("features.feature", "features.weight"),
-        }
+    items = materialize(
+        vectors.withColumns(
+            {
+                "prefix": F.slice("features", 1, prefix_length),
+                "vector": F.expr(
+                    "map_from_arrays(features.feature,"
+                    " transform(features.weight, w -> w / sqrt(energy)))"
+                ),
+            }
+        ).drop("features", "energy")
+    )
+    candidates = (
+        _sharing_a_prefix(items.drop("vector"), groups, left, right)
+        .selectExpr(*groups, "a.name", "b.name AS other_name")
+        .distinct()
     )
-    cosine = F.expr("""
-        aggregate(
-            array_intersect(map_keys(a.features), map_keys(b.features)),
-            0D,
-            (sum, feature) -> sum + a.features[feature] * b.features[feature]
-        ) / sqrt(a.energy * b.energy)
-    """)
+    lefts = items.where(left).select(*groups, "name", "vector")
+    rights = items.where(right).selectExpr(*groups, "name AS other_name", "vector AS other")
+    cosine = F.expr("""aggregate(
+        map_values(map_zip_with(vector, other, (feature, x, y) -> coalesce(x * y, 0))),
+        0D,
+        (sum, product) -> sum + product
+    )""")
     return (
-        _sharing_a_prefix(materialize(items), groups, left, right)
-        .select(*groups, "a.name", F.col("b.name").alias("other_name"), cosine.alias("similarity"))
+        candidates.join(lefts, [*groups, "name"])
+        .join(rights, [*groups, "other_name"])
+        .select(*groups, "name", "other_name", F.least(cosine, F.lit(1.0)).alias("similarity"))
         .where(F.col("similarity") >= threshold)
     )

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from fairline.analytics import lines, margins, scoring
+from fairline.analytics import lines, margins, scoring, value
 from fairline.models import matches, odds
 from fairline.sources.tables import read_odds, read_table
 
@@ -61,3 +61,14 @@ def bookmaker_brier_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """How well each bookmaker's closing lines foretold the results, per sport."""
     results = read_table(spark, data_dir, "match_results")
     return scoring.bookmaker_brier_scores(closing_lines(spark, data_dir), results)
+
+
+def value_bets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The pre-match prices that beat the other bookmakers' consensus, with edge and stake."""
+    return value.value_bets(matches.match_odds(read_odds(spark, data_dir)))
+
+
+def value_bet_returns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What backing every value bet was expected to return at each bookmaker, and what it did."""
+    results = read_table(spark, data_dir, "match_results")
+    return value.value_bet_returns(value_bets(spark, data_dir), results)

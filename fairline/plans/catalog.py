@@ -11,16 +11,29 @@ from fairline.plans import (
     bookmakers,
     checks,
     comparisons,
+    fitted,
     ingestion,
     layers,
     markets,
     serving,
+    steps,
     streams,
 )
 
 Query = Callable[[SparkSession, str], DataFrame]
 
-AREAS = (ingestion, layers, checks, serving, bookmakers, markets, comparisons, streams)
+AREAS = (
+    ingestion,
+    layers,
+    steps,
+    checks,
+    serving,
+    bookmakers,
+    markets,
+    comparisons,
+    fitted,
+    streams,
+)
 
 SQL_FOLDER = resources.files("fairline.plans") / "sql"
 

@@ -8,8 +8,9 @@ from fairline.models.markets import silver_markets
 from fairline.models.mart import divergence_mart
 from fairline.models.odds import flatten_odds, silver_odds, with_implied_probability
 from fairline.operators.nesting import broken_links
+from fairline.operators.ranking import stack
 from fairline.sources.evolution import element_fields
-from fairline.sources.feeds import MARKETS
+from fairline.sources.feeds import FEEDS, MARKETS
 from fairline.sources.tables import read_feeds, read_markets, read_odds, read_split_odds, read_table
 
 
@@ -86,3 +87,18 @@ def feed_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fields and JSON types that the market feed has delivered, and when."""
     pages = MARKETS.loadable(read_table(spark, data_dir, "market_responses"))
     return monitoring.schema_drift(element_fields(pages))
+
+
+def load_issues(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The responses that loading skips or that fail their run, cut-off bodies included."""
+    return stack(feed.issues(read_table(spark, data_dir, feed.response_table)) for feed in FEEDS)
+
+
+def load_lateness(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many runs of each day reached bronze late or twice, and when the day was complete."""
+    return monitoring.load_lateness(*read_feeds(spark, data_dir))
+
+
+def quote_staleness(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How old each bookmaker's prices already were when they were polled, per day."""
+    return monitoring.quote_staleness(read_odds(spark, data_dir))

@@ -2,9 +2,10 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from fairline.analytics import news, signals, spellings
+from fairline.analytics import briefing, news, races, scoring, signals, spellings
 from fairline.jobs import merges
 from fairline.models import competitions
+from fairline.session import materialize
 from fairline.sources.tables import read_feeds, read_markets, read_table
 from fairline.sources.warehouse import Warehouse
 
@@ -51,6 +52,16 @@ def lead_lag_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
     return signals.lead_lag_correlation(_divergence(spark, data_dir))
 
 
+def daily_briefing(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A headline and a short briefing on each title race for each day."""
+    events, markets = read_feeds(spark, data_dir)
+    return briefing.daily_briefing(
+        races.race_deltas(markets),
+        competitions.competition_divergence(events, markets),
+        briefing.race_margins(events),
+    )
+
+
 def news_price_impact(spark: SparkSession, data_dir: str) -> DataFrame:
     """The move in a team's market price over the day after each article about it."""
     points = competitions.market_points(read_markets(spark, data_dir))
@@ -72,3 +83,18 @@ def team_name_matches(spark: SparkSession, data_dir: str) -> DataFrame:
 def team_name_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """All spellings of a team, across bookmakers and markets, under one canonical name."""
     return spellings.team_name_clusters(*read_feeds(spark, data_dir))
+
+
+def aliased_divergence(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily divergence with each team's spellings merged, which recovers the unmatched teams."""
+    aliases = materialize(team_name_clusters(spark, data_dir))
+    return competitions.competition_divergence(*read_feeds(spark, data_dir), aliases)
+
+
+def source_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each bookmaker or the market foretold the settled title markets better."""
+    return scoring.source_accuracy(
+        _divergence(spark, data_dir),
+        competitions.title_lookup(read_markets(spark, data_dir)),
+        read_table(spark, data_dir, "market_resolutions"),
+    )

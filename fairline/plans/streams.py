@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from fairline.jobs.build import mart_table
 from fairline.jobs.ingest import append_bronze
+from fairline.models.competitions import title_lookup
 from fairline.operators.ranking import stack
 from fairline.session import run_together
 from fairline.sources.feeds import MARKETS, ODDS
@@ -74,8 +75,7 @@ def divergence_mart_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 def live_divergence_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare every streamed trade on a title market with the streamed odds then in force."""
     warehouse = Warehouse.scratch(spark)
-    titles = divergence.title_lookup(read_markets(spark, data_dir))
-    lookup = warehouse.write("silver", "title_lookup", titles)
+    lookup = warehouse.write("silver", "title_lookup", title_lookup(read_markets(spark, data_dir)))
     odds_loads = deliveries(read_odds(spark, data_dir), "loaded_at")
     for events, trades in zip(odds_loads, _tick_deliveries(spark, data_dir), strict=True):
         run_together(
