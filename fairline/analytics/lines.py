@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from fairline.functions.names import team_key
 from fairline.functions.numbers import TOLERANCE
+from fairline.functions.times import HOUR
 from fairline.models.matches import SIDE_PROBABILITIES, SIDES
 from fairline.models.odds import flatten_odds, remove_vig, valid_odds
 from fairline.operators.ranking import greatest_per_key
@@ -20,10 +21,16 @@ def line_points(events: DataFrame) -> DataFrame:
     return quotes.groupBy(*LINE, "snapshot_ts").agg(F.max("decimal_odds").alias("decimal_odds"))
 
 
-def price_intervals(points: DataFrame) -> DataFrame:
-    """The periods in which each line kept one price, from ``line_points``."""
-    intervals = value_intervals(points, LINE, "snapshot_ts", "decimal_odds")
-    return intervals.withColumnRenamed("points", "snapshots")
+def price_intervals(events: DataFrame, earlier: DataFrame | None = None) -> DataFrame:
+    """The periods in which each line kept one price, with their number of ``snapshots``.
+
+    ``earlier`` may hold the pieces of known intervals that lead up to ``events``, one per row.
+    """
+    points = line_points(events).withColumn("weight", F.lit(1))
+    if earlier is not None:
+        points = points.unionByName(earlier)
+    intervals = value_intervals(points, LINE, "snapshot_ts", "decimal_odds", HOUR)
+    return intervals.withColumnRenamed("weight", "snapshots")
 
 
 def line_movement(events: DataFrame) -> DataFrame:
@@ -55,11 +62,13 @@ def bookmaker_consensus(events: DataFrame) -> DataFrame:
         .groupBy(*outcome, "bookmaker")
         .agg(F.avg("fair_probability").alias("opinion"))
     )
-    return opinions.groupBy(*outcome).agg(
-        F.count("*").alias("bookmakers"),
-        F.median("opinion").alias("median_prob"),
-        F.min("opinion").alias("min_prob"),
-        F.max("opinion").alias("max_prob"),
+    in_order = opinions.groupBy(*outcome).agg(F.sort_array(F.collect_list("opinion")).alias("p"))
+    return in_order.selectExpr(
+        *outcome,
+        "bigint(size(p)) AS bookmakers",
+        "(p[int((size(p) - 1) / 2)] + p[int(size(p) / 2)]) / 2 AS median_prob",
+        "array_min(p) AS min_prob",
+        "array_max(p) AS max_prob",
     )
 
 

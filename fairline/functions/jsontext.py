@@ -3,34 +3,42 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from fairline.functions.columns import ColumnOrName
+from fairline.functions.columns import ColumnOrName, as_column
 from fairline.functions.numbers import safe_double
 
 STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 # The form in which nearly every price pair arrives, such as ["0.41", "0.59"].
-PLAIN_PAIR = r'\A\["(\d\.\d+)", "(\d\.\d+)"\]\z'
+PLAIN_PAIR = r'\A\["\d\.\d+", "\d\.\d+"\]\z'
+
+
+def _enclosed(text: ColumnOrName) -> Column:
+    """Spark stops reading after the first JSON value. Enclosing that exposes trailing junk."""
+    return F.concat(F.lit('[{"value":'), text, F.lit("}]"))
 
 
 def json_element(text: ColumnOrName, index: int) -> Column:
     """Element ``index`` (from 0) of a JSON array as text; null if absent or malformed."""
-    # Spark stops reading after the first JSON value. Enclosing it exposes trailing junk.
-    enclosed = F.concat(F.lit('[{"value":'), text, F.lit("}]"))
-    return F.try_variant_get(F.try_parse_json(enclosed), f"$[0].value[{index}]", "string")
+    return F.try_variant_get(F.try_parse_json(_enclosed(text)), f"$[0].value[{index}]", "string")
 
 
 def pair_price(text: ColumnOrName, index: int) -> Column:
     """The first (0) or second (1) price of a JSON array, quoted or not; otherwise null.
 
-    The usual form is read with one regular expression; only the rest pays for a JSON parser.
+    The usual form is cut at its quotation marks; only the rest pays for a JSON parser.
     """
-    plain = F.regexp_extract(text, PLAIN_PAIR, index + 1).try_cast("double")
-    return F.coalesce(plain, safe_double(json_element(text, index)))
+    quoted = F.substring_index(F.substring_index(text, '"', 2 * index + 2), '"', -1)
+    plain = F.when(as_column(text).rlike(PLAIN_PAIR), quoted.try_cast("double"))
+    return plain.otherwise(safe_double(json_element(text, index)))
+
+
+def has_pair_price(text: ColumnOrName, index: int) -> Column:
+    """Whether ``pair_price`` gives a number; a cheaper filter than reading that number."""
+    return as_column(text).rlike(PLAIN_PAIR) | safe_double(json_element(text, index)).isNotNull()
 
 
 def is_object_array(text: ColumnOrName) -> Column:
     """Whether a text is, from start to end, a well-formed JSON array of objects. Never null."""
-    enclosed = F.concat(F.lit('[{"value":'), text, F.lit("}]"))
-    parsed = F.from_json(enclosed, "array<struct<value: array<struct<>>>>", STRICT_JSON)
+    parsed = F.from_json(_enclosed(text), "array<struct<value: array<struct<>>>>", STRICT_JSON)
     elements = F.get(parsed, 0)["value"]
     return F.coalesce(F.forall(elements, lambda element: element.isNotNull()), F.lit(False))

@@ -6,9 +6,9 @@ from datetime import date, datetime, time
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fairline.analytics.lines import LINE, line_points, price_intervals
+from fairline.analytics.lines import LINE, price_intervals
 from fairline.analytics.signals import SERIES
-from fairline.functions.times import DAY, snapshot_date, utc_literal
+from fairline.functions.times import DAY, hour_start, snapshot_date, utc_literal
 from fairline.jobs.build import mart_table
 from fairline.models.mart import WORLD_CUP, Race, mart_from_bronze
 from fairline.operators.ranking import stack
@@ -26,9 +26,11 @@ CATALOG_RECENCY = ("last_seen", "loaded_at", "volume_num", "question", "outcome_
 INTERVAL_SCHEMA = """
     event_id STRING, bookmaker STRING, market_type STRING, outcome_name STRING,
     valid_from TIMESTAMP_NTZ, valid_to TIMESTAMP_NTZ, decimal_odds DOUBLE, snapshots BIGINT,
-    closed_on DATE
+    pieces ARRAY<STRUCT<snapshot_ts: TIMESTAMP_NTZ, weight: BIGINT>>, closed_on DATE
 """
 
+STILL_OPEN = "9999-12-31"
+
 ALERT_COLUMNS = """
     competition STRING, bookmaker STRING, team_key STRING, snapshot_date DATE,
     alert_number BIGINT, market_prob DOUBLE, divergence DOUBLE
@@ -104,33 +106,29 @@ def interval_table(warehouse: Warehouse) -> Table:
 def merge_price_intervals(
     warehouse: Warehouse, load: DataFrame, history: DataFrame, load_id: str | None = None
 ) -> None:
-    """Extend, close or split the stored intervals of the lines that a load of odds quotes.
+    """Extend, close or split the stored intervals of the events in a load of odds.
 
-    ``history`` is all bronze odds so far, the load included. An interval does not record where
-    its snapshots lie, so each line is traced again from the start of the interval that was in
-    force just before the line's earliest new quote. Older intervals are kept as they are.
+    ``history`` is all bronze odds so far, the load included. Each event is wound back to the hour
+    of its earliest new snapshot and traced again from there. Older bronze rows are not read: an
+    interval that reaches into that hour is continued from its stored pieces.
     """
-    touched = materialize(line_points(load).groupBy(*LINE).agg(F.min("snapshot_ts").alias("since")))
-    first_day = touched.agg(F.to_date(F.min("since"))).first()[0]
+    since = hour_start(F.min("snapshot_ts")).alias("since")
+    rewinds = materialize(load.groupBy("event_id").agg(since))
+    first_day = rewinds.agg(F.to_date(F.min("since"))).first()[0]
     if first_day is None:
         return
     table = interval_table(warehouse)
     stored = table.read().where(F.col("closed_on") >= first_day)
-    reached = F.expr("since IS NOT NULL AND (valid_to IS NULL OR valid_to >= since)")
-
-    restarts = materialize(
-        touched.join(stored, list(LINE), "left")
-        .where(reached)
-        .groupBy(*LINE)
-        .agg(F.min(F.least("since", "valid_from")).alias("restart"))
-    )
-    restart_day = restarts.agg(F.to_date(F.min("restart"))).first()[0]
-    points = line_points(between_days(history, restart_day)).join(restarts, list(LINE))
-    retraced = price_intervals(points.where("snapshot_ts >= restart")).withColumn(
-        "closed_on", F.coalesce(F.to_date("valid_to"), F.lit(date.max))
-    )
-    kept = stored.join(touched, list(LINE), "left").where(~reached)
-    table.merge(stack([kept, retraced]), load_id, covers=partition_values(stored, "closed_on"))
+    judged = stored.join(rewinds, "event_id", "left")
+    reopened = F.expr("since IS NOT NULL AND (valid_to IS NULL OR valid_to >= since)")
+
+    pieces = judged.where(reopened).select(*LINE, "decimal_odds", "since", F.inline("pieces"))
+    recent = between_days(history, first_day).join(rewinds, "event_id")
+    retraced = price_intervals(
+        recent.where("snapshot_ts >= since"), pieces.where("snapshot_ts < since").drop("since")
+    ).withColumn("closed_on", F.coalesce(F.to_date("valid_to"), F.lit(STILL_OPEN).cast("date")))
+    merged = stack([judged.where(~reopened), retraced])
+    table.merge(merged, load_id, covers=partition_values(stored, "closed_on"))
 
 
 def prices_at(warehouse: Warehouse, moment: datetime) -> DataFrame:
@@ -138,7 +136,7 @@ def prices_at(warehouse: Warehouse, moment: datetime) -> DataFrame:
     at = utc_literal(moment)
     later = interval_table(warehouse).read().where(F.col("closed_on") >= F.to_date(at))
     in_force = (F.col("valid_from") <= at) & (F.isnull("valid_to") | (F.col("valid_to") > at))
-    return later.where(in_force).drop("closed_on")
+    return later.where(in_force).drop("pieces", "closed_on")
 
 
 def alert_history(warehouse: Warehouse) -> Log:

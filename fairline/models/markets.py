@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fairline.functions.jsontext import pair_price
+from fairline.functions.jsontext import has_pair_price, pair_price
 from fairline.functions.names import WORLD_CUP_PATTERN, extract_team, team_key
 
 # The labels of a Yes/No market, exactly as the feed writes them.
@@ -45,14 +45,13 @@ def binary_markets(markets: DataFrame) -> DataFrame:
 
 def priced_markets(binary: DataFrame) -> DataFrame:
     """Add ``yes_price`` and ``no_price`` to Yes/No markets, and drop those without the former."""
-    priced = binary.withColumns(
+    return binary.where(has_pair_price("outcome_prices", 0)).withColumns(
         {
             "outcome_yes_label": F.lit("Yes"),
             "yes_price": pair_price("outcome_prices", 0),
             "no_price": pair_price("outcome_prices", 1),
         }
     )
-    return priced.where("yes_price IS NOT NULL")
 
 
 def usable_markets(markets: DataFrame) -> DataFrame:

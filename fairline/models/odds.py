@@ -10,7 +10,8 @@ Everything here but the join of linked tables works within one stored row and ne
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
+
+from fairline.functions.power import power_exponent
 
 SILVER_ODDS_COLUMNS = (
     "snapshot_ts",
@@ -125,46 +126,14 @@ def remove_vig(events: DataFrame) -> DataFrame:
     )
 
 
-# Newton's method for the k at which ln(sum(exp(k * log))) is 0, given a book's log probabilities.
-# That function is convex and falling, and the first guess lies below its root by the inequality of
-# the means. So every step moves up, and a step that barely does marks convergence.
-POWER_EXPONENT = """
-    aggregate(
-        sequence(1, 48),
-        named_struct(
-            'k', -ln(size(logs)) * size(logs) / aggregate(logs, 0D, (sum, log) -> sum + log),
-            'done', false
-        ),
-        (guess, step) -> IF(guess.done, guess, aggregate(
-            logs,
-            named_struct('total', 0D, 'slope', 0D),
-            (sums, log) -> named_struct(
-                'total', sums.total + exp(guess.k * log),
-                'slope', sums.slope - exp(guess.k * log) * log
-            ),
-            sums -> named_struct(
-                'k', guess.k + ln(sums.total) * sums.total / sums.slope,
-                'done', ln(sums.total) * sums.total / sums.slope < 1e-8 * guess.k
-            )
-        )),
-        guess -> guess.k
-    )
-"""
-
-
 def remove_vig_power(events: DataFrame) -> DataFrame:
     """Remove the margin by raising a book's probabilities to the power that makes them sum to 1.
 
     This takes more from long shots than scaling does, which is where bookmakers load their margin.
     A book needs two valid quotes to have such an ``exponent``; smaller ones give no rows.
     """
-    logs = F.expr("transform(filter(outcomes.price, price -> price > 1), price -> -ln(price))")
-    solved = (
-        books(events)
-        .where("quotes >= 2")
-        .withColumn("logs", logs)
-        .withColumn("exponent", F.expr(POWER_EXPONENT))
-    )
+    exponent = power_exponent("outcomes.price")
+    solved = books(events).where("quotes >= 2").withColumn("exponent", exponent)
     return with_implied_probability(valid_odds(entry_quotes(solved))).selectExpr(
         "event_id",
         "snapshot_ts",

@@ -22,66 +22,83 @@ SEARCH_WIDTHS = (HOUR, timedelta(minutes=1), timedelta(seconds=1))
 LEAF_POINTS = 256
 
 
+def _divided(rows: DataFrame, keys: Sequence[str], part: Column) -> tuple[DataFrame, list[str]]:
+    """Add the columns that name a part of a series, and list them for use in a window.
+
+    A hash comes first, because Spark sorts much faster by a number than by long, similar texts.
+    """
+    parts = rows.withColumn("_part", part).withColumn("_hash", F.xxhash64(*keys, "_part"))
+    return parts, ["_hash", "_part", *keys]
+
+
+def _edges_together(at_edge: Column) -> Column:
+    """The part that collects a series' edge rows; every other row stays in its slice."""
+    return F.when(~at_edge, F.col("_part"))
+
+
 def with_previous(
     points: DataFrame, keys: Sequence[str], time: str, value: str, width: timedelta = HOUR
 ) -> DataFrame:
     """Add ``previous_<value>``, the non-null value at the series' previous time, however old."""
     name = f"previous_{value}"
-    in_slice = Window.partitionBy(*keys, "_slice").orderBy(time)
-    inner = points.withColumn("_slice", time_slice(time, width)).withColumns(
-        {name: F.lag(value).over(in_slice), "_next": F.lead(time).over(in_slice)}
-    )
-    in_lane = Window.partitionBy(*keys, _lane(F.isnull(name) | F.isnull("_next"))).orderBy(time)
-    stitched = inner.withColumn(name, F.coalesce(name, F.lag(value).over(in_lane)))
-    return stitched.drop("_slice", "_next")
+    sliced, part = _divided(points, keys, time_slice(time, width))
+    in_order = Window.partitionBy(part).orderBy(time)
+    previous = F.lag(value).over(in_order)
+    inner = sliced.withColumns({name: previous, "_next": F.lead(time).over(in_order)})
+    regrouped, _ = _divided(inner, keys, _edges_together(F.isnull(name) | F.isnull("_next")))
+    return regrouped.select(*points.columns, F.coalesce(name, previous).alias(name))
 
 
 def value_intervals(
     points: DataFrame, keys: Sequence[str], time: str, value: str, width: timedelta = HOUR
 ) -> DataFrame:
-    """Collapse consecutive equal values into ``valid_from``, ``valid_to`` and a ``points`` count.
+    """Collapse consecutive equal values into intervals from ``valid_from`` to ``valid_to``.
 
-    ``valid_to`` is where the next interval starts, and null for the last one.
+    ``valid_to`` is where the next interval starts, and null for the last one. Each point has a
+    ``weight``, and an interval has their sum. Its ``pieces`` give its first time and its weight
+    in each slice. They can stand in for its points when the series is traced again.
     """
-    in_slice = Window.partitionBy(*keys, "_slice").orderBy(time)
-    whole_slice = in_slice.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    numbered = points.withColumn("_slice", time_slice(time, width)).withColumns(
-        {
-            "_repeats": F.lag(value).over(in_slice).eqNullSafe(F.col(value)),
-            "_number": F.row_number().over(in_slice),
-            "_end": F.count("*").over(whole_slice) + 1,
-        }
-    )
-    runs = numbered.where("NOT _repeats").withColumns(
-        {
-            "_next": F.lead(time).over(in_slice),
-            "points": F.coalesce(F.lead("_number").over(in_slice), "_end") - F.col("_number"),
-        }
+    sliced, part = _divided(points, keys, time_slice(time, width))
+    in_order = Window.partitionBy(part).orderBy(time)
+    so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    whole = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    repeats = F.lag(value).over(in_order).eqNullSafe(F.col(value))
+    pieces = (
+        sliced.withColumns(
+            {
+                "_repeats": repeats,
+                "_before": F.sum("weight").over(so_far) - F.col("weight"),
+                "_total": F.sum("weight").over(whole),
+            }
+        )
+        .where("NOT _repeats")
+        .withColumns(
+            {
+                "_next": F.lead(time).over(in_order),
+                "weight": F.coalesce(F.lead("_before").over(in_order), "_total") - F.col("_before"),
+            }
+        )
     )
-
-    in_lane = Window.partitionBy(*keys, "_lane").orderBy(time)
-    opens_slice = F.col("_number") == 1
-    continues = opens_slice & F.lag(value).over(in_lane).eqNullSafe(F.col(value))
+    regrouped, _ = _divided(pieces, keys, _edges_together(F.expr("_before = 0 OR _next IS NULL")))
+    continues = repeats & (F.col("_before") == 0)
     return (
-        runs.withColumn("_lane", _lane(opens_slice | F.isnull("_next")))
-        .withColumns(
+        regrouped.withColumns(
             {
                 "_start": F.when(~continues, F.col(time)),
-                "_next": F.coalesce("_next", F.lead(time).over(in_lane)),
+                "_next": F.coalesce("_next", F.lead(time).over(in_order)),
             }
         )
-        .withColumn("valid_from", F.max("_start").over(in_lane))
-        .groupBy(*keys, "_lane", "valid_from", value)
-        .agg(F.max_by("_next", time).alias("valid_to"), F.sum("points").alias("points"))
-        .select(*keys, "valid_from", "valid_to", value, "points")
+        .withColumn("valid_from", F.max("_start").over(so_far))
+        .groupBy(*part, "valid_from", value)
+        .agg(
+            F.max_by("_next", time).alias("valid_to"),
+            F.sum("weight").alias("weight"),
+            F.collect_list(F.struct(time, "weight")).alias("pieces"),
+        )
+        .select(*keys, "valid_from", "valid_to", value, "weight", "pieces")
     )
 
 
-def _lane(at_edge: Column) -> Column:
-    """A partition key that brings a series' edge rows together and leaves the rest by slice."""
-    return F.when(~at_edge, F.col("_slice"))
-
-
 def asof_join(
     probes: DataFrame,
     points: DataFrame,

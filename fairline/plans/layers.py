@@ -114,4 +114,4 @@ def odds_price_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
     for load in deliveries(read_odds(spark, data_dir), "loaded_at"):
         history.append(load)
         merges.merge_price_intervals(warehouse, load, stack(history))
-    return merges.interval_table(warehouse).read().drop("closed_on")
+    return merges.interval_table(warehouse).read().drop("pieces", "closed_on")

@@ -13,7 +13,7 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     if not files.exists(spark, path):
         path = f"{data_dir}/{name}"
     schema = StructType.fromDDL(SCHEMAS[name])
-    return spark.read.schema(schema).parquet(path).to(schema)
+    return spark.read.schema(schema).parquet(path).select(schema.names)
 
 
 def read_odds(spark: SparkSession, data_dir: str) -> DataFrame:
