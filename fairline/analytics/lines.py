@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fairline.functions.names import team_key
-from fairline.functions.numbers import TOLERANCE
+from fairline.functions.numbers import TOLERANCE, middle
 from fairline.functions.times import HOUR
 from fairline.models.matches import SIDE_PROBABILITIES, SIDES
 from fairline.models.odds import flatten_odds, remove_vig, valid_odds
@@ -63,12 +63,12 @@ def bookmaker_consensus(events: DataFrame) -> DataFrame:
         .agg(F.avg("fair_probability").alias("opinion"))
     )
     in_order = opinions.groupBy(*outcome).agg(F.sort_array(F.collect_list("opinion")).alias("p"))
-    return in_order.selectExpr(
+    return in_order.select(
         *outcome,
-        "bigint(size(p)) AS bookmakers",
-        "(p[int((size(p) - 1) / 2)] + p[int(size(p) / 2)]) / 2 AS median_prob",
-        "array_min(p) AS min_prob",
-        "array_max(p) AS max_prob",
+        F.size("p").cast("bigint").alias("bookmakers"),
+        middle("p").alias("median_prob"),
+        F.array_min("p").alias("min_prob"),
+        F.array_max("p").alias("max_prob"),
     )
 
 

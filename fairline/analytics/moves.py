@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from fairline.functions.numbers import TOLERANCE
 from fairline.functions.times import EPOCH, time_slice, utc_literal
 from fairline.operators.ranking import stack
+from fairline.operators.skew import splittable_join
 from fairline.session import materialize
 
 TRADE = ("tick_ts", "tick_id", "price")
@@ -119,13 +120,10 @@ def _fold_alerts(current: DataFrame, trades: DataFrame, rule: MoveRule) -> DataF
 
 def _first_alerts(current: DataFrame, trades: DataFrame, rule: MoveRule) -> DataFrame:
     """Each market's first trade that fires against its current anchor."""
-    # Grouping by the bare id would reuse the join's partitions, and adaptive execution would then
-    # decline to split a hot market among tasks.
-    market = F.struct("market_id", F.col("anchor.price").alias("reference_price")).alias("market")
     return (
-        trades.join(current, "market_id")
+        splittable_join(trades, current, "market_id")
         .where(rule.fires(F.col("anchor"), F.col("trade")))
-        .groupBy(market)
+        .groupBy("market_id", F.col("anchor.price").alias("reference_price"))
         .agg(F.min("trade").alias("alert"))
-        .select("market.*", "alert.*")
+        .select("market_id", "reference_price", "alert.*")
     )

@@ -7,6 +7,7 @@ from fairline.models.competitions import CONTENDER
 from fairline.models.markets import usable_markets
 from fairline.models.matches import SIDES
 from fairline.operators.ranking import top_per_group
+from fairline.operators.skew import splittable_join
 
 
 def _final_rulings(rulings: DataFrame, key: str, time: str, verdict: str) -> DataFrame:
@@ -32,29 +33,17 @@ def match_winners(results: DataFrame) -> DataFrame:
 def market_forecasts(markets: DataFrame, resolutions: DataFrame) -> DataFrame:
     """Every in-range price quoted before its market's ruling, with that ruling."""
     prices = usable_markets(markets).where("yes_price BETWEEN 0 AND 1")
-    return (
-        prices.select("market_id", "snapshot_ts", "yes_price")
-        .join(market_results(resolutions), "market_id")
-        .where("snapshot_ts < resolved_at")
-    )
-
-
-def summarize_forecasts(forecasts: DataFrame, *aggregates: str) -> DataFrame:
-    """Apply SQL aggregates to each market's forecasts, next to the market's ruling."""
-    # Grouping by the bare id would reuse the join's partitions, and adaptive execution would then
-    # decline to split a hot market among tasks.
-    ruling = F.struct("market_id", "resolved_at", "result").alias("ruling")
-    summary = forecasts.groupBy(ruling).agg(*map(F.expr, aggregates))
-    return summary.selectExpr("ruling.*", "* EXCEPT (ruling)")
+    quoted = prices.select("market_id", "snapshot_ts", "yes_price")
+    ruled = splittable_join(quoted, market_results(resolutions), "market_id")
+    return ruled.where("snapshot_ts < resolved_at")
 
 
 def market_brier_scores(forecasts: DataFrame) -> DataFrame:
     """The mean price and Brier score of each resolved market."""
-    return summarize_forecasts(
-        forecasts,
-        "count(*) AS forecasts",
-        "avg(yes_price) AS mean_price",
-        "avg(pow(yes_price - result, 2)) AS brier",
+    return forecasts.groupBy("market_id", "resolved_at", "result").agg(
+        F.count("*").alias("forecasts"),
+        F.avg("yes_price").alias("mean_price"),
+        F.expr("avg(pow(yes_price - result, 2)) AS brier"),
     )
 
 
@@ -70,7 +59,7 @@ def calibration_curve(forecasts: DataFrame) -> DataFrame:
     price_bin = F.expr("least(int(floor(yes_price * 10)), 9) AS price_bin")
     return forecasts.groupBy(horizon, price_bin).agg(
         F.count("*").alias("forecasts"),
-        F.count_distinct(F.struct("market_id")).alias("markets"),
+        F.count_distinct("market_id").alias("markets"),
         F.avg("yes_price").alias("mean_price"),
         F.avg("result").alias("yes_rate"),
         F.expr("avg(pow(yes_price - result, 2)) AS brier"),

@@ -1,4 +1,4 @@
-"""Value bets: prices that beat the other bookmakers' consensus, and whether they paid."""
+"""Value bets: prices that beat the bookmakers' consensus, and whether they paid."""
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -9,12 +9,12 @@ from fairline.models.matches import SIDES
 from fairline.operators.ranking import top_per_group
 
 
-def value_bets(matches: DataFrame, min_edge: float = 0.02, min_rivals: int = 3) -> DataFrame:
+def value_bets(matches: DataFrame, min_edge: float = 0.02, min_bookmakers: int = 4) -> DataFrame:
     """The pre-match prices in ``match_odds`` that are expected to return over ``min_edge``.
 
-    A side's chance is taken to be the mean fair probability of the other bookmakers in the same
-    snapshot. ``kelly_stake`` is the share of a bankroll that would then grow it fastest. The
-    window sees one row per bookmaker.
+    A side's chance is taken to be the bookmakers' median fair probability in the same snapshot.
+    With a mean, one stray price would make everyone else's look generous. ``kelly_stake`` is the
+    share of a bankroll that would then grow it fastest. The window sees one row per bookmaker.
     """
     sides = ", ".join(f"'{side}', {side}_odds, {side}_prob" for side in SIDES)
     quotes = matches.where("snapshot_ts < commence_time").selectExpr(
@@ -25,13 +25,12 @@ def value_bets(matches: DataFrame, min_edge: float = 0.02, min_rivals: int = 3)
         f"stack({len(SIDES)}, {sides}) AS (side, decimal_odds, own_prob)",
     )
     field = Window.partitionBy("event_id", "snapshot_ts", "side")
-    rivals = F.count("*").over(field) - 1
-    consensus = F.try_divide(F.sum("own_prob").over(field) - F.col("own_prob"), rivals)
     return (
         quotes.where("decimal_odds IS NOT NULL")
-        .withColumns({"rivals": rivals, "consensus_prob": consensus})
+        .withColumn("bookmakers", F.count("*").over(field))
+        .withColumn("consensus_prob", F.median("own_prob").over(field))
         .withColumn("edge", F.expr("consensus_prob * decimal_odds - 1"))
-        .where((F.col("rivals") >= min_rivals) & (F.col("edge") > min_edge + TOLERANCE))
+        .where((F.col("bookmakers") >= min_bookmakers) & (F.col("edge") > min_edge + TOLERANCE))
         .selectExpr("* EXCEPT (own_prob)", "edge / (decimal_odds - 1) AS kelly_stake")
     )
 

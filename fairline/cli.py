@@ -126,7 +126,7 @@ class Commands:
 
     @staticmethod
     def _report_issues(issues: DataFrame) -> bool:
-        issues.orderBy("action", "snapshot_ts").drop("load_id").show(SHOWN_ROWS, truncate=60)
+        issues.orderBy("action", "snapshot_ts").show(SHOWN_ROWS, truncate=60)
         return issues.where("action = 'fail'").isEmpty()
 
     @staticmethod

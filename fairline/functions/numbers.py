@@ -32,3 +32,10 @@ def round_probability(value: ColumnOrName, places: int = 4) -> Column:
     scale = 10.0**places
     shifted = F.abs(value) * scale + (0.5 + HALFWAY_TOLERANCE * scale)
     return F.signum(value) * (shifted - shifted % 1) / scale + 0.0
+
+
+def middle(in_order: ColumnOrName) -> Column:
+    """The median of a sorted, non-empty array: for an even length, the mean of the middle two."""
+    size = F.size(in_order)
+    lower, upper = (F.get(in_order, F.shiftright(index, 1)) for index in (size - 1, size))
+    return (lower + upper) / 2

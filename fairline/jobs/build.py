@@ -110,7 +110,7 @@ def build(
         )
     log, load_id = build_log(warehouse), new_load_id()
     log.append(stack([silver_steps, gold_steps]), load_id)
-    return Build(log.read().where(F.col("load_id") == load_id).drop("load_id"), sound)
+    return Build(log.read_load(load_id), sound)
 
 
 def _steps(model: str, rows: DataFrame) -> DataFrame:

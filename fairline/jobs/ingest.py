@@ -41,7 +41,7 @@ def load_issues(warehouse: Warehouse, feed: Feed) -> Log:
 
 def land(warehouse: Warehouse, feed: Feed, responses: DataFrame) -> None:
     """Deliver responses to the landing folder. A delivery holds whole runs."""
-    landing(warehouse, feed).append(responses.select("*", snapshot_date()))
+    landing(warehouse, feed).append(responses.withColumn("snapshot_date", snapshot_date()))
 
 
 def append_bronze(
@@ -63,7 +63,7 @@ def load_responses(
     load_id = load_id or new_load_id()
     report = load_issues(warehouse, feed)
     report.append(feed.issues(responses), load_id)
-    issues = report.read().where(F.col("load_id") == load_id)
+    issues = report.read_load(load_id)
     elements = feed.parse(feed.loadable(responses, issues))
     now = instant_in_utc(F.current_timestamp())
     append_bronze(warehouse, feed, elements.withColumn("loaded_at", now), load_id)

@@ -1,16 +1,16 @@
 """Keeping tables current load by load. Merging the same load twice changes nothing."""
 
-from collections.abc import Collection
-from datetime import date, datetime, time
+from datetime import date, datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fairline.analytics.lines import LINE, price_intervals
 from fairline.analytics.signals import SERIES
-from fairline.functions.times import DAY, hour_start, snapshot_date, utc_literal
+from fairline.functions.times import hour_start, snapshot_date, utc_literal
 from fairline.jobs.build import mart_table
 from fairline.models.mart import WORLD_CUP, Race, mart_from_bronze
+from fairline.operators.days import between_days, on_days
 from fairline.operators.ranking import stack
 from fairline.session import materialize
 from fairline.sources.warehouse import Log, Table, Warehouse, market_bucket, partition_values
@@ -37,22 +37,6 @@ ALERT_COLUMNS = """
 """
 
 
-def between_days(bronze: DataFrame, first: date, last: date | None = None) -> DataFrame:
-    """The bronze rows from day ``first`` through day ``last``, by filters that prune the scan."""
-    rows = bronze.where(F.col("snapshot_ts") >= utc_literal(datetime.combine(first, time())))
-    if last:
-        rows = rows.where(F.col("snapshot_ts") < utc_literal(datetime.combine(last + DAY, time())))
-    if "snapshot_date" in bronze.columns:
-        rows = rows.where(F.col("snapshot_date").between(first, last or date.max))
-    return rows
-
-
-def on_days(bronze: DataFrame, days: Collection[date]) -> DataFrame:
-    """The bronze rows of the given days, of which there is at least one."""
-    day = F.col("snapshot_date") if "snapshot_date" in bronze.columns else F.to_date("snapshot_ts")
-    return between_days(bronze, min(days), max(days)).where(day.isin(list(days)))
-
-
 def merge_mart(
     warehouse: Warehouse,
     events: DataFrame,

@@ -36,9 +36,9 @@ def resolve_names(
 ) -> DataFrame:
     """One row per source, competition and team key, with the ``resolved_name`` it stands for.
 
-    ``matched_by`` is ``exact`` or the view in which the names are most alike, and ``similarity``
-    is their cosine there. All three are null if no view reaches ``threshold``. News tags belong to
-    no competition.
+    ``matched_by`` is ``exact``, ``spelling`` or, for an alias, the view in which the names are
+    most alike; ``similarity`` is their cosine in that view. All three are null if no view reaches
+    ``threshold``. News tags belong to no competition.
     """
     usage, mentions = materialize_all(_usage(events, markets), _mentions(articles))
     standard = materialize(_standard_names(usage))
@@ -55,19 +55,10 @@ def resolve_names(
     )
     variant = F.isnull("is_standard")
     alike = cosine_pairs(vectors, ["competition", "view"], threshold, variant, ~variant)
-    same = standard.selectExpr(*NAME, "name AS other_name", "'exact' AS view", "1D AS similarity")
-    candidates = (
-        stack([alike, same])
-        .groupBy(*NAME, F.col("other_name").alias("resolved_name"))
-        .agg(
-            F.sum("similarity").alias("score"),
-            F.max("similarity").alias("similarity"),
-            F.expr("max_by(view, struct(similarity, view)) AS matched_by"),
-            F.expr("any(view IN ('exact', 'spelling')) AS spelled"),
-        )
-    )
-    unplaced_tags = mentions.selectExpr("'news' AS source", "name")
-    options = stack([_plausible(materialize(spoken.join(candidates, NAME))), spoken, unplaced_tags])
+    matches = _plausible(materialize(spoken.join(_candidates(alike, standard), NAME)))
+
+    # Every name is also entered without a match, which any real match outranks.
+    options = stack([matches, spoken, mentions.selectExpr("'news' AS source", "name")])
     options = options.withColumn("competition", F.expr("IF(source = 'news', NULL, competition)"))
     return greatest_per_key(options, ["source", *NAME], ["spelled", "score"]).select(
         "source", *NAME, "resolved_name", "matched_by", "similarity"
@@ -150,15 +141,36 @@ def _standard_names(usage: DataFrame) -> DataFrame:
 
 
 def _mentions(articles: DataFrame) -> DataFrame:
-    """For each news tag (``name``), how many of its articles hold each ``mention`` or that tag."""
-    found = F.explode(F.array_append(proper_names(article_text()), F.col("team")))
-    return (
-        articles.where("team IS NOT NULL")
-        .select("article_id", team_key("team").alias("name"), found.alias("mention"))
-        .where("name != ''")
-        .groupBy("name", team_key("mention").alias("mention"))
+    """For each news tag (``name``), itself and what most of its articles ``mention`` in its place.
+
+    An article that spells out its own tag says nothing about aliases, whoever else it mentions.
+    """
+    tag, named = team_key("team"), F.transform(proper_names(article_text()), team_key)
+    counts = (
+        articles.where(tag != "")
+        .select("article_id", tag.alias("name"), named.alias("named"))
+        .selectExpr(
+            "article_id",
+            "name",
+            "explode(IF(array_contains(named, name), array(name), named || array(name))) mention",
+        )
+        .groupBy("name", "mention")
         .agg(F.count_distinct("article_id").cast("double").alias("weight"))
     )
+    totals = counts.groupBy("name").agg(F.max("weight").alias("articles"))
+    return counts.join(totals, "name").where("weight > articles / 2").drop("articles")
+
+
+def _candidates(alike: DataFrame, standard: DataFrame) -> DataFrame:
+    """One row per name and standard name that it may stand for, scored over all views."""
+    same = standard.selectExpr(*NAME, "name AS other_name", "'exact' AS view", "1D AS similarity")
+    evidence = "struct(view IN ('exact', 'spelling') AS spelled, similarity, view AS matched_by)"
+    return (
+        stack([alike, same])
+        .groupBy(*NAME, F.col("other_name").alias("resolved_name"))
+        .agg(F.sum("similarity").alias("score"), F.expr(f"max({evidence}) AS best"))
+        .select(*NAME, "resolved_name", "score", "best.*")
+    )
 
 
 def _plausible(options: DataFrame) -> DataFrame:

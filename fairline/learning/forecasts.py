@@ -8,7 +8,7 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fairline.analytics.scoring import match_winners, summarize_forecasts
+from fairline.analytics.scoring import match_winners
 from fairline.functions.times import utc_literal
 from fairline.learning.choice import Feature, fit_choice_model
 from fairline.models.matches import SIDE_PROBABILITIES, SIDES
@@ -40,11 +40,10 @@ def calibrate_prices(forecasts: DataFrame, cutoff: datetime) -> DataFrame:
     The mapping never decreases: should higher prices have come true less often, it is flat. With
     fewer than two different results to learn from, prices are left as they are.
     """
-    last_price = "max_by(yes_price, struct(snapshot_ts, yes_price)) AS last_price"
     markets = materialize(
-        summarize_forecasts(forecasts, last_price).select(
-            "market_id", fold("resolved_at", cutoff).alias("fold"), "last_price", "result"
-        )
+        forecasts.groupBy("market_id", "resolved_at", "result")
+        .agg(F.expr("max_by(yes_price, struct(snapshot_ts, yes_price)) AS last_price"))
+        .select("market_id", fold("resolved_at", cutoff).alias("fold"), "last_price", "result")
     )
     train = markets.where("fold = 'train'").selectExpr("*", "IF(result = 1, 'yes', 'no') AS ruling")
     if not _has_two(train, "result"):

@@ -46,18 +46,20 @@ def team_markets(markets: DataFrame) -> DataFrame:
     return named.selectExpr("snapshot_ts", "world_cup_team AS team", "yes_price")
 
 
+def price_sums(rows: DataFrame, price: str, *keys: str) -> DataFrame:
+    """A price's ``total`` and its number of ``observations`` per day and further keys."""
+    total, observations = F.sum(price).alias("total"), F.count("*").alias("observations")
+    return rows.groupBy(snapshot_date(), *keys).agg(total, observations)
+
+
 def book_sums(book: DataFrame) -> DataFrame:
-    """The ``total`` raw probability and number of ``observations`` per snapshot and spelling."""
-    return book.groupBy(snapshot_date(), "snapshot_ts", "team").agg(
-        F.sum("raw_prob").alias("total"), F.count("*").alias("observations")
-    )
+    """The sums of a ``book_slice`` per snapshot and spelling."""
+    return price_sums(book, "raw_prob", "snapshot_ts", "team")
 
 
 def market_sums(prices: DataFrame) -> DataFrame:
-    """The ``total`` Yes price and number of ``observations`` per day and spelling."""
-    return prices.groupBy(snapshot_date(), "team").agg(
-        F.sum("yes_price").alias("total"), F.count("*").alias("observations")
-    )
+    """The sums of ``team_markets`` per day and spelling."""
+    return price_sums(prices, "yes_price", "team")
 
 
 def bookmaker_daily(sums: DataFrame) -> DataFrame:

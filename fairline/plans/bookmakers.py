@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from fairline.analytics import lines, margins, scoring, value
 from fairline.models import matches, odds
-from fairline.sources.tables import read_odds, read_table
+from fairline.sources.tables import read_odds, read_odds_spread, read_table
 
 
 def remove_vig(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -14,7 +14,7 @@ def remove_vig(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def remove_vig_power(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every quote's probability with the margin removed by the power method."""
-    return odds.remove_vig_power(read_odds(spark, data_dir))
+    return odds.remove_vig_power(read_odds_spread(spark, data_dir))
 
 
 def bookmaker_margins(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -29,32 +29,32 @@ def margin_quantiles_approx(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def back_lay_spread(spark: SparkSession, data_dir: str) -> DataFrame:
     """The spread between exchanges' back and lay prices."""
-    return margins.back_lay_spread(read_odds(spark, data_dir))
+    return margins.back_lay_spread(read_odds_spread(spark, data_dir))
 
 
 def line_movement(spark: SparkSession, data_dir: str) -> DataFrame:
     """How each bookmaker's price for each outcome moved over the snapshots."""
-    return lines.line_movement(read_odds(spark, data_dir))
+    return lines.line_movement(read_odds_spread(spark, data_dir))
 
 
 def bookmaker_consensus(spark: SparkSession, data_dir: str) -> DataFrame:
     """The median and range of the bookmakers' fair probabilities per outcome and snapshot."""
-    return lines.bookmaker_consensus(read_odds(spark, data_dir))
+    return lines.bookmaker_consensus(read_odds_spread(spark, data_dir))
 
 
 def matchup_cards(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each match at its newest snapshot, with mean probabilities and the favourite."""
-    return lines.matchup_cards(matches.match_odds(read_odds(spark, data_dir)))
+    return lines.matchup_cards(matches.match_odds(read_odds_spread(spark, data_dir)))
 
 
 def arbitrage_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """The best price on each side of every match, and whether together they leave no margin."""
-    return lines.arbitrage_scan(matches.match_odds(read_odds(spark, data_dir)))
+    return lines.arbitrage_scan(matches.match_odds(read_odds_spread(spark, data_dir)))
 
 
 def closing_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each bookmaker's last fair probabilities before each match started."""
-    return matches.closing_lines(matches.match_odds(read_odds(spark, data_dir)))
+    return matches.closing_lines(matches.match_odds(read_odds_spread(spark, data_dir)))
 
 
 def bookmaker_brier_scores(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -64,8 +64,8 @@ def bookmaker_brier_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def value_bets(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The pre-match prices that beat the other bookmakers' consensus, with edge and stake."""
-    return value.value_bets(matches.match_odds(read_odds(spark, data_dir)))
+    """The pre-match prices that beat the bookmakers' consensus, with edge and stake."""
+    return value.value_bets(matches.match_odds(read_odds_spread(spark, data_dir)))
 
 
 def value_bet_returns(spark: SparkSession, data_dir: str) -> DataFrame:

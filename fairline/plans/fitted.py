@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from fairline.analytics.scoring import market_forecasts
 from fairline.learning import articles, embeddings, extraction, forecasts, ratings
 from fairline.plans.bookmakers import closing_lines
-from fairline.sources.tables import read_feeds, read_markets, read_table
+from fairline.sources.tables import read_markets, read_odds_spread, read_table
 
 # What was settled or published before this time is learned from; the rest is held out.
 TRAINING_CUTOFF = datetime(2026, 6, 26)
@@ -50,5 +50,5 @@ def news_event_extraction(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def team_name_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The standard name for every name in odds, markets and news, by embedding similarity."""
-    news = read_table(spark, data_dir, "news_articles")
-    return embeddings.resolve_names(*read_feeds(spark, data_dir), news)
+    events, markets = read_odds_spread(spark, data_dir), read_markets(spark, data_dir)
+    return embeddings.resolve_names(events, markets, read_table(spark, data_dir, "news_articles"))

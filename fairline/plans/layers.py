@@ -13,7 +13,14 @@ from fairline.models.mart import WORLD_CUP, Race, mart_from_bronze
 from fairline.operators.ranking import stack
 from fairline.sources.feeds import FEEDS
 from fairline.sources.replay import deliveries
-from fairline.sources.tables import read_feeds, read_markets, read_odds, read_split_odds, read_table
+from fairline.sources.tables import (
+    read_feeds,
+    read_markets,
+    read_odds,
+    read_odds_spread,
+    read_split_odds,
+    read_table,
+)
 from fairline.sources.views import publish_view
 from fairline.sources.warehouse import Warehouse
 
@@ -57,7 +64,8 @@ def silver_markets(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def match_odds(spark: SparkSession, data_dir: str) -> DataFrame:
     """Home, draw and away odds side by side, published as ``silver_match_odds``."""
-    return publish_view(matches.match_odds(read_odds(spark, data_dir)), "match_odds", "silver")
+    model = matches.match_odds(read_odds_spread(spark, data_dir))
+    return publish_view(model, "match_odds", "silver")
 
 
 def divergence_mart(spark: SparkSession, data_dir: str, race: Race = WORLD_CUP) -> DataFrame:
@@ -111,7 +119,7 @@ def market_catalog_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 def odds_price_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge bronze odds, load by load, into the periods in which each line kept one price."""
     warehouse, history = Warehouse.scratch(spark), []
-    for load in deliveries(read_odds(spark, data_dir), "loaded_at"):
+    for load in deliveries(read_odds_spread(spark, data_dir), "loaded_at"):
         history.append(load)
         merges.merge_price_intervals(warehouse, load, stack(history))
     return merges.interval_table(warehouse).read().drop("pieces", "closed_on")

@@ -11,15 +11,15 @@ from fairline.jobs.exports import write_dashboard_extract
 from fairline.models.markets import silver_markets
 from fairline.models.mart import mart_from_bronze
 from fairline.models.odds import silver_odds
+from fairline.operators.days import from_newest_days
 from fairline.operators.ranking import stack
 from fairline.sources.tables import read_feeds, read_markets, read_odds
 from fairline.sources.warehouse import Warehouse
 
 
-def _stored_mart(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Build the gold mart once and read it back, since the panels consult it repeatedly."""
-    mart = mart_from_bronze(*read_feeds(spark, data_dir))
-    return Warehouse.scratch(spark).write("gold", MART, mart)
+def _recent_mart(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The end of the mart, which is all that a panel on the newest day needs."""
+    return from_newest_days(mart_from_bronze, *read_feeds(spark, data_dir))
 
 
 def dashboard_extract(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -38,27 +38,28 @@ def feed_health(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def headline_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
     """The newest day's headline figures, as numbers and as display text."""
-    return dashboard.headline_kpis(_stored_mart(spark, data_dir))
+    return dashboard.headline_kpis(_recent_mart(spark, data_dir))
 
 
 def source_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     """Both sources' probabilities on the newest day, in long form."""
-    return dashboard.source_comparison(_stored_mart(spark, data_dir))
+    return dashboard.source_comparison(_recent_mart(spark, data_dir))
 
 
 def divergence_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
     """The newest day's teams, by how far the two sources disagree."""
-    return dashboard.divergence_ranking(_stored_mart(spark, data_dir))
+    return dashboard.divergence_ranking(_recent_mart(spark, data_dir))
 
 
 def divergence_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """The whole gold mart in order of day and team."""
-    return dashboard.divergence_history(_stored_mart(spark, data_dir))
+    mart = mart_from_bronze(*read_feeds(spark, data_dir))
+    return dashboard.divergence_history(Warehouse.scratch(spark).write("gold", MART, mart))
 
 
 def top_favourites(spark: SparkSession, data_dir: str, k: int = dashboard.FAVOURITES) -> DataFrame:
     """The teams that the prediction market rates highest on the newest day."""
-    return dashboard.top_favourites(_stored_mart(spark, data_dir), k)
+    return dashboard.top_favourites(_recent_mart(spark, data_dir), k)
 
 
 def price_history(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -71,7 +72,7 @@ def price_movement(
 ) -> DataFrame:
     """The price history of the given teams, by default of the four favourites."""
     markets = silver_markets(read_markets(spark, data_dir))
-    return dashboard.price_movement(markets, _stored_mart(spark, data_dir), teams)
+    return dashboard.price_movement(markets, _recent_mart(spark, data_dir), teams)
 
 
 def team_list(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -81,10 +82,11 @@ def team_list(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def latest_snapshot_quotes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every bookmaker's raw World Cup winner probabilities at the newest snapshot."""
-    return dashboard.latest_quotes(silver_odds(read_odds(spark, data_dir)))
+    events = read_odds(spark, data_dir)
+    return from_newest_days(lambda recent: dashboard.latest_quotes(silver_odds(recent)), events)
 
 
 def favourite_quotes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The bookmakers' newest raw probabilities for the six favourites."""
     quotes = latest_snapshot_quotes(spark, data_dir)
-    return dashboard.favourite_quotes(quotes, _stored_mart(spark, data_dir))
+    return dashboard.favourite_quotes(quotes, _recent_mart(spark, data_dir))

@@ -6,11 +6,13 @@ WITH sides AS (
     FROM match_odds
     WHERE snapshot_ts < commence_time
 )
-SELECT event_id, snapshot_ts, own.sport_key, own.bookmaker, side, own.decimal_odds,
-    count(*) AS rivals, avg(rival.prob) AS consensus_prob,
-    consensus_prob * own.decimal_odds - 1 AS edge, edge / (own.decimal_odds - 1) AS kelly_stake
-FROM sides own
-JOIN sides rival USING (event_id, snapshot_ts, side)
-WHERE rival.bookmaker != own.bookmaker AND rival.decimal_odds IS NOT NULL
-GROUP BY 1, 2, 3, 4, 5, 6
-HAVING rivals >= 3 AND edge > 0.02e0 + 1e-9
+SELECT * EXCLUDE (prob), consensus_prob * decimal_odds - 1 AS edge,
+    edge / (decimal_odds - 1) AS kelly_stake
+FROM sides
+JOIN (
+    SELECT event_id, snapshot_ts, side, count(*) AS bookmakers, median(prob) AS consensus_prob
+    FROM sides
+    WHERE decimal_odds IS NOT NULL
+    GROUP BY ALL
+) USING (event_id, snapshot_ts, side)
+WHERE bookmakers >= 4 AND edge > 0.02e0 + 1e-9

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from fairline.analytics import dashboard
 from fairline.models import markets, mart, odds
-from fairline.session import materialize
+from fairline.operators.days import from_newest_days
 from fairline.sources.tables import read_feeds, read_markets, read_odds
 
 
@@ -69,4 +69,5 @@ def cross_source_join(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def latest_day(spark: SparkSession, data_dir: str) -> DataFrame:
     """The mart's rows of its newest day, from which the dashboard's panels are drawn."""
-    return dashboard.latest_day(materialize(mart.mart_from_bronze(*read_feeds(spark, data_dir))))
+    recent = from_newest_days(mart.mart_from_bronze, *read_feeds(spark, data_dir))
+    return dashboard.latest_day(recent)

@@ -5,30 +5,34 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from fairline.functions.times import snapshot_date
 from fairline.jobs.build import mart_table
-from fairline.jobs.ingest import append_bronze
+from fairline.jobs.ingest import bronze
 from fairline.models.competitions import title_lookup
 from fairline.operators.ranking import stack
-from fairline.session import run_together
-from fairline.sources.feeds import MARKETS, ODDS
-from fairline.sources.replay import deliveries
-from fairline.sources.tables import read_markets, read_odds, read_table
-from fairline.sources.warehouse import Warehouse
+from fairline.sources.feeds import MARKETS, ODDS, Feed
+from fairline.sources.replay import deliveries, replay
+from fairline.sources.tables import read_markets, read_table
+from fairline.sources.warehouse import Log, Warehouse
 from fairline.streaming import alerts, divergence, ticks
 
 
-def _tick_deliveries(spark: SparkSession, data_dir: str) -> list[DataFrame]:
-    return deliveries(read_table(spark, data_dir, "market_ticks"), "received_at")
+def _tick_input(warehouse: Warehouse, data_dir: str) -> dict[Log, list[DataFrame]]:
+    messages = read_table(warehouse.spark, data_dir, "market_ticks")
+    return {ticks.tick_landing(warehouse): deliveries(messages, "received_at")}
+
+
+def _bronze_input(warehouse: Warehouse, data_dir: str, feed: Feed) -> dict[Log, list[DataFrame]]:
+    rows = read_table(warehouse.spark, data_dir, feed.bronze_table)
+    dated = rows.withColumn("snapshot_date", snapshot_date())
+    return {bronze(warehouse, feed): deliveries(dated, "loaded_at")}
 
 
 def _replay_ticks(
     spark: SparkSession, data_dir: str, *jobs: Callable[[Warehouse], None]
 ) -> Warehouse:
     warehouse = Warehouse.scratch(spark)
-    for delivery in _tick_deliveries(spark, data_dir):
-        ticks.tick_landing(warehouse).append(delivery)
-        for job in jobs:
-            job(warehouse)
+    replay(_tick_input(warehouse, data_dir), *(partial(job, warehouse) for job in jobs))
     return warehouse
 
 
@@ -60,15 +64,8 @@ def price_alert_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 def divergence_mart_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Maintain the gold mart from both bronze tables as streams."""
     warehouse = Warehouse.scratch(spark)
-    odds_loads = deliveries(read_odds(spark, data_dir), "loaded_at")
-    market_loads = deliveries(read_markets(spark, data_dir), "loaded_at")
-    for events, markets in zip(odds_loads, market_loads, strict=True):
-        run_together(
-            spark,
-            partial(append_bronze, warehouse, ODDS, events),
-            partial(append_bronze, warehouse, MARKETS, markets),
-        )
-        divergence.update_mart(warehouse)
+    inputs = _bronze_input(warehouse, data_dir, ODDS) | _bronze_input(warehouse, data_dir, MARKETS)
+    replay(inputs, partial(divergence.update_mart, warehouse))
     return mart_table(warehouse).read()
 
 
@@ -76,12 +73,6 @@ def live_divergence_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare every streamed trade on a title market with the streamed odds then in force."""
     warehouse = Warehouse.scratch(spark)
     lookup = warehouse.write("silver", "title_lookup", title_lookup(read_markets(spark, data_dir)))
-    odds_loads = deliveries(read_odds(spark, data_dir), "loaded_at")
-    for events, trades in zip(odds_loads, _tick_deliveries(spark, data_dir), strict=True):
-        run_together(
-            spark,
-            partial(append_bronze, warehouse, ODDS, events),
-            partial(ticks.tick_landing(warehouse).append, trades),
-        )
-        divergence.update_live_divergence(warehouse, lookup)
+    inputs = _tick_input(warehouse, data_dir) | _bronze_input(warehouse, data_dir, ODDS)
+    replay(inputs, partial(divergence.update_live_divergence, warehouse, lookup))
     return divergence.live_divergence_table(warehouse).read().drop("tick_date")

@@ -66,6 +66,9 @@ def parse_all_market_fields(pages: DataFrame) -> DataFrame:
 
     # Fields are taken by position, since Spark cannot tell apart names that differ only in case.
     fields = F.inline(F.from_json("body", ArrayType(element), STRICT_JSON)).alias(*aliases)
-    extras = (F.coalesce(*sources).alias(column) for column, sources in spellings.items())
+    extras = (
+        F.coalesce(*(F.when(~F.is_variant_null(s), F.col(s)) for s in sources)).alias(column)
+        for column, sources in spellings.items()
+    )
     markets = pages.select("snapshot_ts", fields).select("snapshot_ts", *declared, *extras)
     return type_markets(markets)

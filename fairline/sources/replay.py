@@ -1,9 +1,14 @@
 """Backfilling: feeding a stored history to an incremental job in the order it arrived."""
 
+from collections.abc import Callable, Mapping
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fairline.functions.times import EPOCH, utc_literal
+from fairline.session import run_together
+from fairline.sources.warehouse import Log
 
 DELIVERIES = 3
 
@@ -20,3 +25,19 @@ def deliveries(history: DataFrame, arrival: str, count: int = DELIVERIES) -> lis
         spans.append(history.where(before))
         history = history.where(~before)
     return [*spans, history]
+
+
+def replay(inputs: Mapping[Log, list[DataFrame]], *jobs: Callable[[], object]) -> None:
+    """Give each log its deliveries one at a time, and run the jobs in order after each turn.
+
+    All deliveries are written side by side beforehand, but stay hidden until their turn.
+    """
+    spark = next(iter(inputs)).spark
+    turns = list(zip(*inputs.values(), strict=True))
+    writes = (partial(log.stage, rows) for turn in turns for log, rows in zip(inputs, turn))
+    staged = iter(run_together(spark, *writes))
+    for _ in turns:
+        for log in inputs:
+            log.publish(next(staged))
+        for job in jobs:
+            job()

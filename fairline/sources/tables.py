@@ -1,19 +1,20 @@
 """Reading source tables from a folder of Parquet."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
 
 from fairline.sources import files
 from fairline.sources.schemas import SCHEMAS, SPLIT_TABLES
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read ``<name>.parquet``, or else the folder ``<name>``, under its declared schema."""
+    """Read ``<name>.parquet``, or else the folder ``<name>``, under its declared schema.
+
+    A warehouse's bronze table keeps its ``snapshot_date`` partition column, for pruning.
+    """
     path = f"{data_dir}/{name}.parquet"
     if not files.exists(spark, path):
         path = f"{data_dir}/{name}"
-    schema = StructType.fromDDL(SCHEMAS[name])
-    return spark.read.schema(schema).parquet(path).select(schema.names)
+    return spark.read.schema(SCHEMAS[name]).parquet(path).drop("load_id")
 
 
 def read_odds(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -21,6 +22,18 @@ def read_odds(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "bookmaker_odds")
 
 
+def read_odds_spread(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Bronze odds for work that is heavy per quote.
+
+    A few megabytes of nested odds hold millions of quotes, yet make a single scan task. A table
+    with too few tasks to occupy half the cores is therefore dealt out first; no other is.
+    """
+    events, cores = read_odds(spark, data_dir), spark.sparkContext.defaultParallelism
+    if 2 * events.rdd.getNumPartitions() >= cores:
+        return events
+    return events.repartition(cores, "event_id", "snapshot_ts")
+
+
 def read_markets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bronze prediction markets: one market per run."""
     return read_table(spark, data_dir, "prediction_markets")

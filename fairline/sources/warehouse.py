@@ -72,13 +72,23 @@ class Log:
 
     def append(self, rows: DataFrame, load_id: str | None = None) -> None:
         """Add ``rows`` as one load, unless a load with this id is stored already."""
-        target = f"{self.path}/load_id={folder_name(load_id or new_load_id())}"
-        if files.exists(self.spark, target):
-            return
+        if not (load_id and files.exists(self.spark, self._folder(load_id))):
+            self.publish(self.stage(rows), load_id)
+
+    def stage(self, rows: DataFrame) -> str:
+        """Write a load to a folder that readers ignore, and return that folder."""
         pending = f"{self.path}/_pending-{new_load_id()}"
         writer = rows.write.format(self.format).options(**FORMAT_OPTIONS[self.format])
         writer.save(pending, partitionBy=self.day_column)
-        files.rename(self.spark, pending, target)
+        return pending
+
+    def publish(self, staged: str, load_id: str | None = None) -> None:
+        """Make a staged load visible, in one step."""
+        files.rename(self.spark, staged, self._folder(load_id or new_load_id()))
+
+    def days_of(self, load_id: str) -> list:
+        """The days for which a stored load has rows."""
+        return partition_values(self.read_load(load_id), self.day_column)
 
     def read(self) -> DataFrame:
         """Every load so far; no rows before the first."""
@@ -95,6 +105,10 @@ class Log:
                 raise
             return self.read()
 
+    def read_load(self, load_id: str) -> DataFrame:
+        """The rows of one load."""
+        return self.read().where(F.col("load_id") == load_id).drop("load_id")
+
     def read_days(self, days: Collection) -> DataFrame:
         """The rows of the given days, from every load."""
         return in_partitions(self.read(), self.day_column, days)
@@ -104,6 +118,9 @@ class Log:
         files.make_folder(self.spark, self.path)
         return self._load(self.spark.readStream).drop("load_id")
 
+    def _folder(self, load_id: str) -> str:
+        return f"{self.path}/load_id={folder_name(load_id)}"
+
     def _load(self, reader) -> DataFrame:
         return reader.load(self.path, self.format, self.schema, **FORMAT_OPTIONS[self.format])
 

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fairline.analytics.moves import FIVE_POINTS, MoveRule, extend_anchors
+from fairline.operators.skew import splittable_join
 from fairline.session import materialize
 from fairline.sources.warehouse import Table, Warehouse, market_bucket
 from fairline.streaming.runner import run_available
@@ -38,10 +39,9 @@ def update_price_alerts(warehouse: Warehouse, rule: MoveRule = FIVE_POINTS) -> N
         reach = rewinds.agg(F.to_date(F.min("since")), F.collect_set(market_bucket()))
         first_day, buckets = reach.first()
         stored = table.read_partitions(buckets).join(rewinds, "market_id", "left")
-        recent = trades.read().where(F.col("tick_date") >= first_day).join(rewinds, "market_id")
-        anchors = extend_anchors(
-            stored.where("since IS NULL OR tick_ts < since"), recent.where("tick_ts >= since"), rule
-        )
+        recent = trades.read().where(F.col("tick_date") >= first_day)
+        replayed = splittable_join(recent, rewinds, "market_id").where("tick_ts >= since")
+        anchors = extend_anchors(stored.where("since IS NULL OR tick_ts < since"), replayed, rule)
         table.merge(anchors.withColumn("bucket", market_bucket()), load_id)
 
     run_available(warehouse, "price_alerts", trades.stream().select("market_id", "tick_ts"), update)

@@ -7,7 +7,7 @@ record of progress. It logs compact sums of the prices, from which any day can b
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fairline.functions.times import DAY, snapshot_date
+from fairline.functions.times import DAY
 from fairline.jobs.build import mart_table
 from fairline.jobs.ingest import bronze
 from fairline.models import mart
@@ -50,19 +50,18 @@ def update_mart(warehouse: Warehouse, race: Race = WORLD_CUP) -> None:
     sums = warehouse.log("state", "mart_sums", MART_SUM_COLUMNS, "snapshot_date")
     book = mart.book_slice(silver_odds(bronze(warehouse, ODDS).stream()), race)
     market = mart.team_markets(silver_markets(bronze(warehouse, MARKETS).stream(), race.pattern))
-
-    def update(batch: DataFrame, load_id: str) -> None:
-        prices = materialize(batch)
-        sides = {
-            "book": mart.book_sums(prices.where("raw_prob IS NOT NULL")),
-            "market": mart.market_sums(prices.where("yes_price IS NOT NULL")),
-        }
-        sums.append(stack(s.withColumn("side", F.lit(name)) for name, s in sides.items()), load_id)
-        days = sums.read_days(partition_values(prices.select(snapshot_date()), "snapshot_date"))
+    sides = [
+        book.selectExpr("'book' AS side", "snapshot_ts", "team", "raw_prob AS price"),
+        market.selectExpr("'market' AS side", "snapshot_ts", "team", "yes_price AS price"),
+    ]
+
+    def update(prices: DataFrame, load_id: str) -> None:
+        sums.append(mart.price_sums(prices, "price", "side", "snapshot_ts", "team"), load_id)
+        days = sums.read_days(sums.days_of(load_id))
         rebuilt = mart.mart_from_sums(days.where("side = 'book'"), days.where("side = 'market'"))
         mart_table(warehouse).replace_partitions(rebuilt)
 
-    run_available(warehouse, "divergence_mart", stack([book, market]), update)
+    run_available(warehouse, "divergence_mart", stack(sides), update)
 
 
 def live_divergence_table(warehouse: Warehouse) -> Table:
@@ -82,16 +81,15 @@ def update_live_divergence(
     sums = warehouse.log("state", "bookmaker_point_sums", POINT_SUM_COLUMNS, "snapshot_date")
     ticks = accepted_ticks(tick_landing(warehouse).stream()).join(lookup, "market_id")
     quotes = title_quotes(bronze(warehouse, ODDS).stream(), bookmaker)
-    inputs = [ticks.select(*TITLE_TRADE), quotes.select(*CONTENDER, "snapshot_ts", "fair_probability")]
+    inputs = [
+        ticks.select(*TITLE_TRADE),
+        quotes.select(*CONTENDER, "snapshot_ts", "fair_probability"),
+    ]
 
     def update(batch: DataFrame, load_id: str) -> None:
         arrived = materialize(batch)
-        new_sums = (
-            arrived.where("tick_id IS NULL")
-            .groupBy(*CONTENDER, "snapshot_ts", snapshot_date())
-            .agg(F.sum("fair_probability").alias("total"), F.count("*").alias("observations"))
-        )
-        sums.append(new_sums, load_id)
+        odds = arrived.where("tick_id IS NULL")
+        sums.append(mart.price_sums(odds, "fair_probability", *CONTENDER, "snapshot_ts"), load_id)
 
         reached = "explode(array(tick_date, date(snapshot_ts), date(snapshot_ts) + 1)) AS day"
         days = partition_values(arrived.selectExpr(reached).dropna(), "day")

@@ -20,6 +20,12 @@ def empty_tables(spark, tmp_path_factory) -> str:
     return str(folder)
 
 
+def assert_extract_sizes(sizes, data_dir: str) -> None:
+    counts = dict(sizes.collect())
+    assert len(counts) == 10
+    assert counts == {name: run_sql(data_dir, sql_for(name)).num_rows for name in counts}
+
+
 @pytest.mark.parametrize("name", [name for name in QUERIES if has_sql(name)])
 def test_query_returns_what_its_sql_states(spark, small_tables, name):
     assert_same_table(QUERIES[name](spark, small_tables), run_sql(small_tables, sql_for(name)))
@@ -31,7 +37,7 @@ def test_query_copes_with_empty_tables(spark, empty_tables, name):
     if has_sql(name):
         assert_same_table(result, run_sql(empty_tables, sql_for(name)))
     elif name == "dashboard_extract":
-        assert [row.row_count for row in result.collect()] == [0] * 10
+        assert_extract_sizes(result, empty_tables)
     else:
         assert result.count() == 0
 
@@ -45,9 +51,7 @@ def test_refresh_gives_the_mart_of_the_loadable_responses(spark, medium_tables,
 
 
 def test_extract_holds_the_rows_of_each_dashboard_query(spark, small_tables):
-    counts = dict(serving.dashboard_extract(spark, small_tables).collect())
-    assert len(counts) == 10
-    assert counts == {name: run_sql(small_tables, sql_for(name)).num_rows for name in counts}
+    assert_extract_sizes(serving.dashboard_extract(spark, small_tables), small_tables)
 
 
 def test_normalized_levels_have_unique_ids_and_every_quote(spark, small_tables):

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from fairline.jobs.exports import write_split_odds
 from fairline.models.odds import silver_odds, silver_odds_from_tables
 from fairline.operators import similarity
+from fairline.operators.days import from_newest_days
 from fairline.operators.graph import connected_components
 from fairline.operators.nesting import broken_links, with_row_ids
 from fairline.operators.ranking import greatest_per_key, with_position, with_standing
@@ -36,6 +37,19 @@ def test_greatest_row_is_kept_whole(spark):
     assert_rows(greatest_per_key(rows, ["key"], ["time"]), [(1, None, 2)])
 
 
+def test_search_for_the_newest_result_reaches_back_only_as_far_as_needed(spark):
+    history = frame(spark, "snapshot_ts timestamp_ntz", [(at(day=day),) for day in range(1, 31)])
+
+    def days_found(condition: str) -> list[int]:
+        found = from_newest_days(lambda rows: rows.where(condition), history)
+        return sorted(time.day for (time,) in rows_of(found))
+
+    assert days_found("true") == [30]
+    assert days_found("day(snapshot_ts) IN (1, 25)") == [25]
+    assert days_found("day(snapshot_ts) = 1") == [1]
+    assert days_found("false") == []
+
+
 def test_row_ids_are_unique_and_independent_of_order_and_task_size(spark):
     rows = [("a", at())] * 25 + [("a", at(microseconds=1)), (None, at()), ("b", None)]
     schema = "name string, time timestamp_ntz"

@@ -6,7 +6,8 @@ import pytest
 from pyspark.sql import DataFrame
 
 from fairline.analytics import scoring
-from fairline.jobs import ingest, merges
+from fairline.jobs import ingest
+from fairline.operators.days import on_days
 from fairline.plans.catalog import named_queries
 from fairline.sources.feeds import ODDS
 from tests.builders import at, odds_table, race
@@ -44,7 +45,7 @@ def test_top_k_is_cut_before_the_shuffle(spark, small_tables, plan_of, name):
 
 def test_reading_some_days_prunes_bronze_partitions(spark, warehouse, plan_of):
     ingest.append_bronze(warehouse, ODDS, odds_table(spark, race(at())))
-    days = merges.on_days(ingest.bronze(warehouse, ODDS).read(), [at().date(), at(day=9).date()])
+    days = on_days(ingest.bronze(warehouse, ODDS).read(), [at().date(), at(day=9).date()])
     assert re.search(r"PartitionFilters: \[[^]]*IN \(2026-07-01,2026-07-09\)", plan_of(days))
 
 
