@@ -46,7 +46,8 @@ def daily_briefing(standings: DataFrame, divergence: DataFrame, margins: DataFra
     )
     facts = race.join(dispute, RACE_DAY, "left").join(margins, RACE_DAY, "left")
     figures = [name for name in facts.columns if name not in RACE_DAY]
-    return facts.select(*RACE_DAY, _headline().alias("headline"), _body().alias("briefing"), *figures)
+    prose = (_headline().alias("headline"), _body().alias("briefing"))
+    return facts.select(*RACE_DAY, *prose, *figures)
 
 
 def _say(*parts: str | Column) -> Column:

@@ -5,7 +5,8 @@ from pyspark.sql import functions as F
 
 from fairline.functions.times import snapshot_date
 from fairline.models.markets import usable_markets
-from fairline.models.odds import books, flatten_odds, valid_odds
+from fairline.models.odds import books, entry_quotes, market_entries, valid_odds
+from fairline.session import materialize
 
 # The quantile sketch is off by at most one rank in this many.
 QUANTILE_ACCURACY = 1000
@@ -42,14 +43,19 @@ def margin_quantiles(events: DataFrame, accuracy: int = QUANTILE_ACCURACY) -> Da
 
 
 def back_lay_spread(events: DataFrame) -> DataFrame:
-    """Pair an exchange's best price to back an outcome with its best price to lay it."""
-    quotes = (
-        valid_odds(flatten_odds(events))
+    """Pair an exchange's best price to back an outcome with its best price to lay it.
+
+    Most bookmakers never lay, and their quotes are dropped before the shuffle.
+    """
+    entries = (
+        market_entries(events)
         .where("market_type IN ('h2h', 'h2h_lay', 'outrights', 'outrights_lay')")
-        .where("bookmaker IS NOT NULL AND outcome_name IS NOT NULL")
         .withColumn("lay", F.expr("endswith(market_type, '_lay')"))
         .withColumn("market_type", F.substring_index("market_type", "_", 1))
     )
+    exchanges = materialize(entries.where("lay").select("bookmaker").distinct())
+    offered = entry_quotes(entries.join(exchanges, "bookmaker", "left_semi"))
+    quotes = valid_odds(offered).where("outcome_name IS NOT NULL")
     return (
         quotes.groupBy("event_id", "snapshot_ts", "bookmaker", "market_type", "outcome_name")
         .agg(

@@ -29,7 +29,8 @@ def relative_divergence(
 ) -> DataFrame:
     """Per competition and day, the ``k`` teams with the largest divergence for their price."""
     relative = (
-        divergence.where((F.col("bookmaker") == bookmaker) & (F.col("market_prob") > TOLERANCE))
+        divergence.where(F.col("bookmaker") == bookmaker)
+        .where(F.col("market_prob") > TOLERANCE)
         .withColumn("relative_divergence", round_probability(F.expr("divergence / market_prob")))
     )
     race_day = ["snapshot_date", "competition"]

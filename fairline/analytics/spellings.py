@@ -12,7 +12,7 @@ from fairline.models.markets import title_markets
 from fairline.models.mart import WORLD_CUP
 from fairline.operators.graph import connected_components
 from fairline.operators.ranking import stack
-from fairline.operators.similarity import jaccard_pairs
+from fairline.operators.similarity import best_jaccard_matches, index_features, jaccard_pairs
 from fairline.session import materialize
 
 MATCH_SIMILARITY = 0.4
@@ -28,8 +28,9 @@ def _names(events: DataFrame, markets: DataFrame, bookmaker: str | None) -> Data
     ).where("name != ''")
 
 
-def _with_trigrams(names: DataFrame) -> DataFrame:
-    return names.withColumn("feature", F.explode(trigrams("name")))
+def _trigram_index(mentions: DataFrame) -> DataFrame:
+    names = materialize(mentions.distinct())
+    return index_features(names.withColumn("feature", F.explode(trigrams("name"))), ["competition"])
 
 
 def team_name_matches(
@@ -39,20 +40,11 @@ def team_name_matches(
     threshold: float = MATCH_SIMILARITY,
 ) -> DataFrame:
     """For each name that the markets use, the bookmaker's most similar one, if similar enough."""
-    names = materialize(_names(events, markets, bookmaker).distinct())
-    asked = F.expr("side = 'market'")
-    best = (
-        jaccard_pairs(_with_trigrams(names), ["competition"], threshold, asked, ~asked)
-        .groupBy("competition", "name")
-        .agg(
-            F.expr("min_by(other_name, struct(-similarity, other_name)) AS bookmaker_name"),
-            F.max("similarity").alias("similarity"),
-        )
-    )
-    return (
-        names.where(asked)
-        .join(best, ["competition", "name"], "left")
-        .selectExpr("competition", "name AS market_name", "bookmaker_name", "similarity")
+    names = _trigram_index(_names(events, markets, bookmaker))
+    asked, offered = names.where("side = 'market'"), names.where("side = 'bookmaker'")
+    best = best_jaccard_matches(asked, offered, ["competition"], threshold)
+    return asked.join(best, ["competition", "name"], "left").selectExpr(
+        "competition", "name AS market_name", "other_name AS bookmaker_name", "similarity"
     )
 
 
@@ -60,9 +52,8 @@ def team_name_clusters(
     events: DataFrame, markets: DataFrame, threshold: float = LINK_SIMILARITY
 ) -> DataFrame:
     """Group the team keys that chains of similar spellings connect, under the shortest of them."""
-    names = materialize(_names(events, markets, None).drop("side").distinct())
-    every = F.lit(True)
-    pairs = jaccard_pairs(_with_trigrams(names), ["competition"], threshold, every, every)
+    names = _trigram_index(_names(events, markets, None).drop("side"))
+    pairs = jaccard_pairs(names, names, ["competition"], threshold)
     links = pairs.selectExpr("competition", "name AS node", "other_name AS other")
     components = connected_components(links.where("node < other"), ["competition"])
     members = (

@@ -57,8 +57,7 @@ def load_responses(
 ) -> DataFrame:
     """Append the sound runs among ``responses`` to bronze, and return what was left out and why.
 
-    The issues are stored first. Spark then knows how few the failed runs are, and can filter them
-    out without shuffling the bodies. Repeating a ``load_id`` adds nothing.
+    The issues are also kept in the audit layer. Repeating a ``load_id`` adds nothing.
     """
     load_id = load_id or new_load_id()
     report = load_issues(warehouse, feed)

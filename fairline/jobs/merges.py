@@ -103,15 +103,15 @@ def merge_price_intervals(
         return
     table = interval_table(warehouse)
     stored = table.read().where(F.col("closed_on") >= first_day)
-    judged = stored.join(rewinds, "event_id", "left")
+    marked = stored.join(rewinds, "event_id", "left")
     reopened = F.expr("since IS NOT NULL AND (valid_to IS NULL OR valid_to >= since)")
 
-    pieces = judged.where(reopened).select(*LINE, "decimal_odds", "since", F.inline("pieces"))
+    pieces = marked.where(reopened).select(*LINE, "decimal_odds", "since", F.inline("pieces"))
     recent = between_days(history, first_day).join(rewinds, "event_id")
     retraced = price_intervals(
         recent.where("snapshot_ts >= since"), pieces.where("snapshot_ts < since").drop("since")
     ).withColumn("closed_on", F.coalesce(F.to_date("valid_to"), F.lit(STILL_OPEN).cast("date")))
-    merged = stack([judged.where(~reopened), retraced])
+    merged = stack([marked.where(~reopened), retraced])
     table.merge(merged, load_id, covers=partition_values(stored, "closed_on"))
 
 

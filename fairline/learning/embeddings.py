@@ -19,7 +19,7 @@ from fairline.functions.times import snapshot_date
 from fairline.models.markets import title_markets
 from fairline.models.odds import books, entry_quotes, valid_odds
 from fairline.operators.ranking import greatest_per_key, stack
-from fairline.operators.similarity import cosine_pairs
+from fairline.operators.similarity import cosine_pairs, index_features
 from fairline.session import materialize, materialize_all
 
 NAME = ["competition", "name"]
@@ -49,12 +49,10 @@ def resolve_names(
         .distinct()
     )
 
-    names = spoken.select(NAME).distinct()
-    vectors = embed_names(names, standard, usage, tagged).join(
-        standard.withColumn("is_standard", F.lit(True)), NAME, "left"
-    )
-    variant = F.isnull("is_standard")
-    alike = cosine_pairs(vectors, ["competition", "view"], threshold, variant, ~variant)
+    vectors = embed_names(spoken.select(NAME).distinct(), standard, usage, tagged)
+    index = index_features(vectors, ["competition", "view"])
+    variants, targets = (index.join(standard, NAME, how) for how in ("left_anti", "left_semi"))
+    alike = cosine_pairs(variants, targets, ["competition", "view"], threshold)
     matches = _plausible(materialize(spoken.join(_candidates(alike, standard), NAME)))
 
     # Every name is also entered without a match, which any real match outranks.
@@ -90,7 +88,7 @@ def embed_names(
     itself = standard.selectExpr(*NAME, "name AS feature", "1D AS weight")
     views = {"spelling": spelling, "prices": prices, "mentions": stack([mentioned, itself])}
     return stack(
-        rows.selectExpr(*NAME, f"'{view}' AS view", "xxhash64(feature) AS feature", "weight")
+        rows.selectExpr(*NAME, f"'{view}' AS view", "feature", "weight")
         for view, rows in views.items()
     )
 

@@ -70,8 +70,8 @@ def forecast_matches(closing: DataFrame, results: DataFrame, cutoff: datetime) -
         *(F.median(f"{side}_prob").alias(f"{side}_median") for side in SIDES),
     )
     stage = F.when(F.isnull("winner"), "open").otherwise(fold("settled_at", cutoff))
-    judged = lines.join(match_winners(results), "event_id", "left")
-    matches = materialize(judged.withColumn("fold", stage))
+    ruled = lines.join(match_winners(results), "event_id", "left")
+    matches = materialize(ruled.withColumn("fold", stage))
     described = ("event_id", "fold", "bookmakers", "winner")
     train = matches.where("fold = 'train'")
     if not _has_two(train, "winner"):

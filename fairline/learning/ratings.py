@@ -91,8 +91,9 @@ def _solve_with_joins(pairings: DataFrame) -> DataFrame:
     )
     scaled, progress = F.expr("residual / (1 + matches)"), 1.0
     for _ in range(MAX_STEPS):
+        totals = teams.agg(F.max(F.abs("residual")), F.sum(scaled * F.col("residual")))
         before = progress
-        error, progress = teams.agg(F.max(F.abs("residual")), F.sum(scaled * teams.residual)).first()
+        error, progress = totals.first()
         if error <= ACCURACY:
             return teams.select(*TEAM, "matches", "rating")
         teams = teams.withColumn("direction", scaled + progress / before * F.col("direction"))

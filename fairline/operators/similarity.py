@@ -1,8 +1,11 @@
-"""Exact similarity joins that do not compare every pair of a group.
+"""Similarity joins that miss no match, yet do not compare every pair of a group.
 
-Both joins use prefix filtering (Bayardo, Ma and Srikant, "Scaling Up All Pairs Similarity Search",
+They use prefix filtering (Bayardo, Ma and Srikant, "Scaling Up All Pairs Similarity Search",
 2007). An item's features are ordered from rare to common. Two items can only be similar enough if
-they share one of their first few features, so only those are joined on. No match is missed.
+they share one of their first few features, so only those are joined on.
+
+Each join takes two selections from one ``index_features`` table, in which a ``name`` is unique
+within its group. It returns ``name`` (left), ``other_name`` (right) and their ``similarity``.
 """
 
 from collections.abc import Sequence
@@ -11,132 +14,137 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fairline.functions.numbers import TOLERANCE
+from fairline.operators.ranking import stack
 from fairline.session import materialize
 
 # The items that share one feature are divided among tasks in portions of about this size.
 ITEMS_PER_PORTION = 500
 
+# A set of features is summarized in this many 64-bit words.
+SIGNATURE_WORDS = 4
+
+# Matches this close are cheap to find, and spare their items the wider search.
+CLOSE_MATCH = 0.7
 
-def _rare_first(features: DataFrame, groups: Sequence[str], *carried: str) -> DataFrame:
-    """One row per item with its ``features`` as an array, from the group's rarest up."""
-    frequency = features.groupBy(*groups, "feature").agg(F.count("*").alias("frequency"))
-    item = [name for name in features.columns if name not in ("feature", *carried)]
-    ordered = F.sort_array(F.collect_list(F.struct("frequency", "feature", *carried)))
-    return features.join(frequency, [*groups, "feature"]).groupBy(item).agg(ordered.alias("features"))
+
+def index_features(features: DataFrame, groups: Sequence[str]) -> DataFrame:
+    """Store one row per item with its ``features`` as 64-bit hashes, from the group's rarest up.
+
+    The input has one row per item and distinct ``feature``, with a positive ``weight`` if cosines
+    are wanted. Its other columns identify the item.
+    """
+    entry = [name for name in ("feature", "weight") if name in features.columns]
+    item = [name for name in features.columns if name not in entry]
+    hashed = features.withColumn("feature", F.xxhash64("feature"))
+    frequency = hashed.groupBy(*groups, "feature").agg(F.count("*").alias("frequency"))
+    ordered = F.sort_array(F.collect_list(F.struct("frequency", *entry))).alias("features")
+    return materialize(hashed.join(frequency, [*groups, "feature"]).groupBy(item).agg(ordered))
 
 
 def _sharing_a_prefix(
-    items: DataFrame, groups: Sequence[str], left: Column, right: Column
+    left: DataFrame, right: DataFrame, groups: Sequence[str], length: Column, *details: str
 ) -> DataFrame:
-    """Pair items, as structs ``a`` and ``b``, once for each feature in both their ``prefix``es."""
-    item = F.struct(*(name for name in items.columns if name not in (*groups, "prefix")), "rank")
-    postings = items.select("*", F.posexplode("prefix").alias("rank", "entry")).withColumns(
-        {
-            "feature": F.col("entry.feature"),
-            "portions": F.ceil(F.col("entry.frequency") / ITEMS_PER_PORTION),
-        }
-    )
-    one_portion = F.pmod(F.xxhash64("name"), "portions").alias("portion")
-    every_portion = F.expr("explode(sequence(0, portions - 1)) AS portion")
-    lefts = postings.where(left).select(*groups, "feature", one_portion, item.alias("a"))
-    rights = postings.where(right).select(*groups, "feature", every_portion, item.alias("b"))
-    return lefts.join(rights, [*groups, "feature", "portion"])
+    """Pair items once for each feature among the first ``length`` of both.
+
+    Structs ``a`` and ``b`` hold each item's name and ``details``, and the feature's ``rank`` in it.
+    """
+
+    def postings(items: DataFrame, side: str, portion: str) -> DataFrame:
+        item = F.expr(f"struct({', '.join(['name', *details])}) AS item")
+        return (
+            items.select(*groups, item, F.slice("features", 1, length).alias("prefix"))
+            .selectExpr("*", "posexplode(prefix) AS (rank, entry)")
+            .withColumn("portions", F.ceil(F.col("entry.frequency") / ITEMS_PER_PORTION))
+            .withColumn(side, F.col("item").withField("rank", F.col("rank")))
+            .selectExpr(*groups, "entry.feature", f"{portion} AS portion", side)
+        )
+
+    keys = [*groups, "feature", "portion"]
+    in_one = postings(left, "a", "pmod(xxhash64(item.name), portions)")
+    in_every = postings(right, "b", "explode(sequence(0, portions - 1))")
+    # The work lies in the pairs, not in the few bytes by which Spark would size the tasks.
+    tasks = int(left.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return in_one.repartition(tasks, *keys).join(in_every, keys)
 
 
 def jaccard_pairs(
-    features: DataFrame, groups: Sequence[str], threshold: float, left: Column, right: Column
+    left: DataFrame, right: DataFrame, groups: Sequence[str], threshold: float
 ) -> DataFrame:
-    """The pairs of one group whose shared features are at least ``threshold`` of all they have.
-
-    ``features`` has one row per item and distinct ``feature``; its other columns, among them
-    ``name``, identify the item. ``left`` and ``right`` select the items for each side. The result
-    has ``name``, ``other_name`` and ``similarity``, and may list a pair more than once.
-    """
+    """The pairs that share at least ``threshold`` of all their features, some more than once."""
     size = F.size("features")
-    prefix_length = (size - F.ceil(size * threshold - TOLERANCE) + 1).cast("int")
-    items = _rare_first(features, groups).withColumns(
-        {
-            "prefix": F.slice("features", 1, prefix_length),
-            "size": size,
-            "bits": F.expr(
-                "aggregate(features, 0L, (bits, f) -> bits | shiftleft(1L, hash(f.feature)))"
-            ),
-            "features": F.col("features.feature"),
-        }
+    length = (size - F.ceil(size * threshold - TOLERANCE) + 1).cast("int")
+    words = range(SIGNATURE_WORDS)
+    signature = (
+        f"""aggregate(features.feature, 0L, (bits, f) -> IF(
+            pmod(f div 64, {SIGNATURE_WORDS}) = {word}, bits | shiftleft(1L, int(f & 63)), bits
+        )) AS bits{word}"""
+        for word in words
     )
+    details = ("size(features) AS size", "features.feature AS features", *signature)
+
     # Two cheap bounds spare most candidates the intersection. From their first shared feature on,
     # both items must have enough features left; and each differing bit is an unshared feature.
     sizes = F.expr("a.size + b.size")
     needed = sizes * (threshold / (1 + threshold)) - TOLERANCE
+    differing_bits = F.expr(" + ".join(f"bit_count(a.bits{w} ^ b.bits{w})" for w in words))
     shared = F.size(F.array_intersect("a.features", "b.features"))
     return (
-        _sharing_a_prefix(materialize(items), groups, left, right)
+        _sharing_a_prefix(left, right, groups, length, *details)
         .where(F.expr("least(a.size - a.rank, b.size - b.rank)") >= needed)
-        .where(F.expr("bit_count(a.bits ^ b.bits)") <= sizes - 2 * needed)
+        .where(differing_bits <= sizes - 2 * needed)
         .where(shared >= needed)
-        .select(
-            *groups,
-            "a.name",
-            F.col("b.name").alias("other_name"),
-            (shared / (sizes - shared)).alias("similarity"),
-        )
+        .withColumn("similarity", shared / (sizes - shared))
+        .selectExpr(*groups, "a.name", "b.name AS other_name", "similarity")
     )
 
 
+def best_jaccard_matches(
+    left: DataFrame, right: DataFrame, groups: Sequence[str], threshold: float
+) -> DataFrame:
+    """Each left item's most similar pair among ``jaccard_pairs``; ties go to the first name."""
+
+    def best(items: DataFrame, least: float) -> DataFrame:
+        first = F.expr("min_by(other_name, struct(-similarity, other_name)) AS other_name")
+        pairs = jaccard_pairs(items, right, groups, least)
+        return pairs.groupBy(*groups, "name").agg(first, F.max("similarity").alias("similarity"))
+
+    close = materialize(best(left, max(CLOSE_MATCH, threshold)))
+    return stack([close, best(left.join(close, [*groups, "name"], "left_anti"), threshold)])
+
+
 def cosine_pairs(
-    features: DataFrame, groups: Sequence[str], threshold: float, left: Column, right: Column
+    left: DataFrame, right: DataFrame, groups: Sequence[str], threshold: float
 ) -> DataFrame:
-    """The pairs of one group whose sparse vectors have a cosine of at least ``threshold``.
+    """The pairs whose sparse vectors have a cosine of at least ``threshold``, once each.
 
-    Input and result are as for ``jaccard_pairs``, but each feature has a positive ``weight`` and
-    each pair is listed once. Weights are first divided by the square root of the number of the
-    group's items that have the feature, so that what sets an item apart counts most.
+    Weights are first divided by the square root of the number of the group's items that have the
+    feature, so that what sets an item apart counts most.
     """
-    damped = F.transform(
-        "features", lambda f: f.withField("weight", f["weight"] / F.sqrt(f["frequency"]))
-    )
-    vectors = (
-        _rare_first(features, groups, "weight")
-        .withColumn("features", damped)
-        .withColumn("energy", F.expr("aggregate(features.weight, 0D, (sum, w) -> sum + w * w)"))
-    )
+    energy = "aggregate(features, 0D, (sum, f) -> sum + f.weight * f.weight / f.frequency)"
+    left, right = (items.withColumn("energy", F.expr(energy)) for items in (left, right))
     # The prefix ends once the rest of the vector is too short to reach the threshold by itself.
-    spare = F.col("energy") * (1 - threshold**2 + TOLERANCE)
-    prefix_length = F.aggregate(
-        "features",
-        F.expr("named_struct('length', 0, 'energy', 0D)"),
-        lambda seen, entry: F.struct(
-            (seen["length"] + (seen["energy"] <= spare).cast("int")).alias("length"),
-            (seen["energy"] + entry["weight"] ** 2).alias("energy"),
+    length = F.expr(f"""aggregate(
+        features,
+        named_struct('length', 0, 'rest', energy),
+        (walk, f) -> named_struct(
+            'length', walk.length + int(walk.rest >= energy * {threshold**2 - TOLERANCE:.17e}),
+            'rest', walk.rest - f.weight * f.weight / f.frequency
         ),
-        lambda seen: seen["length"],
-    )
-    items = materialize(
-        vectors.withColumns(
-            {
-                "prefix": F.slice("features", 1, prefix_length),
-                "vector": F.expr(
-                    "map_from_arrays(features.feature,"
-                    " transform(features.weight, w -> w / sqrt(energy)))"
-                ),
-            }
-        ).drop("features", "energy")
-    )
-    candidates = (
-        _sharing_a_prefix(items.drop("vector"), groups, left, right)
-        .selectExpr(*groups, "a.name", "b.name AS other_name")
-        .distinct()
-    )
-    lefts = items.where(left).select(*groups, "name", "vector")
-    rights = items.where(right).selectExpr(*groups, "name AS other_name", "vector AS other")
-    cosine = F.expr("""aggregate(
-        map_values(map_zip_with(vector, other, (feature, x, y) -> coalesce(x * y, 0))),
-        0D,
-        (sum, product) -> sum + product
+        walk -> walk.length
     )""")
+    candidates = _sharing_a_prefix(left, right, groups, length)
+    unit_vector = """map_from_arrays(
+        features.feature, transform(features, f -> f.weight / sqrt(f.frequency * energy))
+    )"""
+    lefts = left.selectExpr(*groups, "name", f"{unit_vector} AS x")
+    rights = right.selectExpr(*groups, "name AS other_name", f"{unit_vector} AS y")
+    products = "map_values(map_zip_with(x, y, (feature, u, v) -> coalesce(u * v, 0)))"
+    cosine = f"least(aggregate({products}, 0D, (sum, product) -> sum + product), 1)"
     return (
-        candidates.join(lefts, [*groups, "name"])
+        candidates.selectExpr(*groups, "a.name", "b.name AS other_name")
+        .distinct()
+        .join(lefts, [*groups, "name"])
         .join(rights, [*groups, "other_name"])
-        .select(*groups, "name", "other_name", F.least(cosine, F.lit(1.0)).alias("similarity"))
+        .selectExpr(*groups, "name", "other_name", f"{cosine} AS similarity")
         .where(F.col("similarity") >= threshold)
     )

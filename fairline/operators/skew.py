@@ -1,4 +1,4 @@
-"""Joining on a key that may be hot, ahead of an aggregation by the same key."""
+"""Keeping work from piling up in one task."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -13,3 +13,12 @@ def splittable_join(rows: DataFrame, lookup: DataFrame, key: str) -> DataFrame:
     """
     left, right = (side.withColumn("_key_hash", F.hash(key)) for side in (rows, lookup))
     return left.join(right, [key, "_key_hash"]).drop("_key_hash")
+
+
+def spread(scan: DataFrame, *keys: str) -> DataFrame:
+    """Deal out a table whose scan has too few tasks to occupy half the cores; leave any other.
+
+    A few compressed megabytes make a single task, yet may hold millions of quotes to work on.
+    """
+    cores = scan.sparkSession.sparkContext.defaultParallelism
+    return scan.repartition(cores, *keys) if 2 * scan.rdd.getNumPartitions() < cores else scan

@@ -9,6 +9,7 @@ from fairline.models.mart import divergence_mart
 from fairline.models.odds import flatten_odds, silver_odds, with_implied_probability
 from fairline.operators.nesting import broken_links
 from fairline.operators.ranking import stack
+from fairline.operators.skew import spread
 from fairline.sources.evolution import element_fields
 from fairline.sources.feeds import FEEDS, MARKETS
 from fairline.sources.tables import read_feeds, read_markets, read_odds, read_split_odds, read_table
@@ -85,8 +86,8 @@ def schedule_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def feed_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fields and JSON types that the market feed has delivered, and when."""
-    pages = MARKETS.loadable(read_table(spark, data_dir, "market_responses"))
-    return monitoring.schema_drift(element_fields(pages))
+    pages = spread(read_table(spark, data_dir, "market_responses"), "response_id")
+    return monitoring.schema_drift(element_fields(MARKETS.loadable(pages)))
 
 
 def load_issues(spark: SparkSession, data_dir: str) -> DataFrame:

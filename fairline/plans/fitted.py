@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from fairline.analytics.scoring import market_forecasts
 from fairline.learning import articles, embeddings, extraction, forecasts, ratings
+from fairline.operators.skew import spread
 from fairline.plans.bookmakers import closing_lines
 from fairline.sources.tables import read_markets, read_odds_spread, read_table
 
@@ -13,6 +14,10 @@ from fairline.sources.tables import read_markets, read_odds_spread, read_table
 TRAINING_CUTOFF = datetime(2026, 6, 26)
 
 
+def _news(spark: SparkSession, data_dir: str) -> DataFrame:
+    return spread(read_table(spark, data_dir, "news_articles"), "article_id")
+
+
 def price_calibration_model(
     spark: SparkSession, data_dir: str, cutoff: datetime = TRAINING_CUTOFF
 ) -> DataFrame:
@@ -39,16 +44,16 @@ def news_event_classifier(
     spark: SparkSession, data_dir: str, cutoff: datetime = TRAINING_CUTOFF
 ) -> DataFrame:
     """An event type for every article, learned from the earlier hand-labelled ones."""
-    return articles.classify_articles(read_table(spark, data_dir, "news_articles"), cutoff)
+    return articles.classify_articles(_news(spark, data_dir), cutoff)
 
 
 def news_event_extraction(spark: SparkSession, data_dir: str) -> DataFrame:
     """The team, person, kind and expected absence of each event that the news reports."""
-    news = read_table(spark, data_dir, "news_articles")
+    news = _news(spark, data_dir)
     return extraction.extract_events(news, articles.fit_event_model(news))
 
 
 def team_name_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The standard name for every name in odds, markets and news, by embedding similarity."""
     events, markets = read_odds_spread(spark, data_dir), read_markets(spark, data_dir)
-    return embeddings.resolve_names(events, markets, read_table(spark, data_dir, "news_articles"))
+    return embeddings.resolve_names(events, markets, _news(spark, data_dir))

@@ -1,4 +1,4 @@
--- uses: judged_markets
+-- uses: screened_markets
 SELECT market_id, snapshot_ts, question, outcomes, outcome_prices
-FROM judged_markets
+FROM screened_markets
 WHERE reason IS NULL OR reason = 'no_yes_price'

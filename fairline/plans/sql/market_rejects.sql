@@ -1,4 +1,4 @@
--- uses: judged_markets
+-- uses: screened_markets
 SELECT market_id, snapshot_ts, outcomes, outcome_prices, reason
-FROM judged_markets
+FROM screened_markets
 WHERE reason IS NOT NULL

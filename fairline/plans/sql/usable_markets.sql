@@ -1,3 +1,3 @@
 -- The bronze markets that silver keeps.
--- uses: judged_markets
-SELECT * EXCLUDE (reason) FROM judged_markets WHERE reason IS NULL
+-- uses: screened_markets
+SELECT * EXCLUDE (reason) FROM screened_markets WHERE reason IS NULL

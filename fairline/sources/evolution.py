@@ -39,7 +39,9 @@ def element_fields(pages: DataFrame) -> DataFrame:
 
 def field_names(pages: DataFrame) -> list[str]:
     """The top-level field names that occur in the pages' elements, sorted."""
-    names = element_fields(pages).select("field_name").distinct().take(MAX_FIELDS + 1)
+    elements = F.from_json("body", "array<map<string, string>>", STRICT_JSON)
+    on_page = F.array_distinct(F.flatten(F.transform(elements, F.map_keys)))
+    names = pages.select(F.explode(on_page).alias("field_name")).distinct().take(MAX_FIELDS + 1)
     if len(names) > MAX_FIELDS:
         raise ValueError(f"the feed delivers more than {MAX_FIELDS} different fields")
     return sorted(row.field_name for row in names)

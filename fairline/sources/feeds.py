@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from fairline.functions.jsontext import STRICT_JSON, is_object_array
 from fairline.functions.numbers import safe_double
 from fairline.functions.times import parse_utc, utc_literal
+from fairline.session import materialize
 
 ODDS_BODY = """
     ARRAY<STRUCT<id: STRING, sport_title: STRING, commence_time: STRING,
@@ -119,8 +120,12 @@ class Feed:
         )
 
     def loadable(self, responses: DataFrame, issues: DataFrame | None = None) -> DataFrame:
-        """The responses that are neither skipped nor part of a failed run."""
-        issues = self.issues(responses) if issues is None else issues
+        """The responses that are neither skipped nor part of a failed run.
+
+        The ``issues`` are read from a stored table. Spark then knows how few the failed runs are,
+        and can filter them out without shuffling the bodies.
+        """
+        issues = materialize(self.issues(responses)) if issues is None else issues
         failed = issues.where("action = 'fail'").select("snapshot_ts").distinct()
         return responses.where(self.action() == "load").join(failed, "snapshot_ts", "left_anti")
 

@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from fairline.operators.skew import spread
 from fairline.sources import files
 from fairline.sources.schemas import SCHEMAS, SPLIT_TABLES
 
@@ -23,15 +24,8 @@ def read_odds(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def read_odds_spread(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Bronze odds for work that is heavy per quote.
-
-    A few megabytes of nested odds hold millions of quotes, yet make a single scan task. A table
-    with too few tasks to occupy half the cores is therefore dealt out first; no other is.
-    """
-    events, cores = read_odds(spark, data_dir), spark.sparkContext.defaultParallelism
-    if 2 * events.rdd.getNumPartitions() >= cores:
-        return events
-    return events.repartition(cores, "event_id", "snapshot_ts")
+    """Bronze odds for work that is heavy per quote, in enough tasks to use the cores."""
+    return spread(read_odds(spark, data_dir), "event_id", "snapshot_ts")
 
 
 def read_markets(spark: SparkSession, data_dir: str) -> DataFrame:

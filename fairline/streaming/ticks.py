@@ -16,7 +16,7 @@ from fairline.sources.schemas import MARKET_TICKS
 from fairline.sources.warehouse import Log, Table, Warehouse, market_bucket, partition_values
 from fairline.streaming.runner import run_available
 
-JUDGED_TICK = f"{MARKET_TICKS}, status STRING"
+CHECKED_TICK = f"{MARKET_TICKS}, status STRING"
 
 CANDLE_SCHEMA = """
     market_id BIGINT, hour_start TIMESTAMP_NTZ, open_price DOUBLE, high_price DOUBLE,
@@ -37,12 +37,12 @@ def tick_landing(warehouse: Warehouse) -> Log:
 
 def trade_table(warehouse: Warehouse) -> Log:
     """Every valid trade, once."""
-    return warehouse.log("silver", "trades", JUDGED_TICK, "tick_date")
+    return warehouse.log("silver", "trades", CHECKED_TICK, "tick_date")
 
 
 def tick_quarantine(warehouse: Warehouse) -> Log:
     """Every other message, once, with its flaw as its status."""
-    return warehouse.log("quarantine", "market_ticks", JUDGED_TICK, "tick_date")
+    return warehouse.log("quarantine", "market_ticks", CHECKED_TICK, "tick_date")
 
 
 def candle_table(warehouse: Warehouse) -> Table:

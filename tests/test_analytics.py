@@ -22,7 +22,17 @@ from fairline.models.matches import closing_lines, match_odds
 from fairline.models.odds import remove_vig
 from fairline.plans.catalog import sql_for
 from fairline.sources.tables import read_odds
-from tests.builders import WORLD_CUP, at, frame, market, market_table, match, odds_table, offer, race
+from tests.builders import (
+    WORLD_CUP,
+    at,
+    frame,
+    market,
+    market_table,
+    match,
+    odds_table,
+    offer,
+    race,
+)
 from tests.comparing import assert_rows, rows_of, run_sql
 
 
@@ -34,15 +44,17 @@ def divergence_series(spark, gaps: dict[int, float]):
 
 
 def test_each_book_adds_up_to_one_even_when_rows_repeat(spark):
-    row = race(at(), offer(outrights=[("A", 2.0), ("A", 2.0), ("B", 4.0), ("C", 1.0)], h2h={"A": 9.0}))
+    prices = [("A", 2.0), ("A", 2.0), ("B", 4.0), ("C", 1.0)]
+    row = race(at(), offer(outrights=prices, h2h={"A": 9.0}))
     fair = remove_vig(odds_table(spark, row, row)).select("fair_probability")
     assert_rows(fair, [(0.4,), (0.4,), (0.2,), (1.0,)] * 2)
 
 
 def test_match_sides_come_from_names_and_closing_lines_precede_the_start(spark):
+    untidy = [(" BRAZIL", 1.5), ("Brazil", 2.0), ("France", 2.0), ("Peru", 9.0)]
     events = odds_table(
         spark,
-        match(at(8), offer(h2h=[(" BRAZIL", 1.5), ("Brazil", 2.0), ("France", 2.0), ("Peru", 9.0)])),
+        match(at(8), offer(h2h=untidy)),
         match(at(9), offer(h2h={"Brazil": 2.0, "Draw": 3.0})),
         match(at(day=30), offer(h2h={"Brazil": 2.0, "draw": 4.0, "France": 4.0})),
     )
@@ -60,7 +72,8 @@ def test_a_generous_price_is_both_arbitrage_and_value(spark):
     best = ("match", at(), 2.5, "z", None, None, 1.9, "a", 0.4 + 1 / 1.9, True)
     assert_rows(lines.arbitrage_scan(matches), [best])
     bets = value.value_bets(matches)
-    assert_rows(bets.select("bookmaker", "side", "edge", "kelly_stake"), [("z", "home", 0.25, 1 / 6)])
+    stakes = bets.select("bookmaker", "side", "edge", "kelly_stake")
+    assert_rows(stakes, [("z", "home", 0.25, 1 / 6)])
     results = frame(spark, "match_results", [("match", at(1), "away"), ("match", at(2), "home")])
     assert_rows(value.value_bet_returns(bets, results), [("z", 1, 1, 0.25, 1.5)])
 
@@ -72,8 +85,9 @@ def test_suppressed_crossing_neither_fires_nor_restarts_the_cooldown(spark):
 
 
 def test_outliers_need_a_varying_baseline_of_four_recent_days(spark):
-    gaps = {1: 0.01, 2: -0.01, 3: 0.01, 4: -0.01, 8: 0.3, 20: 0.0, 21: 0.0, 22: 0.0, 23: 0.0, 24: 0.3}
-    outliers = signals.divergence_outliers(divergence_series(spark, gaps))
+    varying = {1: 0.01, 2: -0.01, 3: 0.01, 4: -0.01, 8: 0.3}
+    flat = {20: 0.0, 21: 0.0, 22: 0.0, 23: 0.0, 24: 0.3}
+    outliers = signals.divergence_outliers(divergence_series(spark, varying | flat))
     assert_rows(outliers.selectExpr("day(snapshot_date)", "baseline_days"), [(8, 4)])
 
 
@@ -88,8 +102,9 @@ def test_bookmaker_that_copies_yesterdays_market_lags_by_a_day(spark):
 
 
 def test_an_overturned_ruling_never_stands_in(spark):
-    rulings = [(1, at(1), "Yes"), (1, at(2), None), (2, at(2), "Yes"), (2, at(2), "No"), (2, at(2), None)]
-    assert_rows(scoring.market_results(frame(spark, "market_resolutions", rulings)), [(2, at(2), 0)])
+    tied = [(2, at(2), outcome) for outcome in ("Yes", "No", None)]
+    rulings = frame(spark, "market_resolutions", [(1, at(1), "Yes"), (1, at(2), None), *tied])
+    assert_rows(scoring.market_results(rulings), [(2, at(2), 0)])
 
 
 def test_schedule_follows_london_summer_time(spark):
@@ -108,7 +123,8 @@ def test_quota_restarts_each_month_and_ignores_unreadable_headers(spark):
         return (number, at(day=day), "golf", "h2h", status, headers, "[]")
 
     log = [request(1, 30, 200, "12"), request(2, 31, 200, "-3"), request(3, 31, 404, "1")]
-    usage = monitoring.quota_usage(frame(spark, "odds_responses", [*log, request(4, 32, 200, None)]))
+    in_august = request(4, 32, 200, None)
+    usage = monitoring.quota_usage(frame(spark, "odds_responses", [*log, in_august]))
     assert_rows(
         usage.select("snapshot_date", "month_credits", "min_remaining"),
         [(date(2026, 7, 30), 2, 12), (date(2026, 7, 31), 4, None), (date(2026, 8, 1), 2, None)],
@@ -116,7 +132,8 @@ def test_quota_restarts_each_month_and_ignores_unreadable_headers(spark):
 
 
 def test_reactions_to_news(spark):
-    articles = frame(spark, "news_articles", [(1, at(10), None, "PERU ")] * 2 + [(2, at(1), None, "Peru")])
+    redelivered, too_early = (1, at(10), None, "PERU "), (2, at(1), None, "Peru")
+    articles = frame(spark, "news_articles", [redelivered, redelivered, too_early])
     prices = {9: 0.40, 11: 0.42, 12: 0.30, 34: 0.25, 35: 0.9}
     markets = market_table(spark, *(market(at(h), "Peru", p) for h, p in prices.items()))
     books = {10: 2.0, 14: 4.0}

@@ -46,9 +46,9 @@ def test_pair_price_reads_well_formed_arrays_only(check):
 
 def test_only_whole_arrays_of_objects_are_sound_bodies(check):
     sound = ["[]", "[{}]", ' [\n{"a": [1]},\n{"a": 1, "a": 2}\n]\n']
-    broken = ["[", "[{}", "[{}]]", "[{}] x", "{}", "[null]", "[1]", "[[]]", "[{},]", "null", "", None]
+    broken = ["[", "[{}", "[{}]]", "[{}] x", "{}", "[null]", "[1]", "[[]]", "[{},]", "null", ""]
     lenient = ["[{'a': 1}]", '[{"a": NaN}]', "[{a: 1}]"]
-    cases = dict.fromkeys(sound, True) | dict.fromkeys(broken + lenient, False)
+    cases = dict.fromkeys(sound, True) | dict.fromkeys([*broken, *lenient, None], False)
     check(jsontext.is_object_array, "string", cases)
 
 
@@ -77,7 +77,7 @@ def test_hours_ignore_the_session_zones_daylight_saving_gap(check):
 
 
 def test_team_key_trims_spaces_but_keeps_accents_and_tabs(check):
-    check(names.team_key, "string", {" PERÚ ": "perú", "\tPeru": "\tperu", None: None})
+    check(names.team_key, "string", {" PERÚ\u00a0": "perú", "\tPeru": "\tperu", None: None})
     check(names.plain_spelling, "string", {"são tomé f.c.": "sao tome f c"})
 
 
@@ -109,7 +109,8 @@ def test_proper_names_skip_shouted_words(check):
 
 
 def test_power_exponent_makes_even_extreme_books_add_up(apply):
-    books = [[1.9, 1.9], [3.0, 4.0], [1.000001, 1e6], [1.001] * 50, [1e9, 1e9], [2.0, None, 0.5, 3.0]]
+    extreme = [[1.000001, 1e6], [1.001] * 50, [1e9, 1e9]]
+    books = [[1.9, 1.9], [3.0, 4.0], [2.0, None, 0.5, 3.0], *extreme]
     for prices, exponent in zip(books, apply(power_exponent, "array<double>", books)):
         total = sum(price**-exponent for price in prices if price and price > 1)
         assert total == pytest.approx(1, abs=1e-12)
@@ -117,6 +118,12 @@ def test_power_exponent_makes_even_extreme_books_add_up(apply):
 
 
 def test_snake_case():
-    fields = ["volumeNum", "oneDayPriceChange", "imageURLPath", "volume24hUSD", "a.b c", "id"]
-    columns = ["volume_num", "one_day_price_change", "image_url_path", "volume24h_usd", "a_b_c", "id"]
-    assert list(map(snake_case, fields)) == columns
+    columns = {
+        "oneDayPriceChange": "one_day_price_change",
+        "imageURLPath": "image_url_path",
+        "volume24hUSD": "volume24h_usd",
+        "volumeNum": "volume_num",
+        "a.b c": "a_b_c",
+        "id": "id",
+    }
+    assert {field: snake_case(field) for field in columns} == columns

@@ -24,7 +24,8 @@ def test_a_run_loads_whole_or_not_at_all(warehouse):
     endings = [("gone", 404), ("closed", 422), ("[]", 429), (None, None), ('[{"id":', 200)]
     for hour, (body, status) in enumerate(endings):
         time = at(hour, microseconds=1)
-        land(warehouse, ODDS, response(hour, time, [EVENT]), response(10 + hour, time, body, status))
+        run = response(hour, time, [EVENT]), response(10 + hour, time, body, status)
+        land(warehouse, ODDS, *run)
     expected_issues = [
         (10, "skip", "http_status"),
         (11, "skip", "http_status"),
@@ -59,10 +60,12 @@ def test_unreadable_fields_become_null_and_spare_their_neighbours(spark):
     odd = {"id": "x", "volumeNum": {"a": 1}, "endDate": "soon", "active": [1], "slug": "kept"}
     plain = {"id": 7, "volumeNum": 12, "endDate": "2026-07-19T20:00:00-04:00", "active": True}
     parsed = MARKETS.parse(frame(spark, "market_responses", [response(1, at(), [odd, plain, {}])]))
-    assert_rows(
-        parsed.select("market_id", "volume_num", "end_date", "active", "slug"),
-        [(None, None, None, None, "kept"), (7, 12.0, datetime(2026, 7, 20), True, None), (None,) * 5],
-    )
+    expected = [
+        (None, None, None, None, "kept"),
+        (7, 12.0, datetime(2026, 7, 20), True, None),
+        (None, None, None, None, None),
+    ]
+    assert_rows(parsed.select("market_id", "volume_num", "end_date", "active", "slug"), expected)
 
 
 def test_stamp_takes_a_time_and_literal_tags(spark):

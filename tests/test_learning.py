@@ -39,8 +39,8 @@ def test_calibration_is_monotone_unbiased_and_holds_up_on_later_markets(spark, m
     assert scored.sort_values("last_price").calibrated_prob.is_monotonic_increasing
     train, test = scored[scored.fold == "train"], scored[scored.fold == "test"]
     assert train.calibrated_prob.mean() == pytest.approx(train.result.mean(), abs=0.001)
-    errors = [((test[name] - test.result) ** 2).mean() for name in ("calibrated_prob", "last_price")]
-    assert errors[0] <= errors[1] + 0.02
+    errors = test[["calibrated_prob", "last_price"]].sub(test.result, axis=0).pow(2).mean()
+    assert errors.calibrated_prob <= errors.last_price + 0.02
 
 
 def test_calibration_learns_a_bias_and_never_sees_later_results(spark):
@@ -79,7 +79,8 @@ def test_match_forecasts_are_unbiased_and_hold_up_on_later_matches(spark, medium
 
 def test_match_forecast_is_the_mean_line_without_two_kinds_of_winner(spark):
     schema = "event_id string, home_prob double, draw_prob double, away_prob double"
-    closing = frame(spark, schema, [("a", 0.5, 0.0, 0.5), ("a", 0.7, 0.2, 0.1), ("b", 0.1, 0.0, 0.9)])
+    lines = [("a", 0.5, 0.0, 0.5), ("a", 0.7, 0.2, 0.1), ("b", 0.1, 0.0, 0.9)]
+    closing = frame(spark, schema, lines)
     results = frame(spark, "match_results", [("a", at(), "home"), ("b", at(), "void")])
     expected = [("a", "train", 2, "home", 0.6, 0.1, 0.3), ("b", "open", 1, None, 0.1, 0.0, 0.9)]
     assert_rows(forecast_matches(closing, results, CUTOFF), expected)
@@ -96,7 +97,8 @@ def test_ratings_solve_the_least_squares_problem_at_any_size(spark, pairings_per
             for price in (chance.uniform(0.1, 0.7), chance.uniform(0.1, 0.7)):
                 lines.append((str(number), sport, str(home), str(away), price, 0.2))
                 edges[number] += math.log(price / 0.2) / 2
-        exact = np.exp(np.linalg.solve(design.T @ design + np.eye(teams), design.T @ edges)).tolist()
+        ratings = np.linalg.solve(design.T @ design + np.eye(teams), design.T @ edges)
+        exact = np.exp(ratings).tolist()
         expected += [(sport, str(t), int(abs(design[:, t]).sum()), exact[t]) for t in range(teams)]
     schema = """event_id string, sport_key string, home_team string, away_team string,
         home_prob double, away_prob double"""
@@ -147,8 +149,8 @@ def test_extraction_takes_person_and_absence_from_the_supporting_sentences(spark
     )
     unseen = news(spark, (at(9), "Ash Rov.", "TORN CALF", body, None))
     articles = labelled.union(unseen.withColumn("article_id", F.lit(9)))
-    events = {row[0]: row[2:7] for row in rows_of(extract_events(articles, fit_event_model(labelled)))}
-    assert events == {
+    events = rows_of(extract_events(articles, fit_event_model(labelled)))
+    assert {row[0]: row[2:7] for row in events} == {
         0: ("elm city", None, "injury", None, None),
         1: ("oak city", None, "suspension", None, None),
         9: ("ash rovers", "Zoë Brandt", "injury", 3, "weeks"),

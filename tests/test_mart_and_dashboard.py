@@ -67,13 +67,13 @@ def test_margin_is_removed_per_snapshot_before_averaging(mart):
 
 
 def test_mart_follows_the_given_book_and_question(events, markets):
-    other = Race(bookmaker="book_b", pattern="Will the (.+) win")
-    assert_rows(mart_from_bronze(events, markets, other), [(DAY, "USA", 0.2, 0.1, 0.1, 0.1, -0.075)])
+    other = mart_from_bronze(events, markets, Race(bookmaker="book_b", pattern="Will the (.+) win"))
+    assert_rows(other, [(DAY, "USA", 0.2, 0.1, 0.1, 0.1, -0.075)])
 
 
 def test_two_spellings_give_two_rows_and_unnamed_outcomes_dilute(spark):
     events = odds_table(spark, race(at(), offer(outrights={"Peru": 2.0, None: 2.0})))
-    markets = market_table(spark, market(at(), "Peru", 0.4), market(at(), "PERU ", 0.6))
+    markets = market_table(spark, market(at(), "Peru", 0.4), market(at(), "PERU\u00a0", 0.6))
     assert_rows(
         mart_from_bronze(events, markets).select("team", "draftkings_prob", "divergence"),
         [("Peru", 0.5, 0.1), ("Peru", 0.5, -0.1)],

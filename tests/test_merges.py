@@ -28,7 +28,8 @@ def test_mart_merge_rewrites_only_the_days_of_late_rows(spark, warehouse):
 
 
 def test_catalog_keeps_the_newest_values_and_every_market(spark, warehouse):
-    newer = market_table(spark, market(at(day=5), "Peru", 0.5), market(at(), "Oman", 0.1, market_id=2))
+    seen_once = market(at(), "Oman", 0.1, market_id=2)
+    newer = market_table(spark, market(at(day=5), "Peru", 0.5), seen_once)
     late = market_table(spark, market(at(day=2), "Peru", 0.2, volume_num=7.0, loaded_at=at(day=9)))
     for load in (newer, late, late):
         merges.merge_market_catalog(warehouse, load)

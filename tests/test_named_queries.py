@@ -43,7 +43,8 @@ def test_query_copes_with_empty_tables(spark, empty_tables, name):
 
 
 def test_refresh_gives_the_mart_of_the_loadable_responses(spark, medium_tables, tmp_path):
-    for table, sql in {"bookmaker_odds": "loaded_odds", "prediction_markets": "market_ingest"}.items():
+    loaded = {"bookmaker_odds": "loaded_odds", "prediction_markets": "market_ingest"}
+    for table, sql in loaded.items():
         pq.write_table(run_sql(medium_tables, sql_for(sql)), tmp_path / f"{table}.parquet")
     expected = run_sql(str(tmp_path), sql_for("divergence_mart"))
     assert expected.num_rows > 0

@@ -33,7 +33,8 @@ def test_ties_share_a_standing(spark):
 
 
 def test_greatest_row_is_kept_whole(spark):
-    rows = frame(spark, "key int, note string, time int", [(1, "z", 1), (1, None, 2), (1, "y", None)])
+    notes = [(1, "z", 1), (1, None, 2), (1, "y", None)]
+    rows = frame(spark, "key int, note string, time int", notes)
     assert_rows(greatest_per_key(rows, ["key"], ["time"]), [(1, None, 2)])
 
 
@@ -60,7 +61,7 @@ def test_row_ids_are_unique_and_independent_of_order_and_task_size(spark):
 
 
 def test_linked_tables_rejoin_to_the_same_quotes(spark, warehouse):
-    twice = race(at(), offer(outrights=[("Peru", 2.0), ("Peru", 2.0)]), offer(None, h2h={None: 3.0}))
+    twice = race(at(), offer(outrights=[("Peru", 2.0)] * 2), offer(None, h2h={None: 3.0}))
     events = odds_table(spark, twice, twice, race(at(9), offer(outrights={})))
     tables = write_split_odds(warehouse, events)
     assert_rows(silver_odds_from_tables(tables), silver_odds(events))
@@ -79,27 +80,36 @@ def random_items(count: int) -> dict[str, dict[int, float]]:
     }
 
 
-def feature_table(spark, items):
+def indexed(spark, items):
     rows = [(g, name, *f) for g in "gh" for name, vector in items.items() for f in vector.items()]
-    return frame(spark, "scope string, name string, feature int, weight double", rows)
+    features = frame(spark, "scope string, name string, feature int, weight double", rows)
+    return similarity.index_features(features, ["scope"])
 
 
-def test_jaccard_join_misses_no_pair(spark, monkeypatch):
+def test_jaccard_joins_miss_no_pair(spark, monkeypatch):
     monkeypatch.setattr(similarity, "ITEMS_PER_PORTION", 7)
-    items, every = random_items(80), F.lit(True)
+    items = random_items(80)
     scores = {
         (a, b): len(items[a].keys() & items[b]) / len(items[a].keys() | items[b])
         for a, b in product(items, repeat=2)
     }
-    features = feature_table(spark, items).drop("weight")
+    index = indexed(spark, items)
     for threshold in (0.4, 0.6):
         expected = [(g, *p, s) for g in "gh" for p, s in scores.items() if s >= threshold]
-        found = similarity.jaccard_pairs(features, ["scope"], threshold, every, every)
+        found = similarity.jaccard_pairs(index, index, ["scope"], threshold)
         assert_rows(found.distinct(), expected)
 
+    best = {}
+    for (a, b), score in sorted(scores.items(), key=lambda entry: (-entry[1], entry[0])):
+        if a < "item 5" <= b and score >= 0.4:
+            best.setdefault(a, (a, b, score))
+    sides = index.where("name < 'item 5'"), index.where("name >= 'item 5'")
+    found = similarity.best_jaccard_matches(*sides, ["scope"], 0.4)
+    assert_rows(found, [(g, *match) for g in "gh" for match in best.values()])
+
 
 def test_cosine_join_misses_no_pair(spark):
-    items, every = random_items(60), F.lit(True)
+    items = random_items(60)
     frequency = Counter(feature for vector in items.values() for feature in vector)
 
     def dot(a: str, b: str) -> float:
@@ -107,8 +117,8 @@ def test_cosine_join_misses_no_pair(spark):
 
     scores = {(a, b): dot(a, b) / math.sqrt(dot(a, a) * dot(b, b)) for a in items for b in items}
     expected = [(g, *pair, score) for g in "gh" for pair, score in scores.items() if score >= 0.6]
-    found = similarity.cosine_pairs(feature_table(spark, items), ["scope"], 0.6, every, every)
-    assert_rows(found, expected)
+    index = indexed(spark, items)
+    assert_rows(similarity.cosine_pairs(index, index, ["scope"], 0.6), expected)
 
 
 def test_components_follow_long_chains_and_stay_within_groups(spark):

@@ -85,7 +85,10 @@ def test_late_trade_reopens_its_candle_and_none_counts_twice(warehouse):
     ticks.ingest_ticks(warehouse)
     ticks.update_candles(warehouse)
     candles = ticks.candle_table(warehouse).read().drop("first_trade", "last_trade", "tick_date")
-    expected = [(1, at(8), 0.2, 0.6, 0.2, 0.5, 3, 4.0, 0.375), (1, at(day=9), *[0.9] * 4, 1, 1.0, 0.9)]
+    expected = [
+        (1, at(8), 0.2, 0.6, 0.2, 0.5, 3, 4.0, 0.375),
+        (1, at(day=9), 0.9, 0.9, 0.9, 0.9, 1, 1.0, 0.9),
+    ]
     assert_rows(candles, expected)
 
 
@@ -144,7 +147,8 @@ def test_streamed_mart_joins_a_snapshot_that_is_spread_over_loads(spark, warehou
     load_odds(warehouse, at(), Peru=2.0)
     with stopped_after(Table, "replace_partitions"):
         divergence.update_mart(warehouse)
-    ingest.append_bronze(warehouse, MARKETS, builders.market_table(spark, market(at(), "Peru", 0.4)))
+    prices = builders.market_table(spark, market(at(), "Peru", 0.4))
+    ingest.append_bronze(warehouse, MARKETS, prices)
     divergence.update_mart(warehouse)
     load_odds(warehouse, at(), Chile=4.0)
     divergence.update_mart(warehouse)
@@ -165,5 +169,6 @@ def test_late_odds_correct_the_trades_of_the_next_day(spark, warehouse):
     divergence.update_live_divergence(warehouse, lookup)
     compared = divergence.live_divergence_table(warehouse).read()
     assert_rows(
-        compared.select("tick_id", "bookmaker_ts", "divergence"), [(1, at(23), 0.1), (2, None, None)]
+        compared.select("tick_id", "bookmaker_ts", "divergence"),
+        [(1, at(23), 0.1), (2, None, None)],
     )

@@ -74,9 +74,9 @@ def test_asof_join_takes_the_newest_fresh_point(spark, points, series, width):
 
 @pytest.mark.parametrize("leaf_points", [1, 1000])
 def test_first_exit_is_exact_at_any_depth(spark, points, series, leaf_points):
-    chance = random.Random(4)
+    chance, lengths = random.Random(4), [timedelta(hours=1), timedelta(hours=30)]
     bands = [
-        (key, time, time + timedelta(hours=chance.choice([1, 30])), chance.choice([1.0, 2.0]), radius)
+        (key, time, time + chance.choice(lengths), chance.choice([1.0, 2.0]), radius)
         for key in series
         for time in random_times(chance, 80)
         for radius in (0.5, 1.0)

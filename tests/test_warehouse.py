@@ -82,7 +82,8 @@ def test_cluster_must_name_a_shared_folder():
 
 
 def test_view_names():
-    assert [view_name("odds", layer) for layer in (" silver ", None)] == ["silver_odds", "main_odds"]
+    assert view_name("odds", " silver ") == "silver_odds"
+    assert view_name("odds") == "main_odds"
 
 
 def test_deliveries_hold_every_row_once_in_order_of_arrival(spark):
