@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fairline.functions.numbers import TOLERANCE
-from fairline.functions.times import EPOCH, time_slice, utc_literal
+from fairline.functions.times import slice_start, time_slice, utc_literal
 from fairline.operators.ranking import stack
 from fairline.operators.skew import splittable_join
 from fairline.session import materialize
@@ -95,7 +95,7 @@ def _spans(trades: DataFrame, cooldown: timedelta, limit: int) -> list[_Span]:
 
 
 def _during(trades: DataFrame, span: _Span, cooldown: timedelta) -> DataFrame:
-    start, end = EPOCH + span.first * cooldown, EPOCH + (span.last + 1) * cooldown
+    start, end = slice_start(span.first, cooldown), slice_start(span.last + 1, cooldown)
     time = F.col("tick_ts")
     return (
         trades.where(F.col("tick_date").between(start.date(), end.date()))

@@ -18,6 +18,7 @@ from fairline.models.competitions import competition_divergence, title_lookup
 from fairline.models.mart import Race
 from fairline.plans.catalog import named_queries
 from fairline.session import build_session
+from fairline.sources.bodies import read_body_files
 from fairline.sources.feeds import FEEDS, MARKETS
 from fairline.sources.tables import read_table
 from fairline.sources.warehouse import Warehouse
@@ -64,13 +65,13 @@ class Commands:
 
     def land(self) -> None:
         """Deliver a feed's logged responses, or trade messages, to the landing folder."""
-        if self.options.feed == "ticks":
-            messages = read_table(self.spark, self.options.data, "market_ticks")
-            ticks.tick_landing(self.warehouse).append(messages)
+        spark, data, feed = self.spark, self.options.data, FEED_BY_NAME.get(self.options.feed)
+        if feed is None:
+            ticks.tick_landing(self.warehouse).append(read_table(spark, data, "market_ticks"))
+        elif self.options.body_files:
+            ingest.land(self.warehouse, feed, read_body_files(spark, feed, data))
         else:
-            feed = FEED_BY_NAME[self.options.feed]
-            responses = read_table(self.spark, self.options.data, feed.response_table)
-            ingest.land(self.warehouse, feed, responses)
+            ingest.land(self.warehouse, feed, read_table(spark, data, feed.response_table))
 
     def load(self) -> bool:
         """Append one landed run to bronze."""
@@ -155,7 +156,9 @@ def _parser() -> argparse.ArgumentParser:
 
     time = {"type": datetime.fromisoformat, "metavar": "UTC_TIME"}
     command("query", data, output).add_argument("name", choices=named_queries(), metavar="NAME")
-    command("land", warehouse, data).add_argument("feed", choices=[*FEED_BY_NAME, "ticks"])
+    land = command("land", warehouse, data)
+    land.add_argument("feed", choices=[*FEED_BY_NAME, "ticks"])
+    land.add_argument("--body-files", action="store_true", help="--data holds bare JSON bodies")
     load = command("load", warehouse)
     load.add_argument("feed", choices=FEED_BY_NAME)
     load.add_argument("run", **time)

@@ -31,11 +31,16 @@ def snapshot_date(time: ColumnOrName = "snapshot_ts") -> Column:
 
 
 def time_slice(time: ColumnOrName, width: timedelta) -> Column:
-    """The number of the period of length ``width``, counted from 1970, that holds a time."""
-    seconds = (as_column(time) - utc_literal(EPOCH)).cast("bigint")
+    """The number of the slice that holds a time, when all time is cut into whole-second widths."""
+    seconds = (as_column(time) - utc_literal(datetime.min)).cast("bigint")
     return F.floor(seconds / width.total_seconds())
 
 
+def slice_start(number: int, width: timedelta) -> datetime:
+    """When the ``time_slice`` of that number begins."""
+    return datetime.min + number * width
+
+
 def hour_start(time: ColumnOrName) -> Column:
     """The start of the clock hour that holds a time."""
     return F.timestamp_add("HOUR", F.hour(time), F.to_date(time).cast("timestamp_ntz"))

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from fairline.functions.columns import ColumnOrName
-from fairline.session import checkpointed
+from fairline.session import checkpointed, materialize
 
 # monotonically_increasing_id() holds the partition above this many bits of row number.
 ROW_BITS = 33
@@ -24,9 +24,12 @@ def with_position(rows: DataFrame, order: Sequence[ColumnOrName]) -> DataFrame:
     """Sort ``rows`` and number them from 1 without gaps, in a leading ``position`` column.
 
     Each range partition numbers its own rows and adds the sizes of the partitions before it.
-    The sorted rows are checkpointed, so a retried task cannot see different range bounds.
+    A stored serial number breaks ties, so that even a mass of equal rows spans many partitions.
+    The sorted rows are checkpointed, so counting and numbering see the same range bounds.
     """
-    ordered = checkpointed(rows.orderBy(*order).withColumn("_id", F.monotonically_increasing_id()))
+    serial = F.monotonically_increasing_id()
+    stored = materialize(rows.withColumn("_id", serial))
+    ordered = checkpointed(stored.orderBy(*order, "_id").withColumn("_id", serial))
     partition = F.shiftright("_id", ROW_BITS).cast("int")
     sizes = dict(ordered.groupBy(partition).count().collect())
     starts = accumulate((sizes.get(p, 0) for p in range(max(sizes, default=0))), initial=1)

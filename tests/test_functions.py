@@ -72,7 +72,7 @@ def test_iso_times_become_utc(check):
 def test_hours_ignore_the_session_zones_daylight_saving_gap(check):
     in_gap = datetime(2026, 3, 8, 2, 30)
     check(times.hour_start, "timestamp_ntz", {in_gap: datetime(2026, 3, 8, 2)})
-    number = (in_gap - times.EPOCH) // times.HOUR
+    number = (in_gap - datetime.min) // times.HOUR
     check(lambda value: times.time_slice(value, times.HOUR), "timestamp_ntz", {in_gap: number})
 
 

@@ -1,5 +1,6 @@
 """Loading, building and refreshing. The responses, sound and broken, are made up for the tests."""
 
+import json
 from datetime import datetime
 
 import pytest
@@ -9,6 +10,7 @@ from fairline.analytics import monitoring
 from fairline.jobs import build, ingest
 from fairline.jobs.refresh import refresh
 from fairline.sources import evolution
+from fairline.sources.bodies import read_body_files
 from fairline.sources.feeds import MARKETS, ODDS, stamp_snapshot
 from tests.builders import WINNER, at, frame, market_element, offer, response
 from tests.comparing import assert_rows, rows_of
@@ -56,6 +58,25 @@ def test_only_the_named_run_is_appended_and_nothing_is_deduplicated(warehouse):
     assert_rows(ingest.bronze(warehouse, ODDS).read().select("snapshot_ts"), [(at(8),)] * 2)
 
 
+def test_bare_body_files_load_under_the_request_that_their_folders_name(spark, warehouse, tmp_path):
+    request = f"sport={WINNER}/market=outrights"
+    bodies = {
+        f"odds/snapshot=1782892800000001/{request}/0.json": json.dumps([EVENT], indent=1),
+        f"odds/snapshot=1782892800000002/{request}/0.json": "[",
+        "markets/snapshot=1782892800000000/0.json": '[{"id": "4"}, {"id": "5"}]',
+        "markets/snapshot=1782892800000000/1.json": "[]",
+    }
+    for name, body in bodies.items():
+        (tmp_path / name).parent.mkdir(parents=True, exist_ok=True)
+        (tmp_path / name).write_text(body)
+    for feed in (ODDS, MARKETS):
+        ingest.land(warehouse, feed, read_body_files(spark, feed, str(tmp_path / feed.name)))
+        ingest.load_runs(warehouse, feed)
+    events, markets = build.stored_bronze(warehouse)
+    assert_rows(events.select("snapshot_ts", "sport_key_requested"), [(at(microseconds=1), WINNER)])
+    assert_rows(markets.select("snapshot_ts", "market_id"), [(at(), 4), (at(), 5)])
+
+
 def test_unreadable_fields_become_null_and_spare_their_neighbours(spark):
     odd = {"id": "x", "volumeNum": {"a": 1}, "endDate": "soon", "active": [1], "slug": "kept"}
     plain = {"id": 7, "volumeNum": 12, "endDate": "2026-07-19T20:00:00-04:00", "active": True}

@@ -18,11 +18,11 @@ from tests.builders import at, frame, odds_table, offer, race
 from tests.comparing import assert_rows, rows_of
 
 
-def test_positions_run_on_across_partitions(spark, configure):
+def test_positions_run_on_across_partitions_that_divide_equal_rows(spark, configure):
     configure({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
     values = [7] * 300 + random.Random(1).choices(range(200), k=700)
     numbered = with_position(frame(spark, "value int", [(v,) for v in values]), [F.desc("value")])
-    assert numbered.rdd.getNumPartitions() > 1
+    assert numbered.groupBy(F.spark_partition_id()).count().where("count >= 300").isEmpty()
     assert rows_of(numbered) == list(enumerate(sorted(values, reverse=True), start=1))
 
 
