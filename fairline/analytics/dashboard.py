@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from fairline.functions import display
 from fairline.models.mart import MART_FIGURES, WORLD_CUP, Race, team_markets
-from fairline.operators.ranking import stack, top_per_group, with_position
+from fairline.operators.ranking import stack, with_position
 
 FAVOURITES = 6
 CHARTED_FAVOURITES = 4
@@ -72,9 +72,10 @@ def divergence_history(mart: DataFrame) -> DataFrame:
 
 def top_favourites(mart: DataFrame, k: int = FAVOURITES) -> DataFrame:
     """The ``k`` teams that the prediction market rates highest on the newest day."""
-    order = [F.desc("polymarket_prob"), "team"]
-    best = latest_day(mart).orderBy(*order).limit(k)
-    return top_per_group(best, [], order, k).select("position", "team", "polymarket_prob")
+    rank = F.expr("struct(-polymarket_prob AS rank, team, polymarket_prob) AS row")
+    best = latest_day(mart).select(rank).orderBy("row").limit(k)
+    listed = best.selectExpr("posexplode(sort_array(collect_list(row))) AS (index, row)")
+    return listed.selectExpr("index + 1L AS position", "row.team", "row.polymarket_prob")
 
 
 def select_teams(rows: DataFrame, teams: Sequence[str] | DataFrame) -> DataFrame:

@@ -11,6 +11,7 @@ from fairline.functions.times import HOUR, hour_start, snapshot_date
 from fairline.models.mart import WORLD_CUP, Race, book_slice, team_markets
 from fairline.models.odds import market_entries
 from fairline.operators.ranking import stack
+from fairline.session import materialize
 from fairline.sources.feeds import DETAIL_LENGTH, MARKETS, ODDS
 
 # The odds feed charges one credit per market and region; a request asks for one in two regions.
@@ -94,10 +95,16 @@ def schedule_gaps(
         ]
     ).distinct()
     local_hour = hour_start(F.convert_timezone(utc, local, "snapshot_ts"))
-    per_hour = runs.groupBy(*source, local_hour.alias("slot")).agg(F.count("*").alias("runs"))
+    per_hour = materialize(
+        runs.groupBy(*source, local_hour.alias("slot")).agg(
+            F.count("*").alias("runs"),
+            F.min("snapshot_ts").alias("first_run"),
+            F.max("snapshot_ts").alias("last_run"),
+        )
+    )
     slots = (
-        runs.groupBy(*source)
-        .agg(F.expr("sequence(date(min(snapshot_ts)), date(max(snapshot_ts))) AS days"))
+        per_hour.groupBy(*source)
+        .agg(F.expr("sequence(date(min(first_run)), date(max(last_run))) AS days"))
         .withColumn("day", F.explode("days"))
         .withColumn("hour", F.explode(F.lit(list(hours))))
         .selectExpr(*source, "timestampadd(HOUR, hour, CAST(day AS TIMESTAMP_NTZ)) AS slot")
@@ -129,7 +136,7 @@ def unmatched_teams(odds: DataFrame, markets: DataFrame, race: Race = WORLD_CUP)
         book_slice(odds, race).withColumn("side", F.lit("bookmaker")),
         team_markets(markets).withColumn("side", F.lit("market")),
     ]
-    spellings = (
+    spellings = materialize(
         stack(sides)
         .where("team IS NOT NULL AND snapshot_ts IS NOT NULL")
         .groupBy(snapshot_date(), "side", "team")

@@ -1,13 +1,14 @@
 """Resolving the names of teams and players across odds, markets and news.
 
-A competition's *standard* names are those that most of its bookmakers use. Every name is embedded
-as a sparse vector in three views, and the others go to the standard name with the nearest vectors:
+A competition's *standard* names are those that most of its bookmakers use. Names are embedded as
+sparse vectors in three views, and every other name goes to the standard name nearest to it:
 
 - ``spelling``: its character trigrams, without accents or punctuation;
-- ``prices``: its daily price level in the title race, which is the same under any name;
-- ``mentions``: for a news tag, the standard names that its articles mention.
+- ``mentions``: for a news tag, the standard names that its articles mention;
+- ``prices``: its daily price level in the title race, which is the same under any name.
 
-The last two find aliases that share no spelling, such as a nickname.
+The last two find aliases that share no spelling, such as a nickname. Many teams trade at similar
+prices, so that view is consulted only for the names that spelling leaves open.
 """
 
 from pyspark.sql import DataFrame
@@ -49,10 +50,13 @@ def resolve_names(
         .distinct()
     )
 
-    vectors = embed_names(spoken.select(NAME).distinct(), standard, usage, tagged)
-    index = index_features(vectors, ["competition", "view"])
-    variants, targets = (index.join(standard, NAME, how) for how in ("left_anti", "left_semi"))
-    alike = cosine_pairs(variants, targets, ["competition", "view"], threshold)
+    names = spoken.select(NAME).distinct()
+    written = stack([spelling_vectors(names), mention_vectors(tagged, standard)])
+    by_text = materialize(_near_standard(written, standard, threshold))
+    left_open = names.join(stack([standard, by_text.where("view = 'spelling'")]), NAME, "left_anti")
+    in_question = stack([left_open, standard.join(left_open, "competition", "left_semi")])
+    priced = price_vectors(usage.join(materialize(in_question), NAME, "left_semi"))
+    alike = stack([by_text, _near_standard(priced, standard, threshold)])
     matches = _plausible(materialize(spoken.join(_candidates(alike, standard), NAME)))
 
     # Every name is also entered without a match, which any real match outranks.
@@ -63,34 +67,47 @@ def resolve_names(
     )
 
 
-def embed_names(
-    names: DataFrame, standard: DataFrame, usage: DataFrame, tagged: DataFrame
-) -> DataFrame:
-    """The vectors of all names, as one row per ``view`` and ``feature`` with its ``weight``."""
-    spelling = (
+def spelling_vectors(names: DataFrame) -> DataFrame:
+    """Each name's trigrams, as one row per ``feature`` with its ``weight``."""
+    return (
         names.withColumn("plain", plain_spelling("name"))
         .where("plain != ''")
-        .select(*NAME, F.explode(trigrams("plain")).alias("feature"), F.lit(1.0).alias("weight"))
+        .withColumn("feature", F.explode(trigrams("plain")))
+        .selectExpr(*NAME, "'spelling' AS view", "feature", "1D AS weight")
     )
+
+
+def mention_vectors(tagged: DataFrame, standard: DataFrame) -> DataFrame:
+    """The standard names that each other tag's articles mention. A standard name has its own."""
+    mentioned = tagged.join(standard, NAME, "left_anti")
+    itself = standard.selectExpr(*NAME, "name AS mention", "1D AS weight")
+    both = stack([mentioned, itself])
+    return both.selectExpr(*NAME, "'mentions' AS view", "mention AS feature", "weight")
+
+
+def price_vectors(usage: DataFrame) -> DataFrame:
+    """Each name's log price on each day, as a bell of weights over the bins around it."""
     nearest = F.round("level").cast("int")
-    prices = (
+    return (
         usage.where("price > 0")
         .groupBy(*NAME, "snapshot_date")
         .agg((F.avg(F.log("price")) / PRICE_BIN).alias("level"))
         .withColumn("bin", F.explode(F.sequence(nearest - PRICE_REACH, nearest + PRICE_REACH)))
         .selectExpr(
             *NAME,
+            "'prices' AS view",
             "concat_ws(' ', snapshot_date, bin) AS feature",
             "exp(-pow(bin - level, 2) / 2) AS weight",
         )
     )
-    mentioned = tagged.join(standard, NAME, "left_anti").withColumnRenamed("mention", "feature")
-    itself = standard.selectExpr(*NAME, "name AS feature", "1D AS weight")
-    views = {"spelling": spelling, "prices": prices, "mentions": stack([mentioned, itself])}
-    return stack(
-        rows.selectExpr(*NAME, f"'{view}' AS view", "feature", "weight")
-        for view, rows in views.items()
-    )
+
+
+def _near_standard(vectors: DataFrame, standard: DataFrame, threshold: float) -> DataFrame:
+    """The pairs of another name and a standard name that are alike in some view."""
+    space = ["competition", "view"]
+    index = index_features(vectors, space)
+    others, targets = (index.join(standard, NAME, how) for how in ("left_anti", "left_semi"))
+    return cosine_pairs(others, targets, space, threshold)
 
 
 def _usage(events: DataFrame, markets: DataFrame) -> DataFrame:

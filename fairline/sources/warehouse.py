@@ -22,6 +22,12 @@ FORMAT_OPTIONS = {
     "json": {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss[.SSSSSS]", "mode": "FAILFAST"},
 }
 
+# Whatever the session's defaults, a stage holds one load, and a marker shows that it is complete.
+STAGE_OPTIONS = {
+    "partitionOverwriteMode": "static",
+    "mapreduce.fileoutputcommitter.marksuccessfuljobs": "true",
+}
+
 # Tables with a row per market have this many partitions. A stored table must keep its number.
 MARKET_BUCKETS = 16
 
@@ -164,8 +170,7 @@ class Table:
         proofs = (f"{stage}/load_id={load_id}", f"{stage}/_SUCCESS")
         if not all(files.exists(self.spark, proof) for proof in proofs):
             tagged = rows.select(*self.schema.names, F.lit(load_id).alias("load_id"))
-            writer = tagged.write.option("partitionOverwriteMode", "static")
-            writer.parquet(stage, mode="overwrite", partitionBy="load_id")
+            tagged.write.options(**STAGE_OPTIONS).parquet(stage, "overwrite", partitionBy="load_id")
         staged = self.spark.read.schema(self.schema).parquet(stage)
         self.replace_partitions(staged)
         if covers:

@@ -45,7 +45,8 @@ def update_mart(warehouse: Warehouse, race: Race = WORLD_CUP) -> None:
     """Replace the days of the stored mart that newly loaded bronze rows touch.
 
     The margin is removed only after all sums of a snapshot are together, so a snapshot may be
-    spread over loads, and either feed may run days behind the other.
+    spread over loads, and either feed may run days behind the other. The logged sums belong to
+    one ``race``, so following another takes another warehouse.
     """
     sums = warehouse.log("state", "mart_sums", MART_SUM_COLUMNS, "snapshot_date")
     book = mart.book_slice(silver_odds(bronze(warehouse, ODDS).stream()), race)
