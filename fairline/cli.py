@@ -119,6 +119,10 @@ class Commands:
         """Run SQL over the bronze_, silver_ and gold_ views."""
         self._deliver(build.run_sql(self.warehouse, self.options.text, self.race))
 
+    def prices(self) -> None:
+        """Look up every line's price at a moment in the merged price intervals."""
+        self._deliver(merges.prices_at(self.warehouse, self.options.at))
+
     def _deliver(self, result: DataFrame) -> None:
         if self.options.output:
             result.write.parquet(self.options.output)
@@ -172,6 +176,7 @@ def _parser() -> argparse.ArgumentParser:
     command("stream", warehouse, race).add_argument("jobs", nargs="+", choices=STREAMS)
     command("extract", warehouse, race)
     command("sql", warehouse, race, output).add_argument("text")
+    command("prices", warehouse, output).add_argument("--at", required=True, **time)
     return parser
 
 

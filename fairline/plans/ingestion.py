@@ -9,6 +9,7 @@ from fairline.functions.numbers import safe_double
 from fairline.jobs import exports, ingest
 from fairline.models.markets import rejected_markets
 from fairline.operators.ranking import stack
+from fairline.operators.skew import spread
 from fairline.session import run_together
 from fairline.sources.feeds import FEEDS, MARKETS, ODDS, Feed
 from fairline.sources.replay import deliveries
@@ -82,7 +83,8 @@ def incremental_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
 def bronze_schema_evolution(spark: SparkSession, data_dir: str) -> DataFrame:
     """Append market pages whose fields come and go; read three such fields over all history."""
     warehouse = Warehouse.scratch(spark)
-    for delivery in deliveries(read_table(spark, data_dir, "market_responses"), "snapshot_ts"):
+    pages = spread(read_table(spark, data_dir, "market_responses"), "response_id")
+    for delivery in deliveries(pages, "snapshot_ts"):
         ingest.load_all_market_fields(warehouse, delivery)
     history = ingest.evolving_markets(warehouse).read_all_columns()
     never_sent = {"legacy_fee", "liquidity_num", "topic_tags"} - set(history.columns)

@@ -1,6 +1,7 @@
 """Building the silver and gold layers, whole and load by load."""
 
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,6 +12,7 @@ from fairline.jobs.refresh import refresh
 from fairline.models import markets, matches, odds
 from fairline.models.mart import WORLD_CUP, Race, mart_from_bronze
 from fairline.operators.ranking import stack
+from fairline.session import run_together
 from fairline.sources.feeds import FEEDS
 from fairline.sources.replay import deliveries
 from fairline.sources.tables import (
@@ -82,8 +84,8 @@ def warehouse_build(spark: SparkSession, data_dir: str) -> DataFrame:
 def market_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Take an empty warehouse from logged responses to a checked gold mart, and return that."""
     warehouse = Warehouse.scratch(spark)
-    for feed in FEEDS:
-        ingest.land(warehouse, feed, read_table(spark, data_dir, feed.response_table))
+    logs = {feed: read_table(spark, data_dir, feed.response_table) for feed in FEEDS}
+    run_together(spark, *(partial(ingest.land, warehouse, *log) for log in logs.items()))
     refresh(warehouse, odds_runs=None, market_runs=None)
     return build.mart_table(warehouse).read()
 

@@ -19,7 +19,8 @@ def spark():
         "spark.buffer.pageSize": "1m",
         "spark.python.sql.dataFrameDebugging.enabled": "false",
     }
-    session = SparkSession.builder.master("local[*]").config(map=settings).getOrCreate()
+    # As on a cluster, a task that fails is tried again.
+    session = SparkSession.builder.master("local[*,2]").config(map=settings).getOrCreate()
     session.sparkContext.setLogLevel("ERROR")
     return session
 

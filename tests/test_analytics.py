@@ -78,6 +78,28 @@ def test_a_generous_price_is_both_arbitrage_and_value(spark):
     assert_rows(value.value_bet_returns(bets, results), [("z", 1, 1, 0.25, 1.5)])
 
 
+def test_consensus_counts_each_bookmaker_once(spark):
+    prices = {"a": 2.0, "b": 3.0, "c": 6.0, "d": 8.0}
+    offers = [offer(name, outrights={"Peru": p, "Chile": 2.0}) for name, p in prices.items()]
+    events = odds_table(spark, race(at(), *offers), race(at(), offers[0]))
+    peru = lines.bookmaker_consensus(events).where("outcome_key = 'peru'")
+    assert_rows(peru, [("race", at(), "outrights", "peru", 4, 0.325, 0.2, 0.5)])
+
+
+def test_spread_pairs_the_highest_back_with_the_lowest_lay(spark):
+    back, lay = [("Peru", 2.0), ("Peru", 1.5), ("Chile", 3.0)], [("Peru", 2.5), ("Peru", 4.0)]
+    events = odds_table(spark, match(at(), offer("x", h2h=back, h2h_lay=lay), offer(h2h=back)))
+    expected = ("match", at(), "x", "h2h", "Peru", 2.0, 2.5, 0.5, 0.1)
+    assert_rows(margins.back_lay_spread(events), [expected])
+
+
+def test_bars_take_the_highest_price_of_a_time_and_bridge_missing_days(spark):
+    prices = [(at(8), 0.2, 5.0), (at(8), 0.4, None), (at(20), 0.3, 7.0), (at(day=9), 0.5, 4.0)]
+    markets = market_table(spark, *(market(t, "Peru", p, volume_num=v) for t, p, v in prices))
+    expected = [(2, 0.4, 0.4, 0.2, 0.3, 0.3, 7.0, None), (1, 0.5, 0.5, 0.5, 0.5, 0.5, 4.0, -3.0)]
+    assert_rows(activity.daily_bars(markets).drop("market_id", "snapshot_date"), expected)
+
+
 def test_suppressed_crossing_neither_fires_nor_restarts_the_cooldown(spark):
     gaps = {1: 0.2, 2: 0.0, 3: 0.2, 4: 0.1, 5: 0.2, 6: -0.2, 20: 0.2, 21: 0.0, 22: -0.2}
     alerts = signals.divergence_alerts(divergence_series(spark, gaps))

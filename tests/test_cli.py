@@ -50,5 +50,6 @@ def test_commands_share_one_warehouse(spark, warehouse, tmp_path, capsys):
     capsys.readouterr()
     run("sql", "SELECT team, divergence FROM gold_divergence_mart")
     main(["query", "headline_kpis", "--data", f"{warehouse.root}/bronze"], spark)
+    run("prices", "--at", at(12).isoformat())
     shown = capsys.readouterr().out
-    assert "|Peru|0.25" in shown and "25.0 pts" in shown
+    assert "|Peru|0.25" in shown and "25.0 pts" in shown and "|Chile " in shown

@@ -4,8 +4,10 @@ from datetime import date
 from types import SimpleNamespace
 
 import pytest
+from pyspark import TaskContext
 from pyspark.sql import functions as F
 
+from fairline.operators.ranking import with_position
 from fairline.session import shared_folder
 from fairline.sources.replay import deliveries
 from fairline.sources.views import view_name
@@ -39,6 +41,19 @@ def test_failed_append_leaves_no_rows(spark, warehouse):
     assert log.read().count() == 8
 
 
+def test_tasks_that_die_in_mid_write_neither_lose_nor_double_rows(spark, warehouse):
+    def die_once(batches):
+        yield from batches
+        if TaskContext.get().attemptNumber() == 0:
+            raise RuntimeError("lost")
+
+    flaky = spark.range(100, numPartitions=2).mapInArrow(die_once, "id bigint")
+    log = warehouse.log("bronze", "ids", "id bigint")
+    log.append(flaky)
+    assert_rows(log.read().select("id"), spark.range(100))
+    assert_rows(with_position(flaky, ["id"]), list(enumerate(range(100), start=1)))
+
+
 def test_table_is_replaced_whole_or_by_partition(spark, warehouse):
     table = warehouse.table("gold", "amounts", SCHEMA, "day")
     table.replace(frame(spark, SCHEMA, [(1, MONDAY), (2, TUESDAY)]))
