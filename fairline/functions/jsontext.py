@@ -12,14 +12,20 @@ STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 PLAIN_PAIR = r'\A\["\d\.\d+", "\d\.\d+"\]\z'
 
 
-def _enclosed(text: ColumnOrName) -> Column:
-    """Spark stops reading after the first JSON value. Enclosing that exposes trailing junk."""
-    return F.concat(F.lit('[{"value":'), text, F.lit("}]"))
+def _sealed(text: ColumnOrName) -> Column:
+    """An array of the text and a seal that holds its digest.
+
+    Spark stops reading after the first JSON value. The seal comes second only if the text is
+    exactly one value, and no text can forge it, since none holds its own digest.
+    """
+    return F.concat(F.lit("["), text, F.lit(',[{"seal":"'), F.md5(text), F.lit('"}]]'))
 
 
 def json_element(text: ColumnOrName, index: int) -> Column:
     """Element ``index`` (from 0) of a JSON array as text; null if absent or malformed."""
-    return F.try_variant_get(F.try_parse_json(_enclosed(text)), f"$[0].value[{index}]", "string")
+    parsed = F.try_parse_json(_sealed(text))
+    intact = F.try_variant_get(parsed, "$[1][0].seal", "string") == F.md5(text)
+    return F.when(intact, F.try_variant_get(parsed, f"$[0][{index}]", "string"))
 
 
 def pair_price(text: ColumnOrName, index: int) -> Column:
@@ -39,6 +45,10 @@ def has_pair_price(text: ColumnOrName, index: int) -> Column:
 
 def is_object_array(text: ColumnOrName) -> Column:
     """Whether a text is, from start to end, a well-formed JSON array of objects. Never null."""
-    parsed = F.from_json(_enclosed(text), "array<struct<value: array<struct<>>>>", STRICT_JSON)
-    elements = F.get(parsed, 0)["value"]
-    return F.coalesce(F.forall(elements, lambda element: element.isNotNull()), F.lit(False))
+    parsed = F.from_json(_sealed(text), "array<array<struct<seal: string>>>", STRICT_JSON)
+
+    def is_sound(pair: Column) -> Column:
+        intact = F.get(F.get(pair, 1), 0)["seal"] == F.md5(text)
+        return intact & F.forall(F.get(pair, 0), lambda element: element.isNotNull())
+
+    return F.coalesce(F.forall(F.array(parsed), is_sound), F.lit(False))

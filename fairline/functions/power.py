@@ -35,7 +35,7 @@ def power_exponent(prices: ColumnOrName) -> Column:
             step = np.log(total) * total / np.bincount(book, powers * logs, count)[solvable]
             exponent[solvable] += step
             if np.all(step <= SETTLED * exponent[solvable]):
-                break
-        return pa.array(exponent, mask=~solvable)
+                return pa.array(exponent, mask=~solvable)
+        raise RuntimeError(f"the exponent did not settle in {MAX_STEPS} steps")
 
     return solve(prices)

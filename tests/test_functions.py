@@ -4,7 +4,7 @@ from datetime import date, datetime
 
 import pytest
 
-from fairline.functions import display, jsontext, names, numbers, text, times
+from fairline.functions import display, jsontext, names, numbers, power, text, times
 from fairline.functions.power import power_exponent
 from fairline.sources.feeds import snake_case
 from tests.builders import frame
@@ -117,6 +117,12 @@ def test_power_exponent_makes_even_extreme_books_add_up(apply):
     assert apply(power_exponent, "array<double>", [[2.0, 1.0], [], None]) == [None] * 3
 
 
+def test_power_exponent_that_does_not_settle_is_an_error(apply, monkeypatch):
+    monkeypatch.setattr(power, "MAX_STEPS", 1)
+    with pytest.raises(Exception, match="did not settle"):
+        apply(power_exponent, "array<double>", [[3.0, 4.0]])
+
+
 def test_snake_case():
     columns = {
         "oneDayPriceChange": "one_day_price_change",
