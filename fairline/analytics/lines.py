@@ -9,7 +9,7 @@ from fairline.functions.times import HOUR
 from fairline.models.matches import SIDE_PROBABILITIES, SIDES
 from fairline.models.odds import flatten_odds, remove_vig, valid_odds
 from fairline.operators.ranking import greatest_per_key
-from fairline.operators.timeline import value_intervals, with_previous
+from fairline.operators.timeline import slice_summaries, value_intervals
 
 # A line is one bookmaker's price for one outcome, followed over time.
 LINE = ("event_id", "bookmaker", "market_type", "outcome_name")
@@ -35,16 +35,20 @@ def price_intervals(events: DataFrame, earlier: DataFrame | None = None) -> Data
 
 def line_movement(events: DataFrame) -> DataFrame:
     """Each line's first and last price, and its moves in terms of implied probability."""
-    steps = with_previous(line_points(events), LINE, "snapshot_ts", "decimal_odds")
-    opening = F.min_by("decimal_odds", "snapshot_ts")
-    latest = F.max_by("decimal_odds", "snapshot_ts")
-    return steps.groupBy(*LINE).agg(
+    inner = [
         F.count("*").alias("snapshots"),
+        F.expr("count_if(decimal_odds != previous_decimal_odds) AS moves"),
+        F.expr("max(abs(1 / decimal_odds - 1 / previous_decimal_odds)) AS largest"),
+    ]
+    days = slice_summaries(line_points(events), LINE, "snapshot_ts", "decimal_odds", inner)
+    opening, latest = F.min_by("first", "start"), F.max_by("last", "start")
+    return days.groupBy(*LINE).agg(
+        F.sum("snapshots").alias("snapshots"),
         opening.alias("opening_odds"),
         latest.alias("latest_odds"),
-        F.expr("count_if(decimal_odds != previous_decimal_odds) AS moves"),
+        F.expr("sum(moves) + count_if(first != before) AS moves"),
         (1 / latest - 1 / opening).alias("net_change"),
-        F.expr("coalesce(max(abs(1 / decimal_odds - 1 / previous_decimal_odds)), 0) largest_move"),
+        F.expr("max(greatest(largest, abs(1 / first - 1 / before), 0)) AS largest_move"),
     )
 
 

@@ -21,6 +21,9 @@ from fairline.session import materialize
 SEARCH_WIDTHS = (HOUR, timedelta(minutes=1), timedelta(seconds=1))
 LEAF_POINTS = 256
 
+# An as-of join deals a slice with more probes than this to several tasks.
+PROBES_PER_TASK = 1_000_000
+
 
 def _divided(rows: DataFrame, keys: Sequence[str], part: Column) -> tuple[DataFrame, list[str]]:
     """Add the columns that name a part of a series, and list them for use in a window.
@@ -49,6 +52,29 @@ def with_previous(
     return regrouped.select(*points.columns, F.coalesce(name, previous).alias(name))
 
 
+def slice_summaries(
+    points: DataFrame,
+    keys: Sequence[str],
+    time: str,
+    value: str,
+    figures: Sequence[Column],
+    width: timedelta = DAY,
+) -> DataFrame:
+    """Reduce each slice of a series to one row, so that only these rows meet per series.
+
+    ``figures`` aggregate a slice's points, which have ``previous_<value>`` within the slice. A
+    summary also has its ``start`` time, its ``first`` and ``last`` value, and ``before``: the last
+    value of the series' previous slice.
+    """
+    sliced, part = _divided(points, keys, time_slice(time, width))
+    previous = F.lag(value).over(Window.partitionBy(part).orderBy(time))
+    ends = F.min_by(value, time).alias("first"), F.max_by(value, time).alias("last")
+    stepped = sliced.withColumn(f"previous_{value}", previous)
+    summaries = stepped.groupBy(part).agg(F.min(time).alias("start"), *ends, *figures)
+    before = F.lag("last").over(Window.partitionBy(*keys).orderBy("start"))
+    return summaries.drop("_hash", "_part").withColumn("before", before)
+
+
 def value_intervals(
     points: DataFrame, keys: Sequence[str], time: str, value: str, width: timedelta = HOUR
 ) -> DataFrame:
@@ -107,12 +133,14 @@ def asof_join(
     point_time: str,
     within: timedelta,
     width: timedelta = HOUR,
+    probes_per_task: int = PROBES_PER_TASK,
 ) -> DataFrame:
     """Give each probe the columns of its series' newest point at or before the probe's time.
 
     They are null if there is no such point or it is more than ``within`` old. Probes and points
     are merged in time order, so no probe is paired with more than one point. Apart from the keys,
-    the two inputs have different column names. Both are read twice.
+    the two inputs have different column names. Both are read more than once. A burst of probes is
+    divided into lanes, each of which gets a copy of that slice's points.
     """
     values = [name for name in points.columns if name not in (*keys, point_time)]
     timeline = (
@@ -134,16 +162,22 @@ def asof_join(
         .select(*keys, "_slice", "_point")
     )
 
+    merged, part = stack([timeline.withColumn("_point", point), carried_in]), [*keys, "_slice"]
+    if probes.count() > probes_per_task:
+        lanes = F.ceil(F.col("_probes") / probes_per_task).alias("_lanes")
+        bursts = materialize(closing.select(*part, lanes).where("_lanes > 1"))
+        count = F.coalesce("_lanes", F.lit(1))
+        own, every = F.pmod(F.xxhash64(*probes.columns), count), F.sequence(F.lit(0), count - 1)
+        lane = F.explode(F.when(F.isnotnull(probe_time), F.array(own)).otherwise(every))
+        merged, part = merged.join(bursts, part, "left").withColumn("_lane", lane), [*part, "_lane"]
+
     so_far = (
-        Window.partitionBy(*keys, "_slice")
+        Window.partitionBy(part)
         .orderBy(F.asc_nulls_first("_at"), F.isnotnull(probe_time))
         .rowsBetween(Window.unboundedPreceding, Window.currentRow)
     )
-    matched = (
-        stack([timeline.withColumn("_point", point), carried_in])
-        .withColumn("_point", F.last("_point", ignorenulls=True).over(so_far))
-        .where(F.isnotnull(probe_time))
-    )
+    filled = merged.withColumn("_point", F.last("_point", ignorenulls=True).over(so_far))
+    matched = filled.where(F.isnotnull(probe_time))
     newest = F.col("_point")
     fresh = F.when(newest[point_time] >= F.col(probe_time) - within, newest)
     return matched.select(*probes.columns, *(fresh[c].alias(c) for c in (point_time, *values)))

@@ -59,8 +59,9 @@ def test_intervals_join_across_slices_and_can_be_rebuilt_from_pieces(points, ser
     assert_rows(value_intervals(pieces, ["key"], "time", "value", width).drop("pieces"), expected)
 
 
+@pytest.mark.parametrize("per_task", [2, 10_000])
 @pytest.mark.parametrize("width", WIDTHS)
-def test_asof_join_takes_the_newest_fresh_point(spark, points, series, width):
+def test_asof_join_takes_the_newest_fresh_point(spark, points, series, width, per_task):
     within, times = timedelta(hours=3), random_times(random.Random(3), 150)
     probes = [(key, time) for key in [*series, "unknown"] for time in times]
     probes += [("single", series["single"][0][0] + within)] * 2
@@ -69,7 +70,16 @@ def test_asof_join_takes_the_newest_fresh_point(spark, points, series, width):
         fresh = [point for point in series.get(key, []) if time - within <= point[0] <= time]
         expected.append((key, time, *max(fresh, default=(None, None))))
     asked = frame(spark, "key string, asked timestamp_ntz", probes)
-    assert_rows(asof_join(asked, points, ["key"], "asked", "time", within, width), expected)
+    found = asof_join(asked, points, ["key"], "asked", "time", within, width, per_task)
+    assert_rows(found, expected)
+
+
+def test_asof_join_spreads_a_burst_in_one_series_and_hour_over_tasks(spark, points, configure):
+    configure({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    burst = spark.range(6000).selectExpr("id", "'hot' AS key", f"TIMESTAMP_NTZ '{at(30)}' AS asked")
+    found = asof_join(burst, points, ["key"], "asked", "time", timedelta(1), probes_per_task=100)
+    sizes = dict(found.groupBy(F.spark_partition_id()).agg(F.count("value")).collect()).values()
+    assert sum(sizes) == 6000 and max(sizes) < 2000
 
 
 @pytest.mark.parametrize("leaf_points", [1, 1000])
