@@ -11,6 +11,7 @@ SENTENCE_BREAK = r"(?<=[.!?])\s+|\R"
 # A capitalised word. One in capitals throughout says nothing about being a name.
 _NAME_WORD = r"\p{Lu}(?:['’]\p{Lu})?\p{Ll}[\p{L}\p{M}-]*+"
 PROPER_NAME = rf"(?<!\p{{L}})(?!The ){_NAME_WORD}(?: {_NAME_WORD})*+"
+NAME_WITH_INITIAL = rf"(?:(?<![\p{{L}}.])\p{{Lu}}\. )?{PROPER_NAME}"
 
 
 def words(text: ColumnOrName) -> Column:

@@ -8,29 +8,41 @@ sparse vectors in three views, and every other name goes to the standard name ne
 - ``prices``: its daily price level in the title race, which is the same under any name.
 
 The last two find aliases that share no spelling, such as a nickname. Many teams trade at similar
-prices, so that view is consulted only for the names that spelling leaves open.
+prices, so that view is consulted only for the names that spelling leaves open, and only where a
+run of daily price levels singles out one standard name that is still free. The people named in the
+text of articles are resolved among themselves by ``fairline.learning.players``.
 """
 
-from pyspark.sql import DataFrame
+from functools import partial
+
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from fairline.functions.names import plain_spelling, team_key, trigrams
 from fairline.functions.text import article_text, proper_names
 from fairline.functions.times import snapshot_date
+from fairline.learning.players import resolve_players
 from fairline.models.markets import title_markets
 from fairline.models.odds import books, entry_quotes, valid_odds
 from fairline.operators.ranking import greatest_per_key, stack
-from fairline.operators.similarity import cosine_pairs, index_features
-from fairline.session import materialize, materialize_all
+from fairline.operators.similarity import cosine_pairs, cosines, index_features
+from fairline.session import materialize, materialize_all, run_together
 
 NAME = ["competition", "name"]
 
 LEAST_SIMILARITY = 0.55
 
+_BY_SPELLING = "view = 'spelling'"
+
 # Log prices are binned this finely, and smeared over the bins within this reach.
 PRICE_BIN = 0.25
 PRICE_REACH = 2
 
+# A price signature is a run of this many days' log prices, on one of several shifted grids.
+SIGNATURE_DAYS = (1, 2, 4, 8, 16)
+SIGNATURE_BIN = 0.75
+SIGNATURE_GRIDS = 3
+
 
 def resolve_names(
     events: DataFrame, markets: DataFrame, articles: DataFrame, threshold: float = LEAST_SIMILARITY
@@ -39,8 +51,20 @@ def resolve_names(
 
     ``matched_by`` is ``exact``, ``spelling`` or, for an alias, the view in which the names are
     most alike; ``similarity`` is their cosine in that view. All three are null if no view reaches
-    ``threshold``. News tags belong to no competition.
+    ``threshold``. News tags, and the people of the source ``news_text``, belong to no competition.
     """
+    (teams, standard), players = run_together(
+        articles.sparkSession,
+        partial(_resolve_listed, events, markets, articles, threshold),
+        partial(resolve_players, articles),
+    )
+    return stack([teams, _people(players, standard)])
+
+
+def _resolve_listed(
+    events: DataFrame, markets: DataFrame, articles: DataFrame, threshold: float
+) -> tuple[DataFrame, DataFrame]:
+    """The resolved names of odds, markets and news tags, and the standard names."""
     usage, mentions = materialize_all(_usage(events, markets), _mentions(articles))
     standard = materialize(_standard_names(usage))
     tagged = mentions.join(standard.withColumnRenamed("name", "mention"), "mention")
@@ -53,18 +77,17 @@ def resolve_names(
     names = spoken.select(NAME).distinct()
     written = stack([spelling_vectors(names), mention_vectors(tagged, standard)])
     by_text = materialize(_near_standard(written, standard, threshold))
-    left_open = names.join(stack([standard, by_text.where("view = 'spelling'")]), NAME, "left_anti")
-    in_question = stack([left_open, standard.join(left_open, "competition", "left_semi")])
-    priced = price_vectors(usage.join(materialize(in_question), NAME, "left_semi"))
-    alike = stack([by_text, _near_standard(priced, standard, threshold)])
+    spelled = stack([standard.withColumn("other_name", F.col("name")), by_text.where(_BY_SPELLING)])
+    left_open, free = _in_question(spoken.where("source != 'news'"), spelled, standard)
+    levels = materialize(price_levels(usage.join(stack([left_open, free]), NAME, "left_semi")))
+    alike = stack([by_text, near_in_price(levels, standard, threshold)])
     matches = _plausible(materialize(spoken.join(_candidates(alike, standard), NAME)))
 
     # Every name is also entered without a match, which any real match outranks.
     options = stack([matches, spoken, mentions.selectExpr("'news' AS source", "name")])
     options = options.withColumn("competition", F.expr("IF(source = 'news', NULL, competition)"))
-    return greatest_per_key(options, ["source", *NAME], ["spelled", "score"]).select(
-        "source", *NAME, "resolved_name", "matched_by", "similarity"
-    )
+    best = greatest_per_key(options, ["source", *NAME], ["spelled", "score"])
+    return best.select("source", *NAME, "resolved_name", "matched_by", "similarity"), standard
 
 
 def spelling_vectors(names: DataFrame) -> DataFrame:
@@ -85,13 +108,52 @@ def mention_vectors(tagged: DataFrame, standard: DataFrame) -> DataFrame:
     return both.selectExpr(*NAME, "'mentions' AS view", "mention AS feature", "weight")
 
 
-def price_vectors(usage: DataFrame) -> DataFrame:
-    """Each name's log price on each day, as a bell of weights over the bins around it."""
+def price_levels(usage: DataFrame) -> DataFrame:
+    """Each name's mean log price on each day, as its ``level``."""
+    days = usage.where("price > 0").groupBy(*NAME, "snapshot_date")
+    return days.agg(F.avg(F.log("price")).alias("level"))
+
+
+def price_candidates(levels: DataFrame, standard: DataFrame) -> DataFrame:
+    """Pair a name with a standard name for each signature that no other standard name has.
+
+    A signature that several share says nothing about which is meant, and the longer ones tell them
+    apart. So a name joins at most once per signature, however large its competition.
+    """
+    grid = F.explode(F.sequence(F.lit(0), F.lit(SIGNATURE_GRIDS - 1)))
+    cell = F.floor(F.col("level") / SIGNATURE_BIN + F.col("grid") / SIGNATURE_GRIDS)
+    by_day = Window.partitionBy(*NAME, "grid").orderBy(F.unix_date("snapshot_date"))
+    runs = (
+        F.bit_xor(F.xxhash64(F.lit(days), "grid", "snapshot_date", cell)).over(
+            by_day.rangeBetween(1 - days, 0)
+        )
+        for days in SIGNATURE_DAYS
+    )
+    gridded = levels.withColumn("grid", grid).select(*NAME, F.array(*runs).alias("runs"))
+    signed = gridded.select(*NAME, F.explode("runs").alias("signature"))
+    telling = (
+        signed.join(standard, NAME, "left_semi")
+        .groupBy("competition", "signature")
+        .agg(F.min("name").alias("other_name"), F.expr("min(name) = max(name) AS is_telling"))
+        .where("is_telling")
+    )
+    others = signed.join(standard, NAME, "left_anti")
+    return others.join(telling, ["competition", "signature"]).select(*NAME, "other_name")
+
+
+def near_in_price(levels: DataFrame, standard: DataFrame, threshold: float) -> DataFrame:
+    """The ``price_candidates`` whose price vectors are alike."""
+    space = ["competition", "view"]
+    index = index_features(price_vectors(levels), space)
+    pairs = price_candidates(levels, standard).withColumn("view", F.lit("prices"))
+    return cosines(pairs, index, index, space).where(F.col("similarity") >= threshold)
+
+
+def price_vectors(levels: DataFrame) -> DataFrame:
+    """Each name's level on each day, as a bell of weights over the bins around it."""
     nearest = F.round("level").cast("int")
     return (
-        usage.where("price > 0")
-        .groupBy(*NAME, "snapshot_date")
-        .agg((F.avg(F.log("price")) / PRICE_BIN).alias("level"))
+        levels.withColumn("level", F.col("level") / PRICE_BIN)
         .withColumn("bin", F.explode(F.sequence(nearest - PRICE_REACH, nearest + PRICE_REACH)))
         .selectExpr(
             *NAME,
@@ -110,6 +172,49 @@ def _near_standard(vectors: DataFrame, standard: DataFrame, threshold: float) ->
     return cosine_pairs(others, targets, space, threshold)
 
 
+def _in_question(
+    spoken: DataFrame, spelled: DataFrame, standard: DataFrame
+) -> tuple[DataFrame, DataFrame]:
+    """The names that spelling leaves open, and the standard names that one of their users lacks."""
+    speaker = ["competition", "source", "speaker"]
+    left_open = materialize(spoken.join(spelled, NAME, "left_anti"))
+    users = F.count_distinct("source", "speaker")
+    seekers = left_open.groupBy("competition").agg(users.alias("seekers"))
+    claims = (
+        spoken.join(left_open, speaker, "left_semi")
+        .join(spelled, NAME)
+        .groupBy("competition", F.col("other_name").alias("name"))
+        .agg(users.alias("claims"))
+    )
+    counted = standard.join(seekers, "competition").join(claims, NAME, "left")
+    return left_open.select(NAME), counted.where("coalesce(claims, 0) < seekers").select(NAME)
+
+
+def _people(players: DataFrame, standard: DataFrame) -> DataFrame:
+    """The full names in news text. A player whom bookmakers list resolves to their spelling."""
+    resolved = (
+        players.where("matched_by != 'surname'")
+        .groupBy(team_key("spelling").alias("name"), team_key("player").alias("player"))
+        .agg(F.sum("mentions").alias("uses"))
+    )
+    listed = standard.groupBy(plain_spelling("name").alias("plain")).agg(F.min("name").alias("as"))
+    own, other = (trigrams(plain_spelling(side)) for side in ("name", "resolved_name"))
+    return (
+        greatest_per_key(resolved, ["name"], ["uses"])
+        .join(listed, plain_spelling("player") == F.col("plain"), "left")
+        .withColumn("resolved_name", F.coalesce("as", "player"))
+        .select(
+            F.lit("news_text").alias("source"),
+            "name",
+            "resolved_name",
+            F.expr("IF(name = resolved_name, 'exact', 'spelling') AS matched_by"),
+            (F.size(F.array_intersect(own, other)) / F.sqrt(F.size(own) * F.size(other))).alias(
+                "similarity"
+            ),
+        )
+    )
+
+
 def _usage(events: DataFrame, markets: DataFrame) -> DataFrame:
     """Who uses which name on which day, how often, and at what mean title-race ``price``."""
     quotes = (

@@ -13,15 +13,20 @@ from fairline.functions.text import article_text, proper_names, sentences
 from fairline.learning.articles import EventModel
 from fairline.session import materialize
 
-# The labels that describe a change in a team, and those of them that keep a person out.
+# The labels that describe a change in a team.
 EVENT_KINDS = ("injury", "suspension", "recovery", "coach_change")
-ABSENCE_KINDS = ("injury", "suspension")
+
+# The events that keep a person out, with the verbs that state such an absence.
+ABSENCE_VERBS = {
+    "injury": "miss|misses|out|sidelined",
+    "suspension": "miss|misses|out|banned|suspended",
+}
 
 NUMBER_WORDS = ("one", "two", "three", "four", "five", "six", "seven", "eight", "nine", "ten")
 
-# A stated absence, such as "miss the next three games"; the groups are its length and its unit.
+# What follows such a verb, as in "miss the next three games"; the groups are length and unit.
 ABSENCE = (
-    r"\b(?:miss|misses|out|banned|suspended|sidelined) (?:for )?(?:the next |up to |at least )?"
+    r"(?:for )?(?:the next |up to |at least )?"
     rf"(\d{{1,3}}|{'|'.join(NUMBER_WORDS)}) (day|week|month|game|match)"
 )
 
@@ -41,7 +46,7 @@ def extract_events(articles: DataFrame, model: EventModel) -> DataFrame:
         .select(
             "article_id",
             "published_at",
-            team_key("team").alias("tag"),
+            "team",
             F.col("predicted_label").alias("kind"),
             F.posexplode(sentences(article_text())).alias("place", "body"),
         )
@@ -51,7 +56,8 @@ def extract_events(articles: DataFrame, model: EventModel) -> DataFrame:
         "body AS sentence",
         "IF(predicted_label = kind, confidence, 0) AS support",
     )
-    mentions = _with_names(materialize(read), articles)
+    names = F.posexplode_outer(proper_names("sentence")).alias("name_place", "name")
+    mentions = mark_teams(materialize(read).select("*", names), articles)
 
     def best(value: Column) -> Column:
         rank = F.struct(F.negate("support"), "place", "name_place")
@@ -62,7 +68,7 @@ def extract_events(articles: DataFrame, model: EventModel) -> DataFrame:
     events = mentions.groupBy("article_id", "published_at", "tag", "kind").agg(
         best(named_team).alias("named_team"),
         best(person).alias("person"),
-        best(F.when(F.col("kind").isin(*ABSENCE_KINDS), _absence("sentence"))).alias("absence"),
+        best(F.when(F.col("support") > 0, _absence("sentence", "kind"))).alias("absence"),
         best(F.expr("IF(support > 0, sentence, NULL)")).alias("evidence"),
     )
     return events.selectExpr(
@@ -77,9 +83,18 @@ def extract_events(articles: DataFrame, model: EventModel) -> DataFrame:
     )
 
 
-def _absence(sentence: str) -> Column:
-    """The ``length`` and ``unit`` of the absence that a sentence states, or null."""
-    amount, unit = (F.regexp_extract(F.lower(sentence), ABSENCE, group) for group in (1, 2))
+def _absence(sentence: str, kind: str) -> Column:
+    """The ``length`` and ``unit`` of the absence of that kind which a sentence states, or null."""
+
+    def stated(group: int) -> Column:
+        text, event = F.lower(sentence), F.col(kind)
+        found = (
+            F.when(event == name, F.regexp_extract(text, rf"\b(?:{verbs}) {ABSENCE}", group))
+            for name, verbs in ABSENCE_VERBS.items()
+        )
+        return F.coalesce(*found)
+
+    amount, unit = stated(1), stated(2)
     spelled = F.array_position(F.lit(list(NUMBER_WORDS)), amount).cast("int")
     return F.when(
         unit != "",
@@ -90,8 +105,8 @@ def _absence(sentence: str) -> Column:
     )
 
 
-def _with_names(read: DataFrame, articles: DataFrame) -> DataFrame:
-    """One row per proper name of each sentence, or one without, marking the names of teams.
+def mark_teams(names: DataFrame, articles: DataFrame) -> DataFrame:
+    """Tell if each ``name`` in an article on ``team`` is a team, and if it is the tagged one.
 
     What a team's name looks like is learned from the feed's tags: it is a tag, is nearly this
     article's tag, or ends in a word that several tags end in, such as United.
@@ -102,8 +117,7 @@ def _with_names(read: DataFrame, articles: DataFrame) -> DataFrame:
     endings = tags.groupBy(last_word.alias("last_word")).agg(F.expr("count(*) > 1 AS is_club"))
     same_start = F.substring_index("name_key", " ", 1) == F.substring_index("tag", " ", 1)
     return (
-        read.select("*", F.posexplode_outer(proper_names("sentence")).alias("name_place", "name"))
-        .withColumn("name_key", team_key("name"))
+        names.withColumns({"tag": team_key("team"), "name_key": team_key("name")})
         .withColumn("last_word", last_word)
         .join(tags, "name_key", "left")
         .join(endings, "last_word", "left")

@@ -26,6 +26,9 @@ SIGNATURE_WORDS = 4
 # Matches this close are cheap to find, and spare their items the wider search.
 CLOSE_MATCH = 0.7
 
+# The squared length of an item's vector.
+_ENERGY = "aggregate(features, 0D, (sum, f) -> sum + f.weight * f.weight / f.frequency)"
+
 
 def index_features(features: DataFrame, groups: Sequence[str]) -> DataFrame:
     """Store one row per item with its ``features`` as 64-bit hashes, from the group's rarest up.
@@ -115,13 +118,8 @@ def best_jaccard_matches(
 def cosine_pairs(
     left: DataFrame, right: DataFrame, groups: Sequence[str], threshold: float
 ) -> DataFrame:
-    """The pairs whose sparse vectors have a cosine of at least ``threshold``, once each.
-
-    Weights are first divided by the square root of the number of the group's items that have the
-    feature, so that what sets an item apart counts most.
-    """
-    energy = "aggregate(features, 0D, (sum, f) -> sum + f.weight * f.weight / f.frequency)"
-    left, right = (items.withColumn("energy", F.expr(energy)) for items in (left, right))
+    """The pairs whose sparse vectors have ``cosines`` of at least ``threshold``, once each."""
+    with_energy = (items.withColumn("energy", F.expr(_ENERGY)) for items in (left, right))
     # The prefix ends once the rest of the vector is too short to reach the threshold by itself.
     length = F.expr(f"""aggregate(
         features,
@@ -132,7 +130,20 @@ def cosine_pairs(
         ),
         walk -> walk.length
     )""")
-    candidates = _sharing_a_prefix(left, right, groups, length)
+    candidates = _sharing_a_prefix(*with_energy, groups, length)
+    pairs = candidates.selectExpr(*groups, "a.name", "b.name AS other_name")
+    return cosines(pairs, left, right, groups).where(F.col("similarity") >= threshold)
+
+
+def cosines(
+    pairs: DataFrame, left: DataFrame, right: DataFrame, groups: Sequence[str]
+) -> DataFrame:
+    """The cosine of each distinct pair of a ``name`` and an ``other_name``.
+
+    Weights are first divided by the square root of the number of the group's items that have the
+    feature, so that what sets an item apart counts most.
+    """
+    left, right = (items.withColumn("energy", F.expr(_ENERGY)) for items in (left, right))
     unit_vector = """map_from_arrays(
         features.feature, transform(features, f -> f.weight / sqrt(f.frequency * energy))
     )"""
@@ -141,10 +152,9 @@ def cosine_pairs(
     products = "map_values(map_zip_with(x, y, (feature, u, v) -> coalesce(u * v, 0)))"
     cosine = f"least(aggregate({products}, 0D, (sum, product) -> sum + product), 1)"
     return (
-        candidates.selectExpr(*groups, "a.name", "b.name AS other_name")
+        pairs.select(*groups, "name", "other_name")
         .distinct()
         .join(lefts, [*groups, "name"])
         .join(rights, [*groups, "other_name"])
         .selectExpr(*groups, "name", "other_name", f"{cosine} AS similarity")
-        .where(F.col("similarity") >= threshold)
     )

@@ -5,7 +5,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from fairline.analytics.scoring import market_forecasts
-from fairline.learning import articles, embeddings, extraction, forecasts, ratings
+from fairline.learning import articles, embeddings, extraction, forecasts, players, ratings
 from fairline.operators.skew import spread
 from fairline.plans.bookmakers import closing_lines
 from fairline.sources.tables import read_markets, read_odds_spread, read_table
@@ -53,6 +53,11 @@ def news_event_extraction(spark: SparkSession, data_dir: str) -> DataFrame:
     return extraction.extract_events(news, articles.fit_event_model(news))
 
 
+def news_player_resolution(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The players that each article names, with all spellings of a player under one name."""
+    return players.resolve_players(_news(spark, data_dir))
+
+
 def team_name_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The standard name for every name in odds, markets and news, by embedding similarity."""
     events, markets = read_odds_spread(spark, data_dir), read_markets(spark, data_dir)

@@ -11,9 +11,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from fairline.learning.articles import classify_articles, fit_event_model
-from fairline.learning.embeddings import resolve_names
+from fairline.learning.embeddings import near_in_price, price_candidates, resolve_names
 from fairline.learning.extraction import extract_events
 from fairline.learning.forecasts import calibrate_prices, forecast_matches
+from fairline.learning.players import resolve_players
 from fairline.learning.ratings import team_ratings
 from fairline.plans import fitted
 from fairline.plans.catalog import sql_for
@@ -157,6 +158,71 @@ def test_extraction_takes_person_and_absence_from_the_supporting_sentences(spark
     }
 
 
+def test_an_injury_never_takes_its_absence_from_a_ban(spark):
+    labelled = news(
+        spark,
+        (at(), "Elm City", "A heavy fall", "After a heavy fall he is expected to miss.", "injury"),
+        (at(), "Oak City", "Red card", "The defender is banned for games.", "suspension"),
+    )
+    headline = "Bonirubesh City will be without Nivemb Jeveneld after a heavy fall"
+    ban = "Nivemb Jeveneld of Bonirubesh City banned for 4 games."
+    bodies = [f"{ban} Nivemb Jeveneld is expected to miss 4 weeks.", ban]
+    articles = news(spark, *((at(), "Bonirubeshh City", headline, body, None) for body in bodies))
+    events = extract_events(articles, fit_event_model(labelled))
+    assert_rows(
+        events.select("article_id", "kind", "absence_length", "absence_unit"),
+        [(0, "injury", 4, "weeks"), (1, "injury", None, None)],
+    )
+
+
+def test_spellings_of_a_player_resolve_to_one_name(spark):
+    articles = news(
+        spark,
+        (at(), "Elm City", "Zoë Brandt is fit", "Elm City need Zoë Brandt. Brandt agrees.", None),
+        (at(), "Elm Cityy", "ZOE BRANDT IS FIT", "Elm City miss Zoë Brant; Z. Brant knows.", None),
+        (at(), "Elm City", None, "Ivo Marsh passed to Ada Marsh. Marsh scored.", None),
+        (at(), "Oak City", "Zoë Brant is another", None, None),
+        (None, None, None, None, None),
+    )
+    found = resolve_players(articles.union(articles))
+    expected = [
+        (0, "elm city", "Zoë Brandt", "Zoë Brandt", "exact", 2, True),
+        (0, "elm city", "Brandt", "Zoë Brandt", "surname", 1, False),
+        (1, "elm city", "Zoe Brandt", "Zoë Brandt", "spelling", 1, True),
+        (1, "elm city", "Zoë Brant", "Zoë Brandt", "spelling", 1, False),
+        (1, "elm city", "Z. Brant", "Zoë Brandt", "surname", 1, False),
+        (2, "elm city", "Ivo Marsh", "Ivo Marsh", "exact", 1, False),
+        (2, "elm city", "Ada Marsh", "Ada Marsh", "exact", 1, False),
+        (3, "oak city", "Zoë Brant", "Zoë Brant", "exact", 1, True),
+    ]
+    assert_rows(found, expected)
+
+
+def price_walks(spark, teams: int):
+    """A month of log prices of standard names, and of a noisy alias for each."""
+    chance = np.random.default_rng(teams)
+    walks = chance.uniform(-7, -1, (teams, 1)) + chance.normal(0, 0.15, (teams, 30)).cumsum(axis=1)
+    aliases = walks + chance.normal(0, 0.08, walks.shape)
+    rows = [
+        ("Cup", f"{kind} {team}", at(day=day + 1).date(), level)
+        for kind, levels in (("team", walks), ("alias", aliases))
+        for (team, day), level in np.ndenumerate(levels)
+    ]
+    name = "competition string, name string"
+    levels = frame(spark, f"{name}, snapshot_date date, level double", rows)
+    standard = frame(spark, name, [("Cup", f"team {team}") for team in range(teams)])
+    nearest = ((aliases[:, None] - walks) ** 2).sum(axis=2).argmin(axis=1)
+    return levels, standard, {f"alias {i}": f"team {team}" for i, team in enumerate(nearest)}
+
+
+def test_price_matching_grows_in_step_with_the_names_and_finds_the_nearest(spark):
+    small, (levels, standard, nearest) = price_walks(spark, 200), price_walks(spark, 400)
+    assert price_candidates(levels, standard).count() < 2.1 * price_candidates(*small[:2]).count()
+    pairs = near_in_price(levels, standard, threshold=0.55)
+    best = dict(pairs.groupBy("name").agg(F.max_by("other_name", "similarity")).collect())
+    assert sum(best.get(alias) == team for alias, team in nearest.items()) >= 0.95 * len(nearest)
+
+
 def test_names_resolve_by_spelling_by_price_and_by_mentions(spark):
     events, markets = [], []
     for day in range(1, 8):
@@ -170,7 +236,7 @@ def test_names_resolve_by_spelling_by_price_and_by_mentions(spark):
     articles = news(
         spark,
         (at(), "La Roja", "Chile name their squad", None, None),
-        (at(), "Atlantis", "Nothing to report", None, None),
+        (at(), "Atlantis", "Ivo Marsh is fit", "Ivo Marsh, or Ivo Marssh to some.", None),
         (at(), "Tonga", "Tonga prepare", "Tonga will face Chile.", None),
     )
     resolved = resolve_names(odds_table(spark, *events), market_table(spark, *markets), articles)
@@ -184,5 +250,6 @@ def test_names_resolve_by_spelling_by_price_and_by_mentions(spark):
             ("news", None, "la roja", "chile", "mentions"),
             ("news", None, "atlantis", None, None),
             ("news", None, "tonga", None, None),
+            ("news_text", None, "ivo marssh", "ivo marsh", "spelling"),
         ],
     )
