@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from fairline.analytics.margins import complete_books
 from fairline.functions.display import date_text, percent_text, points_text
 from fairline.functions.times import snapshot_date
+from fairline.models.competitions import CONTENDER
 
 RACE_DAY = ["snapshot_date", "competition"]
 
@@ -21,26 +22,29 @@ def race_margins(events: DataFrame) -> DataFrame:
     return outrights.groupBy(snapshot_date(), "competition").agg(edge)
 
 
-def daily_briefing(standings: DataFrame, divergence: DataFrame, margins: DataFrame) -> DataFrame:
+def daily_briefing(
+    standings: DataFrame, divergence: DataFrame, margins: DataFrame, spellings: DataFrame
+) -> DataFrame:
     """Write a ``headline`` and a ``briefing``: leader, movers, disagreement and house edge.
 
-    The inputs are ``race_deltas``, ``competition_divergence`` and ``race_margins``. A sentence
-    whose facts are missing that day is left out.
+    The inputs are ``race_deltas``, ``competition_divergence``, ``race_margins`` and the teams'
+    ``usual_spellings``. A sentence whose facts are missing that day is left out.
     """
+    standings, divergence = (t.join(spellings, list(CONTENDER)) for t in (standings, divergence))
     rising = f"FILTER (WHERE day_change >= {NOTABLE_MOVE})"
     falling = f"FILTER (WHERE day_change <= -{NOTABLE_MOVE})"
     race = standings.groupBy(RACE_DAY).agg(
         F.expr("count(*) AS teams"),
-        F.expr("min_by(team_key, struct(standing, team_key)) AS leader"),
+        F.expr("min_by(team, struct(standing, team_key)) AS leader"),
         F.expr("max(market_prob) AS leader_prob"),
-        F.expr(f"min_by(team_key, struct(-day_change, team_key)) {rising} AS riser"),
+        F.expr(f"min_by(team, struct(-day_change, team_key)) {rising} AS riser"),
         F.expr(f"max(day_change) {rising} AS rise"),
-        F.expr(f"min_by(team_key, struct(day_change, team_key)) {falling} AS faller"),
+        F.expr(f"min_by(team, struct(day_change, team_key)) {falling} AS faller"),
         F.expr(f"max(-day_change) {falling} AS fall"),
     )
     widest = "struct(-abs(divergence), team_key, bookmaker)"
     dispute = divergence.groupBy(RACE_DAY).agg(
-        F.expr(f"min_by(team_key, {widest}) AS disputed_team"),
+        F.expr(f"min_by(team, {widest}) AS disputed_team"),
         F.expr(f"min_by(bookmaker, {widest}) AS disputing_bookmaker"),
         F.expr(f"min_by(divergence, {widest}) AS divergence"),
     )
@@ -57,9 +61,9 @@ def _say(*parts: str | Column) -> Column:
 
 def _headline() -> Column:
     race = _say(" the ", F.col("competition"), " race")
-    surge = _say(F.initcap("riser"), " surge ", points_text("rise"), " in", race)
-    slide = _say(F.initcap("faller"), " slide ", points_text("fall"), " in", race)
-    lead = _say(F.initcap("leader"), " lead", race, " at ", percent_text("leader_prob"))
+    surge = _say(F.col("riser"), " surge ", points_text("rise"), " in", race)
+    slide = _say(F.col("faller"), " slide ", points_text("fall"), " in", race)
+    lead = _say(F.col("leader"), " lead", race, " at ", percent_text("leader_prob"))
     largest = F.greatest("rise", "fall", F.lit(HEADLINE_MOVE))
     return (
         F.when(F.col("rise") == largest, surge)
@@ -71,14 +75,14 @@ def _headline() -> Column:
 def _body() -> Column:
     opening = _say(date_text("snapshot_date"), ", ", F.col("competition"), ": ")
     field = _say(" in a field of ", F.col("teams"), ".")
-    leader = _say(F.initcap("leader"), " are the market's favourites at ")
+    leader = _say(F.col("leader"), " are the market's favourites at ")
     gap = _say(points_text(F.abs("divergence")), F.expr("IF(divergence < 0, ' below', ' above')"))
-    dispute = _say(F.col("disputing_bookmaker"), " rates ", F.initcap("disputed_team"), " ", gap)
+    dispute = _say(F.col("disputing_bookmaker"), " rates ", F.col("disputed_team"), " ", gap)
     return F.concat_ws(
         " ",
         _say(opening, leader, percent_text("leader_prob"), field),
-        _say(F.initcap("riser"), " gained the most since yesterday, ", points_text("rise"), "."),
-        _say(F.initcap("faller"), " lost the most, ", points_text("fall"), "."),
+        _say(F.col("riser"), " gained the most since yesterday, ", points_text("rise"), "."),
+        _say(F.col("faller"), " lost the most, ", points_text("fall"), "."),
         _say("In the widest disagreement, ", dispute, " the market."),
         _say("The bookmakers' margin averaged ", percent_text("house_edge"), "."),
     )

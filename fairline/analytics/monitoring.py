@@ -1,7 +1,8 @@
 """Watching the feeds: failed requests, quota, missed polls, changing fields and lost teams."""
 
 from collections.abc import Sequence
-from datetime import timedelta
+from datetime import datetime, time, timedelta
+from zoneinfo import ZoneInfo
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -117,6 +118,15 @@ def schedule_gaps(
     )
 
 
+def review_times(
+    bronze: DataFrame, hours: Sequence[int] = SCHEDULE_HOURS, zone: str = SCHEDULE_ZONE
+) -> list[datetime]:
+    """The scheduled polls of every day that has a snapshot, and the newest snapshot."""
+    days = dict(bronze.groupBy(snapshot_date()).agg(F.max("snapshot_ts")).collect())
+    polls = [datetime.combine(day, time(hour), ZoneInfo(zone)) for day in days for hour in hours]
+    return [*polls, max(days.values())] if days else []
+
+
 def schema_drift(fields: DataFrame) -> DataFrame:
     """How often, and from when to when, each of the ``element_fields`` had each JSON type."""
     return fields.groupBy("field_name", "json_type").agg(

@@ -5,9 +5,9 @@ its last alert. Anchors are rows of ``ANCHOR`` columns, where ``reference_price`
 the anchor before, and null for an opening trade.
 
 Each alert depends on the one before it, so a market's trades cannot simply be split among tasks.
-They are instead taken span by span of time. A span is as long as it can be while no market has
-more than a set number of trades in it, and is then folded in order. A single cooldown period that
-is too busy for that can hold only one alert per market, which an ordinary aggregation finds.
+All markets with up to a set number of trades are folded in order, in one job. The few busier ones
+are taken span by span of time, each span as long as that number allows. A single cooldown period
+that is too busy even so can hold only one alert per market, which an ordinary aggregation finds.
 """
 
 from dataclasses import dataclass
@@ -65,20 +65,40 @@ def extend_anchors(
     rule: MoveRule = FIVE_POINTS,
     trades_per_fold: int = TRADES_PER_FOLD,
 ) -> DataFrame:
-    """Return ``anchors`` plus those set by ``trades``, which are distinct and follow them."""
-    openings = (
+    """Return ``anchors`` plus those set by ``trades``, which are distinct and follow them.
+
+    ``trades`` is read several times, so it should be a stored table.
+    """
+    anchors = anchors.select("market_id", *ANCHOR)
+    opening = F.min(F.struct(*TRADE, F.lit(None).cast("double").alias("reference_price")))
+    starts = materialize(
         trades.groupBy("market_id")
-        .agg(F.min(F.struct(*TRADE)).alias("trade"))
-        .join(anchors, "market_id", "left_anti")
+        .agg(opening.alias("opening"), (F.count("*") > trades_per_fold).alias("is_hot"))
+        .join(_newest(anchors), "market_id", "left")
     )
-    anchors = stack([anchors.select("market_id", *ANCHOR), openings.select("market_id", "trade.*")])
-    for span in _spans(trades, rule.cooldown, trades_per_fold):
-        anchors = materialize(anchors)
-        current = anchors.groupBy("market_id").agg(F.max(F.struct(*ANCHOR)).alias("anchor"))
-        in_span = _during(trades, span, rule.cooldown)
+    found = [anchors, starts.where("anchor IS NULL").select("market_id", "opening.*")]
+    current = starts.selectExpr("market_id", "is_hot", "coalesce(anchor, opening) AS anchor")
+    calm, hot = current.where("NOT is_hot"), current.where("is_hot")
+    if hot.isEmpty():
+        return stack([*found, _fold_alerts(calm, _as_structs(trades), rule)])
+
+    hot = materialize(hot)
+    calm_trades, hot_trades = (trades.join(hot, "market_id", j) for j in ("left_anti", "left_semi"))
+    found.append(_fold_alerts(calm, _as_structs(calm_trades), rule))
+    hot_trades = materialize(hot_trades.sortWithinPartitions("tick_ts"))
+    for span in _spans(hot_trades, rule.cooldown, trades_per_fold):
         find_alerts = _fold_alerts if span.trades <= trades_per_fold else _first_alerts
-        anchors = stack([anchors, find_alerts(current, in_span, rule)])
-    return anchors
+        found.append(materialize(find_alerts(hot, _during(hot_trades, span, rule.cooldown), rule)))
+        hot = materialize(_newest(stack([hot.select("market_id", "anchor.*"), found[-1]])))
+    return stack(found)
+
+
+def _newest(anchors: DataFrame) -> DataFrame:
+    return anchors.groupBy("market_id").agg(F.max(F.struct(*ANCHOR)).alias("anchor"))
+
+
+def _as_structs(trades: DataFrame) -> DataFrame:
+    return trades.select("market_id", F.struct(*TRADE).alias("trade"))
 
 
 def _spans(trades: DataFrame, cooldown: timedelta, limit: int) -> list[_Span]:
@@ -97,11 +117,7 @@ def _spans(trades: DataFrame, cooldown: timedelta, limit: int) -> list[_Span]:
 def _during(trades: DataFrame, span: _Span, cooldown: timedelta) -> DataFrame:
     start, end = slice_start(span.first, cooldown), slice_start(span.last + 1, cooldown)
     time = F.col("tick_ts")
-    return (
-        trades.where(F.col("tick_date").between(start.date(), end.date()))
-        .where((time >= utc_literal(start)) & (time < utc_literal(end)))
-        .select("market_id", F.struct(*TRADE).alias("trade"))
-    )
+    return _as_structs(trades.where((time >= utc_literal(start)) & (time < utc_literal(end))))
 
 
 def _fold_alerts(current: DataFrame, trades: DataFrame, rule: MoveRule) -> DataFrame:

@@ -8,6 +8,7 @@ from fairline.models.competitions import CONTENDER, daily_title_prices
 from fairline.models.markets import usable_markets
 from fairline.operators.ranking import with_standing
 from fairline.operators.timeline import with_previous
+from fairline.session import materialize
 
 
 def race_deltas(markets: DataFrame) -> DataFrame:
@@ -15,7 +16,12 @@ def race_deltas(markets: DataFrame) -> DataFrame:
 
     A change compares with exactly that calendar day, and is null if the team had no price then.
     """
-    daily = daily_title_prices(markets).withColumn("market_prob", round_probability("market_prob"))
+    return standings(materialize(daily_title_prices(markets)))
+
+
+def standings(prices: DataFrame) -> DataFrame:
+    """The ``race_deltas`` of stored ``daily_title_prices``, which are read twice."""
+    daily = prices.withColumn("market_prob", round_probability("market_prob"))
     by_day = Window.partitionBy(*CONTENDER).orderBy(F.unix_date("snapshot_date"))
 
     def change(days: int) -> Column:

@@ -11,10 +11,10 @@ from pyspark.sql import functions as F
 
 from fairline.analytics.signals import divergence_alerts
 from fairline.functions.times import utc_literal
-from fairline.jobs import build, exports, ingest, merges
+from fairline.jobs import build, compaction, exports, ingest, merges, races
 from fairline.jobs.build import Build
 from fairline.jobs.refresh import refresh
-from fairline.models.competitions import competition_divergence, title_lookup
+from fairline.models.competitions import title_lookup
 from fairline.models.mart import Race
 from fairline.plans.catalog import named_queries
 from fairline.session import build_session
@@ -100,11 +100,25 @@ class Commands:
         merges.merge_price_intervals(warehouse, events.where(new), events, load_id)
 
     def alert(self) -> None:
-        """Rebuild the divergence of all competitions, and add new alerts to the history."""
-        daily = competition_divergence(*build.stored_bronze(self.warehouse))
-        stored = self.warehouse.write("gold", "competition_divergence", daily)
+        """Rebuild the gold tables on all title races, and update the alert history."""
+        races.publish_race_tables(self.warehouse, *build.stored_bronze(self.warehouse))
+        stored = races.race_table(self.warehouse, "competition_divergence").read()
         merges.record_alerts(self.warehouse, divergence_alerts(stored))
 
+    def brief(self) -> None:
+        """Write the daily briefings from the gold tables that the last alert command stored."""
+        self._deliver(races.stored_briefing(self.warehouse))
+
+    def compact(self) -> None:
+        """Merge the small files of both bronze tables."""
+        rewritten = compaction.compact_bronze(self.warehouse, self.options.target_mb << 20)
+        for table, days in rewritten.items():
+            print(f"{table}: {len(days)} days rewritten")
+
+    def panel(self) -> None:
+        """Serve a dashboard panel from the last good gold table."""
+        self._deliver(exports.stored_panel(self.warehouse, self.options.name, self.race))
+
     def stream(self) -> None:
         """Run streaming jobs, in the given order, over what has arrived since their last start."""
         for job in self.options.jobs:
@@ -120,7 +134,7 @@ class Commands:
         self._deliver(build.run_sql(self.warehouse, self.options.text, self.race))
 
     def prices(self) -> None:
-        """Look up every line's price at a moment in the merged price intervals."""
+        """Look up every line's price at given moments in the merged price intervals."""
         self._deliver(merges.prices_at(self.warehouse, self.options.at))
 
     def _deliver(self, result: DataFrame) -> None:
@@ -176,7 +190,11 @@ def _parser() -> argparse.ArgumentParser:
     command("stream", warehouse, race).add_argument("jobs", nargs="+", choices=STREAMS)
     command("extract", warehouse, race)
     command("sql", warehouse, race, output).add_argument("text")
-    command("prices", warehouse, output).add_argument("--at", required=True, **time)
+    command("prices", warehouse, output).add_argument("--at", nargs="+", required=True, **time)
+    command("panel", warehouse, race, output).add_argument("name", choices=exports.PANELS)
+    command("brief", warehouse, output)
+    size = {"type": int, "default": compaction.TARGET_BYTES >> 20}
+    command("compact", warehouse).add_argument("--target-mb", **size)
     return parser
 
 

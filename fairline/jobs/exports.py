@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fairline.analytics import dashboard
+from fairline.jobs.build import mart_table, stored_bronze
 from fairline.models.markets import silver_markets
 from fairline.models.mart import WORLD_CUP, Race, divergence_mart
 from fairline.models.odds import silver_odds
@@ -15,6 +16,15 @@ from fairline.session import materialize, run_together
 from fairline.sources.schemas import SPLIT_TABLES
 from fairline.sources.warehouse import Warehouse
 
+PANELS = (
+    "headline_kpis",
+    "source_comparison",
+    "divergence_ranking",
+    "price_movement",
+    "favourite_quotes",
+    "feed_health",
+)
+
 # What the nested fields are called once they stand in a table of their own.
 SPLIT_FIELD_NAMES = {
     "split_bookmakers": {"key": "bookmaker_key"},
@@ -35,6 +45,30 @@ def _write_all(
     return dict(zip(tables, stored, strict=True))
 
 
+def stored_panel(warehouse: Warehouse, name: str, race: Race = WORLD_CUP) -> DataFrame:
+    """One of the ``PANELS`` from the stored mart and bronze; nothing in the warehouse changes.
+
+    The mart is that of the last build whose silver checks passed, so bad input never shows in it.
+    """
+    mart, (events, markets) = mart_table(warehouse).read(), stored_bronze(warehouse)
+    prices = silver_markets(markets, race.pattern)
+    quotes = dashboard.latest_quotes(silver_odds(events), race)
+    return _panels(mart, prices, quotes, events, markets)[name]()
+
+
+def _panels(
+    mart: DataFrame, prices: DataFrame, quotes: DataFrame, events: DataFrame, markets: DataFrame
+) -> dict[str, Callable[[], DataFrame]]:
+    return {
+        "headline_kpis": lambda: dashboard.headline_kpis(mart),
+        "source_comparison": lambda: dashboard.source_comparison(mart),
+        "divergence_ranking": lambda: dashboard.divergence_ranking(mart),
+        "price_movement": lambda: dashboard.price_movement(prices, mart),
+        "favourite_quotes": lambda: dashboard.favourite_quotes(quotes, mart),
+        "feed_health": lambda: dashboard.feed_health(events, markets),
+    }
+
+
 def write_dashboard_extract(
     warehouse: Warehouse, events: DataFrame, markets: DataFrame, race: Race = WORLD_CUP
 ) -> dict[str, DataFrame]:
@@ -51,13 +85,8 @@ def write_dashboard_extract(
         "divergence_history": lambda: dashboard.divergence_history(mart),
         "price_history": lambda: dashboard.price_history(teams),
         "latest_snapshot_quotes": lambda: quotes,
-        "feed_health": lambda: dashboard.feed_health(events, markets),
-        "headline_kpis": lambda: dashboard.headline_kpis(mart),
-        "source_comparison": lambda: dashboard.source_comparison(mart),
-        "divergence_ranking": lambda: dashboard.divergence_ranking(mart),
         "team_list": lambda: dashboard.team_list(teams),
-        "price_movement": lambda: dashboard.price_movement(teams, mart),
-        "favourite_quotes": lambda: dashboard.favourite_quotes(quotes, mart),
+        **_panels(mart, teams, quotes, events, markets),
     }
     return _write_all(warehouse, "extract", datasets)
 

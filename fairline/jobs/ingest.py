@@ -30,8 +30,12 @@ def landing(warehouse: Warehouse, feed: Feed) -> Log:
 
 
 def bronze(warehouse: Warehouse, feed: Feed) -> Log:
-    """A feed's bronze table."""
-    return warehouse.log("bronze", feed.bronze_table, SCHEMAS[feed.bronze_table], "snapshot_date")
+    """A feed's bronze table. ``element`` holds each event or market whole, as JSON.
+
+    So ``try_parse_json(element):a.b`` reads a field at any depth, whether it is declared or not.
+    """
+    columns = f"{SCHEMAS[feed.bronze_table]}, element STRING"
+    return warehouse.log("bronze", feed.bronze_table, columns, "snapshot_date")
 
 
 def load_issues(warehouse: Warehouse, feed: Feed) -> Log:
@@ -49,7 +53,8 @@ def append_bronze(
 ) -> None:
     """Append rows to a feed's bronze table as they are, repeats included."""
     columns = StructType.fromDDL(SCHEMAS[feed.bronze_table]).names
-    bronze(warehouse, feed).append(rows.select(*columns, snapshot_date()), load_id)
+    whole = ["element"] if "element" in rows.columns else []
+    bronze(warehouse, feed).append(rows.select(*columns, *whole, snapshot_date()), load_id)
 
 
 def load_responses(

@@ -1,8 +1,9 @@
 """Keeping tables current load by load. Merging the same load twice changes nothing."""
 
+from collections.abc import Collection
 from datetime import date, datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fairline.analytics.lines import LINE, price_intervals
@@ -13,11 +14,11 @@ from fairline.models.mart import WORLD_CUP, Race, mart_from_bronze
 from fairline.operators.days import between_days, on_days
 from fairline.operators.ranking import stack
 from fairline.session import materialize
-from fairline.sources.warehouse import Log, Table, Warehouse, market_bucket, partition_values
+from fairline.sources.warehouse import Log, Table, Warehouse, partition_values
 
 CATALOG_SCHEMA = """
     market_id BIGINT, first_seen TIMESTAMP_NTZ, last_seen TIMESTAMP_NTZ, loaded_at TIMESTAMP_NTZ,
-    volume_num DOUBLE, question STRING, outcome_prices STRING, closed BOOLEAN, bucket INT
+    volume_num DOUBLE, question STRING, outcome_prices STRING, closed BOOLEAN, last_seen_on DATE
 """
 
 # What makes one row of a market newer than another, most decisive first.
@@ -26,10 +27,12 @@ CATALOG_RECENCY = ("last_seen", "loaded_at", "volume_num", "question", "outcome_
 INTERVAL_SCHEMA = """
     event_id STRING, bookmaker STRING, market_type STRING, outcome_name STRING,
     valid_from TIMESTAMP_NTZ, valid_to TIMESTAMP_NTZ, decimal_odds DOUBLE, snapshots BIGINT,
-    pieces ARRAY<STRUCT<snapshot_ts: TIMESTAMP_NTZ, weight: BIGINT>>, closed_on DATE
+    pieces ARRAY<STRUCT<snapshot_ts: TIMESTAMP_NTZ, weight: BIGINT>>, shelf STRING
 """
 
-STILL_OPEN = "9999-12-31"
+SHELF = """
+    coalesce('closed-' || date(valid_to), 'open-' || date(array_max(pieces.snapshot_ts)))
+"""
 
 ALERT_COLUMNS = """
     competition STRING, bookmaker STRING, team_key STRING, snapshot_date DATE,
@@ -59,32 +62,40 @@ def merge_mart(
 
 
 def market_catalog(warehouse: Warehouse) -> Table:
-    """Every market ever seen, with its newest values."""
-    return warehouse.table("silver", "market_catalog", CATALOG_SCHEMA, "bucket")
+    """Every market ever seen, with its newest values.
+
+    It is partitioned by the day on which a market was last seen, so loads leave dead ones alone.
+    """
+    return warehouse.table("silver", "market_catalog", CATALOG_SCHEMA, "last_seen_on")
 
 
 def merge_market_catalog(warehouse: Warehouse, load: DataFrame, load_id: str | None = None) -> None:
     """Insert a load's new markets and update known ones. Late rows never replace newer values."""
 
     def newest(entries: DataFrame) -> DataFrame:
-        merged = entries.groupBy("market_id", "bucket").agg(
+        merged = entries.groupBy("market_id").agg(
             F.min("first_seen").alias("first_seen"),
-            F.max(F.struct(*CATALOG_RECENCY)).alias("newest"),
+            F.max(F.struct(*CATALOG_RECENCY, "last_seen_on")).alias("newest"),
         )
-        return merged.select("*", "newest.*")
+        return merged.select("market_id", "first_seen", "newest.*")
 
     seen = F.col("snapshot_ts")
-    entries = load.withColumns({"first_seen": seen, "last_seen": seen, "bucket": market_bucket()})
-    market_catalog(warehouse).upsert(newest, entries, load_id)
+    times = {"first_seen": seen, "last_seen": seen, "last_seen_on": F.to_date(seen)}
+    market_catalog(warehouse).upsert_by("market_id", newest, load.withColumns(times), load_id)
 
 
 def interval_table(warehouse: Warehouse) -> Table:
-    """Every line's price history as intervals, partitioned by the day on which they closed.
+    """Every line's price history as intervals.
 
-    Open intervals close on the last day of the calendar. A load that arrives in order therefore
-    touches only that partition and the current day's.
+    A closed interval is on the ``shelf`` of the day on which it closed, and an open one on that of
+    the day on which it was last quoted. So a load leaves past events and past prices alone.
     """
-    return warehouse.table("silver", "odds_price_intervals", INTERVAL_SCHEMA, "closed_on")
+    return warehouse.table("silver", "odds_price_intervals", INTERVAL_SCHEMA, "shelf")
+
+
+def _lasting_until(warehouse: Warehouse, day: Column) -> DataFrame:
+    """The intervals that are open or closed on or after a day. Open shelves sort last."""
+    return interval_table(warehouse).read().where(F.col("shelf") >= F.concat(F.lit("closed-"), day))
 
 
 def merge_price_intervals(
@@ -101,34 +112,46 @@ def merge_price_intervals(
     first_day = rewinds.agg(F.to_date(F.min("since"))).first()[0]
     if first_day is None:
         return
-    table = interval_table(warehouse)
-    stored = table.read().where(F.col("closed_on") >= first_day)
-    marked = stored.join(rewinds, "event_id", "left")
+    marked = _lasting_until(warehouse, F.lit(first_day)).join(rewinds, "event_id", "left")
     reopened = F.expr("since IS NOT NULL AND (valid_to IS NULL OR valid_to >= since)")
 
     pieces = marked.where(reopened).select(*LINE, "decimal_odds", "since", F.inline("pieces"))
     recent = between_days(history, first_day).join(rewinds, "event_id")
     retraced = price_intervals(
         recent.where("snapshot_ts >= since"), pieces.where("snapshot_ts < since").drop("since")
-    ).withColumn("closed_on", F.coalesce(F.to_date("valid_to"), F.lit(STILL_OPEN).cast("date")))
-    merged = stack([marked.where(~reopened), retraced])
-    table.merge(merged, load_id, covers=partition_values(stored, "closed_on"))
+    ).withColumns({"pieces": F.sort_array("pieces"), "shelf": F.expr(SHELF)})
+    kept, outdated = marked.where(~reopened), marked.where(reopened)
+    interval_table(warehouse).revise(kept, outdated, retraced, load_id)
+
 
+def prices_at(warehouse: Warehouse, moments: Collection[datetime]) -> DataFrame:
+    """Each line's price in force at each distinct moment, ``as_of_ts``. The last never expires."""
+    times = F.array_distinct(F.array(*map(utc_literal, moments)).cast("array<timestamp_ntz>"))
 
-def prices_at(warehouse: Warehouse, moment: datetime) -> DataFrame:
-    """The interval of each line that was in force at a moment."""
-    at = utc_literal(moment)
-    later = interval_table(warehouse).read().where(F.col("closed_on") >= F.to_date(at))
-    in_force = (F.col("valid_from") <= at) & (F.isnull("valid_to") | (F.col("valid_to") > at))
-    return later.where(in_force).drop("pieces", "closed_on")
+    def in_force(at: Column) -> Column:
+        return (F.col("valid_from") <= at) & (F.isnull("valid_to") | (F.col("valid_to") > at))
 
+    as_of = F.explode(F.filter(times, in_force)).alias("as_of_ts")
+    intervals = _lasting_until(warehouse, F.to_date(F.array_min(times)))
+    return intervals.select(as_of, *LINE, "decimal_odds", "valid_from")
 
-def alert_history(warehouse: Warehouse) -> Log:
-    """Every divergence alert that has been raised. A notifier can follow it as a stream."""
-    return warehouse.log("gold", "divergence_alerts", ALERT_COLUMNS)
+
+def alert_history(warehouse: Warehouse) -> Table:
+    """The divergence alerts that follow from all data so far."""
+    return warehouse.table("gold", "divergence_alerts", ALERT_COLUMNS, "snapshot_date")
+
+
+def alert_notices(warehouse: Warehouse) -> Log:
+    """Each alert as it was first raised, even if withdrawn later. A notifier can stream this."""
+    return warehouse.log("audit", "divergence_alert_notices", ALERT_COLUMNS)
 
 
 def record_alerts(warehouse: Warehouse, alerts: DataFrame) -> None:
-    """Add the alerts that the history does not hold yet."""
-    history = alert_history(warehouse)
-    history.append(alerts.join(history.read(), [*SERIES, "snapshot_date"], "left_anti"))
+    """Bring the history in line with all ``alerts``, and give notice of those never raised before.
+
+    A late day can renumber a series' alerts or put one of them into a cooldown.
+    """
+    history, notices = alert_history(warehouse), alert_notices(warehouse)
+    stored = history.read()
+    history.revise(stored.limit(0), stored, alerts)
+    notices.append(history.read().join(notices.read(), [*SERIES, "snapshot_date"], "left_anti"))

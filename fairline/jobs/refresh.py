@@ -8,11 +8,12 @@ from functools import partial
 from pyspark.sql import DataFrame
 
 from fairline.jobs.build import Build, build, stored_bronze
-from fairline.jobs.ingest import load_runs
+from fairline.jobs.ingest import land, load_runs
 from fairline.models.mart import WORLD_CUP, Race
 from fairline.operators.ranking import stack
 from fairline.session import run_together
-from fairline.sources.feeds import MARKETS, ODDS
+from fairline.sources.feeds import FEEDS, MARKETS, ODDS
+from fairline.sources.tables import read_table
 from fairline.sources.warehouse import Warehouse
 
 
@@ -43,3 +44,11 @@ def refresh(
         partial(load_runs, warehouse, MARKETS, market_runs, load_id),
     )
     return Refresh(stack(issues), build(warehouse, *stored_bronze(warehouse), race))
+
+
+def first_refresh(warehouse: Warehouse, data_dir: str, race: Race = WORLD_CUP) -> Refresh:
+    """Land all logged responses of a folder in an empty warehouse, and refresh it from them."""
+    spark = warehouse.spark
+    logs = {feed: read_table(spark, data_dir, feed.response_table) for feed in FEEDS}
+    run_together(spark, *(partial(land, warehouse, *log) for log in logs.items()))
+    return refresh(warehouse, odds_runs=None, market_runs=None, race=race)

@@ -3,15 +3,16 @@
 Unlike the mart, these models merge a team's spellings under its team key before averaging.
 """
 
+from collections.abc import Sequence
 from datetime import timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fairline.functions.names import team_key
+from fairline.functions.names import PADDING, team_key
 from fairline.functions.times import DAY, snapshot_date
-from fairline.models.markets import title_markets
-from fairline.models.mart import WORLD_CUP
+from fairline.models.markets import TITLE_QUESTION, title_markets
+from fairline.models.mart import WORLD_CUP, price_sums
 from fairline.models.odds import remove_vig
 from fairline.operators.timeline import asof_join
 from fairline.session import materialize_all
@@ -19,10 +20,12 @@ from fairline.session import materialize_all
 CONTENDER = ("competition", "team_key")
 
 
-def title_quotes(events: DataFrame, bookmaker: str | None = None) -> DataFrame:
+def title_quotes(
+    events: DataFrame, bookmaker: str | None = None, carry: Sequence[str] = ()
+) -> DataFrame:
     """Margin-free quotes on title races with a ``team_key``, of one bookmaker or of all."""
     quotes = (
-        remove_vig(events)
+        remove_vig(events, carry)
         .where("market_type = 'outrights' AND competition IS NOT NULL")
         .where("bookmaker IS NOT NULL AND outcome_name IS NOT NULL")
         .withColumn("team_key", team_key("outcome_name"))
@@ -42,9 +45,15 @@ def competition_divergence(
 
     ``aliases`` may give a contender a ``canonical_name``, under which its spellings are merged.
     """
+    return against_market(events, daily_title_prices(markets, aliases), aliases)
+
+
+def against_market(
+    events: DataFrame, market: DataFrame, aliases: DataFrame | None = None
+) -> DataFrame:
+    """The ``competition_divergence`` of bronze odds from the ``daily_title_prices`` given."""
     book = _daily_mean(title_quotes(events), "fair_probability", aliases, "bookmaker")
     book = book.withColumnRenamed("mean", "bookmaker_prob")
-    market = daily_title_prices(markets, aliases)
     return book.join(market, ["snapshot_date", *CONTENDER]).selectExpr(
         "snapshot_date",
         "competition",
@@ -62,6 +71,25 @@ def daily_title_prices(markets: DataFrame, aliases: DataFrame | None = None) ->
     return daily.withColumnRenamed("mean", "market_prob")
 
 
+def title_price_sums(markets: DataFrame) -> DataFrame:
+    """The sums of Yes prices per day, contender and spelling, which is the ``team``."""
+    team = F.btrim(F.regexp_extract("question", TITLE_QUESTION, 1), F.lit(PADDING))
+    titles = title_markets(markets).withColumn("team", team)
+    return price_sums(titles, "yes_price", *CONTENDER, "team")
+
+
+def prices_from_sums(sums: DataFrame) -> DataFrame:
+    """The ``daily_title_prices``, from ``title_price_sums``."""
+    mean = F.expr("sum(total) / sum(observations) AS market_prob")
+    return sums.groupBy("snapshot_date", *CONTENDER).agg(mean)
+
+
+def usual_spellings(sums: DataFrame) -> DataFrame:
+    """Each contender's most used spelling in ``title_price_sums``; a tie goes to the first."""
+    uses = sums.groupBy(*CONTENDER, "team").agg(F.sum("observations").alias("uses"))
+    return uses.groupBy(*CONTENDER).agg(F.expr("min_by(team, struct(-uses, team)) AS team"))
+
+
 def _daily_mean(rows: DataFrame, value: str, aliases: DataFrame | None, *by: str) -> DataFrame:
     groups = rows.groupBy(snapshot_date(), *CONTENDER, *by)
     if aliases is None:

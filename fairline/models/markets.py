@@ -1,5 +1,7 @@
 """Prediction markets as probabilities: the price of Yes is the market's chance of the event."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -59,10 +61,15 @@ def usable_markets(markets: DataFrame) -> DataFrame:
     return priced_markets(binary_markets(open_markets(markets)))
 
 
-def silver_markets(markets: DataFrame, pattern: str = WORLD_CUP_PATTERN) -> DataFrame:
-    """The silver market model: open Yes/No markets with prices and any team that they name."""
+def silver_markets(
+    markets: DataFrame, pattern: str = WORLD_CUP_PATTERN, carry: Sequence[str] = ()
+) -> DataFrame:
+    """The silver market model: open Yes/No markets with prices and any team that they name.
+
+    ``carry`` names further bronze columns to keep.
+    """
     named = usable_markets(markets).withColumn("world_cup_team", extract_team("question", pattern))
-    return named.select(*SILVER_MARKET_COLUMNS)
+    return named.select(*SILVER_MARKET_COLUMNS, *carry)
 
 
 def rejected_markets(markets: DataFrame) -> DataFrame:

@@ -4,6 +4,7 @@ Both sources are first reduced to sums and counts. Those can be added up in any
 keeps a hot snapshot or team out of any single task and lets a stream maintain the same mart.
 """
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -31,19 +32,19 @@ class Race:
 WORLD_CUP = Race()
 
 
-def book_slice(odds: DataFrame, race: Race = WORLD_CUP) -> DataFrame:
+def book_slice(odds: DataFrame, race: Race = WORLD_CUP, carry: Sequence[str] = ()) -> DataFrame:
     """The silver odds of one sport, bookmaker and market type, as a ``team``'s ``raw_prob``."""
     return odds.where(
         (F.col("sport_key") == race.sport)
         & (F.col("bookmaker") == race.bookmaker)
         & (F.col("market_type") == race.market_type)
-    ).selectExpr("snapshot_ts", "outcome_name AS team", "implied_probability AS raw_prob")
+    ).selectExpr("snapshot_ts", "outcome_name AS team", "implied_probability AS raw_prob", *carry)
 
 
-def team_markets(markets: DataFrame) -> DataFrame:
+def team_markets(markets: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
     """The silver markets that name a team, as ``snapshot_ts``, ``team`` and ``yes_price``."""
     named = markets.where("world_cup_team IS NOT NULL")
-    return named.selectExpr("snapshot_ts", "world_cup_team AS team", "yes_price")
+    return named.selectExpr("snapshot_ts", "world_cup_team AS team", "yes_price", *carry)
 
 
 def price_sums(rows: DataFrame, price: str, *keys: str) -> DataFrame:

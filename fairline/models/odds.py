@@ -7,7 +7,7 @@ probabilities add up to the book's *overround*, whose excess over 1 is the margi
 Everything here but the join of linked tables works within one stored row and needs no shuffle.
 """
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 
@@ -85,9 +85,12 @@ def with_implied_probability(quotes: DataFrame) -> DataFrame:
     return quotes.selectExpr("*", "try_divide(1, decimal_odds) AS implied_probability")
 
 
-def silver_odds(events: DataFrame) -> DataFrame:
-    """The silver odds model: one row per valid quote, with its implied probability."""
-    return _silver(flatten_odds(events))
+def silver_odds(events: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
+    """The silver odds model: one row per valid quote, with its implied probability.
+
+    ``carry`` names further bronze columns to keep.
+    """
+    return _silver(flatten_odds(events), carry)
 
 
 def silver_odds_from_tables(tables: Mapping[str, DataFrame]) -> DataFrame:
@@ -95,8 +98,8 @@ def silver_odds_from_tables(tables: Mapping[str, DataFrame]) -> DataFrame:
     return _silver(flatten_odds_tables(tables))
 
 
-def _silver(quotes: DataFrame) -> DataFrame:
-    return with_implied_probability(valid_odds(quotes)).select(*SILVER_ODDS_COLUMNS)
+def _silver(quotes: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
+    return with_implied_probability(valid_odds(quotes)).select(*SILVER_ODDS_COLUMNS, *carry)
 
 
 def books(events: DataFrame) -> DataFrame:
@@ -109,7 +112,7 @@ def books(events: DataFrame) -> DataFrame:
     )
 
 
-def remove_vig(events: DataFrame) -> DataFrame:
+def remove_vig(events: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
     """One row per valid quote with its ``fair_probability``, scaled so its book adds up to 1."""
     quotes = with_implied_probability(valid_odds(entry_quotes(books(events))))
     return quotes.selectExpr(
@@ -123,6 +126,7 @@ def remove_vig(events: DataFrame) -> DataFrame:
         "implied_probability",
         "overround",
         "implied_probability / overround AS fair_probability",
+        *carry,
     )
 
 

@@ -2,9 +2,10 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from fairline.analytics import briefing, news, races, scoring, signals, spellings
-from fairline.jobs import merges
+from fairline.analytics import news, scoring, signals, spellings
+from fairline.jobs import merges, races
 from fairline.models import competitions
+from fairline.operators.ranking import stack
 from fairline.session import materialize
 from fairline.sources.tables import read_feeds, read_markets, read_table
 from fairline.sources.warehouse import Warehouse
@@ -39,7 +40,7 @@ def divergence_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Raise alerts where divergence crosses a fifth of the price; return the alert history."""
     warehouse = Warehouse.scratch(spark)
     merges.record_alerts(warehouse, signals.divergence_alerts(_divergence(spark, data_dir)))
-    return merges.alert_history(warehouse).read().drop("load_id")
+    return merges.alert_history(warehouse).read()
 
 
 def divergence_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -53,13 +54,10 @@ def lead_lag_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def daily_briefing(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A headline and a short briefing on each title race for each day."""
-    events, markets = read_feeds(spark, data_dir)
-    return briefing.daily_briefing(
-        races.race_deltas(markets),
-        competitions.competition_divergence(events, markets),
-        briefing.race_margins(events),
-    )
+    """Write the gold tables on title races, and from them each day's headline and briefing."""
+    warehouse = Warehouse.scratch(spark)
+    races.publish_race_tables(warehouse, *read_feeds(spark, data_dir))
+    return races.stored_briefing(warehouse)
 
 
 def news_price_impact(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -96,5 +94,5 @@ def source_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
     return scoring.source_accuracy(
         _divergence(spark, data_dir),
         competitions.title_lookup(read_markets(spark, data_dir)),
-        read_table(spark, data_dir, "market_resolutions"),
+        stack(read_table(spark, data_dir, f"{kind}_resolutions") for kind in ("market", "title")),
     )

@@ -6,11 +6,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fairline.functions.numbers import safe_double
-from fairline.jobs import exports, ingest
+from fairline.functions.times import snapshot_date
+from fairline.jobs import compaction, exports, ingest
+from fairline.jobs.refresh import first_refresh
 from fairline.models.markets import rejected_markets
 from fairline.operators.ranking import stack
 from fairline.operators.skew import spread
-from fairline.session import run_together
+from fairline.session import materialize, run_together
+from fairline.sources.evolution import profile_elements
 from fairline.sources.feeds import FEEDS, MARKETS, ODDS, Feed
 from fairline.sources.replay import deliveries
 from fairline.sources.tables import read_markets, read_odds, read_table
@@ -98,6 +101,48 @@ def bronze_schema_evolution(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def lossless_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Refresh a warehouse, which keeps each element whole; profile all fields in its bronze."""
+    warehouse = Warehouse.scratch(spark)
+    first_refresh(warehouse, data_dir)
+
+    def profile(feed: Feed) -> DataFrame:
+        fields = profile_elements(ingest.bronze(warehouse, feed).read())
+        return fields.select(F.lit(feed.name).alias("feed"), "*")
+
+    return stack(run_together(spark, *(partial(profile, feed) for feed in FEEDS)))
+
+
+def bronze_compaction(
+    spark: SparkSession, data_dir: str, target_bytes: int = compaction.TARGET_BYTES
+) -> DataFrame:
+    """Store bronze in half-daily loads and merge its small files; count rows and files by day."""
+    warehouse = Warehouse.scratch(spark)
+    half_day = F.expr("concat(date(loaded_at), '-', hour(loaded_at) div 12)")
+
+    def compacted(feed: Feed) -> DataFrame:
+        log, rows = ingest.bronze(warehouse, feed), read_table(spark, data_dir, feed.bronze_table)
+
+        def file_counts(name: str) -> DataFrame:
+            days = compaction.data_files(log).groupBy("snapshot_date")
+            return materialize(days.agg(F.count("*").alias(name)))
+
+        log.append_loads(rows.withColumns({"load_id": half_day, "snapshot_date": snapshot_date()}))
+        before = file_counts("files_before")
+        compaction.compact(log, target_bytes)
+        contents = log.read().groupBy("snapshot_date").agg(
+            F.count("*").alias("row_count"),
+            F.count_distinct("snapshot_ts").alias("snapshots"),
+            F.count_distinct(feed.id_column).alias("id_count"),
+            F.count_distinct(half_day).alias("loads"),
+        )
+        files = before.join(file_counts("files_after"), "snapshot_date")
+        source = F.lit(feed.bronze_table).alias("source")
+        return contents.join(files, "snapshot_date").select(source, "*")
+
+    return stack(run_together(spark, *(partial(compacted, feed) for feed in FEEDS)))
+
+
 def nested_normalize(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write nested bronze odds as four linked tables; list the rows of all four."""
     tables = exports.write_split_odds(Warehouse.scratch(spark), read_odds(spark, data_dir))

@@ -1,19 +1,18 @@
 """Building the silver and gold layers, whole and load by load."""
 
+from collections.abc import Collection
 from datetime import datetime
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fairline.analytics.monitoring import review_times
 from fairline.functions.times import utc_literal
-from fairline.jobs import build, ingest, merges
-from fairline.jobs.refresh import refresh
+from fairline.jobs import build, merges
+from fairline.jobs.refresh import first_refresh
 from fairline.models import markets, matches, odds
 from fairline.models.mart import WORLD_CUP, Race, mart_from_bronze
 from fairline.operators.ranking import stack
-from fairline.session import run_together
-from fairline.sources.feeds import FEEDS
 from fairline.sources.replay import deliveries
 from fairline.sources.tables import (
     read_feeds,
@@ -21,7 +20,6 @@ from fairline.sources.tables import (
     read_odds,
     read_odds_spread,
     read_split_odds,
-    read_table,
 )
 from fairline.sources.views import publish_view
 from fairline.sources.warehouse import Warehouse
@@ -84,9 +82,7 @@ def warehouse_build(spark: SparkSession, data_dir: str) -> DataFrame:
 def market_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Take an empty warehouse from logged responses to a checked gold mart, and return that."""
     warehouse = Warehouse.scratch(spark)
-    logs = {feed: read_table(spark, data_dir, feed.response_table) for feed in FEEDS}
-    run_together(spark, *(partial(ingest.land, warehouse, *log) for log in logs.items()))
-    refresh(warehouse, odds_runs=None, market_runs=None)
+    first_refresh(warehouse, data_dir)
     return build.mart_table(warehouse).read()
 
 
@@ -115,7 +111,7 @@ def market_catalog_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     warehouse = Warehouse.scratch(spark)
     for load in deliveries(read_markets(spark, data_dir), "loaded_at"):
         merges.merge_market_catalog(warehouse, load)
-    return merges.market_catalog(warehouse).read().drop("loaded_at", "bucket")
+    return merges.market_catalog(warehouse).read().drop("loaded_at", "last_seen_on")
 
 
 def odds_price_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -124,4 +120,13 @@ def odds_price_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
     for load in deliveries(read_odds_spread(spark, data_dir), "loaded_at"):
         history.append(load)
         merges.merge_price_intervals(warehouse, load, stack(history))
-    return merges.interval_table(warehouse).read().drop("pieces", "closed_on")
+    return merges.interval_table(warehouse).read().drop("pieces", "shelf")
+
+
+def prices_at(
+    spark: SparkSession, data_dir: str, moments: Collection[datetime] | None = None
+) -> DataFrame:
+    """Every line's price at given times, by default each scheduled poll and the last snapshot."""
+    warehouse, events = Warehouse.scratch(spark), read_odds_spread(spark, data_dir)
+    merges.merge_price_intervals(warehouse, events, events)
+    return merges.prices_at(warehouse, review_times(events) if moments is None else moments)

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from fairline.analytics import activity, margins, races, scoring
+from fairline.analytics import activity, margins, races, reconciliation, scoring
 from fairline.sources.tables import read_markets, read_table
 
 
@@ -36,6 +36,12 @@ def busiest_markets_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     return activity.busiest_markets(read_table(spark, data_dir, "market_ticks"))
 
 
+def trade_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which markets only the snapshots or only the trades saw each day, and how prices differed."""
+    ticks = read_table(spark, data_dir, "market_ticks")
+    return reconciliation.reconcile_trades(read_markets(spark, data_dir), ticks)
+
+
 def event_price_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """The prediction market's own margin: the total Yes price of each event's markets."""
     return margins.event_price_totals(read_markets(spark, data_dir))

@@ -1,21 +1,44 @@
 """The dashboard's tables."""
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fairline.analytics import dashboard
-from fairline.jobs.build import MART
-from fairline.jobs.exports import write_dashboard_extract
+from fairline.jobs.build import MART, build, stored_bronze
+from fairline.jobs.exports import stored_panel, write_dashboard_extract
+from fairline.jobs.ingest import append_bronze
+from fairline.jobs.refresh import first_refresh
 from fairline.models.markets import silver_markets
 from fairline.models.mart import mart_from_bronze
 from fairline.models.odds import silver_odds
 from fairline.operators.days import from_newest_days
 from fairline.operators.ranking import stack
+from fairline.session import run_together
+from fairline.sources.feeds import FEEDS
 from fairline.sources.tables import read_feeds, read_markets, read_odds
 from fairline.sources.warehouse import Warehouse
 
+PANEL_ROW = {
+    "position": "BIGINT",
+    "snapshot_ts": "TIMESTAMP_NTZ",
+    "subject": "STRING",
+    "detail": "STRING",
+    "value": "DOUBLE",
+}
+
+# Which column of each panel fills which of PANEL_ROW.
+PANEL_COLUMNS = {
+    "headline_kpis": ("NULL", "NULL", "top_team", "date_text", "top_abs_divergence"),
+    "source_comparison": ("position", "NULL", "team", "source", "probability"),
+    "divergence_ranking": ("position", "NULL", "team", "divergence_text", "divergence"),
+    "price_movement": ("NULL", "snapshot_ts", "team", "NULL", "yes_price"),
+    "favourite_quotes": ("NULL", "NULL", "team", "bookmaker", "implied_probability"),
+    "feed_health": ("NULL", "latest_snapshot", "source", "rows_text", "row_count"),
+}
+
 
 def _recent_mart(spark: SparkSession, data_dir: str) -> DataFrame:
     """The end of the mart, which is all that a panel on the newest day needs."""
@@ -31,6 +54,22 @@ def dashboard_extract(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def dashboard_last_good(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Refresh, add the bronze tables and build again; list six panels from the last good mart."""
+    warehouse = Warehouse.scratch(spark)
+    first_refresh(warehouse, data_dir)
+    additions = zip(FEEDS, read_feeds(spark, data_dir), strict=True)
+    run_together(spark, *(partial(append_bronze, warehouse, *added) for added in additions))
+    build(warehouse, *stored_bronze(warehouse))
+
+    def listed(panel: str) -> DataFrame:
+        sources = zip(PANEL_COLUMNS[panel], PANEL_ROW.items(), strict=True)
+        columns = (f"CAST({source} AS {kind}) AS {name}" for source, (name, kind) in sources)
+        return stored_panel(warehouse, panel).selectExpr(f"'{panel}' AS panel", *columns)
+
+    return stack(run_together(spark, *(partial(listed, panel) for panel in PANEL_COLUMNS)))
+
+
 def feed_health(spark: SparkSession, data_dir: str) -> DataFrame:
     """The size and the newest snapshot of each bronze table."""
     return dashboard.feed_health(*read_feeds(spark, data_dir))

@@ -8,7 +8,7 @@ JOIN (
     FROM title_markets
     JOIN (
         SELECT *
-        FROM market_resolutions
+        FROM (FROM market_resolutions UNION ALL FROM title_resolutions)
         QUALIFY row_number() OVER (PARTITION BY market_id ORDER BY resolved_at DESC, outcome) = 1
     ) USING (market_id)
     WHERE outcome IN ('Yes', 'No')

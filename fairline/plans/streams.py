@@ -52,7 +52,7 @@ def tick_candles_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 def latest_price_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Maintain each market's last traded price from the trade stream."""
     warehouse = _replay_ticks(spark, data_dir, ticks.update_latest_prices)
-    return ticks.latest_price_table(warehouse).read().drop("bucket")
+    return ticks.latest_price_table(warehouse).read().drop("tick_date")
 
 
 def price_alert_stream(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -75,4 +75,4 @@ def live_divergence_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     lookup = warehouse.write("silver", "title_lookup", title_lookup(read_markets(spark, data_dir)))
     inputs = _tick_input(warehouse, data_dir) | _bronze_input(warehouse, data_dir, ODDS)
     replay(inputs, partial(divergence.update_live_divergence, warehouse, lookup))
-    return divergence.live_divergence_table(warehouse).read().drop("tick_date")
+    return divergence.live_divergence(warehouse)

@@ -1,4 +1,4 @@
-"""Reading market pages without a list of fields, because the feed adds and drops them."""
+"""Reading the feeds without a list of fields, because they add and drop them."""
 
 from collections import defaultdict
 
@@ -7,10 +7,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, VariantType
 
 from fairline.functions.jsontext import STRICT_JSON
+from fairline.operators.ranking import stack
+from fairline.session import materialize
 from fairline.sources.feeds import MARKET_BODY, snake_case, type_markets
 
-# More field names than this means that the feed uses data as keys, which no table should follow.
-MAX_FIELDS = 1000
+# A pass of the profile opens this many levels of objects and arrays; deeper ones take more passes.
+LEVELS_PER_PASS = 8
 
 # Columns that the loader writes itself; a feed field of the same name is prefixed with "feed_".
 LOADER_COLUMNS = ("market_id", "snapshot_ts", "snapshot_date", "loaded_at", "load_id")
@@ -41,10 +43,8 @@ def field_names(pages: DataFrame) -> list[str]:
     """The top-level field names that occur in the pages' elements, sorted."""
     elements = F.from_json("body", "array<map<string, string>>", STRICT_JSON)
     on_page = F.array_distinct(F.flatten(F.transform(elements, F.map_keys)))
-    names = pages.select(F.explode(on_page).alias("field_name")).distinct().take(MAX_FIELDS + 1)
-    if len(names) > MAX_FIELDS:
-        raise ValueError(f"the feed delivers more than {MAX_FIELDS} different fields")
-    return sorted(row.field_name for row in names)
+    names = pages.select(F.explode(on_page).alias("field_name")).distinct()
+    return sorted(row.field_name for row in names.collect())
 
 
 def parse_all_market_fields(pages: DataFrame) -> DataFrame:
@@ -68,9 +68,50 @@ def parse_all_market_fields(pages: DataFrame) -> DataFrame:
 
     # Fields are taken by position, since Spark cannot tell apart names that differ only in case.
     fields = F.inline(F.from_json("body", ArrayType(element), STRICT_JSON)).alias(*aliases)
+    present = "IF(is_variant_null({0}), NULL, {0})".format
     extras = (
-        F.coalesce(*(F.when(~F.is_variant_null(s), F.col(s)) for s in sources)).alias(column)
+        f"coalesce({', '.join(map(present, sources))}) AS `{column}`"
         for column, sources in spellings.items()
     )
-    markets = pages.select("snapshot_ts", fields).select("snapshot_ts", *declared, *extras)
+    markets = pages.select("snapshot_ts", fields).selectExpr("snapshot_ts", *declared, *extras)
     return type_markets(markets)
+
+
+def profile_elements(bronze: DataFrame) -> DataFrame:
+    """Per snapshot and ``field_path``, what values the whole ``element`` of a bronze table holds.
+
+    A path joins field names with dots and leaves out array positions. Null, and objects and arrays
+    as such, are no values. The extremes are those of the values written as JSON numbers.
+    """
+    children = """inline(coalesce(
+        transform(
+            map_entries(try_cast(value AS MAP<STRING, VARIANT>)),
+            field -> struct(concat_ws('.', field_path, field.key) AS field_path, field.value)
+        ),
+        transform(try_cast(value AS ARRAY<VARIANT>), item -> struct(field_path, item AS value)),
+        array(struct(field_path, value))
+    ))"""
+    nodes = bronze.where("element IS NOT NULL").selectExpr(
+        "snapshot_ts",
+        "monotonically_increasing_id() AS serial",
+        "string(NULL) AS field_path",
+        "try_parse_json(element) AS value",
+    )
+    leaves = []
+    while not leaves or not nodes.isEmpty():
+        for _ in range(LEVELS_PER_PASS):
+            nodes = nodes.selectExpr("snapshot_ts", "serial", children)
+        nodes = materialize(nodes.withColumn("kind", json_type("value")))
+        leaves.append(nodes.where("kind IN ('string', 'number', 'boolean')"))
+        nodes = nodes.where("kind IN ('object', 'array')")
+    number = F.expr("IF(kind = 'number', try_cast(value AS DOUBLE), NULL)")
+    return (
+        stack(leaves)
+        .groupBy("snapshot_ts", "field_path")
+        .agg(
+            F.count_distinct("serial").alias("elements"),
+            F.count("*").alias("value_count"),
+            F.min(number).alias("min_number"),
+            F.max(number).alias("max_number"),
+        )
+    )

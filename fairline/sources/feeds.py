@@ -56,10 +56,17 @@ def stamp_snapshot(rows: DataFrame, run: Column | datetime, **tags: Column | str
     return rows.withColumns({"snapshot_ts": time, **{k: F.lit(v) for k, v in tags.items()}})
 
 
+def _elements(responses: DataFrame, body_type: str, *kept: str) -> DataFrame:
+    """One row per array element: its declared fields, and all of it as JSON in ``element``."""
+    declared, whole = (F.from_json("body", t, STRICT_JSON) for t in (body_type, "ARRAY<STRING>"))
+    both = F.inline(F.arrays_zip(declared, whole)).alias("declared", "element")
+    return responses.select(*kept, both).select(*kept, "declared.*", "element")
+
+
 def parse_odds(responses: DataFrame) -> DataFrame:
     """One row per event of each response, stamped with its run and with what was requested."""
     stamped = stamp_snapshot(
-        responses.select("*", F.inline(F.from_json("body", ODDS_BODY, STRICT_JSON))),
+        _elements(responses, ODDS_BODY, "snapshot_ts", "sport", "market"),
         F.col("snapshot_ts"),
         sport_key_requested=F.col("sport"),
         market_requested=F.col("market"),
@@ -73,8 +80,7 @@ def parse_odds(responses: DataFrame) -> DataFrame:
 
 def parse_markets(responses: DataFrame) -> DataFrame:
     """One row per market of each page, with its run's time."""
-    markets = F.inline(F.from_json("body", MARKET_BODY, STRICT_JSON))
-    return type_markets(responses.select("snapshot_ts", markets))
+    return type_markets(_elements(responses, MARKET_BODY, "snapshot_ts"))
 
 
 def type_markets(elements: DataFrame) -> DataFrame:

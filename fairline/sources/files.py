@@ -5,24 +5,52 @@ from pyspark.sql import SparkSession
 
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether a file or folder is at ``path``."""
-    return _store(spark, path).exists(_path(spark, path))
+    store, place = _locate(spark, path)
+    return store.exists(place)
+
+
+def names(spark: SparkSession, folder: str) -> list[str]:
+    """The entries of a folder that Spark does not hide; none if there is no such folder."""
+    store, place = _locate(spark, folder)
+    entries = store.listStatus(place) if store.exists(place) else ()
+    listed = (entry.getPath().getName() for entry in entries)
+    return sorted(name for name in listed if not name.startswith(("_", ".")))
 
 
 def make_folder(spark: SparkSession, path: str) -> None:
     """Create a folder and its parents, unless they are there."""
-    _store(spark, path).mkdirs(_path(spark, path))
+    store, place = _locate(spark, path)
+    store.mkdirs(place)
 
 
 def rename(spark: SparkSession, source: str, target: str) -> None:
-    """Give a folder a name that is not taken yet."""
-    store = _store(spark, source)
-    if exists(spark, target) or not store.rename(_path(spark, source), _path(spark, target)):
+    """Give a file or folder a path that is not taken yet."""
+    store, place = _locate(spark, target)
+    store.mkdirs(place.getParent())
+    if store.exists(place) or not store.rename(_locate(spark, source)[1], place):
         raise OSError(f"could not rename {source} to {target}")
 
 
-def _path(spark: SparkSession, path: str):
-    return getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
+def write_lines(spark: SparkSession, path: str, lines: list[str]) -> None:
+    """Write a short text file that does not exist yet."""
+    store, place = _locate(spark, path)
+    stream = store.create(place, False)
+    try:
+        stream.write("\n".join(lines).encode())
+    finally:
+        stream.close()
+
+
+def read_lines(spark: SparkSession, path: str) -> list[str]:
+    """The lines of a short text file."""
+    store, place = _locate(spark, path)
+    stream = store.open(place)
+    try:
+        return stream.readAllBytes().decode().splitlines()
+    finally:
+        stream.close()
 
 
-def _store(spark: SparkSession, path: str):
-    return _path(spark, path).getFileSystem(spark._jsc.hadoopConfiguration())
+def _locate(spark: SparkSession, path: str) -> tuple:
+    place = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
+    return place.getFileSystem(spark._jsc.hadoopConfiguration()), place

@@ -40,6 +40,7 @@ NEWS_ARTICLES = """
     body STRING, event_label STRING
 """
 
+_RULING = "market_id BIGINT, resolved_at TIMESTAMP_NTZ, outcome STRING"
 _CHILD = "row_id STRING, parent_id STRING, list_idx INT"
 
 SCHEMAS = {
@@ -52,7 +53,8 @@ SCHEMAS = {
     "split_markets": f"{_CHILD}, market_key STRING",
     "split_outcomes": f"{_CHILD}, outcome_name STRING, price DOUBLE",
     "market_ticks": MARKET_TICKS,
-    "market_resolutions": "market_id BIGINT, resolved_at TIMESTAMP_NTZ, outcome STRING",
+    "market_resolutions": _RULING,
+    "title_resolutions": _RULING,
     "match_results": "event_id STRING, settled_at TIMESTAMP_NTZ, winner STRING",
     "news_articles": NEWS_ARTICLES,
 }

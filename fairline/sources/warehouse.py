@@ -6,30 +6,30 @@ has one writer at a time. Writes take a ``load_id`` so that repeating one after
 
 import re
 import uuid
-from collections.abc import Callable, Collection
+from collections.abc import Callable, Collection, Sequence
 from dataclasses import dataclass
+from datetime import date
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from fairline.session import scratch_folder
+from fairline.operators.ranking import stack
+from fairline.session import materialize, scratch_folder
 from fairline.sources import files
+from fairline.sources.swaps import Swaps
 
 FORMAT_OPTIONS = {
     "parquet": {},
     "json": {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss[.SSSSSS]", "mode": "FAILFAST"},
 }
 
-# Whatever the session's defaults, a stage holds one load, and a marker shows that it is complete.
-STAGE_OPTIONS = {
-    "partitionOverwriteMode": "static",
-    "mapreduce.fileoutputcommitter.marksuccessfuljobs": "true",
-}
+# The column in which a compacted row names the load that first stored it.
+ORIGIN = "origin_load_id"
 
-# Tables with a row per market have this many partitions. A stored table must keep its number.
-MARKET_BUCKETS = 16
+# How Spark names the partition of null.
+NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 
 def new_load_id() -> str:
@@ -44,13 +44,13 @@ def folder_name(name: str) -> str:
     return name
 
 
-def market_bucket() -> Column:
-    """The partition that holds a ``market_id``."""
-    return F.pmod(F.hash("market_id"), F.lit(MARKET_BUCKETS))
+def partition_folder(column: str, value: object) -> str:
+    """The folder of a partition whose value needs no escaping, such as a day."""
+    return f"{column}={NULL_PARTITION if value is None else value}"
 
 
 def partition_values(rows: DataFrame, column: str) -> list:
-    """The distinct values of a partition column, which are calendar days or bucket numbers."""
+    """The distinct values of a partition column, of which there are a few per calendar day."""
     return [row[0] for row in rows.select(column).distinct().collect()]
 
 
@@ -60,15 +60,36 @@ def in_partitions(rows: DataFrame, column: str, values: Collection) -> DataFrame
     return rows.where(wanted | F.isnull(column) if None in values else wanted)
 
 
+def content_digests(frames: Sequence[DataFrame], column: str) -> list[dict]:
+    """For each frame, a count and a checksum of its rows per partition, whatever their order."""
+    digest = F.xxhash64(F.to_json(F.struct("*"), FORMAT_OPTIONS["json"])).cast("decimal(20)")
+    sides = (
+        rows.select(F.lit(side).alias("side"), column, digest.alias("digest"))
+        for side, rows in enumerate(frames)
+    )
+    totals = stack(sides).groupBy("side", column).agg(F.count("*"), F.sum("digest")).collect()
+    return [{row[1]: row[2:] for row in totals if row.side == side} for side in range(len(frames))]
+
+
 @dataclass(frozen=True)
 class Log:
-    """An append-only table. Each load is one folder, which appears whole or not at all."""
+    """An append-only table. Each load is one folder, which appears whole or not at all.
+
+    An ``indexed`` log notes under each day the loads that have it, so that reading a day does not
+    list the rest of its history.
+    """
 
     spark: SparkSession
     path: str
     columns: str
     day_column: str | None = None
     format: str = "parquet"
+    indexed: bool = False
+
+    @property
+    def swaps(self) -> Swaps:
+        """The means by which a compaction exchanges files."""
+        return Swaps(self.spark, self.path)
 
     @property
     def schema(self) -> str:
@@ -90,17 +111,26 @@ class Log:
 
     def publish(self, staged: str, load_id: str | None = None) -> None:
         """Make a staged load visible, in one step."""
-        files.rename(self.spark, staged, self._folder(load_id or new_load_id()))
+        folder = self._folder(load_id or new_load_id())
+        if self.indexed:
+            self._index(staged, folder.rpartition("/")[2])
+        files.rename(self.spark, staged, folder)
+
+    def append_loads(self, rows: DataFrame) -> None:
+        """Add the new loads that a ``load_id`` column names, writing them all in one job."""
+        pending, parts = f"{self.path}/_pending-{new_load_id()}", ["load_id", self.day_column]
+        writer = rows.hint("rebalance", *parts).write.options(**FORMAT_OPTIONS[self.format])
+        writer.save(pending, self.format, partitionBy=parts)
+        for name in files.names(self.spark, pending):
+            self.publish(f"{pending}/{name}", name.removeprefix("load_id="))
 
     def days_of(self, load_id: str) -> list:
         """The days for which a stored load has rows."""
-        return partition_values(self.read_load(load_id), self.day_column)
+        return self._days_in(self._folder(load_id))
 
     def read(self) -> DataFrame:
         """Every load so far; no rows before the first."""
-        if not files.exists(self.spark, self.path):
-            return self.spark.createDataFrame([], self.schema).limit(0)
-        return self._load(self.spark.read)
+        return self.swaps.read(lambda folder: self._read_folders(folder, [folder]))
 
     def read_all_columns(self) -> DataFrame:
         """Every load under the union of the loads' schemas; a column is null where absent."""
@@ -113,38 +143,82 @@ class Log:
 
     def read_load(self, load_id: str) -> DataFrame:
         """The rows of one load."""
-        return self.read().where(F.col("load_id") == load_id).drop("load_id")
+        return self._read_folders(self.path, [self._folder(load_id)]).drop("load_id")
 
     def read_days(self, days: Collection) -> DataFrame:
         """The rows of the given days, from every load."""
-        return in_partitions(self.read(), self.day_column, days)
+        if not files.exists(self.spark, f"{self.path}/_days/_whole"):
+            return in_partitions(self.read(), self.day_column, days)
+        folders = [
+            f"{self.path}/{load}/{day}"
+            for day in {partition_folder(self.day_column, day) for day in days}
+            for load in files.names(self.spark, f"{self.path}/_days/{day}")
+        ]
+        return self._read_folders(self.path, folders)
+
+    def read_days_from(self, first: date) -> DataFrame:
+        """The rows of a day and of all later ones."""
+        if not files.exists(self.spark, f"{self.path}/_days/_whole"):
+            return self.read().where(F.col(self.day_column) >= first)
+        days = self._days_in(f"{self.path}/_days")
+        return self.read_days([day for day in days if day and day >= first])
 
     def stream(self) -> DataFrame:
         """The loads as a stream. A load is never divided between micro-batches."""
+        return self.stream_with_origin().drop(ORIGIN)
+
+    def stream_with_origin(self) -> DataFrame:
+        """The stream with each row's first load, for a log whose compaction delivers rows again."""
         files.make_folder(self.spark, self.path)
-        return self._load(self.spark.readStream).drop("load_id")
+        schema, options = f"{ORIGIN} STRING, {self.schema}", FORMAT_OPTIONS[self.format]
+        rows = self.spark.readStream.load(self.path, self.format, schema, **options)
+        return rows.withColumn(ORIGIN, F.coalesce(ORIGIN, "load_id")).drop("load_id")
 
     def _folder(self, load_id: str) -> str:
         return f"{self.path}/load_id={folder_name(load_id)}"
 
-    def _load(self, reader) -> DataFrame:
-        return reader.load(self.path, self.format, self.schema, **FORMAT_OPTIONS[self.format])
+    def _days_in(self, folder: str) -> list[date | None]:
+        values = (name.partition("=")[2] for name in files.names(self.spark, folder))
+        return [None if day == NULL_PARTITION else date.fromisoformat(day) for day in values]
+
+    def _read_folders(self, base: str, folders: list[str]) -> DataFrame:
+        there = [folder for folder in folders if files.exists(self.spark, folder)]
+        if not there:
+            return self.spark.createDataFrame([], self.schema).limit(0)
+        options = FORMAT_OPTIONS[self.format]
+        return self.spark.read.load(there, self.format, self.schema, basePath=base, **options)
+
+    def _index(self, staged: str, load: str) -> None:
+        """Note a load's days, and on first use those of any loads stored without an index."""
+        whole, loads = f"{self.path}/_days/_whole", {load: staged}
+        if not files.exists(self.spark, whole):
+            loads |= {name: f"{self.path}/{name}" for name in files.names(self.spark, self.path)}
+        for name, folder in loads.items():
+            for day in files.names(self.spark, folder):
+                files.make_folder(self.spark, f"{self.path}/_days/{day}/{name}")
+        files.make_folder(self.spark, whole)
 
 
 @dataclass(frozen=True)
 class Table:
-    """A Parquet table whose contents are replaced."""
+    """A Parquet table whose contents are replaced. A write that fails leaves them as they were."""
 
     spark: SparkSession
     path: str
     schema: StructType
     partition_by: str | None = None
 
+    @property
+    def swaps(self) -> Swaps:
+        """The means by which written rows take the place of stored ones."""
+        return Swaps(self.spark, self.path)
+
     def read(self) -> DataFrame:
         """The current contents; no rows before the first write."""
         if not files.exists(self.spark, self.path):
             return self.spark.createDataFrame([], self.schema).limit(0)
-        return self.spark.read.schema(self.schema).parquet(self.path).select(self.schema.names)
+        stored = self.swaps.read(lambda folder: self.spark.read.schema(self.schema).parquet(folder))
+        return stored.select(self.schema.names)
 
     def read_partitions(self, values: Collection) -> DataFrame:
         """The current contents of the given partitions."""
@@ -152,31 +226,56 @@ class Table:
 
     def replace(self, rows: DataFrame) -> None:
         """Make ``rows`` the whole table."""
-        self._writer(rows, "static").parquet(self.path)
+        stage = self._stage(rows)
+        self.swaps.commit(stage, new_load_id(), files.names(self.spark, self.path))
 
     def replace_partitions(self, rows: DataFrame) -> None:
         """Replace the partitions that occur in ``rows`` and leave the others alone."""
-        self._writer(rows, "dynamic").parquet(self.path)
+        self.merge(rows)
 
     def merge(self, rows: DataFrame, load_id: str | None = None, covers: Collection = ()) -> None:
-        """Replace partitions with ``rows`` that were computed from the table itself.
+        """Replace partitions with ``rows``, which may be computed from the table itself.
 
-        The rows are staged first. Repeating the newest load publishes the staged rows again, so
-        a stop in mid-write neither loses a partition nor applies the load twice. Partitions named
-        in ``covers`` are emptied if ``rows`` has nothing for them.
+        A ``load_id`` takes effect once. Partitions named in ``covers`` are emptied if ``rows`` has
+        nothing for them.
         """
         load_id = folder_name(load_id or new_load_id())
-        stage = f"{self.path}/_staged/rows"
-        proofs = (f"{stage}/load_id={load_id}", f"{stage}/_SUCCESS")
-        if not all(files.exists(self.spark, proof) for proof in proofs):
-            tagged = rows.select(*self.schema.names, F.lit(load_id).alias("load_id"))
-            tagged.write.options(**STAGE_OPTIONS).parquet(stage, "overwrite", partitionBy="load_id")
-        staged = self.spark.read.schema(self.schema).parquet(stage)
-        self.replace_partitions(staged)
-        if covers:
-            nothing = staged.drop(self.partition_by, "load_id").limit(0)
-            for value in set(covers) - set(partition_values(staged, self.partition_by)):
-                nothing.write.parquet(f"{self.path}/{self.partition_by}={value}", mode="overwrite")
+        if self.swaps.has(load_id):
+            self.swaps.complete()
+            return
+        stage = self._stage(rows)
+        replaced = {partition_folder(self.partition_by, value) for value in covers}
+        replaced.update(files.names(self.spark, stage))
+        self.swaps.commit(stage, load_id, replaced.intersection(files.names(self.spark, self.path)))
+
+    def revise(
+        self, kept: DataFrame, outdated: DataFrame, current: DataFrame, load_id: str | None = None
+    ) -> None:
+        """Put ``current`` in the place of ``outdated``, writing only partitions where they differ.
+
+        ``kept`` holds all other stored rows of the partitions that either of them reaches.
+        """
+        if not files.exists(self.spark, self.path):
+            self.merge(current, load_id)
+            return
+        columns, column = self.schema.names, self.partition_by
+        current = materialize(current.select(columns))
+        old, new = content_digests([outdated.select(columns), current], column)
+        if changed := [value for value in old | new if old.get(value) != new.get(value)]:
+            rows = stack([kept.select(columns), current])
+            self.merge(in_partitions(rows, column, changed), load_id, changed)
+
+    def upsert_by(
+        self,
+        key: str,
+        combine: Callable[[DataFrame], DataFrame],
+        updates: DataFrame,
+        load_id: str | None = None,
+    ) -> None:
+        """Like ``upsert``, for a table in which an update can move a key to another partition."""
+        updates, stored = materialize(combine(updates.select(self.schema.names))), self.read()
+        kept, outdated = (stored.join(updates, key, how) for how in ("left_anti", "left_semi"))
+        self.revise(kept, outdated, combine(outdated.unionByName(updates)), load_id)
 
     def upsert(
         self,
@@ -191,13 +290,15 @@ class Table:
         stored = self.read_partitions(partition_values(updates, self.partition_by))
         self.merge(combine(stored.unionByName(updates.select(self.schema.names))), load_id)
 
-    def _writer(self, rows: DataFrame, scope: str) -> DataFrameWriter:
-        rows = rows.select(self.schema.names)
-        if not self.partition_by:
-            return rows.write.mode("overwrite")
-        # Rebalancing gives few files per partition and still splits a large one among tasks.
-        writer = rows.hint("rebalance", self.partition_by).write.partitionBy(self.partition_by)
-        return writer.mode("overwrite").option("partitionOverwriteMode", scope)
+    def _stage(self, rows: DataFrame) -> str:
+        """Write ``rows`` out of sight, and then bring the folder to rest for their swap."""
+        rows, stage = rows.select(self.schema.names), self.swaps.new_stage()
+        if self.partition_by:
+            # Rebalancing gives few files per partition and still splits a large one among tasks.
+            rows = rows.hint("rebalance", self.partition_by)
+        rows.write.parquet(stage, partitionBy=self.partition_by)
+        self.swaps.complete()
+        return stage
 
 
 @dataclass(frozen=True)
@@ -223,9 +324,10 @@ class Warehouse:
         columns: str,
         day_column: str | None = None,
         format: str = "parquet",
+        indexed: bool = False,
     ) -> Log:
         """An append-only table, optionally partitioned by one more column that holds a day."""
-        return Log(self.spark, self.path(layer, name), columns, day_column, format)
+        return Log(self.spark, self.path(layer, name), columns, day_column, format, indexed)
 
     def table(self, layer: str, name: str, schema: str, partition_by: str | None = None) -> Table:
         """A replaceable table, optionally partitioned by one of its columns."""

@@ -3,27 +3,27 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fairline.analytics.moves import FIVE_POINTS, MoveRule, extend_anchors
+from fairline.analytics.moves import FIVE_POINTS, TRADE, MoveRule, extend_anchors
 from fairline.operators.skew import splittable_join
 from fairline.session import materialize
-from fairline.sources.warehouse import Table, Warehouse, market_bucket
+from fairline.sources.warehouse import Table, Warehouse
 from fairline.streaming.runner import run_available
 from fairline.streaming.ticks import trade_table
 
 ANCHOR_SCHEMA = """
     tick_id BIGINT, market_id BIGINT, tick_ts TIMESTAMP_NTZ, price DOUBLE, reference_price DOUBLE,
-    bucket INT
+    tick_date DATE
 """
 
 
 def anchor_table(warehouse: Warehouse) -> Table:
     """Each market's opening trade and its alerts. The newest gives its price level and cooldown."""
-    return warehouse.table("gold", "price_alerts", ANCHOR_SCHEMA, "bucket")
+    return warehouse.table("gold", "price_alerts", ANCHOR_SCHEMA, "tick_date")
 
 
 def price_alerts(warehouse: Warehouse) -> DataFrame:
     """The history of alerts, each with the price that it was compared with."""
-    return anchor_table(warehouse).read().where("reference_price IS NOT NULL").drop("bucket")
+    return anchor_table(warehouse).read().where("reference_price IS NOT NULL").drop("tick_date")
 
 
 def update_price_alerts(warehouse: Warehouse, rule: MoveRule = FIVE_POINTS) -> None:
@@ -36,12 +36,14 @@ def update_price_alerts(warehouse: Warehouse, rule: MoveRule = FIVE_POINTS) -> N
 
     def update(batch: DataFrame, load_id: str) -> None:
         rewinds = materialize(batch.groupBy("market_id").agg(F.min("tick_ts").alias("since")))
-        reach = rewinds.agg(F.to_date(F.min("since")), F.collect_set(market_bucket()))
-        first_day, buckets = reach.first()
-        stored = table.read_partitions(buckets).join(rewinds, "market_id", "left")
-        recent = trades.read().where(F.col("tick_date") >= first_day)
-        replayed = splittable_join(recent, rewinds, "market_id").where("tick_ts >= since")
-        anchors = extend_anchors(stored.where("since IS NULL OR tick_ts < since"), replayed, rule)
-        table.merge(anchors.withColumn("bucket", market_bucket()), load_id)
+        first_day = rewinds.agg(F.to_date(F.min("since"))).first()[0]
+        if first_day is None:
+            return
+        recent = splittable_join(trades.read_days_from(first_day), rewinds, "market_id")
+        replayed = materialize(recent.where("tick_ts >= since").select("market_id", *TRADE))
+        stored = table.read().join(rewinds, "market_id", "left")
+        anchors = extend_anchors(stored.where("tick_ts < since"), replayed, rule)
+        dated = anchors.withColumn("tick_date", F.to_date("tick_ts"))
+        table.revise(stored.where("since IS NULL"), stored.dropna(subset="since"), dated, load_id)
 
     run_available(warehouse, "price_alerts", trades.stream().select("market_id", "tick_ts"), update)

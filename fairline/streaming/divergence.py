@@ -2,8 +2,14 @@
 
 Each job reads its two inputs as one stream, so that its table has a single writer and a single
 record of progress. It logs compact sums of the prices, from which any day can be worked out again.
+Sums name the bronze load that they come from, so rows that a compaction delivers again count once.
 """
 
+from collections.abc import Collection
+from dataclasses import dataclass
+from datetime import date
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -16,26 +22,32 @@ from fairline.models.markets import silver_markets
 from fairline.models.mart import WORLD_CUP, Race
 from fairline.models.odds import silver_odds
 from fairline.models.trades import accepted_ticks
-from fairline.operators.ranking import stack
+from fairline.operators.ranking import greatest_per_key, stack
+from fairline.operators.skew import splittable_join
 from fairline.operators.timeline import asof_join
-from fairline.session import materialize
+from fairline.session import materialize, run_together
+from fairline.sources import files
 from fairline.sources.feeds import MARKETS, ODDS
-from fairline.sources.warehouse import Table, Warehouse, partition_values
-from fairline.streaming.runner import run_available
-from fairline.streaming.ticks import tick_landing
+from fairline.sources.warehouse import ORIGIN, Log, Warehouse, partition_values
+from fairline.streaming.runner import batch_number, run_available
+from fairline.streaming.ticks import append_unseen, tick_landing
 
-MART_SUM_COLUMNS = """
-    side STRING, snapshot_ts TIMESTAMP_NTZ, team STRING, total DOUBLE, observations BIGINT
+MART_SUM_COLUMNS = f"""
+    {ORIGIN} STRING, side STRING, snapshot_ts TIMESTAMP_NTZ, team STRING, total DOUBLE,
+    observations BIGINT
 """
 
-POINT_SUM_COLUMNS = """
-    competition STRING, team_key STRING, snapshot_ts TIMESTAMP_NTZ, total DOUBLE,
+POINT_SUM_COLUMNS = f"""
+    {ORIGIN} STRING, competition STRING, team_key STRING, snapshot_ts TIMESTAMP_NTZ, total DOUBLE,
     observations BIGINT
 """
 
-LIVE_DIVERGENCE_SCHEMA = """
+TRADE_COLUMNS = "tick_id BIGINT, market_id BIGINT, tick_ts TIMESTAMP_NTZ, price DOUBLE"
+LOOKUP_COLUMNS = "market_id BIGINT, competition STRING, team_key STRING"
+
+COMPARISON_COLUMNS = """
     tick_id BIGINT, competition STRING, team_key STRING, tick_ts TIMESTAMP_NTZ, price DOUBLE,
-    bookmaker_ts TIMESTAMP_NTZ, bookmaker_prob DOUBLE, divergence DOUBLE, tick_date DATE
+    bookmaker_ts TIMESTAMP_NTZ, bookmaker_prob DOUBLE, divergence DOUBLE
 """
 
 TITLE_TRADE = ("tick_id", *CONTENDER, "tick_ts", "price", "tick_date")
@@ -48,26 +60,94 @@ def update_mart(warehouse: Warehouse, race: Race = WORLD_CUP) -> None:
     spread over loads, and either feed may run days behind the other. The logged sums belong to
     one ``race``, so following another takes another warehouse.
     """
-    sums = warehouse.log("state", "mart_sums", MART_SUM_COLUMNS, "snapshot_date")
-    book = mart.book_slice(silver_odds(bronze(warehouse, ODDS).stream()), race)
-    market = mart.team_markets(silver_markets(bronze(warehouse, MARKETS).stream(), race.pattern))
+    sums = warehouse.log("state", "mart_sums", MART_SUM_COLUMNS, "snapshot_date", indexed=True)
+    events, markets = (bronze(warehouse, feed).stream_with_origin() for feed in (ODDS, MARKETS))
+    book = mart.book_slice(silver_odds(events, carry=[ORIGIN]), race, carry=[ORIGIN])
+    market = mart.team_markets(silver_markets(markets, race.pattern, [ORIGIN]), carry=[ORIGIN])
     sides = [
-        book.selectExpr("'book' AS side", "snapshot_ts", "team", "raw_prob AS price"),
-        market.selectExpr("'market' AS side", "snapshot_ts", "team", "yes_price AS price"),
+        book.withColumnRenamed("raw_prob", "price").withColumn("side", F.lit("book")),
+        market.withColumnRenamed("yes_price", "price").withColumn("side", F.lit("market")),
     ]
+    keys = [ORIGIN, "side", "snapshot_ts", "team"]
 
     def update(prices: DataFrame, load_id: str) -> None:
-        sums.append(mart.price_sums(prices, "price", "side", "snapshot_ts", "team"), load_id)
-        days = sums.read_days(sums.days_of(load_id))
+        sums.append(mart.price_sums(prices, "price", *keys), load_id)
+        days = sums.read_days(sums.days_of(load_id)).dropDuplicates(keys)
         rebuilt = mart.mart_from_sums(days.where("side = 'book'"), days.where("side = 'market'"))
         mart_table(warehouse).replace_partitions(rebuilt)
 
     run_available(warehouse, "divergence_mart", stack(sides), update)
 
 
-def live_divergence_table(warehouse: Warehouse) -> Table:
+@dataclass(frozen=True)
+class LiveTables:
+    """What the live comparison keeps. All of it only grows, so no batch rewrites a stored trade."""
+
+    trades: Log
+    sums: Log
+    listed: Log
+    compared: Log
+    corrected: Log
+
+    @classmethod
+    def of(cls, warehouse: Warehouse) -> "LiveTables":
+        """The tables of a warehouse."""
+        by_day = partial(warehouse.log, day_column="tick_date", indexed=True)
+        return cls(
+            by_day("state", "live_trades", TRADE_COLUMNS),
+            by_day("state", "bookmaker_point_sums", POINT_SUM_COLUMNS, day_column="snapshot_date"),
+            warehouse.log("state", "live_lookup", LOOKUP_COLUMNS),
+            by_day("gold", "live_divergence", COMPARISON_COLUMNS),
+            by_day("gold", "live_divergence_corrections", COMPARISON_COLUMNS),
+        )
+
+    def compare(self, trades: DataFrame, days: Collection[date]) -> DataFrame:
+        """Put title trades of the given days next to the odds that were in force."""
+        points = (
+            self.sums.read_days({*days, *(day - DAY for day in days)})
+            .dropDuplicates([ORIGIN, *CONTENDER, "snapshot_ts"])
+            .groupBy(*CONTENDER, F.col("snapshot_ts").alias("bookmaker_ts"))
+            .agg(F.expr("sum(total) / sum(observations) AS bookmaker_prob"))
+        )
+        probes = materialize(trades.select(*TITLE_TRADE))
+        compared = asof_join(probes, points, CONTENDER, "tick_ts", "bookmaker_ts", DAY)
+        return compared.selectExpr("*", "bookmaker_prob - price AS divergence")
+
+    def compare_new_trades(self, lookup: DataFrame, load_id: str) -> None:
+        """Compare the trades that a load brought for the first time."""
+        if days := self.trades.days_of(load_id):
+            titled = splittable_join(self.trades.read_load(load_id), lookup, "market_id")
+            self.compared.append(self.compare(titled, days), load_id)
+
+    def correct_for_odds(self, load_id: str) -> None:
+        """Compare again the earlier trades that a load's odds reach. Timely odds reach none."""
+        days = {day + later * DAY for day in self.sums.days_of(load_id) for later in (0, 1)}
+        reach = self.sums.read_load(load_id).groupBy(*CONTENDER, "snapshot_date")
+        reach = reach.agg(F.min("snapshot_ts").alias("since"), F.max("snapshot_ts").alias("until"))
+        reach = reach.selectExpr("*", "explode(array(snapshot_date, snapshot_date + 1)) tick_date")
+        earlier = self.compared.read_days(days).where(F.col("load_id") != load_id)
+        reached = earlier.join(reach, [*CONTENDER, "tick_date"])
+        reached = reached.where(F.col("tick_ts").between(F.col("since"), F.col("until") + DAY))
+        if not reached.isEmpty():
+            each_once = reached.select(*TITLE_TRADE).distinct()
+            self.corrected.append(self.compare(each_once, days), load_id)
+
+    def catch_up(self, entries: DataFrame) -> None:
+        """Compare the stored trades of markets that have only now entered the lookup."""
+        titled = materialize(splittable_join(self.trades.read(), entries, "market_id"))
+        if days := partition_values(titled, "tick_date"):
+            done = self.compared.read_days(days)
+            waiting = titled.join(done, ["tick_id", *CONTENDER], "left_anti")
+            self.compared.append(self.compare(waiting, days))
+
+
+def live_divergence(warehouse: Warehouse) -> DataFrame:
     """Every trade on a title market, next to the bookmaker's fair probability at that moment."""
-    return warehouse.table("gold", "live_divergence", LIVE_DIVERGENCE_SCHEMA, "tick_date")
+    tables, key = LiveTables.of(warehouse), ["tick_id", *CONTENDER]
+    corrections = tables.corrected.read().withColumn("batch", batch_number("load_id"))
+    uncorrected = tables.compared.read().join(corrections, key, "left_anti")
+    current = stack([uncorrected, greatest_per_key(corrections, key, ["batch"])])
+    return current.drop("batch", "load_id", "tick_date")
 
 
 def update_live_divergence(
@@ -75,33 +155,34 @@ def update_live_divergence(
 ) -> None:
     """Compare newly landed trades with the odds, and correct earlier trades for late odds.
 
-    ``lookup`` is a stored ``title_lookup``. Odds stay in force for a day, so new odds reopen the
-    trades of their own day and the next.
+    ``lookup`` is a stored ``title_lookup``. It may grow between starts: trades are kept whatever
+    their market, and are compared once it is listed.
     """
-    table = live_divergence_table(warehouse)
-    sums = warehouse.log("state", "bookmaker_point_sums", POINT_SUM_COLUMNS, "snapshot_date")
-    ticks = accepted_ticks(tick_landing(warehouse).stream()).join(lookup, "market_id")
-    quotes = title_quotes(bronze(warehouse, ODDS).stream(), bookmaker)
-    inputs = [
-        ticks.select(*TITLE_TRADE),
-        quotes.select(*CONTENDER, "snapshot_ts", "fair_probability"),
-    ]
+    tables = LiveTables.of(warehouse)
+    ticks = accepted_ticks(tick_landing(warehouse).stream())
+    ticks = ticks.select("tick_id", "market_id", "tick_ts", "price", "tick_date")
+    quotes = title_quotes(bronze(warehouse, ODDS).stream_with_origin(), bookmaker, [ORIGIN])
+    point = [ORIGIN, *CONTENDER, "snapshot_ts"]
 
     def update(batch: DataFrame, load_id: str) -> None:
-        arrived = materialize(batch)
-        odds = arrived.where("tick_id IS NULL")
-        sums.append(mart.price_sums(odds, "fair_probability", *CONTENDER, "snapshot_ts"), load_id)
-
-        reached = "explode(array(tick_date, date(snapshot_ts), date(snapshot_ts) + 1)) AS day"
-        days = partition_values(arrived.selectExpr(reached).dropna(), "day")
-        trades = stack([table.read_partitions(days), arrived.where("tick_id IS NOT NULL")])
-        points = (
-            sums.read_days({*days, *(day - DAY for day in days)})
-            .groupBy(*CONTENDER, F.col("snapshot_ts").alias("bookmaker_ts"))
-            .agg(F.expr("sum(total) / sum(observations) AS bookmaker_prob"))
+        odds = mart.price_sums(batch.where("tick_id IS NULL"), "fair_probability", *point)
+        trades = batch.where("tick_id IS NOT NULL").select(ticks.columns)
+        run_together(
+            warehouse.spark,
+            partial(tables.sums.append, odds, load_id),
+            partial(append_unseen, tables.trades, trades, load_id),
+        )
+        run_together(
+            warehouse.spark,
+            partial(tables.correct_for_odds, load_id),
+            partial(tables.compare_new_trades, lookup, load_id),
         )
-        each_once = trades.select(*TITLE_TRADE).distinct()
-        compared = asof_join(each_once, points, CONTENDER, "tick_ts", "bookmaker_ts", DAY)
-        table.merge(compared.selectExpr("*", "bookmaker_prob - price AS divergence"), load_id)
 
-    run_available(warehouse, "live_divergence", stack(inputs), update)
+    has_history = files.exists(warehouse.spark, tables.trades.path)
+    inputs = stack([ticks, quotes.select(*point, "fair_probability")])
+    run_available(warehouse, "live_divergence", inputs, update)
+    entries = lookup.join(tables.listed.read(), lookup.columns, "left_anti")
+    if not entries.isEmpty():
+        if has_history:
+            tables.catch_up(entries)
+        tables.listed.append(entries)

@@ -7,11 +7,17 @@ load id as before, which makes them take effect once.
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from fairline.sources.warehouse import Warehouse
 
 
+def batch_number(load_id: str) -> Column:
+    """The number of the micro-batch that wrote a load."""
+    return F.substring_index(load_id, "-", -1).cast("bigint")
+
+
 def run_available(
     warehouse: Warehouse, name: str, stream: DataFrame, apply: Callable[[DataFrame, str], object]
 ) -> None:

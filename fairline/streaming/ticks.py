@@ -13,7 +13,7 @@ from fairline.models.trades import (
 from fairline.operators.ranking import greatest_per_key
 from fairline.session import run_together
 from fairline.sources.schemas import MARKET_TICKS
-from fairline.sources.warehouse import Log, Table, Warehouse, market_bucket, partition_values
+from fairline.sources.warehouse import Log, Table, Warehouse, partition_values
 from fairline.streaming.runner import run_available
 
 CHECKED_TICK = f"{MARKET_TICKS}, status STRING"
@@ -26,7 +26,8 @@ CANDLE_SCHEMA = """
 """
 
 LATEST_PRICE_SCHEMA = """
-    market_id BIGINT, tick_id BIGINT, tick_ts TIMESTAMP_NTZ, side STRING, price DOUBLE, bucket INT
+    market_id BIGINT, tick_id BIGINT, tick_ts TIMESTAMP_NTZ, side STRING, price DOUBLE,
+    tick_date DATE
 """
 
 
@@ -37,12 +38,12 @@ def tick_landing(warehouse: Warehouse) -> Log:
 
 def trade_table(warehouse: Warehouse) -> Log:
     """Every valid trade, once."""
-    return warehouse.log("silver", "trades", CHECKED_TICK, "tick_date")
+    return warehouse.log("silver", "trades", CHECKED_TICK, "tick_date", indexed=True)
 
 
 def tick_quarantine(warehouse: Warehouse) -> Log:
     """Every other message, once, with its flaw as its status."""
-    return warehouse.log("quarantine", "market_ticks", CHECKED_TICK, "tick_date")
+    return warehouse.log("quarantine", "market_ticks", CHECKED_TICK, "tick_date", indexed=True)
 
 
 def candle_table(warehouse: Warehouse) -> Table:
@@ -51,20 +52,22 @@ def candle_table(warehouse: Warehouse) -> Table:
 
 
 def latest_price_table(warehouse: Warehouse) -> Table:
-    """Each market's last trade."""
-    return warehouse.table("gold", "latest_prices", LATEST_PRICE_SCHEMA, "bucket")
+    """Each market's last trade, partitioned by its day so that idle markets are left alone."""
+    return warehouse.table("gold", "latest_prices", LATEST_PRICE_SCHEMA, "tick_date")
 
 
-def ingest_ticks(warehouse: Warehouse) -> None:
-    """Sort newly landed messages into trades and quarantine, dropping redeliveries.
+def append_unseen(log: Log, ticks: DataFrame, load_id: str) -> None:
+    """Add each message that the log does not hold yet, once.
 
     A redelivery has its original's trade time. So however late it comes, it needs looking up only
     among the stored ids of that day, and no list of all ids has to be kept.
     """
+    seen = log.read_days(partition_values(ticks, "tick_date"))
+    log.append(ticks.dropDuplicates(["tick_id"]).join(seen, "tick_id", "left_anti"), load_id)
+
 
-    def append_unseen(log: Log, ticks: DataFrame, load_id: str) -> None:
-        seen = log.read_days(partition_values(ticks, "tick_date"))
-        log.append(ticks.dropDuplicates(["tick_id"]).join(seen, "tick_id", "left_anti"), load_id)
+def ingest_ticks(warehouse: Warehouse) -> None:
+    """Sort newly landed messages into trades and quarantine, dropping redeliveries."""
 
     def store(ticks: DataFrame, load_id: str) -> None:
         valid = ticks["status"] == "accepted"
@@ -92,6 +95,6 @@ def update_latest_prices(warehouse: Warehouse) -> None:
     wait for ``ingest_ticks``.
     """
     table = latest_price_table(warehouse)
-    trades = accepted_ticks(tick_landing(warehouse).stream()).withColumn("bucket", market_bucket())
+    trades = accepted_ticks(tick_landing(warehouse).stream())
     newest = partial(greatest_per_key, keys=["market_id"], order=["tick_ts", "tick_id"])
-    run_available(warehouse, "latest_prices", trades, partial(table.upsert, newest))
+    run_available(warehouse, "latest_prices", trades, partial(table.upsert_by, "market_id", newest))

@@ -1,13 +1,16 @@
 """Small source tables for tests. All teams' prices, results and news here are made up."""
 
 import json
+from contextlib import contextmanager
 from datetime import datetime, timedelta
 
 import pyarrow as pa
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from fairline.sources import files
 from fairline.sources.schemas import SCHEMAS
 
 WINNER = "soccer_fifa_world_cup_winner"
@@ -116,3 +119,18 @@ def market_element(team: str, yes: float, **fields: object) -> dict:
     row = market(at(), team, yes)
     sent = {name: row[name] for name in ("question", "outcomes", "active", "closed")}
     return {"id": "1", "outcomePrices": row["outcome_prices"], **sent, **fields}
+
+
+@contextmanager
+def stop_at_rename(allowed: int):
+    """Expect a write to be stopped after it has renamed so many files or folders."""
+    rename, turns = files.rename, iter(range(allowed))
+
+    def rename_or_stop(*arguments):
+        if next(turns, None) is None:
+            raise OSError("stopped")
+        rename(*arguments)
+
+    with pytest.MonkeyPatch.context() as patch, pytest.raises(OSError, match="stopped"):
+        patch.setattr(files, "rename", rename_or_stop)
+        yield

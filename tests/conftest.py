@@ -1,10 +1,14 @@
 import os
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import SparkSession
 
+from fairline.plans.catalog import named_queries
+from fairline.sources.schemas import SCHEMAS
 from fairline.sources.warehouse import Warehouse
+from tests.builders import arrow_table
 
 
 @pytest.fixture(scope="session")
@@ -40,14 +44,33 @@ def configure(spark):
         spark.conf.set(key, value)
 
 
+def sample_tables(scale: str) -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001 and sf0.01", pytrace=False)
+    return str(Path(os.environ["TEST_DATA_DIR"], scale))
+
+
 @pytest.fixture(scope="session")
 def small_tables() -> str:
-    return str(Path(os.environ["TEST_DATA_DIR"], "sf0.001"))
+    return sample_tables("sf0.001")
 
 
 @pytest.fixture(scope="session")
 def medium_tables() -> str:
-    return str(Path(os.environ["TEST_DATA_DIR"], "sf0.01"))
+    return sample_tables("sf0.01")
+
+
+@pytest.fixture
+def run_query(spark, tmp_path):
+    """Run a named query over the given rows of source tables; all other tables are empty."""
+
+    def run(name: str, **tables: list):
+        for table in SCHEMAS:
+            pq.write_table(arrow_table(table, tables.pop(table, [])), tmp_path / f"{table}.parquet")
+        assert not tables
+        return named_queries()[name](spark, str(tmp_path))
+
+    return run
 
 
 @pytest.fixture

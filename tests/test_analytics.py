@@ -6,17 +6,16 @@ import pytest
 
 from fairline.analytics import (
     activity,
-    briefing,
     lines,
     margins,
     monitoring,
     news,
-    races,
     scoring,
     signals,
     spellings,
     value,
 )
+from fairline.jobs import races
 from fairline.models import competitions
 from fairline.models.matches import closing_lines, match_odds
 from fairline.models.odds import remove_vig
@@ -182,19 +181,19 @@ def test_merging_spellings_recovers_a_lost_team(spark):
     assert_rows(merged.select("team_key", "divergence"), [("netherlands", 0.1)])
 
 
-def test_briefing_tells_the_days_story_and_omits_what_is_unknown(spark):
-    prices = [(1, "Peru", 0.5), (1, "Chile", 0.3), (2, "Peru", 0.48), (2, "Chile", 0.4)]
+def test_briefing_tells_the_days_story_and_omits_what_is_unknown(spark, warehouse):
+    prices = [(1, "USA", 0.5), (1, "Rio FC", 0.3), (2, "USA ", 0.48), (2, "Rio FC", 0.4)]
+    prices.append((2, "Usa", 0.48))
     markets = market_table(spark, *(market(at(day=d), team, p) for d, team, p in prices))
-    events = odds_table(spark, race(at(day=2), offer(outrights={"Peru": 1.6, "Chile": 1.6})))
-    first, second = briefing.daily_briefing(
-        races.race_deltas(markets),
-        competitions.competition_divergence(events, markets),
-        briefing.race_margins(events),
-    ).orderBy("snapshot_date").collect()
-    assert first.headline == f"Peru lead the {WORLD_CUP} race at 50.0%"
+    events = odds_table(spark, race(at(day=2), offer(outrights={"usa": 1.6, "RIO FC": 1.6})))
+    races.publish_race_tables(warehouse, events, markets)
+    briefings = races.stored_briefing(warehouse)
+    assert {"/gold/" in file for file in briefings.inputFiles()} == {True}
+    first, second = briefings.orderBy("snapshot_date").collect()
+    assert first.headline == f"USA lead the {WORLD_CUP} race at 50.0%"
     assert first.briefing.endswith("favourites at 50.0% in a field of 2.")
-    assert second.headline == f"Chile surge 10.0 pts in the {WORLD_CUP} race"
-    for fact in ("Peru lost the most, 2.0 pts", "Chile 10.0 pts above", "margin averaged 25.0%"):
+    assert second.headline == f"Rio FC surge 10.0 pts in the {WORLD_CUP} race"
+    for fact in ("USA lost the most, 2.0 pts", "Rio FC 10.0 pts above", "margin averaged 25.0%"):
         assert fact in second.briefing
 
 

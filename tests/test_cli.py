@@ -34,8 +34,8 @@ def test_commands_share_one_warehouse(spark, warehouse, tmp_path, capsys):
         assert run("land", feed, "--data", str(tmp_path)) == 0
     assert run("load", "odds", at(20).isoformat()) == 1
     assert run("stream", *STREAMS) == 0
-    for command in (["build"], ["merge", "--since", "2000-01-01"], ["alert"], ["extract"]):
-        assert run(*command) == 0
+    for command in ("compact", "build", "merge --since 2000-01-01", "alert", "extract"):
+        assert run(*command.split()) == 0
 
     sizes = {
         "gold/hourly_candles": 2,
@@ -51,5 +51,8 @@ def test_commands_share_one_warehouse(spark, warehouse, tmp_path, capsys):
     run("sql", "SELECT team, divergence FROM gold_divergence_mart")
     main(["query", "headline_kpis", "--data", f"{warehouse.root}/bronze"], spark)
     run("prices", "--at", at(12).isoformat())
+    run("panel", "divergence_ranking")
+    run("brief")
     shown = capsys.readouterr().out
     assert "|Peru|0.25" in shown and "25.0 pts" in shown and "|Chile " in shown
+    assert "+25.00%" in shown and "Peru lead the" in shown

@@ -3,7 +3,6 @@
 import json
 from datetime import datetime
 
-import pytest
 from pyspark.sql import functions as F
 
 from fairline.analytics import monitoring
@@ -112,11 +111,22 @@ def test_fields_may_appear_change_type_and_vanish(spark, warehouse):
     assert_rows(history.select("market_id", "snapshot_ts", *map(F.to_json, extras)), expected)
 
 
-def test_a_feed_with_runaway_field_names_is_refused(spark, monkeypatch):
-    monkeypatch.setattr(evolution, "MAX_FIELDS", 2)
-    pages = frame(spark, "market_responses", [response(1, at(), [{"a": 1, "b": 2, "c": 3}])])
-    with pytest.raises(ValueError, match="different fields"):
-        evolution.field_names(pages)
+def test_a_page_may_have_any_number_of_fields(spark, warehouse):
+    fields = {f"extraField{number}": number for number in range(1500)}
+    pages = frame(spark, "market_responses", [response(1, at(), [fields])])
+    ingest.load_all_market_fields(warehouse, pages)
+    history = ingest.evolving_markets(warehouse).read_all_columns()
+    row = history.selectExpr(*(f"int(extra_field{number})" for number in range(1500))).first()
+    assert list(row) == list(range(1500))
+
+
+def test_refresh_keeps_undeclared_fields_at_any_depth(warehouse):
+    event = EVENT | {"venue": {"city": "Lima", "seats": [80_093]}}
+    land(warehouse, ODDS, response(1, at(), [event]))
+    ingest.load_runs(warehouse, ODDS)
+    sql = "SELECT element, try_parse_json(element):venue.seats[0]::INT FROM bronze_bookmaker_odds"
+    whole, seats = build.run_sql(warehouse, sql).first()
+    assert (json.loads(whole), seats) == (event, 80_093)
 
 
 def test_drift_tells_all_json_types_apart(spark):

@@ -40,6 +40,16 @@ def test_catalog_keeps_the_newest_values_and_every_market(spark, warehouse):
     )
 
 
+def test_catalog_load_leaves_the_files_of_other_markets_alone(spark, warehouse):
+    def load(*sightings: tuple) -> set[str]:
+        rows = (market(at(day=day), "Peru", 0.4, market_id=number) for number, day in sightings)
+        merges.merge_market_catalog(warehouse, market_table(spark, *rows))
+        return set(merges.market_catalog(warehouse).read().inputFiles())
+
+    before, after = load((1, 1), (2, 2), (3, 3)), load((3, 4))
+    assert len(before) == len(after) == 3 and len(before & after) == 2
+
+
 def quoted(time, price, event_id="race"):
     return race(time, offer(outrights={"Peru": price}), event_id=event_id)
 
@@ -50,7 +60,7 @@ def merge_loads(warehouse, *loads):
         history += load
         frames = (odds_table(warehouse.spark, *rows) for rows in (load, history))
         merges.merge_price_intervals(warehouse, *frames)
-    return merges.interval_table(warehouse).read().drop("pieces", "closed_on")
+    return merges.interval_table(warehouse).read().drop("pieces", "shelf")
 
 
 def test_late_quote_splits_an_interval_and_moves_a_boundary(warehouse):
@@ -64,7 +74,17 @@ def test_late_quote_splits_an_interval_and_moves_a_boundary(warehouse):
     ]
     stored = merge_loads(warehouse, first, late, late)
     assert_rows(stored.select("valid_from", "valid_to", "decimal_odds", "snapshots"), expected)
-    assert [row.decimal_odds for row in merges.prices_at(warehouse, at(day=3)).collect()] == [3.0]
+    assert_rows(merges.prices_at(warehouse, [at(day=3)] * 2).select("decimal_odds"), [(3.0,)])
+
+
+def test_late_quote_rewrites_only_the_shelf_of_its_interval(spark, warehouse):
+    history = [quoted(at(day=day), 1.0 + day) for day in range(1, 7)] + [quoted(at(), 2.0, "over")]
+    late = quoted(at(9, day=2), 3.0)
+    before = set(merge_loads(warehouse, history).inputFiles())
+    loads = odds_table(spark, late), odds_table(spark, late, *history)
+    merges.merge_price_intervals(warehouse, *loads)
+    (rewritten,) = before - set(merges.interval_table(warehouse).read().inputFiles())
+    assert len(before) == 7 and "closed-2026-07-03" in rewritten
 
 
 def test_intervals_do_not_depend_on_how_loads_are_cut(spark, warehouse):
@@ -82,7 +102,16 @@ def test_alert_history_takes_no_alert_twice(spark, warehouse):
     alerts = [("Cup", "book", "peru", at(day=day).date(), day, 0.1, 0.05) for day in (1, 2)]
     for known in (alerts[:1], alerts, alerts):
         merges.record_alerts(warehouse, frame(spark, merges.ALERT_COLUMNS, known))
-    assert_rows(merges.alert_history(warehouse).read().drop("load_id"), alerts)
+    assert_rows(merges.alert_history(warehouse).read(), alerts)
+    assert_rows(merges.alert_notices(warehouse).read().drop("load_id"), alerts)
+
+
+def test_late_day_replaces_an_alert_in_the_history_but_not_its_notice(spark, warehouse):
+    first, earlier = (("Cup", "book", "peru", at(day=day).date(), 1, 0.1, 0.05) for day in (5, 4))
+    for alert in (first, earlier):
+        merges.record_alerts(warehouse, frame(spark, merges.ALERT_COLUMNS, [alert]))
+    assert_rows(merges.alert_history(warehouse).read(), [earlier])
+    assert_rows(merges.alert_notices(warehouse).read().drop("load_id"), [first, earlier])
 
 
 def test_only_rows_equal_but_for_their_load_are_replays(spark):

@@ -27,8 +27,12 @@ def assert_extract_sizes(sizes, data_dir: str) -> None:
 
 
 @pytest.mark.parametrize("name", [name for name in QUERIES if has_sql(name)])
-def test_query_returns_what_its_sql_states(spark, small_tables, name):
-    assert_same_table(QUERIES[name](spark, small_tables), run_sql(small_tables, sql_for(name)))
+def test_query_returns_what_its_sql_states(spark, small_tables, medium_tables, name):
+    for tables in (small_tables, medium_tables):
+        if (expected := run_sql(tables, sql_for(name))).num_rows:
+            assert_same_table(QUERIES[name](spark, tables), expected)
+            return
+    pytest.fail("no sample has rows for this query, so a comparison would prove nothing")
 
 
 @pytest.mark.parametrize("name", list(QUERIES))
@@ -38,6 +42,9 @@ def test_query_copes_with_empty_tables(spark, empty_tables, name):
         assert_same_table(result, run_sql(empty_tables, sql_for(name)))
     elif name == "dashboard_extract":
         assert_extract_sizes(result, empty_tables)
+    elif name == "dashboard_last_good":
+        panels = [("headline_kpis", None), ("feed_health", 0.0), ("feed_health", 0.0)]
+        assert_rows(result.select("panel", "value"), panels)
     else:
         assert result.count() == 0
 

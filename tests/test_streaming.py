@@ -7,6 +7,7 @@ from datetime import timedelta
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from fairline.analytics import moves
 from fairline.analytics.moves import extend_anchors
 from fairline.jobs import ingest
 from fairline.jobs.build import mart_table, stored_bronze
@@ -96,10 +97,21 @@ def test_late_trade_never_replaces_a_newer_price(warehouse):
     for message in (tick(2, at(9), 0.6, side=None), tick(3, at(8), 0.1), tick(1, at(9), 0.9)):
         deliver(warehouse, message)
         ticks.update_latest_prices(warehouse)
-    latest = ticks.latest_price_table(warehouse).read().drop("bucket")
+    latest = ticks.latest_price_table(warehouse).read().drop("tick_date")
     assert_rows(latest, [(1, 2, at(9), None, 0.6)])
 
 
+def test_new_trade_leaves_the_prices_of_idle_markets_alone(warehouse):
+    def files_after(*messages) -> set[str]:
+        deliver(warehouse, *messages)
+        ticks.update_latest_prices(warehouse)
+        return set(ticks.latest_price_table(warehouse).read().inputFiles())
+
+    before = files_after(tick(1, at(day=1), 0.5, market_id=2), tick(2, at(day=2), 0.5))
+    after = files_after(tick(3, at(day=3), 0.6))
+    assert len(after) == 2 and len(before & after) == 1
+
+
 def random_trades(count: int) -> list[dict]:
     chance = random.Random(1)
     return [
@@ -130,6 +142,23 @@ def test_alerts_are_the_same_however_a_busy_market_is_divided(spark, trades_per_
     assert_rows(anchors.dropna(), alerts_by_loop(trades))
 
 
+def test_a_hot_market_adds_no_turns_for_the_others(spark, monkeypatch):
+    turns = []
+
+    def counting(find):
+        def find_and_count(current, trades, rule):
+            turns.append({row.market_id for rows in (current, trades) for row in rows.collect()})
+            return find(current, trades, rule)
+
+        return find_and_count
+
+    for name in ("_fold_alerts", "_first_alerts"):
+        monkeypatch.setattr(moves, name, counting(getattr(moves, name)))
+    trades = accepted_ticks(frame(spark, "market_ticks", random_trades(150)))
+    extend_anchors(frame(spark, alerts.ANCHOR_SCHEMA, []), trades, trades_per_fold=50)
+    assert turns[0] == {2, 3} and len(turns) > 2 and all(turn == {1} for turn in turns[1:])
+
+
 def test_late_trades_rewrite_the_alerts_after_them(warehouse):
     trades = random_trades(90)
     for count in (30, 60, 90):
@@ -156,18 +185,39 @@ def test_streamed_mart_joins_a_snapshot_that_is_spread_over_loads(spark, warehou
     assert_rows(mart_table(warehouse).read(), mart_from_bronze(*stored_bronze(warehouse)))
 
 
+def lookup_of(spark, *teams: str):
+    entries = [(market_id, WORLD_CUP, team) for market_id, team in enumerate(teams, 1)]
+    return frame(spark, divergence.LOOKUP_COLUMNS, entries)
+
+
+def test_timely_batches_recompute_no_trade_and_later_listings_lose_none(spark, warehouse):
+    for hour in (8, 10):
+        load_odds(warehouse, at(hour), Peru=2.0, Chile=2.0)
+        deliver(warehouse, tick(hour, at(hour + 1), 0.4), tick(1, at(9), 0.3, market_id=2))
+        divergence.update_live_divergence(warehouse, lookup_of(spark, "peru"))
+    tables = divergence.LiveTables.of(warehouse)
+    assert tables.compared.read().count() == 2 and tables.corrected.read().isEmpty()
+
+    deliver(warehouse, tick(2, at(12), 0.2, market_id=2))
+    for _ in range(2):
+        divergence.update_live_divergence(warehouse, lookup_of(spark, "peru", "chile"))
+    assert_rows(
+        divergence.live_divergence(warehouse).select("tick_id", "bookmaker_ts", "divergence"),
+        [(8, at(8), 0.1), (10, at(10), 0.1), (1, at(8), 0.2), (2, at(10), 0.3)],
+    )
+
+
 def test_late_odds_correct_the_trades_of_the_next_day(spark, warehouse):
-    schema = "market_id bigint, competition string, team_key string"
-    lookup = frame(spark, schema, [(1, WORLD_CUP, "peru")])
+    lookup = lookup_of(spark, "peru")
     trades = [tick(1, at(1, day=2), 0.4), tick(2, at(23.5, day=2), 0.4)]
     deliver(warehouse, *trades, tick(3, at(), 0.4, market_id=2))
     divergence.update_live_divergence(warehouse, lookup)
     load_odds(warehouse, at(23), Peru=2.0, Chile=2.0)
-    with stopped_after(Table, "merge"):
+    with stopped_after(divergence.LiveTables, "correct_for_odds"):
         divergence.update_live_divergence(warehouse, lookup)
     deliver(warehouse, *trades)
     divergence.update_live_divergence(warehouse, lookup)
-    compared = divergence.live_divergence_table(warehouse).read()
+    compared = divergence.live_divergence(warehouse)
     assert_rows(
         compared.select("tick_id", "bookmaker_ts", "divergence"),
         [(1, at(23), 0.1), (2, None, None)],

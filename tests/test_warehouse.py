@@ -11,7 +11,7 @@ from fairline.operators.ranking import with_position
 from fairline.session import shared_folder
 from fairline.sources.replay import deliveries
 from fairline.sources.views import view_name
-from tests.builders import at, frame
+from tests.builders import at, frame, stop_at_rename
 from tests.comparing import assert_rows, rows_of
 
 SCHEMA = "amount bigint, day date"
@@ -63,14 +63,42 @@ def test_table_is_replaced_whole_or_by_partition(spark, warehouse):
     assert_rows(table.read(), [(4, TUESDAY)])
 
 
-def test_repeated_upsert_counts_once_and_repairs_a_torn_write(spark, warehouse):
+@pytest.mark.parametrize("partition_by", ["day", None])
+def test_failed_rebuild_leaves_the_old_table_readable(spark, warehouse, partition_by):
+    table = warehouse.table("gold", "amounts", SCHEMA, partition_by)
+    table.replace(frame(spark, SCHEMA, [(1, MONDAY)]))
+    failing = spark.range(8).selectExpr("IF(id = 7, raise_error('lost'), id) AS amount")
+    with pytest.raises(Exception, match="lost"):
+        table.replace(failing.withColumn("day", F.lit(MONDAY)))
+    assert_rows(table.read(), [(1, MONDAY)])
+    table.replace(frame(spark, SCHEMA, [(2, TUESDAY)]))
+    assert_rows(table.read(), [(2, TUESDAY)])
+
+
+@pytest.mark.parametrize("renames", range(6))
+def test_stopped_upsert_is_all_or_nothing_and_its_repeats_count_once(spark, warehouse, renames):
     table = warehouse.table("gold", "amounts", SCHEMA, "day")
-    table.upsert(add_up, frame(spark, SCHEMA, [(1, MONDAY), (2, TUESDAY)]), "first")
-    second = frame(spark, SCHEMA, [(10, MONDAY)])
-    table.upsert(add_up, second, "second")
-    second.drop("day").limit(0).write.parquet(f"{table.path}/day={MONDAY}", mode="overwrite")
-    table.upsert(add_up, second, "second")
-    assert_rows(table.read(), [(11, MONDAY), (2, TUESDAY)])
+    before, after = [(1, MONDAY), (2, TUESDAY)], [(2, MONDAY), (4, TUESDAY)]
+    load = frame(spark, SCHEMA, before)
+    table.upsert(add_up, load, "first")
+    with stop_at_rename(renames):
+        table.upsert(add_up, load, "second")
+    assert_rows(table.read(), after if renames else before)
+    for _ in range(2):
+        table.upsert(add_up, load, "second")
+    assert_rows(table.read(), after)
+
+
+def test_reading_a_day_of_an_indexed_log_lists_no_other(spark, warehouse):
+    unindexed = warehouse.log("silver", "amounts", "amount bigint", "day")
+    unindexed.append(frame(spark, SCHEMA, [(1, MONDAY)]))
+    log = warehouse.log("silver", "amounts", "amount bigint", "day", indexed=True)
+    log.append(frame(spark, SCHEMA, [(2, MONDAY), (3, TUESDAY), (4, None)]))
+    with stop_at_rename(0):
+        log.append(frame(spark, SCHEMA, [(5, MONDAY)]))
+    assert_rows(log.read_days([MONDAY, None]).select("amount"), [(1,), (2,), (4,)])
+    (only_file,) = log.read_days_from(TUESDAY).inputFiles()
+    assert f"day={TUESDAY}" in only_file
 
 
 def test_merge_empties_a_covered_partition(spark, warehouse):
