@@ -10,6 +10,7 @@ from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -115,7 +116,7 @@ def _splitters(rows: DataFrame, extract: Extract, dtype: np.dtype, bucket_size:
     rate = min(1.0, SAMPLES_PER_BUCKET / bucket_size)
 
     def draw(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        chance = np.random.default_rng(0)
+        chance = np.random.default_rng(TaskContext.get().partitionId())
         for records in _gathered(extract(batches), dtype):
             drawn = records[chance.random(len(records)) < rate]
             bounds = np.arange(len(drawn) + 1) * dtype.itemsize

@@ -99,7 +99,8 @@ def test_equal_suffixes_spread_over_buckets(spark):
     def size(bucket, records, common):
         return pa.table({"size": [int((~records["guest"]).sum())]})
 
-    buckets = sort_in_buckets(spark.range(20_000), extract, dtype, size, "size bigint", 1000)
+    many_small_parts = spark.range(20_000, numPartitions=16)
+    buckets = sort_in_buckets(many_small_parts, extract, dtype, size, "size bigint", 1000)
     sizes = [row.size for row in buckets.collect()]
     assert sum(sizes) == 20_000 and max(sizes) < 2000
 
