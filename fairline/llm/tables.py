@@ -5,14 +5,13 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 
 from fairline.llm.bpe import Vocabulary
-from fairline.operators.skew import spread
 
 RANKS_FILE = "byte_bpe_50k.tiktoken"
 
 
 def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """``documents.parquet``: doc_id, text, lang, source and n_chars."""
-    return spread(spark.read.parquet(f"{data_dir}/documents.parquet"), "doc_id")
+    return spark.read.parquet(f"{data_dir}/documents.parquet")
 
 
 def read_pages(spark: SparkSession, data_dir: str) -> DataFrame:
