@@ -42,12 +42,13 @@ def attach(
 ) -> DataFrame:
     """Give every document the ``outputs`` of its row in ``findings``, or of null if it has none.
 
-    ``findings`` has at most one row per ``document``, which is a ``document_key``.
+    ``findings`` has at most one row per ``document``, which is a ``document_key``. It grows with
+    the corpus and its files understate its size in memory, so it is never broadcast.
     """
     key, found = free_name(docs, "_document"), free_name(docs, "_found")
     details = [name for name in findings.columns if name != "document"]
     lookup = findings.select(F.col("document").alias(key), F.struct(*details).alias(found))
-    joined = docs.withColumn(key, document_key()).join(lookup, key, "left")
+    joined = docs.withColumn(key, document_key()).join(lookup.hint("shuffle_hash"), key, "left")
     return joined.withColumns(outputs(F.col(found))).drop(key, found)
 
 
