@@ -4,7 +4,8 @@ A document *overlaps* a benchmark item where a window of its words equals a wind
 but for a few substituted words. A seed hashes only the positions that a fixed mask selects, and
 the masks are such that one of them always avoids all substitutions (Kucherov, Noe and Roytberg,
 "Multiseed lossless filtration", 2005). Equal seeds are joined, and the words around each hit are
-compared. No overlap is missed. Words are those of ``fairline.llm.words``, compared by hash.
+compared. A seed that very many items share is resolved by denser masks instead, without forming
+pairs. No overlap is missed. Words are those of ``fairline.llm.words``, compared by hash.
 """
 
 from collections.abc import Iterator
@@ -20,7 +21,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fairline.llm.arrays import SLICE_BYTES, cut_lists, runs
-from fairline.llm.frames import attach, document_key, merged_spans, spans_or_none, valid_text
+from fairline.llm.frames import (
+    attach,
+    document_key,
+    long_array,
+    merged_spans,
+    spans_or_none,
+    valid_text,
+)
 from fairline.llm.words import pattern_hashes, word_hasher
 from fairline.session import materialize
 
@@ -31,6 +39,8 @@ MAX_FILTER_BITS = 1 << 28
 # The filter takes a bit number from a seed at each of these shifts.
 FILTER_SHIFTS = (0, 18, 36)
 SEEDS_PER_BATCH = 1 << 15
+# A seed with more contexts in the benchmark than this goes through ``_crowded_windows``.
+CROWDED = 256
 
 
 @dataclass(frozen=True)
@@ -78,9 +88,8 @@ def mark_contamination(
     items = items.groupBy("seed", F.col("context").alias("item_context"))
     items = materialize(items.agg(F.min("owner").alias("item_id")))
     texts = docs.select(document_key().alias("owner"), "text")
-    hits = _seeds(texts, overlap, _seed_filter(items)).join(items, "seed")
     findings = (
-        _verified_windows(hits, overlap)
+        _overlapping_windows(_seeds(texts, overlap, _seed_filter(items)), items, overlap)
         .groupBy(F.col("owner").alias("document"))
         .agg(merged_spans().alias("overlaps"), F.min("item_id").alias("first_item"))
     )
@@ -169,6 +178,41 @@ def _passing(seeds: np.ndarray, table: np.ndarray) -> np.ndarray:
     return at
 
 
+def _overlapping_windows(seeds: DataFrame, items: DataFrame, overlap: Overlap) -> DataFrame:
+    """Runs of an ``owner``'s words, from ``start`` to ``end``, that overlap an ``item_id``."""
+    full = materialize(items.groupBy("seed").count().where(F.col("count") > CROWDED).select("seed"))
+    if full.isEmpty():
+        return _verified_windows(seeds.join(items, "seed"), overlap)
+    seeds = materialize(seeds)
+    hits = seeds.join(items.join(full, "seed", "left_anti"), "seed")
+    crowds = (rows.join(full, "seed", "left_semi") for rows in (seeds, items))
+    return _verified_windows(hits, overlap).unionByName(_crowded_windows(*crowds, overlap))
+
+
+def _crowded_windows(seeds: DataFrame, items: DataFrame, overlap: Overlap) -> DataFrame:
+    """Match the windows around seeds under every mask that ignores just the allowed substitutions.
+
+    Equal hashes then prove an overlap, and each meets one row however many items share it.
+    """
+    choices = combinations([1 << place for place in range(overlap.window)], overlap.substitutions)
+    ignorable = long_array(map(sum, choices))
+
+    def hashed(rows: DataFrame, context: str) -> DataFrame:
+        shown = F.transform("words", lambda word, i: word * (1 - F.getbit("ignored", i)))
+        return (
+            rows.withColumn("skipped", F.explode(F.lit(list(range(overlap.reach + 1)))))
+            .withColumn("words", F.slice(context, F.col("skipped") + 1, overlap.window))
+            .where(~F.array_contains("words", 0))
+            .withColumn("ignored", F.explode(ignorable))
+            .withColumn("dense_seed", F.xxhash64(shown))
+        )
+
+    known = hashed(items, "item_context").groupBy("dense_seed").agg(F.expr("min(item_id) item_id"))
+    start = F.col("position") - overlap.reach + F.col("skipped")
+    span = start.alias("start"), (start + overlap.window).alias("end")
+    return hashed(seeds, "context").join(known, "dense_seed").select("owner", "item_id", *span)
+
+
 def _verified_windows(hits: DataFrame, overlap: Overlap) -> DataFrame:
     """The windows around each hit that lie within both texts and have few substitutions."""
     width = overlap.reach + overlap.window

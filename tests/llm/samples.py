@@ -2,6 +2,7 @@
 
 import random
 
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -26,6 +27,17 @@ def documents(spark: SparkSession, rows: list[tuple]) -> DataFrame:
     return spark.createDataFrame(rows, "doc_id bigint, text string").coalesce(3)
 
 
+def flaky(rows: DataFrame) -> DataFrame:
+    """The same rows, from tasks that die at the end of their first attempt."""
+
+    def die_once(batches):
+        yield from batches
+        if TaskContext.get().attemptNumber() == 0:
+            raise RuntimeError("lost")
+
+    return rows.mapInArrow(die_once, rows.schema)
+
+
 def with_clashes(rows: DataFrame, *outputs: str) -> DataFrame:
     return rows.withColumns({name: F.lit("mine") for name in (*CLASHING, *outputs)})
 

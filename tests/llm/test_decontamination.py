@@ -38,9 +38,10 @@ def test_every_placement_of_two_substitutions_is_found_and_none_of_three(spark):
         assert row.contaminated == (len(placements[row.doc_id]) == 2)
 
 
-@pytest.mark.parametrize("filter_bits", [64, decontamination.MAX_FILTER_BITS])
-def test_overlaps_match_brute_force_however_full_the_filter(spark, monkeypatch, filter_bits):
-    monkeypatch.setattr(decontamination, "MAX_FILTER_BITS", filter_bits)
+@pytest.mark.parametrize("limits", [{}, {"MAX_FILTER_BITS": 64}, {"CROWDED": 1}, {"CROWDED": 0}])
+def test_overlaps_match_brute_force_however_full_the_filter_or_a_seed(spark, monkeypatch, limits):
+    for name, limit in limits.items():
+        monkeypatch.setattr(decontamination, name, limit)
     chance = random.Random(3)
     texts = [" ".join(chance.choices(["a", "B,", "é"], k=chance.randint(5, 70))) for _ in range(90)]
     items, texts = texts[:10], texts[10:]

@@ -8,7 +8,7 @@ from fairline.llm import queries
 from fairline.llm.salvage import Gap, Record, salvage
 from fairline.llm.warc import read_archives, salvage_archives, write_archives
 from tests.comparing import assert_same_table, connect
-from tests.llm.samples import prose, with_clashes
+from tests.llm.samples import flaky, prose, with_clashes
 
 PAGES = "page_id bigint, url string, html string"
 
@@ -106,6 +106,13 @@ def test_odd_pages_round_trip(spark, tmp_path):
         write_archives(pages, folder)
 
 
+def test_lost_tasks_leave_neither_torn_nor_doubled_archives(spark, tmp_path):
+    pages = spark.createDataFrame([(i, "", prose(i % 40, 9)) for i in range(50)], PAGES).coalesce(2)
+    write_archives(flaky(pages), str(tmp_path / "archives"))
+    kinds = read_archives(spark, str(tmp_path / "archives")).groupBy("record_type").count()
+    assert dict(kinds.collect()) == {"response": 40, "revisit": 10}
+
+
 @pytest.mark.parametrize("htmls", [[], ["é", "b", "é", None, "", "é"]])
 def test_report_returns_what_its_sql_states(spark, tmp_path, htmls):
     rows = [(9 - i, "http://example.org", html) for i, html in enumerate(htmls)]
