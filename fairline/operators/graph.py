@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from fairline.operators.skew import splittable_join
 from fairline.session import materialize
 
 
@@ -40,5 +41,5 @@ def connected_components(links: DataFrame, groups: Sequence[str]) -> DataFrame:
 def _relabel(rows: DataFrame, column: str, labels: DataFrame, groups: Sequence[str]) -> DataFrame:
     """Replace the nodes in ``column`` by their components, where they have one."""
     lookup = labels.selectExpr(*groups, f"node AS {column}", "component AS label")
-    joined = rows.join(lookup, [*groups, column], "left")
+    joined = splittable_join(rows, lookup, *groups, column, how="left")
     return joined.withColumn(column, F.coalesce("label", column)).select(rows.columns)

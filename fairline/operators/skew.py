@@ -4,15 +4,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def splittable_join(rows: DataFrame, lookup: DataFrame, key: str) -> DataFrame:
-    """An inner join in which adaptive execution is free to split a hot key among tasks.
+def splittable_join(
+    rows: DataFrame, lookup: DataFrame, *keys: str, how: str = "inner"
+) -> DataFrame:
+    """A join in which adaptive execution is free to split a hot key of ``rows`` among tasks.
 
     Spark declines to split a join whose partitions a later step on the same key could reuse, and
     so leaves the hot key in one task. Also joining on a hash of the key hides that chance. The
     later step then aggregates each split by itself and shuffles only the partial results.
     """
-    left, right = (side.withColumn("_key_hash", F.hash(key)) for side in (rows, lookup))
-    return left.join(right, [key, "_key_hash"]).drop("_key_hash")
+    left, right = (side.withColumn("_key_hash", F.hash(*keys)) for side in (rows, lookup))
+    return left.join(right, [*keys, "_key_hash"], how).drop("_key_hash")
 
 
 def spread(scan: DataFrame, *keys: str) -> DataFrame:
