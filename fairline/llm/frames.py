@@ -71,7 +71,15 @@ def long_array(values: Iterable[int]) -> Column:
 
 
 def merged_spans() -> Column:
-    """Aggregate one document's ``start`` and ``end`` rows into maximal runs, in order."""
+    """Aggregate one document's ``start`` and ``end`` rows into maximal runs, in order.
+
+    Equal spans are held once, so the text bounds their number however often its row is repeated.
+    """
+
+    def sorted_sides(spans: Column) -> Column:
+        starts = F.transform(spans, lambda span: F.shiftright(span, 32))
+        ends = F.transform(spans, lambda span: span.bitwiseAND(0xFFFFFFFF))
+        return F.array(F.sort_array(starts), F.sort_array(ends))
 
     def merge(sides: Column) -> Column:
         starts, ends = sides[0], sides[1]
@@ -79,7 +87,8 @@ def merged_spans() -> Column:
         closes = F.filter(ends, lambda at, i: F.coalesce(at < F.get(starts, i + 1), F.lit(True)))
         return F.arrays_zip(opens, closes).cast(SPANS)
 
-    return let(F.array(*(F.sort_array(F.collect_list(side)) for side in ("start", "end"))), merge)
+    packed = F.shiftleft(F.col("start").cast("bigint"), 32) + F.col("end")
+    return let(let(F.collect_set(packed), sorted_sides), merge)
 
 
 def spans_or_none(spans: Column) -> Column:

@@ -42,7 +42,7 @@ def recurring_lines(
 
     # Only leaves with enough lines can hold a recurring template, so only they are taken apart.
     busy = places.groupBy("leaf").count().where(F.col("count") >= min_texts)
-    candidates = lines.join(finish_pass(busy.select("leaf")), "leaf", "left_semi")
+    candidates = splittable_join(lines, finish_pass(busy.select("leaf")), "leaf")
     candidates = finish_pass(candidates.groupBy("leaf", "line", "tokens").count())
     templates = finish_pass(_generalise(candidates, min_texts, similarity))
 
@@ -50,7 +50,7 @@ def recurring_lines(
     templates = templates.withColumn("template_key", F.xxhash64("template"))
     uses = splittable_join(places, templates, "line").select("template_key", "text_key").distinct()
     recurring = uses.groupBy("template_key").count().where(F.col("count") >= min_texts)
-    dropped = templates.join(recurring, "template_key", "left_semi")
+    dropped = splittable_join(templates, recurring.drop("count"), "template_key")
     return splittable_join(places, dropped, "line").select("document", "number", "template")
 
 
@@ -65,6 +65,7 @@ def drop_recurring_lines(
     Lines end at a line feed, and ASCII white space separates tokens. Blank lines stay, as do lines
     whose template is all variables. Every row is returned: a null text stays null, a text without
     such lines stays as it is, and one that has no others becomes empty. Texts may have any length.
+    Repeated rows lose the same lines, and an empty table stays empty.
     """
     numbers = F.sort_array(F.collect_set("number")).alias("numbers")
     found = recurring_lines(docs, min_texts, leading, similarity).groupBy("document").agg(numbers)

@@ -7,6 +7,18 @@ from fairline.llm.tables import read_vocabulary
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 
+@pytest.fixture
+def as_if_large(configure) -> None:
+    """Have Spark treat small tables as too large to broadcast, and their hot keys as skewed."""
+    configure(
+        {
+            "spark.sql.autoBroadcastJoinThreshold": "-1",
+            "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1k",
+            "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
+        }
+    )
+
+
 @pytest.fixture(scope="session")
 def vocabulary() -> Vocabulary:
     return read_vocabulary()

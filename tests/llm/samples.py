@@ -27,6 +27,12 @@ def documents(spark: SparkSession, rows: list[tuple]) -> DataFrame:
     return spark.createDataFrame(rows, "doc_id bigint, text string").coalesce(3)
 
 
+def plan_of(rows: DataFrame) -> str:
+    """The plan that Spark settles on while it computes ``rows``."""
+    rows.collect()
+    return rows._jdf.queryExecution().executedPlan().toString().partition("== Initial Plan ==")[0]
+
+
 def flaky(rows: DataFrame) -> DataFrame:
     """The same rows, from tasks that die at the end of their first attempt."""
 

@@ -2,9 +2,10 @@ import random
 import re
 from collections import Counter, defaultdict
 
-from fairline.llm import queries
+from fairline.llm import queries, templates
+from fairline.llm.frames import finish_pass
 from fairline.llm.templates import drop_recurring_lines, recurring_lines
-from tests.llm.samples import assert_clashes_kept, documents, prose, with_clashes
+from tests.llm.samples import assert_clashes_kept, documents, plan_of, prose, with_clashes
 
 
 def brute_force(texts: list[str], min_texts: int) -> dict[str, str]:
@@ -72,6 +73,20 @@ def test_odd_rows(spark):
     assert_clashes_kept(rows)
 
 
+def test_a_hot_leaf_is_split_among_tasks(spark, as_if_large, monkeypatch):
+    passes = []
+
+    def recorded(rows):
+        passes.append(rows)
+        return finish_pass(rows)
+
+    monkeypatch.setattr(templates, "finish_pass", recorded)
+    docs = documents(spark, [(i, f"Posted by {prose(i, 1)} in News") for i in range(2000)])
+    assert recurring_lines(docs).count() == 2000
+    distinct_lines = next(rows for rows in passes if "tokens" in rows.columns)
+    assert "skew=true" in plan_of(distinct_lines)
+
+
 def test_very_long_recurring_line(spark):
     line = prose(1, 100_000)
     docs = documents(spark, [(i, f"{line} {word}\n{word}") for i, word in enumerate("abc")])
