@@ -28,7 +28,7 @@ from fairline.llm.arrays import (
     text_slices,
 )
 from fairline.llm.frames import valid_text, with_fields
-from fairline.llm.pretokenizer import Pretokenizer, pretokenizer
+from fairline.llm.pretokenizer import pretokenizer
 
 CACHED_PIECES = 1 << 17
 # Pieces up to this size are merged together, one merge each per turn. Longer ones use a heap.
@@ -107,6 +107,14 @@ class Vocabulary:
                 offer(start)
         return [self.ranks[piece[i:stop]] for i, stop in enumerate(following[:size]) if stop]
 
+    def decode(self, lists: pa.ListArray) -> pa.Array:
+        """The bytes of each list of ids, or null if one of them is null or unknown."""
+        ids, bounds = lists.flatten().fill_null(-1).to_numpy(), bounds_of(_lengths(lists))
+        data, offsets = flat_bytes(self.tokens.take(ids.clip(0, len(self) - 1)))
+        unknown = np.searchsorted(np.flatnonzero((ids < 0) | (ids >= len(self))), bounds)
+        decoded = pc.if_else(np.diff(unknown) == 0, cut_bytes(data, offsets[bounds]), None)
+        return decoded.cast(pa.binary())
+
     def _rank_of(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
         pairs = pc.dictionary_encode(pa.array(left << 32 | right))
         distinct = pairs.dictionary.to_numpy()
@@ -115,18 +123,23 @@ class Vocabulary:
         return ranks[pairs.indices.to_numpy()]
 
 
-class _Encoder:
-    """One task's encoder. The cache starts with the vocabulary, since a token encodes as itself.
+class Encoder:
+    """Encodes slices of texts. Every task gets a copy of its own, and so its own cache.
 
-    A full cache admits no more: by then it holds the frequent pieces.
+    The cache starts with the vocabulary, since a token encodes as itself. When full it admits no
+    more: by then it holds the frequent pieces.
     """
 
-    def __init__(self, vocabulary: Vocabulary, splitter: Pretokenizer) -> None:
-        self.vocabulary, self.splitter = vocabulary, splitter
+    def __init__(self, vocabulary: Vocabulary) -> None:
+        self.vocabulary, self.splitter = vocabulary, pretokenizer()
         ranks = np.arange(len(vocabulary) + 1, dtype=np.int32)
         self.pieces, self.ids = vocabulary.tokens, cut_lists(ranks[:-1], ranks)
 
-    def __call__(self, data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    def __call__(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all texts in order, and the offsets that bound each text's."""
+        return in_parts(self._encode, texts)
+
+    def _encode(self, data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         starts = self.splitter.piece_starts(data, bounds)
         pieces = cut_bytes(data, np.append(starts, len(data))).dictionary_encode()
         ids = self._ids_of(pieces.dictionary).take(pieces.indices)
@@ -146,23 +159,29 @@ class _Encoder:
         return ids.take(slots)
 
 
-def encode(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
+def encode(docs: DataFrame, vocabulary: Vocabulary, round_trip: bool = False) -> DataFrame:
     """Add the ``token_ids`` of each whole ``text``, and ``token_offsets``: each one's first byte.
 
-    A null or empty text has no tokens. There are no special tokens; their spellings are ordinary
-    text. Rows are independent of each other, and texts may have any length.
+    ``round_trip`` also adds ``decoded``, what ``decode`` gives for the ids, in the same Python
+    worker. A null or empty text has no tokens. There are no special tokens; their spellings are
+    ordinary text. Texts may have any length. Rows are independent of each other, so repeats get
+    the same ids, and an empty table stays empty.
     """
-    splitter = pretokenizer()
+    encoder = Encoder(vocabulary)
+    fields = "token_ids array<int>, token_offsets array<int>"
 
-    @F.arrow_udf("token_ids array<int>, token_offsets array<int>")
+    @F.arrow_udf(f"{fields}, decoded binary" if round_trip else fields)
     def encode_texts(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        encoder = _Encoder(vocabulary, splitter)
-        for texts in text_slices(batches):
-            ids, bounds = in_parts(encoder, texts)
+        for ids, bounds in map(encoder, text_slices(batches)):
             starts = bounds_of(vocabulary.sizes[ids])
             offsets = (starts[:-1] - starts[bounds][owners(bounds)]).astype(np.int32)
-            columns = [cut_lists(ids, bounds), cut_lists(offsets, bounds)]
-            yield pa.StructArray.from_arrays(columns, ["token_ids", "token_offsets"])
+            columns = {
+                "token_ids": cut_lists(ids, bounds),
+                "token_offsets": cut_lists(offsets, bounds),
+            }
+            if round_trip:
+                columns["decoded"] = vocabulary.decode(columns["token_ids"])
+            yield pa.record_batch(columns).to_struct_array()
 
     return with_fields(docs, encode_texts(valid_text("text")))
 
@@ -172,18 +191,26 @@ def decode(token_ids: ColumnOrName, vocabulary: Vocabulary) -> Column:
 
     A null list is empty. The result is null if an id is null or not in the vocabulary.
     """
-    tokens = vocabulary.tokens
-
-    def of_slice(lists: pa.ListArray, counts: np.ndarray) -> pa.Array:
-        ids, bounds = lists.flatten().fill_null(-1).to_numpy(), bounds_of(counts)
-        data, starts = flat_bytes(tokens.take(ids.clip(0, len(tokens) - 1)))
-        unknown = np.searchsorted(np.flatnonzero((ids < 0) | (ids >= len(tokens))), bounds)
-        return pc.if_else(np.diff(unknown) == 0, cut_bytes(data, starts[bounds]), None)
 
     @F.arrow_udf("binary")
     def decode_ids(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for lists in batches:
-            counts = pc.list_value_length(lists).fill_null(0).to_numpy()
-            yield from (of_slice(lists[run], counts[run]) for run in runs(counts, SLICE_BYTES))
+            for run in runs(_lengths(lists), SLICE_BYTES):
+                yield vocabulary.decode(lists[run])
 
     return decode_ids(token_ids)
+
+
+def decode_span(first: Column, stop: Column) -> Column:
+    """The bytes of an encoded row's tokens from ``first``, counted from 0, up to ``stop``.
+
+    They are cut from ``text`` at the ``token_offsets``, without the vocabulary or Python. A number
+    that is null or names no token stands for the end of the text.
+    """
+    data = valid_text("text").cast("binary")
+    start, end = (F.coalesce(F.get("token_offsets", at), F.length(data)) for at in (first, stop))
+    return F.substr(data, start + 1, end - start)
+
+
+def _lengths(lists: pa.ListArray) -> np.ndarray:
+    return pc.list_value_length(lists).fill_null(0).to_numpy()

@@ -111,11 +111,11 @@ def token_round_trip(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def encode_and_decode(docs: DataFrame, vocabulary: bpe.Vocabulary) -> DataFrame:
     """Each document's token ids, with their number, their digest and that of their decoding."""
-    return bpe.encode(docs, vocabulary).select(
+    return bpe.encode(docs, vocabulary, round_trip=True).select(
         "doc_id",
         _count("token_ids").alias("n_tokens"),
         F.sha2(F.array_join("token_ids", " "), 256).alias("ids_sha256"),
-        F.sha2(bpe.decode("token_ids", vocabulary), 256).alias("decoded_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
         "token_ids",
     )
 

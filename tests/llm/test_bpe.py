@@ -5,12 +5,13 @@ from itertools import accumulate, product
 import numpy as np
 import pyarrow as pa
 import regex
+from pyspark.sql import functions as F
 
 from fairline.llm import bpe, queries
 from fairline.llm.arrays import cut_bytes, flat_bytes
 from fairline.llm.pretokenizer import pretokenizer
 from tests.llm.conftest import PATTERN
-from tests.llm.samples import assert_clashes_kept, documents, prose, with_clashes
+from tests.llm.samples import assert_clashes_kept, documents, plan_of, prose, with_clashes
 
 PARTS = [*"'stdS 1!é\n\t\x1c\x85\xa0²中😀́\0", "'re", "'ll", "'ve", "  ", "the", "<|endoftext|>"]
 
@@ -39,13 +40,13 @@ def test_odd_texts_encode_as_by_tiktoken_and_decode_exactly(spark, vocabulary, t
     characters = "".join(map(chr, [*range(0xD800), *range(0xE000, 0x20000)]))
     texts += [None, "", "same", "same", prose(1, 150_000), "ab" * 30_000, " " * 5000, characters]
     docs = with_clashes(documents(spark, [(None, text) for text in texts]), "token_ids")
-    encoded = bpe.encode(docs, vocabulary)
-    rows = encoded.withColumn("decoded", bpe.decode("token_ids", vocabulary)).collect()
+    encoded = bpe.encode(docs, vocabulary, round_trip=True)
+    rows = encoded.withColumn("decoded_later", bpe.decode("token_ids", vocabulary)).collect()
     assert len(rows) == len(texts)
     assert_clashes_kept(rows)
     for row in rows:
         assert row.token_ids == tiktoken_ids(row.text or "")
-        assert row.decoded == (row.text or "").encode()
+        assert row.decoded == row.decoded_later == (row.text or "").encode()
         assert row.token_offsets == [*accumulate(vocabulary.sizes[row.token_ids], initial=0)][:-1]
 
 
@@ -57,6 +58,20 @@ def test_decoding_odd_ids(spark, vocabulary):
     assert decoded == [b"", b"", None, None, None, b"a\xff"]
 
 
+def test_offsets_decode_any_span_of_tokens(spark, vocabulary):
+    spans = [(text, a, b) for text in ("it's 😀 né", None) for a, b in product(range(8), repeat=2)]
+    rows = spark.createDataFrame(spans, "text string, first int, stop int").coalesce(1)
+    span = bpe.decode_span(F.col("first"), F.col("stop"))
+    for row in bpe.encode(rows, vocabulary).withColumn("span", span).collect():
+        tokens = (vocabulary.tokens[i].as_py() for i in row.token_ids[row.first : row.stop])
+        assert row.span == b"".join(tokens)
+
+
+def test_round_trip_takes_one_python_worker(spark, vocabulary):
+    report = queries.encode_and_decode(documents(spark, [(1, "a")]), vocabulary)
+    assert plan_of(report).count("ArrowEvalPython") == 1
+
+
 def test_empty_table_and_only_empty_texts(spark, vocabulary):
     assert queries.encode_and_decode(documents(spark, []), vocabulary).collect() == []
     row = queries.encode_and_decode(documents(spark, [(1, None)]), vocabulary).first()
