@@ -81,26 +81,21 @@ def archived_pages(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Write all pages to WARC archives and describe each as it reads back."""
     folder = scratch_folder(spark)
     warc.write_archives(read_pages(spark, sf_dir), folder)
-    header = F.col("headers")
+    header, damage = F.col("headers"), F.raise_error(F.concat_ws(": ", "file", "problem"))
     records = warc.read_archives(spark, folder).select(
         header[warc.PAGE_ID.lower()].cast("bigint").alias("page_id"),
-        header["warc-record-id"].alias("record_id"),
-        F.coalesce(header["warc-refers-to"], header["warc-record-id"]).alias("response_id"),
+        "record_id",
+        "refers_to",
         F.substring_index(header["warc-payload-digest"], ":", -1).alias("payload_digest"),
         F.length("payload").cast("bigint").alias("stored_bytes"),
-        F.coalesce("record_type", F.raise_error(F.concat("file", F.lit(": "), "problem"))).alias(
-            "record_type"
-        ),
+        F.coalesce("record_type", damage).alias("record_type"),
     )
-    records = materialize(records)
-    responses = records.where("record_type = 'response'").groupBy("response_id")
-    responses = responses.agg(F.min("page_id").alias("first"), F.min("stored_bytes").alias("size"))
-    return records.join(responses, "response_id", "left").select(
+    return warc.with_originals(materialize(records), "page_id", "stored_bytes").select(
         "page_id",
-        F.col("size").alias("payload_bytes"),
+        F.coalesce("original.stored_bytes", "stored_bytes").alias("payload_bytes"),
         "payload_digest",
         "record_type",
-        F.when(F.col("record_type") == "revisit", F.col("first")).alias("refers_to"),
+        F.col("original.page_id").alias("refers_to"),
     )
 
 

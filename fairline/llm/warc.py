@@ -22,6 +22,7 @@ from pyspark.sql.types import StructType
 from fairline.llm.frames import finish_pass, or_empty
 from fairline.llm.salvage import Gap, Record, salvage
 from fairline.llm.storage import list_files, new_file, new_folder, open_file
+from fairline.operators.skew import splittable_join
 
 PAGE_ID = "Fairline-Page-ID"
 BATCH_BYTES = 1 << 22
@@ -76,10 +77,11 @@ def write_archives(
 def read_archives(spark: SparkSession, path: str) -> DataFrame:
     """Every sound record and every gap of the plain or gzipped archives at or below ``path``.
 
-    A record has ``record_type``, ``headers`` by lower-case name, and its block, which is divided
-    into ``http_head`` and ``payload`` if it is an HTTP message. A gap has a ``problem``: the first
-    check that failed in it. ``offset`` and ``length`` locate either in the ``file``; what lies in a
-    gzip member has the member's. An empty file or folder has no rows. See ``salvage``.
+    A record has ``record_type``, ``record_id``, the id that it ``refers_to`` if any, ``headers`` by
+    lower-case name, and its block, which is divided into ``http_head`` and ``payload`` if it is an
+    HTTP message. A gap has a ``problem``: the first check that failed in it. ``offset`` and
+    ``length`` locate either in the ``file``; what lies in a gzip member has the member's. An empty
+    file or folder has no rows. See ``salvage``.
     """
     schema = StructType.fromDDL(ENTRIES)
     arrow_schema = to_arrow_schema(schema)
@@ -96,7 +98,9 @@ def read_archives(spark: SparkSession, path: str) -> DataFrame:
                         rows, held = [], 0
         yield pa.RecordBatch.from_pylist(rows, arrow_schema)
 
-    return list_files(spark, path).mapInArrow(read, schema)
+    header = F.col("headers")
+    ids = {"record_id": header["warc-record-id"], "refers_to": header["warc-refers-to"]}
+    return list_files(spark, path).mapInArrow(read, schema).withColumns(ids)
 
 
 def salvage_archives(spark: SparkSession, path: str, output: str) -> tuple[DataFrame, DataFrame]:
@@ -108,6 +112,20 @@ def salvage_archives(spark: SparkSession, path: str, output: str) -> tuple[DataF
     return stored.where("NOT quarantined").drop("quarantined", "problem"), gaps
 
 
+def with_originals(records: DataFrame, *columns: str) -> DataFrame:
+    """Add ``original``, a struct of some ``columns`` of the record that each one ``refers_to``.
+
+    It is null if a record refers to none, or to one that was lost. Of several with that
+    ``record_id``, the least struct counts. ``records`` is read three times, so it should be stored.
+    """
+    ids = F.col("record_id").alias("refers_to")
+    originals = records.where("refers_to IS NULL").groupBy(ids)
+    originals = originals.agg(F.min(F.struct(*columns)).alias("original"))
+    plain = records.drop("original")
+    linked = splittable_join(plain.dropna(subset="refers_to"), originals, "refers_to", how="left")
+    return plain.where("refers_to IS NULL").unionByName(linked, allowMissingColumns=True)
+
+
 def _record(
     date: str, page_id: int | None, url: str | None, payload: bytes, original_id: int | None
 ) -> bytes:

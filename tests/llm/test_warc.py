@@ -6,9 +6,9 @@ import pytest
 
 from fairline.llm import queries
 from fairline.llm.salvage import Gap, Record, salvage
-from fairline.llm.warc import read_archives, salvage_archives, write_archives
+from fairline.llm.warc import read_archives, salvage_archives, with_originals, write_archives
 from tests.comparing import assert_same_table, connect
-from tests.llm.samples import flaky, prose, with_clashes
+from tests.llm.samples import assert_clashes_kept, flaky, plan_of, prose, with_clashes
 
 PAGES = "page_id bigint, url string, html string"
 
@@ -106,6 +106,18 @@ def test_odd_pages_round_trip(spark, tmp_path):
         write_archives(pages, folder)
 
 
+def test_revisits_find_their_original_and_a_hot_one_is_split(spark, as_if_large):
+    rows = [("a", None, 1), ("a", None, 2), ("b", "lost", 3), (None, None, 4)]
+    rows += [(f"copy {i}", "a", 0) for i in range(3000)]
+    records = spark.createDataFrame(rows, "record_id string, refers_to string, size int")
+    resolved = with_originals(with_clashes(records, "original"), "size")
+    assert "skew=true" in plan_of(resolved)
+    found = resolved.collect()
+    assert_clashes_kept(found)
+    expected = {(None, None): 3, ("lost", None): 1, ("a", (1,)): 3000}
+    assert Counter((row.refers_to, row.original) for row in found) == expected
+
+
 def test_lost_tasks_leave_neither_torn_nor_doubled_archives(spark, tmp_path):
     pages = spark.createDataFrame([(i, "", prose(i % 40, 9)) for i in range(50)], PAGES).coalesce(2)
     write_archives(flaky(pages), str(tmp_path / "archives"))
