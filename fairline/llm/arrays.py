@@ -1,7 +1,7 @@
 """Arrow and NumPy steps that let a task work on texts in slices of bounded size."""
 
 import re
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -25,7 +25,7 @@ def runs(sizes: np.ndarray, limit: int) -> Iterator[slice]:
         start = stop
 
 
-def text_slices(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+def text_slices(batches: Iterable[pa.Array]) -> Iterator[pa.Array]:
     """The texts of all batches in order, regrouped into slices."""
     for texts in batches:
         for run in runs(pc.binary_length(texts).to_numpy(), SLICE_BYTES):

@@ -6,8 +6,6 @@ hash range (Irber et al., "Lightweight compositional analysis of metagenomes wit
 sketches merge by union, and they estimate how much of a short text lies in a very long one.
 """
 
-from collections.abc import Iterator
-
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -46,9 +44,10 @@ def sketch(text: ColumnOrName, fraction: float = FRACTION, shingle: int = SHINGL
         whole = at - starts[row] < np.maximum(counts - shingle + 1, counts > 0)[row]
         return _sorted_sets(row[whole], hashes[at[whole]].view(np.int64), len(texts))
 
+    # Unlike functions of iterators, several of these in one projection share a Python worker.
     @F.arrow_udf("array<bigint>")
-    def sketch_texts(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        yield from map(of_slice, text_slices(batches))
+    def sketch_texts(texts: pa.Array) -> pa.Array:
+        return pa.concat_arrays([of_slice(some) for some in text_slices([texts])])
 
     return sketch_texts(valid_text(text))
 

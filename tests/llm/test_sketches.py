@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from fairline.llm.sketches import containment, merge, merge_all, sketch, with_containment
-from tests.llm.samples import assert_clashes_kept, documents, prose, with_clashes
+from tests.llm.samples import assert_clashes_kept, documents, plan_of, prose, with_clashes
 
 
 def shingles(text: str) -> set[tuple]:
@@ -51,6 +51,11 @@ def test_odd_rows(spark):
     assert documents(spark, []).select(sketch("text")).collect() == []
 
 
+def test_sketches_of_one_row_share_a_python_worker(spark):
+    both = documents(spark, [(1, "a")]).select(sketch("text"), sketch(F.reverse("text")))
+    assert plan_of(both).count("ArrowEvalPython") == 1
+
+
 def test_containment_in_a_merged_corpus(spark):
     def sketched(rows):
         return documents(spark, rows).withColumn("sketch", sketch("text", fraction=1))
