@@ -61,6 +61,11 @@ def owners(bounds: np.ndarray) -> np.ndarray:
     return np.repeat(np.arange(len(bounds) - 1), np.diff(bounds))
 
 
+def ranges(starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """The numbers of several ranges, end to end."""
+    return np.arange(sizes.sum()) + np.repeat(starts - bounds_of(sizes)[:-1], sizes)
+
+
 def in_parts(
     split: Callable[[np.ndarray, np.ndarray], tuple[np.ndarray, np.ndarray]], texts: pa.Array
 ) -> tuple[np.ndarray, np.ndarray]:

@@ -24,7 +24,7 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fairline.llm.arrays import SLICE_BYTES, fixed_width, flat_bytes, runs, scramble
+from fairline.llm.arrays import SLICE_BYTES, fixed_width, flat_bytes, ranges, runs, scramble
 from fairline.llm.frames import (
     attach,
     document_key,
@@ -34,7 +34,7 @@ from fairline.llm.frames import (
     or_empty,
     spans_or_none,
 )
-from fairline.llm.suffix_sort import pack, record_type, sort_in_buckets, unpack
+from fairline.llm.suffix_sort import Draw, pack, record_type, sort_in_buckets, unpack
 
 REPEAT_BYTES = 200
 BUCKET_SUFFIXES = 1 << 16
@@ -115,18 +115,24 @@ class _RepeatFinder:
         """The bytes before a ``position``, reversed."""
         return record_type(self.length + self.slack, *_PLACE)
 
-    def anchored(self, batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
-        """The suffixes at all anchors. Only a text longer than a slice takes several parts."""
+    def anchored(self, batches: Iterator[pa.RecordBatch], draw: Draw) -> Iterator[np.ndarray]:
+        """The suffixes at anchors. Only a text longer than a slice takes several parts.
+
+        A sparse draw opens few texts, with a chance by their size, and picks more within those.
+        """
         for batch in batches:
-            for run in runs(pc.binary_length(batch["text"]).to_numpy(), SLICE_BYTES):
-                keys = batch["key"][run]
-                data, bounds = flat_bytes(batch["text"][run])
+            sizes = pc.binary_length(batch["text"]).to_numpy()
+            opened = draw.among(len(batch), sizes / self.lead)
+            boosts = np.maximum(1, self.lead / (draw.share * sizes[opened]))
+            for run in runs(sizes[opened], SLICE_BYTES):
+                keys = batch["key"].take(opened[run])
+                data, bounds = flat_bytes(batch["text"].take(opened[run]))
                 for offset in range(0, len(data) - self.length + 1, SLICE_BYTES):
                     part = data[offset : offset + SLICE_BYTES + self.length - 1]
-                    yield from self._anchored_in(part, bounds - offset, keys)
+                    yield from self._anchored_in(part, bounds - offset, keys, draw, boosts[run])
 
     def _anchored_in(
-        self, data: np.ndarray, bounds: np.ndarray, keys: pa.StructArray
+        self, data: np.ndarray, bounds: np.ndarray, keys: pa.Array, draw: Draw, boosts: np.ndarray
     ) -> Iterator[np.ndarray]:
         anchors = _lowest_positions(data, self.slack + 1)[: len(data) - self.length + 1]
         # Runs of windows with one anchor, also cut where windows begin or cease to span two texts.
@@ -135,6 +141,7 @@ class _RepeatFinder:
         edges = np.unique(edges.clip(0, len(anchors)))
         texts = np.searchsorted(bounds, edges[:-1], "right") - 1
         whole = np.flatnonzero(edges[:-1] + self.length <= bounds[texts + 1])
+        whole = whole[draw.among(len(whole), boosts[texts[whole]])]
         for some in np.array_split(whole, len(whole) // BUCKET_SUFFIXES + 1):
             first, stop, text = edges[some], edges[some + 1], texts[some]
             at = anchors[first]
@@ -159,9 +166,7 @@ class _RepeatFinder:
         common = common[kept[:-1]]
         records = np.zeros(len(kept), self.parted)
         records["suffix"] = suffixes.take(kept)
-        for depth in np.unique(common[common >= self.lead]):
-            run = np.concatenate([[0], np.cumsum(common < depth)])
-            records["depths"][:, depth] = np.isin(run, run[1:][common == depth])
+        records["depths"][_partings(common, self.lead)] = True
         records["first"] = np.minimum.accumulate(np.append(suffixes["size"][0], common))
         records["last"] = np.minimum.accumulate(np.append(common, suffixes["size"][-1])[::-1])[::-1]
         summary = {
@@ -170,16 +175,19 @@ class _RepeatFinder:
             "last": np.packbits(records["depths"][-1], bitorder="little").tobytes(),
             "through": int(records["first"][-1]),
         }
-        records = records[~records["suffix"]["guest"]]
+        records = records.compress(~records["suffix"]["guest"])
         blocks = np.array_split(records, len(records) // RECORDS_PER_BLOCK + 1)
         return pa.Table.from_pylist([summary | {"records": pack(block)} for block in blocks])
 
-    def turned(self, beyond: Broadcast, batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
+    def turned(
+        self, beyond: Broadcast, batches: Iterator[pa.RecordBatch], draw: Draw
+    ) -> Iterator[np.ndarray]:
         """The text backwards from every depth of parting that has a whole window before it."""
         depth = np.arange(self.length + 1)
         for batch in batches:
             for bucket, block in zip(batch["bucket"].to_pylist(), batch["records"]):
                 records = unpack([block.as_py()], self.parted)
+                records = records.take(draw.among(len(records)))
                 depths = records["depths"].copy()
                 for end, bits in zip(("first", "last"), beyond.value[bucket]):
                     outside = np.array([bits >> d & 1 for d in range(len(depth))], bool)
@@ -225,6 +233,26 @@ def _lowest_positions(data: np.ndarray, width: int) -> np.ndarray:
     return (lowest & 0xFFFFFFFF).view(np.int64)
 
 
+def _partings(common: np.ndarray, least: int) -> tuple[np.ndarray, np.ndarray]:
+    """Every sorted suffix with every depth from ``least`` at which it parts from another.
+
+    Two neighbours part at their common prefix, and so do all around them up to a shorter one.
+    """
+    shared = np.concatenate([[-1], common, [-1]])
+    pairs = np.flatnonzero(shared >= least)
+
+    def nearest_shorter(step: int) -> np.ndarray:
+        reached, moving = np.arange(len(shared)) + step, pairs
+        while len(moving := moving[shared[reached[moving]] >= shared[moving]]):
+            reached[moving] = reached[reached[moving]]
+        return reached[pairs]
+
+    start, stop, depth = nearest_shorter(-1), nearest_shorter(1), shared[pairs]
+    _, distinct = np.unique(start << 32 | depth, return_index=True)
+    sizes = (stop - start)[distinct]
+    return ranges(start[distinct], sizes), depth[distinct].repeat(sizes)
+
+
 def _depths_beyond(parted: DataFrame) -> dict[int, tuple[int, int]]:
     """Per bucket, as bit sets, where its ends part from suffixes of earlier and later buckets.
 

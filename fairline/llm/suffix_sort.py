@@ -14,21 +14,33 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fairline.llm.arrays import bounds_of, cut_bytes, flat_bytes, owners
+from fairline.llm.arrays import bounds_of, cut_bytes, flat_bytes, ranges
 from fairline.operators.ranking import with_position
 from fairline.session import materialize
 
-# Turns the batches of a partition into records. A row must give the same records every time.
-Extract = Callable[[Iterator[pa.RecordBatch]], Iterator[np.ndarray]]
-# Gets a bucket's number, its sorted records and the common prefix lengths of neighbours.
-Finish = Callable[[int, np.ndarray, np.ndarray], pa.Table]
-
 SAMPLES_PER_BUCKET = 32
 # Bounds the splitters, which every task holds. Beyond it, buckets grow and stay even.
 MAX_BUCKETS = 1 << 18
 RECORDS_PER_DEAL = 1 << 16
 
 
+class Draw:
+    """Picks records at random, each with the chance ``share``; by default it picks them all."""
+
+    def __init__(self, share: float = 1.0, seed: int = 0) -> None:
+        self.share, self._chance = share, np.random.default_rng(seed)
+
+    def among(self, count: int, boost: np.ndarray | float = 1.0) -> np.ndarray:
+        """The positions picked among ``count``, where ``boost`` multiplies the chance of each."""
+        return np.flatnonzero(self._chance.random(count) < self.share * boost)
+
+
+# Gives the records of a partition's batches that a draw picks. A row has the same ones every time.
+Extract = Callable[[Iterator[pa.RecordBatch], Draw], Iterator[np.ndarray]]
+# Gets a bucket's number, its sorted records and the common prefix lengths of neighbours.
+Finish = Callable[[int, np.ndarray, np.ndarray], pa.Table]
+
+
 def record_type(key_bytes: int, *fields: tuple) -> np.dtype:
     """The type of records with keys of up to ``key_bytes``, padded with zeros."""
     key = ("key", "u1", (8 * math.ceil(key_bytes / 8),))
@@ -65,7 +77,7 @@ def sort_in_buckets(
     shared = rows.sparkSession.sparkContext.broadcast(np.unique(splitters))
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for records in _gathered(extract(batches), dtype):
+        for records in _gathered(extract(batches, Draw()), dtype):
             home = np.searchsorted(shared.value, records.view(whole), "right")
             yield _blocks(records, home)
             opens = np.searchsorted(shared.value, records.view(whole), "left") < home
@@ -76,9 +88,8 @@ def sort_in_buckets(
 
     def sort(bucket: tuple[pa.Scalar, ...], blocks: pa.Table) -> pa.Table:
         records = unpack(blocks["records"].to_pylist(), dtype)
-        words = np.ascontiguousarray(records["key"]).view(">u8")
-        order = multikey_quicksort(np.column_stack([words, records["size"].astype(np.uint64)]))
-        records = records.take(order)
+        words = np.column_stack([records["key"].view(">u8"), records["size"].astype(np.uint64)])
+        records = records.take(multikey_quicksort(words))
         return finish(bucket[0].as_py(), records, _common_prefixes(records))
 
     dealt = rows.mapInArrow(deal, "bucket bigint, records binary")
@@ -88,37 +99,51 @@ def sort_in_buckets(
 def multikey_quicksort(words: np.ndarray) -> np.ndarray:
     """The order that sorts the rows of a matrix (Bentley and Sedgewick, 1997).
 
-    A range is split three ways on one column, and only its equal part moves to the next column.
-    All open ranges take that step together, in array operations.
+    A range is split three ways on one column, and only its equal part moves to the next column. A
+    range that proves all equal skips to the first column on which it is not. All open ranges take
+    their step together, in array operations.
     """
     count, width = words.shape
     order = np.arange(count)
     pivots = np.random.default_rng(0)
     start, size, column = np.array([0]), np.array([count]), np.array([0])
-    while (is_open := (size > 1) & (column < width)).any():
+    while len(is_open := np.flatnonzero((size > 1) & (column < width))):
         start, size, column = start[is_open], size[is_open], column[is_open]
-        bounds = bounds_of(size)
-        owner = owners(bounds)
-        places = np.arange(bounds[-1]) + (start - bounds[:-1])[owner]
-        members = order[places]
-        values = words[members, column[owner]]
-        pivot = values[bounds[:-1] + pivots.integers(size)][owner]
-        part = 3 * owner + (values >= pivot) + (values > pivot)
-        order[places] = members[np.argsort(part, kind="stable")]
-        size = np.bincount(part, minlength=3 * len(size)).reshape(-1, 3)
-        start = (start[:, None] + size.cumsum(axis=1) - size).ravel()
-        size, column = size.ravel(), (column[:, None] + [0, 1, 0]).ravel()
+        places = ranges(start, size)
+        members = order.take(places)
+        values = words.take(members * width + column.repeat(size))
+        pivot = values[bounds_of(size)[:-1] + pivots.integers(size)].repeat(size)
+        part = np.arange(0, 3 * len(size), 3).repeat(size) + (values >= pivot) + (values > pivot)
+        order[places] = members.take(np.argsort(part, kind="stable"))
+        sizes = np.bincount(part, minlength=3 * len(size)).reshape(-1, 3)
+        columns, tied = column[:, None] + [0, 1, 0], np.flatnonzero(sizes[:, 1] == size)
+        rows = words.take(order.take(ranges(start[tied], size[tied])), axis=0)
+        columns[tied, 1] = _first_difference(rows, bounds_of(size[tied]))
+        start = (start[:, None] + sizes.cumsum(axis=1) - sizes).ravel()
+        size, column = sizes.ravel(), columns.ravel()
     return order
 
 
+def _first_difference(rows: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+    """For the rows between each two bounds, how many leading columns are equal in them all."""
+    shared = np.append(_shared_columns(rows), 0)
+    shared[bounds[1:] - 1] = rows.shape[1]
+    return np.minimum.reduceat(shared, bounds[:-1])
+
+
+def _shared_columns(rows: np.ndarray) -> np.ndarray:
+    """How many leading columns each row shares with the next."""
+    differs = rows[1:] != rows[:-1]
+    first = differs.argmax(axis=1)
+    return np.where((first > 0) | differs[:, 0], first, rows.shape[1])
+
+
 def _splitters(rows: DataFrame, extract: Extract, dtype: np.dtype, bucket_size: int) -> np.ndarray:
     """The bytes of evenly spaced records of a random sample, which Spark sorts."""
     rate = min(1.0, SAMPLES_PER_BUCKET / bucket_size)
 
     def draw(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        chance = np.random.default_rng(TaskContext.get().partitionId())
-        for records in _gathered(extract(batches), dtype):
-            drawn = records[chance.random(len(records)) < rate]
+        for drawn in extract(batches, Draw(rate, TaskContext.get().partitionId())):
             bounds = np.arange(len(drawn) + 1) * dtype.itemsize
             values = cut_bytes(drawn.view(np.uint8), bounds).cast(pa.binary())
             yield pa.record_batch({"record": values})
@@ -133,16 +158,20 @@ def _splitters(rows: DataFrame, extract: Extract, dtype: np.dtype, bucket_size:
 
 
 def _gathered(parts: Iterator[np.ndarray], dtype: np.dtype) -> Iterator[np.ndarray]:
-    """Join small arrays of records, since larger blocks compress better."""
-    held, count = [], 0
+    """Join small arrays of records, since larger blocks compress better.
+
+    All results share one buffer, so each is valid only until the next is asked for.
+    """
+    held, count = np.empty(RECORDS_PER_DEAL, f"V{dtype.itemsize}"), 0
     for part in parts:
-        held.append(part.view(np.uint8))
-        count += len(part)
-        if count >= RECORDS_PER_DEAL:
-            records, held, count = np.concatenate(held).view(dtype), [], 0
-            yield records
+        while len(part):
+            taken, part = np.split(part, [len(held) - count])
+            held[count : count + len(taken)] = taken.view(held.dtype)
+            count = (count + len(taken)) % len(held)
+            if not count:
+                yield held.view(dtype)
     if count:
-        yield np.concatenate(held).view(dtype)
+        yield held[:count].view(dtype)
 
 
 def _blocks(records: np.ndarray, bucket: np.ndarray) -> pa.RecordBatch:
@@ -153,7 +182,5 @@ def _blocks(records: np.ndarray, bucket: np.ndarray) -> pa.RecordBatch:
 
 
 def _common_prefixes(records: np.ndarray) -> np.ndarray:
-    keys, sizes = records["key"], records["size"].astype(np.int64)
-    differs = keys[1:] != keys[:-1]
-    shorter = np.minimum(sizes[1:], sizes[:-1])
-    return np.where(differs.any(axis=1), np.minimum(differs.argmax(axis=1), shorter), shorter)
+    sizes = records["size"].astype(np.int64)
+    return np.minimum(_shared_columns(records["key"]), np.minimum(sizes[1:], sizes[:-1]))

@@ -42,6 +42,11 @@ def test_multikey_quicksort_sorts_rows(count):
     assert words[multikey_quicksort(words)].tolist() == sorted(words.tolist())
 
 
+def test_multikey_quicksort_skips_only_columns_that_a_range_shares():
+    words = (np.random.default_rng(0).random((3000, 26)) < 0.03).astype(np.uint64)
+    assert words[multikey_quicksort(words)].tolist() == sorted(words.tolist())
+
+
 @pytest.mark.parametrize(
     "alphabet, length, bucket", [("ab", 16, 40), ("a\0é", 14, 9), ("ab", 8, 999)]
 )
@@ -90,11 +95,11 @@ def test_empty_table(spark):
 def test_equal_suffixes_spread_over_buckets(spark):
     dtype = record_type(8, ("serial", ">i8"))
 
-    def extract(batches):
+    def extract(batches, draw):
         for batch in batches:
             records = np.zeros(len(batch), dtype)
             records["serial"] = batch["id"]
-            yield records
+            yield records[draw.among(len(records))]
 
     def size(bucket, records, common):
         return pa.table({"size": [int((~records["guest"]).sum())]})
