@@ -24,9 +24,12 @@ def valid_text(text: ColumnOrName) -> Column:
 
 
 def document_key() -> Column:
-    """What identifies a document in intermediate tables. Neither field is ever null."""
+    """What identifies a document in intermediate tables. Neither field is ever null.
+
+    The 64-bit ``check`` tells apart the texts that share an id or have none.
+    """
     number = F.coalesce(F.col("doc_id").cast("bigint"), F.lit(-1))
-    return F.struct(number.alias("id"), F.hash("doc_id", "text").alias("check"))
+    return F.struct(number.alias("id"), F.xxhash64("doc_id", "text").alias("check"))
 
 
 def free_name(rows: DataFrame, name: str) -> str:

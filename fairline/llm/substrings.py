@@ -42,9 +42,9 @@ BUCKET_SUFFIXES = 1 << 16
 LEAD_BYTES = 32
 RECORDS_PER_BLOCK = 1 << 11
 
-_PLACE = (("id", ">i8"), ("check", ">i4"), ("position", ">i4"))
+_PLACE = (("id", ">i8"), ("check", ">i8"), ("position", ">i4"))
 _PARTED = "bucket bigint, first binary, last binary, through bigint, records binary"
-_REPEATS = "id bigint, check int, start int, end int"
+_REPEATS = "id bigint, check bigint, start int, end int"
 
 
 def repeated_spans(
@@ -214,7 +214,7 @@ class _RepeatFinder:
         return pa.table(
             {
                 "id": suffixes["id"][found].astype(np.int64),
-                "check": suffixes["check"][found].astype(np.int32),
+                "check": suffixes["check"][found].astype(np.int64),
                 "start": end - longest[found].astype(np.int32),
                 "end": end,
             }
