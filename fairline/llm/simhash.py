@@ -111,18 +111,22 @@ def drop_near_duplicates(
     """Keep exactly one row of each group of ``mark_near_duplicates``, with its columns unchanged.
 
     It is the row with the smallest id; null ranks last, and a hash of the text decides a tie.
+    Texts are shuffled once. Only rows that repeat both id and text are then sorted to pick one.
     """
     keepers = _groups(docs, shingle, max_distance).where("document = first.document")
+    keepers = finish_pass(keepers.select("document", "count"))
     packed = docs.select(document_key().alias("document"), F.struct("*").alias("row"))
-    kept = packed.join(keepers.select("document"), "document", "left_semi")
-    return kept.dropDuplicates(["document"]).select("row.*")
+    kept = splittable_join(packed, keepers.hint("shuffle_hash"), "document")
+    repeated = kept.where("count > 1").dropDuplicates(["document"])
+    return kept.where("count = 1").unionByName(repeated).select("row.*")
 
 
 def _groups(docs: DataFrame, shingle: int, max_distance: int) -> DataFrame:
-    """Each distinct ``document`` with its ``fingerprint`` and the ``first`` one of its group."""
+    """Each ``document``, its row ``count`` and ``fingerprint``, and the ``first`` of its group."""
     fingerprint = simhash("text", shingle).alias("fingerprint")
     document = document_key().alias("document")
-    prints = finish_pass(docs.select(document, "doc_id", fingerprint).distinct())
+    prints = docs.select(document, "doc_id", fingerprint)
+    prints = finish_pass(prints.groupBy(prints.columns).count())
     rank = F.struct(F.isnull("doc_id").alias("unnamed"), F.col("doc_id").alias("id"), "document")
     nodes = finish_pass(prints.groupBy("fingerprint").agg(F.min(rank).alias("first")))
 

@@ -6,7 +6,8 @@ import xxhash
 
 from fairline.llm import queries
 from fairline.llm.simhash import drop_near_duplicates, link_fingerprints, mark_near_duplicates
-from tests.llm.samples import assert_clashes_kept, documents, prose, with_clashes
+from fairline.llm.tables import read_documents
+from tests.llm.samples import assert_clashes_kept, documents, plan_of, prose, with_clashes
 
 MASK = 2**64 - 1
 
@@ -75,6 +76,13 @@ def test_odd_rows(spark):
     assert_clashes_kept(kept, "fingerprint")
 
 
+def test_texts_of_unrepeated_rows_are_shuffled_once_and_never_sorted(spark, small_tables):
+    plan = plan_of(drop_near_duplicates(read_documents(spark, small_tables)))
+    assert len(re.findall(r"FileScan parquet \[[^]]*text#", plan)) == 1
+    assert plan.count("Exchange hashpartitioning") == 2
+    assert "Sort" not in plan and "Broadcast" not in plan
+
+
 def test_empty_table(spark):
     assert mark_near_duplicates(documents(spark, [])).collect() == []
 
