@@ -1,6 +1,8 @@
 """Arrow and NumPy steps that let a task work on texts in slices of bounded size."""
 
+import ctypes
 import re
+import sys
 from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
@@ -25,6 +27,18 @@ def runs(sizes: np.ndarray, limit: int) -> Iterator[slice]:
         start = stop
 
 
+def releasing(batches: Iterable) -> Iterator:
+    """A task's batches. After the last, the memory that the task freed goes back to the system.
+
+    Spark keeps Python workers for later tasks. The allocators of Arrow and glibc would otherwise
+    hold each worker at its peak, while its executor needs that room for shuffles.
+    """
+    yield from batches
+    pa.default_memory_pool().release_unused()
+    if sys.platform == "linux" and hasattr(libc := ctypes.CDLL(None), "malloc_trim"):
+        libc.malloc_trim(0)
+
+
 def text_slices(batches: Iterable[pa.Array]) -> Iterator[pa.Array]:
     """The texts of all batches in order, regrouped into slices."""
     for texts in batches:

@@ -24,6 +24,7 @@ from fairline.llm.arrays import (
     flat_bytes,
     in_parts,
     owners,
+    releasing,
     runs,
     text_slices,
 )
@@ -172,7 +173,7 @@ def encode(docs: DataFrame, vocabulary: Vocabulary, round_trip: bool = False) ->
 
     @F.arrow_udf(f"{fields}, decoded binary" if round_trip else fields)
     def encode_texts(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for ids, bounds in map(encoder, text_slices(batches)):
+        for ids, bounds in map(encoder, text_slices(releasing(batches))):
             starts = bounds_of(vocabulary.sizes[ids])
             offsets = (starts[:-1] - starts[bounds][owners(bounds)]).astype(np.int32)
             columns = {
@@ -194,7 +195,7 @@ def decode(token_ids: ColumnOrName, vocabulary: Vocabulary) -> Column:
 
     @F.arrow_udf("binary")
     def decode_ids(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for lists in batches:
+        for lists in releasing(batches):
             for run in runs(_lengths(lists), SLICE_BYTES):
                 yield vocabulary.decode(lists[run])
 

@@ -20,7 +20,7 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fairline.llm.arrays import SLICE_BYTES, cut_lists, runs
+from fairline.llm.arrays import SLICE_BYTES, cut_lists, releasing, runs
 from fairline.llm.frames import (
     attach,
     document_key,
@@ -139,7 +139,7 @@ def _seeds(texts: DataFrame, overlap: Overlap, wanted: Broadcast | None = None)
                 yield pa.record_batch(columns)
 
     def of_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in releasing(batches):
             for run in runs(pc.binary_length(batch["text"]).to_numpy(), SLICE_BYTES):
                 yield from of_slice(batch[run])
 

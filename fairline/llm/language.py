@@ -16,7 +16,7 @@ from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fairline.llm.arrays import bounds_of, flat_bytes, owners, text_slices
+from fairline.llm.arrays import bounds_of, flat_bytes, owners, releasing, text_slices
 from fairline.llm.frames import valid_text, with_fields
 from fairline.session import materialize
 
@@ -149,7 +149,7 @@ def identify(docs: DataFrame, network: ByteNetwork) -> DataFrame:
 
     @F.arrow_udf("lang_pred string, score double")
     def identify_texts(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        yield from map(of_slice, text_slices(batches))
+        yield from map(of_slice, text_slices(releasing(batches)))
 
     return with_fields(docs, identify_texts(valid_text("text")))
 

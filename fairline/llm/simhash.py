@@ -7,6 +7,7 @@ Fleet, "Fast search in Hamming space with multi-index hashing", 2012). Only dist
 take part, and crowded table cells are linked without forming pairs. No link is lost.
 """
 
+from collections.abc import Iterator
 from itertools import combinations, islice, repeat
 
 import numpy as np
@@ -16,6 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fairline.functions.columns import ColumnOrName
+from fairline.llm.arrays import releasing
 from fairline.llm.frames import attach, document_key, finish_pass, long_array, or_empty
 from fairline.operators.graph import connected_components
 from fairline.operators.skew import splittable_join
@@ -52,9 +54,10 @@ def simhash(text: ColumnOrName, shingle: int = SHINGLE_WORDS) -> Column:
         return np.packbits(2 * votes > voters).tobytes()
 
     @F.arrow_udf("bigint")
-    def simhash_texts(texts: pa.Array) -> pa.Array:
-        packed = b"".join(of_text(value.as_py()) for value in texts)
-        return pa.array(np.frombuffer(packed, ">i8").astype(np.int64))
+    def simhash_texts(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for texts in releasing(batches):
+            packed = b"".join(of_text(value.as_py()) for value in texts)
+            yield pa.array(np.frombuffer(packed, ">i8").astype(np.int64))
 
     return simhash_texts(or_empty(text).cast("binary"))
 
