@@ -4,6 +4,7 @@ import base64
 import hashlib
 import re
 import zlib
+from bisect import bisect_left, bisect_right
 from collections.abc import Iterator
 from typing import NamedTuple
 
@@ -11,6 +12,7 @@ import pyarrow as pa
 
 READ_BYTES = 1 << 20
 INFLATE_BYTES = 1 << 13
+PIECE_BYTES = 1 << 22
 MAX_HEADER_BYTES = 1 << 20
 
 _MEMBER = b"\x1f\x8b\x08"
@@ -46,7 +48,7 @@ class _Damage(Exception):
 class _Source:
     """Reads of a file at any offset, served from the stretch that was fetched last."""
 
-    def __init__(self, file: pa.NativeFile) -> None:
+    def __init__(self, file: "pa.NativeFile | _Member") -> None:
         self.file, self.size = file, file.size()
         self.start, self.held = 0, b""
 
@@ -58,19 +60,54 @@ class _Source:
         return self.held[offset - self.start : stop - self.start]
 
 
-def salvage(file: pa.NativeFile, members: bool = True) -> Iterator[Record | Gap]:
+class _Member:
+    """The content of a gzip member, which may be a whole archive, read like a file.
+
+    One pass checks the member and keeps the inflater's state at the start of each piece. Pieces
+    are inflated again from there when they are read, and at most three are held.
+    """
+
+    def __init__(self, source: _Source, offset: int) -> None:
+        self.source, self.bounds, self.resumes = source, [0], []
+        stream, at = zlib.decompressobj(16 + zlib.MAX_WBITS), offset
+        while not stream.eof:
+            self.resumes.append((stream.copy(), at))
+            piece, at = _inflate_piece(source, stream, at)
+            self.bounds.append(self.bounds[-1] + len(piece))
+        self.stored_length = at - offset - len(stream.unused_data)
+        self.held = {len(self.resumes) - 1: piece}
+
+    def size(self) -> int:
+        return self.bounds[-1]
+
+    def read_at(self, count: int, offset: int) -> bytes:
+        first = bisect_right(self.bounds, offset) - 1
+        pieces = map(self._piece, range(first, bisect_left(self.bounds, offset + count)))
+        skipped = offset - self.bounds[first]
+        return b"".join(pieces)[skipped : skipped + count]
+
+    def _piece(self, number: int) -> bytes:
+        if number not in self.held:
+            stream, at = self.resumes[number]
+            self.held = {n: piece for n, piece in self.held.items() if abs(n - number) == 1}
+            self.held[number], _ = _inflate_piece(self.source, stream.copy(), at)
+        return self.held[number]
+
+
+def salvage(file: pa.NativeFile | _Member, members: bool = True) -> Iterator[Record | Gap]:
     """The records and gaps of a file, in order; together they account for every byte.
 
     Checked are a gzip member's stream, checksum and length, and a record's version line, header,
     content length, closing blank line and block digest. After a failed check the search goes on,
-    from the byte after the failed start, for the next member or version line that passes.
+    from the byte after the failed start, for the next member or version line that passes. A member
+    that fails is one gap, however many records it held.
     """
     source, offset, gap = _Source(file), 0, None
     while offset < source.size:
         try:
             if members and source.read(offset, len(_MEMBER)) == _MEMBER:
-                content, length = _inflate(source, offset)
-                entries = salvage(pa.BufferReader(content), members=False)
+                member = _Member(source, offset)
+                entries, length = salvage(member, members=False), member.stored_length
             else:
                 entries = [_parse_record(source, offset)]
                 length = entries[0].length
@@ -93,19 +130,19 @@ def _next_start(source: _Source, offset: int) -> int:
     return source.size
 
 
-def _inflate(source: _Source, offset: int) -> tuple[bytes, int]:
-    """The content and stored length of the gzip member at ``offset``."""
-    stream, parts, taken = zlib.decompressobj(16 + zlib.MAX_WBITS), [], 0
-    while not stream.eof:
-        stored = source.read(offset + taken, INFLATE_BYTES)
+def _inflate_piece(source: _Source, stream: "zlib._Decompress", offset: int) -> tuple[bytes, int]:
+    """The next piece of a gzip member's content, and the offset of the first byte not yet fed."""
+    parts, size = [], 0
+    while not stream.eof and size < PIECE_BYTES:
+        stored = source.read(offset, INFLATE_BYTES)
         if not stored:
             raise _Damage("gzip member cut off")
         try:
             parts.append(stream.decompress(stored))
         except zlib.error as error:
             raise _Damage("gzip member corrupt") from error
-        taken += len(stored)
-    return b"".join(parts), taken - len(stream.unused_data)
+        offset, size = offset + len(stored), size + len(parts[-1])
+    return b"".join(parts), offset
 
 
 def _parse_record(source: _Source, offset: int) -> Record:

@@ -1,6 +1,6 @@
 """Writing pages as WARC 1.1 archives, and reading archives that may be damaged.
 
-Each task streams its files, holding one gzip member or record at a time.
+Each task streams its files, holding one record and a few megabytes around it at a time.
 """
 
 import base64

@@ -1,11 +1,14 @@
 import gzip
+import random
+import tracemalloc
+import zlib
 from collections import Counter
 
 import pyarrow as pa
 import pytest
 
 from fairline.llm import queries
-from fairline.llm.salvage import Gap, Record, salvage
+from fairline.llm.salvage import PIECE_BYTES, Gap, Record, salvage
 from fairline.llm.warc import read_archives, salvage_archives, with_originals, write_archives
 from tests.comparing import assert_same_table, connect
 from tests.llm.samples import assert_clashes_kept, flaky, plan_of, prose, with_clashes
@@ -69,6 +72,26 @@ def test_sound_oddities_are_no_damage():
     assert entries_of(b"") == []
 
 
+def test_archive_gzipped_as_one_member_is_not_held_whole():
+    chance = random.Random(0)
+    blocks = [chance.randbytes(5000) * chance.randint(1, 40) for _ in range(1200)]
+    stored = [record(block) for block in blocks]
+    stored[600] = record(b"two").replace(b": 3", b": 30000000")
+    archive = pa.BufferReader(gzip.compress(b"".join(stored), compresslevel=1))
+    tracemalloc.start()
+    found = [zlib.crc32(e.block) if isinstance(e, Record) else None for e in salvage(archive)]
+    _, peak = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert found == [None if i == 600 else zlib.crc32(block) for i, block in enumerate(blocks)]
+    assert peak < sum(map(len, stored)) / 3
+
+
+def test_record_may_span_many_pieces_of_its_member():
+    blocks = [b"one", random.Random(0).randbytes(3 * PIECE_BYTES), b"three"]
+    members = [gzip.compress(data, compresslevel=0) for data in (b"", *map(record, blocks))]
+    assert [entry.block for entry in entries_of(b"".join(members))] == blocks
+
+
 def test_gaps_are_logged_apart_from_records(spark, tmp_path):
     folder = tmp_path / "crawl 1%"
     folder.mkdir()
