@@ -91,6 +91,14 @@ def test_dropping_near_copies_broadcasts_nothing(spark, written_plans):
     assert written_plans and not any("Broadcast" in plan for plan in written_plans)
 
 
+def test_marking_near_copies_broadcasts_nothing(spark, written_plans):
+    long = prose(1, 400)
+    docs = documents(spark, [(number, f"{long} end{number}") for number in range(12)])
+    marked = mark_near_duplicates(docs)
+    assert not any("Broadcast" in plan for plan in [*written_plans, plan_of(marked)])
+    assert {row.component_id for row in marked.collect()} == {0}
+
+
 def test_empty_table(spark):
     assert mark_near_duplicates(documents(spark, [])).collect() == []
 
