@@ -7,28 +7,56 @@ from fairline.functions.names import team_key
 from fairline.functions.numbers import TOLERANCE, middle
 from fairline.functions.times import HOUR
 from fairline.models.matches import SIDE_PROBABILITIES, SIDES
-from fairline.models.odds import flatten_odds, remove_vig, valid_odds
-from fairline.operators.ranking import greatest_per_key
-from fairline.operators.timeline import slice_summaries, value_intervals
+from fairline.models.odds import entry_quotes, market_entries, remove_vig, valid_odds
+from fairline.operators.ranking import greatest_per_key, stack
+from fairline.operators.stretches import in_stretches
+from fairline.operators.timeline import highest_points, slice_summaries, value_intervals
 
 # A line is one bookmaker's price for one outcome, followed over time.
 LINE = ("event_id", "bookmaker", "market_type", "outcome_name")
 
+# An entry lists one bookmaker's outcomes for one market at one snapshot.
+ENTRY = ("event_id", "bookmaker", "market_type", "snapshot_ts")
 
-def line_points(events: DataFrame) -> DataFrame:
-    """Each line's highest valid ``decimal_odds`` per snapshot, so that repeats change nothing."""
-    quotes = valid_odds(flatten_odds(events)).where(" AND ".join(f"{c} IS NOT NULL" for c in LINE))
-    return quotes.groupBy(*LINE, "snapshot_ts").agg(F.max("decimal_odds").alias("decimal_odds"))
+QUOTES_PER_TASK = 1_000_000
 
 
-def price_intervals(events: DataFrame, earlier: DataFrame | None = None) -> DataFrame:
+def line_points(
+    events: DataFrame,
+    earlier: DataFrame | None = None,
+    rewinds: DataFrame | None = None,
+    quotes_per_task: int = QUOTES_PER_TASK,
+) -> DataFrame:
+    """Each line's highest valid ``decimal_odds`` per snapshot, so that repeats change nothing.
+
+    Such a point has a ``weight`` of 1; those of ``earlier`` are added with their own. With
+    ``rewinds``, only its events count, and of ``events`` only their snapshots from ``since`` on.
+    """
+    entries = market_entries(events).select(*ENTRY, "outcomes", F.lit(None).alias("weight"))
+    if earlier is not None:
+        outcomes = "array(named_struct('name', outcome_name, 'price', decimal_odds)) AS outcomes"
+        entries = stack([entries, earlier.selectExpr(*ENTRY, outcomes, "weight")])
+    entries = entries.where(" AND ".join(f"{name} IS NOT NULL" for name in LINE[:-1]))
+    dealt = in_stretches(entries, "event_id", "snapshot_ts", "outcomes", quotes_per_task, rewinds)
+    if rewinds is not None:
+        dealt = dealt.where("weight IS NOT NULL OR snapshot_ts >= since").drop("since")
+    quotes = valid_odds(entry_quotes(dealt)).where("outcome_name IS NOT NULL")
+    weighted = quotes.withColumn("weight", F.coalesce("weight", F.lit(1)))
+    return highest_points(weighted, LINE, "snapshot_ts", "decimal_odds")
+
+
+def price_intervals(
+    events: DataFrame,
+    earlier: DataFrame | None = None,
+    rewinds: DataFrame | None = None,
+    quotes_per_task: int = QUOTES_PER_TASK,
+) -> DataFrame:
     """The periods in which each line kept one price, with their number of ``snapshots``.
 
     ``earlier`` may hold the pieces of known intervals that lead up to ``events``, one per row.
+    ``rewinds`` may name the events to trace, each with the time ``since`` which its quotes count.
     """
-    points = line_points(events).withColumn("weight", F.lit(1))
-    if earlier is not None:
-        points = points.unionByName(earlier)
+    points = line_points(events, earlier, rewinds, quotes_per_task)
     intervals = value_intervals(points, LINE, "snapshot_ts", "decimal_odds", HOUR)
     return intervals.withColumnRenamed("weight", "snapshots")
 

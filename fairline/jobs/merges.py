@@ -13,6 +13,7 @@ from fairline.jobs.build import mart_table
 from fairline.models.mart import WORLD_CUP, Race, mart_from_bronze
 from fairline.operators.days import between_days, on_days
 from fairline.operators.ranking import stack
+from fairline.operators.skew import splittable_join
 from fairline.session import materialize
 from fairline.sources.warehouse import Log, Table, Warehouse, partition_values
 
@@ -112,15 +113,15 @@ def merge_price_intervals(
     first_day = rewinds.agg(F.to_date(F.min("since"))).first()[0]
     if first_day is None:
         return
-    marked = _lasting_until(warehouse, F.lit(first_day)).join(rewinds, "event_id", "left")
+    stored = _lasting_until(warehouse, F.lit(first_day))
+    marked = splittable_join(stored, rewinds, "event_id", how="left")
     reopened = F.expr("since IS NOT NULL AND (valid_to IS NULL OR valid_to >= since)")
+    kept, outdated = marked.where(~reopened), materialize(marked.where(reopened))
 
-    pieces = marked.where(reopened).select(*LINE, "decimal_odds", "since", F.inline("pieces"))
-    recent = between_days(history, first_day).join(rewinds, "event_id")
+    pieces = outdated.select(*LINE, "decimal_odds", "since", F.inline("pieces"))
     retraced = price_intervals(
-        recent.where("snapshot_ts >= since"), pieces.where("snapshot_ts < since").drop("since")
+        between_days(history, first_day), pieces.where("snapshot_ts < since"), rewinds
     ).withColumns({"pieces": F.sort_array("pieces"), "shelf": F.expr(SHELF)})
-    kept, outdated = marked.where(~reopened), marked.where(reopened)
     interval_table(warehouse).revise(kept, outdated, retraced, load_id)
 
 

@@ -1,8 +1,26 @@
 """Keeping work from piling up in one task."""
 
-from pyspark.sql import DataFrame
+import math
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+# Up to this many partitions Spark streams a shuffle to disk; for more it buffers the rows first.
+STREAMED_PARTITIONS = 200
+
+# By this factor tasks may outgrow their size to keep a shuffle streamed.
+OVERFILL = 4
+
+
+def tasks_for(spark: SparkSession, size: int, per_task: int) -> int:
+    """Into how many tasks to shuffle data so that each gets about ``per_task`` of its ``size``.
+
+    Adaptive execution goes by compressed bytes, which say little about nested or repetitive rows.
+    """
+    needed = math.ceil(size / per_task)
+    tasks = max(min(needed, STREAMED_PARTITIONS), math.ceil(needed / OVERFILL))
+    return max(tasks, spark.sparkContext.defaultParallelism)
+
 
 def splittable_join(
     rows: DataFrame, lookup: DataFrame, *keys: str, how: str = "inner"

@@ -4,7 +4,8 @@ A window over a whole series would put a hot series in one task. These operators
 into slices of time, work on the slices in parallel, and pass only the rows at the slices' edges
 through a per-series step. That step is bounded by the calendar, whatever the volume of data.
 
-Keys and times are never null, and a series has at most one point per time.
+Keys and times are never null, and a series has at most one point per time. ``highest_points`` makes
+such points from quotes that were dealt in stretches, which then take the place of the slices.
 """
 
 from collections.abc import Sequence
@@ -29,8 +30,11 @@ def _divided(rows: DataFrame, keys: Sequence[str], part: Column) -> tuple[DataFr
     """Add the columns that name a part of a series, and list them for use in a window.
 
     A hash comes first, because Spark sorts much faster by a number than by long, similar texts.
+    Its upper half keeps the series of one leading key together, so that their rows compress well.
     """
-    parts = rows.withColumn("_part", part).withColumn("_hash", F.xxhash64(*keys, "_part"))
+    upper = F.shiftleft(F.xxhash64(*keys[:1], "_part"), 32)
+    lower = F.shiftrightunsigned(F.xxhash64(*keys, "_part"), 32)
+    parts = rows.withColumn("_part", part).withColumn("_hash", upper.bitwiseOR(lower))
     return parts, ["_hash", "_part", *keys]
 
 
@@ -39,6 +43,17 @@ def _edges_together(at_edge: Column) -> Column:
     return F.when(~at_edge, F.col("_part"))
 
 
+def highest_points(quotes: DataFrame, keys: Sequence[str], time: str, value: str) -> DataFrame:
+    """Each series' row with the highest value per time, from rows that have a ``stretch``.
+
+    Its one sort also serves ``slice_summaries`` or ``value_intervals``.
+    """
+    divided, part = _divided(quotes, keys, F.col("stretch"))
+    earlier = F.lag(time).over(Window.partitionBy(part).orderBy(time, F.desc(value)))
+    marked = divided.withColumn("_again", earlier.eqNullSafe(F.col(time)))
+    return marked.where("NOT _again").drop("_again", "stretch")
+
+
 def with_previous(
     points: DataFrame, keys: Sequence[str], time: str, value: str, width: timedelta = HOUR
 ) -> DataFrame:

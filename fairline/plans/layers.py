@@ -127,6 +127,6 @@ def prices_at(
     spark: SparkSession, data_dir: str, moments: Collection[datetime] | None = None
 ) -> DataFrame:
     """Every line's price at given times, by default each scheduled poll and the last snapshot."""
-    warehouse, events = Warehouse.scratch(spark), read_odds_spread(spark, data_dir)
+    warehouse, events = Warehouse.scratch(spark), read_odds(spark, data_dir)
     merges.merge_price_intervals(warehouse, events, events)
     return merges.prices_at(warehouse, review_times(events) if moments is None else moments)
