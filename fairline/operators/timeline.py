@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from fairline.functions.times import DAY, HOUR, time_slice
 from fairline.operators.ranking import stack
+from fairline.operators.stretches import WHOLE
 from fairline.session import materialize
 
 # A band search narrows through these cell widths until no cell has more points than LEAF_POINTS.
@@ -38,6 +39,15 @@ def _divided(rows: DataFrame, keys: Sequence[str], part: Column) -> tuple[DataFr
     return parts, ["_hash", "_part", *keys]
 
 
+def _sliced(
+    points: DataFrame, keys: Sequence[str], time: str, width: timedelta
+) -> tuple[DataFrame, list[str]]:
+    """Divide points into slices, unless they come divided and sorted from ``highest_points``."""
+    if "_hash" in points.columns:
+        return points, ["_hash", "_part", *keys]
+    return _divided(points, keys, time_slice(time, width))
+
+
 def _edges_together(at_edge: Column) -> Column:
     """The part that collects a series' edge rows; every other row stays in its slice."""
     return F.when(~at_edge, F.col("_part"))
@@ -98,45 +108,65 @@ def value_intervals(
     ``valid_to`` is where the next interval starts, and null for the last one. Each point has a
     ``weight``, and an interval has their sum. Its ``pieces`` give its first time and its weight
     in each slice. They can stand in for its points when the series is traced again.
+
+    Only the first and last interval of each part of a divided series are shuffled a second time.
     """
-    sliced, part = _divided(points, keys, time_slice(time, width))
+    sliced, part = _sliced(points, keys, time, width)
     in_order = Window.partitionBy(part).orderBy(time)
     so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     whole = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    repeats = F.lag(value).over(in_order).eqNullSafe(F.col(value))
     pieces = (
-        sliced.withColumns(
+        sliced.withColumn("_slice", time_slice(time, width))
+        .withColumns(
             {
-                "_repeats": repeats,
+                "_repeats": F.lag(value).over(in_order).eqNullSafe(F.col(value)),
+                "_stays": F.lag("_slice").over(in_order).eqNullSafe(F.col("_slice")),
                 "_before": F.sum("weight").over(so_far) - F.col("weight"),
                 "_total": F.sum("weight").over(whole),
             }
         )
-        .where("NOT _repeats")
+        .where("NOT (_repeats AND _stays)")
         .withColumns(
             {
+                "valid_from": F.max(F.when(~F.col("_repeats"), F.col(time))).over(so_far),
                 "_next": F.lead(time).over(in_order),
                 "weight": F.coalesce(F.lead("_before").over(in_order), "_total") - F.col("_before"),
             }
         )
     )
-    regrouped, _ = _divided(pieces, keys, _edges_together(F.expr("_before = 0 OR _next IS NULL")))
-    continues = repeats & (F.col("_before") == 0)
-    return (
-        regrouped.withColumns(
-            {
-                "_start": F.when(~continues, F.col(time)),
-                "_next": F.coalesce("_next", F.lead(time).over(in_order)),
-            }
-        )
-        .withColumn("valid_from", F.max("_start").over(so_far))
-        .groupBy(*part, "valid_from", value)
+    columns = [*keys, "valid_from", "valid_to", value, "weight", "pieces"]
+    at_edge = (F.col("_part") != WHOLE) & F.expr("_before = 0 OR valid_to IS NULL")
+    runs = materialize(
+        pieces.groupBy(*part, "valid_from", value)
         .agg(
             F.max_by("_next", time).alias("valid_to"),
             F.sum("weight").alias("weight"),
             F.collect_list(F.struct(time, "weight")).alias("pieces"),
+            F.min("_before").alias("_before"),
+        )
+        .select(*columns, at_edge.alias("_edge"))
+    )
+    joined = _join_edges(runs.where("_edge"), keys, value)
+    return stack([runs.where("NOT _edge"), joined]).select(columns)
+
+
+def _join_edges(edges: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
+    """Let each part's last interval end where the next part starts, or go on into it."""
+    in_order = Window.partitionBy(*keys).orderBy("_start")
+    so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    after_open = F.lag(F.isnull("valid_to"), default=False).over(in_order)
+    continues = after_open & F.lag(value).over(in_order).eqNullSafe(F.col(value))
+    end = F.coalesce("valid_to", F.lead("_start").over(in_order))
+    return (
+        edges.withColumnRenamed("valid_from", "_start")
+        .withColumns({"_continues": continues, "_end": end})
+        .withColumn("valid_from", F.max(F.when(~F.col("_continues"), F.col("_start"))).over(so_far))
+        .groupBy(*keys, "valid_from", value)
+        .agg(
+            F.max_by("_end", "_start").alias("valid_to"),
+            F.sum("weight").alias("weight"),
+            F.flatten(F.collect_list("pieces")).alias("pieces"),
         )
-        .select(*keys, "valid_from", "valid_to", value, "weight", "pieces")
     )
 
 

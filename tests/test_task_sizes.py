@@ -66,4 +66,15 @@ def test_quotes_are_never_gathered_by_event_alone(warehouse, events, configure,
     configure({"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.shuffle.partitions": "199"})
     merges.merge_price_intervals(warehouse, events, events)
     (tracing,) = (plan for plan in written_plans if "Window" in plan and "outcomes" in plan)
-    assert ["event_id"] not in shuffle_keys(tracing) and ["event_id", "stretch"] in shuffle_keys(tracing)
+    assert shuffle_keys(tracing) == [["event_id", "stretch"]] * 2
+    assert tracing.count("- Sort ") == 1 and ", 199)" not in tracing
+
+
+def test_a_divided_event_is_retraced_in_one_shuffle_of_its_quotes(events, intervals, written_plans):
+    since = F.expr("TIMESTAMP_NTZ '2026-07-01 01:00:00'")
+    known = lines.price_intervals(events.where(F.col("snapshot_ts") < since))
+    pieces = known.select(*lines.LINE, "decimal_odds", F.inline("pieces")).localCheckpoint()
+    rewinds = events.select("event_id", since.alias("since")).distinct().localCheckpoint()
+    retraced = lines.price_intervals(events, pieces, rewinds, quotes_per_task=100)
+    assert shuffle_keys(written_plans[-1]) == [["event_id", "stretch"]] * 2
+    assert_rows(retraced.drop("pieces"), intervals)
