@@ -61,16 +61,17 @@ def price_intervals(
     return intervals.withColumnRenamed("weight", "snapshots")
 
 
-def line_movement(events: DataFrame) -> DataFrame:
+def line_movement(events: DataFrame, quotes_per_task: int = QUOTES_PER_TASK) -> DataFrame:
     """Each line's first and last price, and its moves in terms of implied probability."""
     inner = [
         F.count("*").alias("snapshots"),
         F.expr("count_if(decimal_odds != previous_decimal_odds) AS moves"),
         F.expr("max(abs(1 / decimal_odds - 1 / previous_decimal_odds)) AS largest"),
     ]
-    days = slice_summaries(line_points(events), LINE, "snapshot_ts", "decimal_odds", inner)
+    points = line_points(events, quotes_per_task=quotes_per_task)
+    stretches = slice_summaries(points, LINE, "snapshot_ts", "decimal_odds", inner)
     opening, latest = F.min_by("first", "start"), F.max_by("last", "start")
-    return days.groupBy(*LINE).agg(
+    return stretches.groupBy(*LINE).agg(
         F.sum("snapshots").alias("snapshots"),
         opening.alias("opening_odds"),
         latest.alias("latest_odds"),

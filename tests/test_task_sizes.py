@@ -78,3 +78,15 @@ def test_a_divided_event_is_retraced_in_one_shuffle_of_its_quotes(events, interv
     retraced = lines.price_intervals(events, pieces, rewinds, quotes_per_task=100)
     assert shuffle_keys(written_plans[-1]) == [["event_id", "stretch"]] * 2
     assert_rows(retraced.drop("pieces"), intervals)
+
+
+@pytest.mark.parametrize("quotes_per_task", [100, 10_000])
+def test_line_movement_shuffles_quotes_once(events, prices, quotes_per_task):
+    expected = []
+    for event, points in prices.items():
+        odds = [price for _, price in points]
+        moves, net = len(list(groupby(odds))) - 1, 1 / odds[-1] - 1 / odds[0]
+        expected.append((event, len(odds), odds[0], odds[-1], moves, net, 0.25))
+    movement = lines.line_movement(events, quotes_per_task)
+    assert shuffle_keys(planned(movement)) == [list(lines.LINE), ["event_id", "stretch"]]
+    assert_rows(movement.drop(*lines.LINE[1:]), expected)
