@@ -7,8 +7,9 @@ from fairline.functions.names import team_key
 from fairline.functions.numbers import TOLERANCE, middle
 from fairline.functions.times import HOUR
 from fairline.models.matches import SIDE_PROBABILITIES, SIDES
-from fairline.models.odds import entry_quotes, market_entries, remove_vig, valid_odds
+from fairline.models.odds import entry_quotes, fair_quotes, market_entries, valid_odds
 from fairline.operators.ranking import greatest_per_key, stack
+from fairline.operators.skew import tasks_for
 from fairline.operators.stretches import in_stretches
 from fairline.operators.timeline import highest_points, slice_summaries, value_intervals
 
@@ -81,16 +82,21 @@ def line_movement(events: DataFrame, quotes_per_task: int = QUOTES_PER_TASK) ->
     )
 
 
-def bookmaker_consensus(events: DataFrame) -> DataFrame:
+def bookmaker_consensus(events: DataFrame, quotes_per_task: int = QUOTES_PER_TASK) -> DataFrame:
     """The median and range of the bookmakers' fair probabilities per outcome and snapshot.
 
     Each bookmaker is first reduced to one opinion, so a median sees one value per bookmaker.
+    The only shuffle brings together the books of each snapshot, with their quotes still nested.
     """
-    outcome = ["event_id", "snapshot_ts", "market_type", "outcome_key"]
+    snapshot = ["event_id", "snapshot_ts"]
+    outcome = [*snapshot, "market_type", "outcome_key"]
+    entries = market_entries(events).select(*ENTRY, "outcomes")
+    entries = entries.where("market_type IN ('h2h', 'outrights') AND bookmaker IS NOT NULL")
+    quotes = entries.agg(F.sum(F.array_size("outcomes"))).first()[0] or 0
+    tasks = tasks_for(events.sparkSession, quotes, quotes_per_task)
     opinions = (
-        remove_vig(events)
-        .where("market_type IN ('h2h', 'outrights')")
-        .where("bookmaker IS NOT NULL AND outcome_name IS NOT NULL")
+        fair_quotes(entries.repartition(tasks, *snapshot))
+        .where("outcome_name IS NOT NULL")
         .withColumn("outcome_key", team_key("outcome_name"))
         .groupBy(*outcome, "bookmaker")
         .agg(F.avg("fair_probability").alias("opinion"))

@@ -104,7 +104,11 @@ def _silver(quotes: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
 
 def books(events: DataFrame) -> DataFrame:
     """Market entries with their number of valid ``quotes`` and their ``overround``."""
-    return market_entries(events).selectExpr(
+    return _with_book_totals(market_entries(events))
+
+
+def _with_book_totals(entries: DataFrame) -> DataFrame:
+    return entries.selectExpr(
         "*",
         "aggregate(outcomes.price, 0, (n, price) -> IF(price > 1, n + 1, n)) AS quotes",
         "aggregate(outcomes.price, 0D, (sum, price) -> IF(price > 1, sum + 1 / price, sum))"
@@ -112,10 +116,15 @@ def books(events: DataFrame) -> DataFrame:
     )
 
 
+def fair_quotes(entries: DataFrame) -> DataFrame:
+    """The valid quotes of market entries, each with its share of its book, ``fair_probability``."""
+    quotes = with_implied_probability(valid_odds(entry_quotes(_with_book_totals(entries))))
+    return quotes.selectExpr("*", "implied_probability / overround AS fair_probability")
+
+
 def remove_vig(events: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
     """One row per valid quote with its ``fair_probability``, scaled so its book adds up to 1."""
-    quotes = with_implied_probability(valid_odds(entry_quotes(books(events))))
-    return quotes.selectExpr(
+    return fair_quotes(market_entries(events)).selectExpr(
         "event_id",
         "snapshot_ts",
         "sport_key",
@@ -125,7 +134,7 @@ def remove_vig(events: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
         "outcome_name",
         "implied_probability",
         "overround",
-        "implied_probability / overround AS fair_probability",
+        "fair_probability",
         *carry,
     )
 

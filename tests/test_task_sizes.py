@@ -90,3 +90,11 @@ def test_line_movement_shuffles_quotes_once(events, prices, quotes_per_task):
     movement = lines.line_movement(events, quotes_per_task)
     assert shuffle_keys(planned(movement)) == [list(lines.LINE), ["event_id", "stretch"]]
     assert_rows(movement.drop(*lines.LINE[1:]), expected)
+
+
+def test_consensus_shuffles_books_once_into_tasks_by_their_size(events, prices):
+    consensus = lines.bookmaker_consensus(events, quotes_per_task=24)
+    assert shuffle_keys(planned(consensus)) == [["event_id", "snapshot_ts"]]
+    assert consensus.rdd.getNumPartitions() >= 26
+    expected = [(event, time, 1, 0.5) for event, points in prices.items() for time, _ in points]
+    assert_rows(consensus.select("event_id", "snapshot_ts", "bookmakers", "median_prob"), expected)
