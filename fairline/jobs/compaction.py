@@ -1,18 +1,25 @@
 """Merging the small files that frequent and late loads leave in bronze, without changing a row."""
 
-from collections import Counter
+from collections import defaultdict
 from datetime import date
 from functools import partial
-from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from fairline.jobs.ingest import bronze
 from fairline.session import run_together
 from fairline.sources import files
 from fairline.sources.feeds import FEEDS
-from fairline.sources.warehouse import ORIGIN, Log, Warehouse, content_digests, new_load_id
+from fairline.sources.warehouse import (
+    ORIGIN,
+    Log,
+    Warehouse,
+    content_digests,
+    new_load_id,
+    partition_folder,
+)
 
 TARGET_BYTES = 128 << 20
 
@@ -39,27 +46,37 @@ def compact(log: Log, target_bytes: int = TARGET_BYTES) -> list[date]:
     The merged files replace the old ones in one swap, after they proved to hold the same rows. All
     columns stay, and each row records the load that first stored it, so that streams count it once.
     No load and no unfinished micro-batch of a stream may overlap with a compaction.
+
+    Days are merged side by side. Rows stream from a day's old files into its new ones, unsorted.
     """
     log.swaps.complete()
     small = data_files(log).where(2 * F.col("length") < target_bytes)
     is_new = ~F.col("load_id").startswith(COMPACTED)
     due = small.groupBy("snapshot_date").agg(((F.count("*") > 1) & F.bool_or(is_new)).alias("due"))
     chosen = small.join(due.where("due"), "snapshot_date", "left_semi").collect()
-    day_bytes = Counter()
+    days = defaultdict(list)
     for file in chosen:
-        day_bytes[file.snapshot_date] += file.length
+        days[file.snapshot_date].append(file)
     if chosen:
         names = [file.name for file in chosen]
         load_id, stage = COMPACTED + new_load_id(), log.swaps.new_stage()
-        rows, folder = _read_files(log, names), f"{stage}/load_id={load_id}"
-        dealt = _one_task_per_file(rows, day_bytes, target_bytes)
-        dealt.write.parquet(folder, partitionBy="snapshot_date")
+        stored, folder = _read_files(log, names), f"{stage}/load_id={load_id}"
+
+        def merge(day: date) -> None:
+            own = _read_files(log, [file.name for file in days[day]], stored.schema)
+            count = max(1, round(sum(file.length for file in days[day]) / target_bytes))
+            dealt = _one_task_per_file(_with_origin(own).drop("snapshot_date"), count)
+            dealt.write.parquet(f"{folder}/{partition_folder('snapshot_date', day)}")
+
+        cores = log.spark.sparkContext.defaultParallelism
+        run_together(log.spark, *(partial(merge, day) for day in days), at_once=cores)
+        rows = _with_origin(stored)
         merged = log.spark.read.schema(rows.schema).parquet(folder).select(rows.columns)
         before, after = content_digests([rows, merged], "snapshot_date")
         if before != after:
             raise RuntimeError(f"the merged files of {log.path} hold other rows; nothing changed")
         log.swaps.commit(stage, load_id, names)
-    return sorted(day_bytes)
+    return sorted(days)
 
 
 def compact_bronze(warehouse: Warehouse, target_bytes: int = TARGET_BYTES) -> dict[str, list[date]]:
@@ -74,17 +91,19 @@ def _load_and_day(path: str) -> tuple[Column, Column]:
     return load_id.alias("load_id"), day.try_cast("date").alias("snapshot_date")
 
 
-def _read_files(log: Log, names: list[str]) -> DataFrame:
-    rows = log.spark.read.parquet(*(f"{log.path}/{name}" for name in names), mergeSchema=True)
+def _read_files(log: Log, names: list[str], schema: StructType | None = None) -> DataFrame:
+    reader = log.spark.read.schema(schema) if schema else log.spark.read.option("mergeSchema", True)
+    return reader.parquet(*(f"{log.path}/{name}" for name in names))
+
+
+def _with_origin(rows: DataFrame) -> DataFrame:
     load_id, day = _load_and_day("_metadata.file_path")
     origin = F.coalesce(ORIGIN, load_id) if ORIGIN in rows.columns else load_id
     return rows.withColumns({ORIGIN: origin, "snapshot_date": day})
 
 
-def _one_task_per_file(rows: DataFrame, day_bytes: dict[date, int], target_bytes: int) -> DataFrame:
-    """Give each day tasks in proportion to its size. Rows are dealt by place, so copies spread."""
-    counts = [max(1, round(size / target_bytes)) for size in day_bytes.values()]
-    day = F.array_position(F.lit(list(day_bytes)), F.col("snapshot_date")).cast("int")
-    first, count = (F.element_at(F.lit(v), day) for v in ([0, *accumulate(counts)], counts))
-    place = F.hash("_metadata.file_path", F.shiftright("_metadata.row_index", 6))
-    return rows.repartitionById(sum(counts), first + F.pmod(place, count))
+def _one_task_per_file(rows: DataFrame, count: int) -> DataFrame:
+    """Gather a day's scan into ``count`` tasks. Only a scan with fewer than that is shuffled."""
+    if count > 1 and rows.rdd.getNumPartitions() < count:
+        return rows.repartition(count)
+    return rows.coalesce(count)

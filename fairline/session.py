@@ -71,8 +71,10 @@ def materialize_all(*frames: DataFrame) -> list[DataFrame]:
     return run_together(frames[0].sparkSession, *(partial(materialize, f) for f in frames))
 
 
-def run_together(spark: SparkSession, *actions: Callable[[], object]) -> list:
-    """Submit independent Spark actions at once and return their results in order."""
-    with ThreadPoolExecutor(len(actions)) as pool:
+def run_together(
+    spark: SparkSession, *actions: Callable[[], object], at_once: int | None = None
+) -> list:
+    """Submit independent Spark actions, by default all at once; return their results in order."""
+    with ThreadPoolExecutor(at_once or len(actions)) as pool:
         futures = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
         return [future.result() for future in futures]

@@ -47,6 +47,14 @@ def test_a_large_day_becomes_several_files_once(spark, warehouse):
     assert_rows(log.read().select("id"), spark.range(12_000))
 
 
+def test_days_are_merged_without_shuffling_or_sorting_rows(warehouse, written_plans):
+    log = ingest.bronze(warehouse, MARKETS)
+    append(log, [1, 2])
+    append(log, [1, 2])
+    assert len(compaction.compact(log)) == len(log.read().inputFiles()) == 2
+    assert written_plans and not any("Exchange" in p or "Sort" in p for p in written_plans)
+
+
 @pytest.mark.parametrize("renames", range(5))
 def test_stopped_compaction_neither_loses_nor_doubles_rows(warehouse, renames):
     log = ingest.bronze(warehouse, MARKETS)
