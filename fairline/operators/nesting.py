@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
+from fairline.operators.copies import group_copies
 from fairline.operators.ranking import stack
 from fairline.session import materialize
 
@@ -22,21 +23,19 @@ MICROSECOND_TIMES = {
 def with_row_ids(rows: DataFrame, copies_per_task: int = COPIES_PER_TASK) -> DataFrame:
     """Add a unique ``row_id``: a digest of the row's content and its number among its copies.
 
-    The ids depend on neither row order nor partitioning. Copies are counted before the shuffle
-    and written out again after it; a row with very many copies is shared among tasks.
+    The ids depend on neither row order nor partitioning. Each distinct row is stored once with
+    its number of copies and read out that often; a row with very many is shared among tasks.
     """
     content = F.to_json(F.struct(*rows.columns), MICROSECOND_TIMES)
-    distinct = (
-        rows.groupBy(rows.columns)
-        .agg(F.count("*").alias("_copies"))
-        .withColumn("_digest", F.substring(F.sha2(content, 256), 1, 32))
-        .withColumn("_from", F.explode(F.sequence(F.lit(1), "_copies", F.lit(copies_per_task))))
-    )
+    counted = group_copies(rows, rows.columns, F.count("*").alias("_copies"))
+    stored = materialize(counted.withColumn("_digest", F.substring(F.sha2(content, 256), 1, 32)))
+    starts = F.explode(F.sequence(F.lit(1), "_copies", F.lit(copies_per_task)))
+    many = stored.where(F.col("_copies") > copies_per_task).withColumn("_from", starts)
     tasks = rows.sparkSession.sparkContext.defaultParallelism
-    overflow = distinct.where("_from > 1").repartition(tasks, "_digest", "_from")
+    overflow = many.where("_from > 1").repartition(tasks, "_digest", "_from")
     numbers = F.sequence("_from", F.least("_copies", F.col("_from") + (copies_per_task - 1)))
     return (
-        stack([distinct.where("_from = 1"), overflow])
+        stack([stored.withColumn("_from", F.lit(1)), overflow])
         .withColumn("_number", F.explode(numbers))
         .select(F.concat_ws("-", "_digest", "_number").alias("row_id"), *rows.columns)
     )
@@ -48,7 +47,7 @@ def normalize_nested(rows: DataFrame, name: str, carry: Sequence[str] = ()) -> d
     Each table has its level's other fields and a ``row_id``. A child also has ``parent_id``, its
     ``list_idx`` from 0, and the top-level columns named in ``carry``. Parents precede children.
     """
-    return _split_level(materialize(with_row_ids(rows)), name, carry)
+    return _split_level(with_row_ids(rows), name, carry)
 
 
 def _split_level(level: DataFrame, name: str, carry: Sequence[str]) -> dict[str, DataFrame]:

@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 
 from fairline.analytics import lines
 from fairline.jobs import merges
+from fairline.operators.copies import group_copies
+from fairline.operators.nesting import with_row_ids
 from tests.builders import at, odds_table, offer, race
 from tests.comparing import assert_rows
 
@@ -98,3 +100,18 @@ def test_consensus_shuffles_books_once_into_tasks_by_their_size(events, prices):
     assert consensus.rdd.getNumPartitions() >= 26
     expected = [(event, time, 1, 0.5) for event, points in prices.items() for time, _ in points]
     assert_rows(consensus.select("event_id", "snapshot_ts", "bookmakers", "median_prob"), expected)
+
+
+def test_row_ids_hold_no_rows_before_the_shuffle(events, written_plans):
+    assert with_row_ids(events).count() == events.count()
+    (counting,) = written_plans
+    assert shuffle_keys(counting) == [["_mark"]]
+    assert "Aggregate" not in counting.partition("Exchange")[2]
+
+
+def test_tasks_follow_the_size_of_rows_and_a_mass_of_copies_is_collapsed_first(spark):
+    rows = spark.range(3_000).selectExpr("array(lpad(string(least(id, 1000)), 960, '0')) AS words")
+    counted = group_copies(rows, ["words"], F.count("*").alias("copies"), bytes_per_task=100_000)
+    assert "partial_count" in planned(counted).rpartition("Exchange")[2]
+    assert counted.rdd.getNumPartitions() > 30
+    assert_rows(counted.groupBy("copies").count(), [(1, 1_000), (2_000, 1)])
