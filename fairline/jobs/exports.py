@@ -11,6 +11,7 @@ from fairline.jobs.build import mart_table, stored_bronze
 from fairline.models.markets import silver_markets
 from fairline.models.mart import WORLD_CUP, Race, divergence_mart
 from fairline.models.odds import silver_odds
+from fairline.operators.copies import group_copies
 from fairline.operators.nesting import normalize_nested
 from fairline.session import materialize, run_together
 from fairline.sources.schemas import SPLIT_TABLES
@@ -107,11 +108,11 @@ def write_split_odds(warehouse: Warehouse, events: DataFrame) -> dict[str, DataF
 def without_replays(rows: DataFrame) -> DataFrame:
     """One row per set of ``copies`` that differ only in their load, with the first ``loaded_at``.
 
-    Each task collapses its own copies before the shuffle, so a huge set of them is harmless.
+    A huge set of copies is collapsed before the shuffle, so it is harmless.
     """
     content = [name for name in rows.columns if name not in ("loaded_at", "load_id")]
     first_load = F.min("loaded_at").alias("loaded_at")
-    return rows.groupBy(content).agg(first_load, F.count("*").alias("copies"))
+    return group_copies(rows, content, first_load, F.count("*").alias("copies"))
 
 
 def write_deduplicated(

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from fairline.analytics import lines
 from fairline.jobs import merges
+from fairline.jobs.exports import without_replays
 from fairline.operators.copies import group_copies
 from fairline.operators.nesting import with_row_ids
 from tests.builders import at, odds_table, offer, race
@@ -115,3 +116,10 @@ def test_tasks_follow_the_size_of_rows_and_a_mass_of_copies_is_collapsed_first(s
     assert "partial_count" in planned(counted).rpartition("Exchange")[2]
     assert counted.rdd.getNumPartitions() > 30
     assert_rows(counted.groupBy("copies").count(), [(1, 1_000), (2_000, 1)])
+
+
+def test_replays_are_dropped_without_holding_rows_before_the_shuffle(events):
+    kept = without_replays(events.unionByName(events))
+    assert shuffle_keys(planned(kept)) == [["_mark"]]
+    assert "Aggregate" not in planned(kept).partition("Exchange")[2]
+    assert_rows(kept.groupBy("copies").count(), [(2, events.count())])
