@@ -1,43 +1,106 @@
 """Connected components of a graph of any size or shape."""
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fairline.operators.skew import splittable_join
 from fairline.session import materialize
 
+# About how many links a task holds in memory at once.
+LINKS_AT_ONCE = 250_000
 
-def connected_components(links: DataFrame, groups: Sequence[str]) -> DataFrame:
+
+def connected_components(
+    links: DataFrame, groups: Sequence[str], at_once: int = LINKS_AT_ONCE
+) -> DataFrame:
     """Label each linked ``node`` with a ``component`` that all nodes connected to it share.
 
-    ``links`` joins a ``node`` to an ``other`` of the same group, in either direction. Each pass
-    merges every node into the neighbour that a fresh hash ranks first. That shrinks the graph by
-    a constant share on average, so even a long chain takes logarithmically many passes
+    ``links`` joins a ``node`` to an ``other`` of the same group, in either direction. Every task
+    first reduces its own links to stars. While more than ``at_once`` links are left, a pass merges
+    every node into the neighbour that a fresh hash ranks first. That shrinks the graph by a
+    constant share on average, so even a long chain takes logarithmically many passes
     (Boegeholz, Brand and Todor, "In-database connected component analysis", 2020).
+
+    Spark keeps the plans and task records of every pass in one process's memory. So the last
+    ``at_once`` links are settled in one step, whatever their shape, and no plan spans two passes.
     """
+
+    def reduced(rows: DataFrame) -> DataFrame:
+        stars = _stars(rows.where("node != other"), groups, at_once)
+        return materialize(stars.where("node != other"))
+
     both_ways = F.expr("stack(2, node, other, other, node) AS (node, other)")
-    edges = materialize(links.where("node != other").select(*groups, both_ways).distinct())
+    edges = reduced(links)
     merges = []
-    while not edges.isEmpty():
+    while edges.count() > at_once:
         ranks = [
             F.struct(F.xxhash64(F.lit(len(merges)), end).alias("rank"), F.col(end).alias("node"))
             for end in ("node", "other")
         ]
         target = F.min(F.least(*ranks))["node"].alias("component")
-        merges.append(materialize(edges.groupBy(*groups, "node").agg(target)))
+        neighbours = edges.select(*groups, both_ways).groupBy(*groups, "node")
+        merges.append(materialize(neighbours.agg(target)))
         for end in ("node", "other"):
             edges = _relabel(edges, end, merges[-1], groups)
-        edges = materialize(edges.where("node != other").distinct())
+        edges = reduced(edges)
 
     # Going from the last and smallest graph back to the first keeps every join small.
-    labels = merges.pop() if merges else edges.withColumnRenamed("other", "component")
+    labels = _stars(edges.coalesce(1), groups, at_once).withColumnRenamed("other", "component")
     while merges:
-        labels = _relabel(merges.pop(), "component", labels, groups)
+        labels = _relabel(merges.pop(), "component", materialize(labels), groups)
     return labels
 
 
+def _stars(links: DataFrame, groups: Sequence[str], at_once: int) -> DataFrame:
+    """Link each ``node`` to the smallest ``other``, or itself, that it reaches within its task.
+
+    The same nodes stay connected. A task with over ``at_once`` links takes them in portions.
+    """
+    keys = [*groups, "node"]
+
+    def roots(ends: np.ndarray, nodes: int) -> np.ndarray:
+        parents = np.arange(nodes)
+        while ends.size:
+            np.minimum.at(parents, ends.max(axis=0), ends.min(axis=0))
+            while not np.array_equal(parents, grandparents := parents[parents]):
+                parents = grandparents
+            ends = parents[ends]
+            ends = ends[:, ends[0] != ends[1]]
+        return parents
+
+    def of_portion(batches: list[pa.RecordBatch]) -> list[pa.RecordBatch]:
+        portion = pa.Table.from_batches(batches)
+        sides = [portion.select([*groups, end]).rename_columns(keys) for end in ("node", "other")]
+        ends = pa.concat_tables(sides)
+        numbers = np.zeros(len(ends), np.int64)
+        for column in ends.columns:
+            ranks = pc.rank(column, tiebreaker="dense").to_numpy().astype(np.int64)
+            combined = numbers * len(ends) + ranks
+            _, firsts, numbers = np.unique(combined, return_index=True, return_inverse=True)
+        nodes = ends.take(firsts)
+        centres = nodes["node"].take(roots(numbers.reshape(2, -1), len(nodes)))
+        return nodes.append_column("other", centres).to_batches()
+
+    def connect(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held, size = [], 0
+        for batch in batches:
+            held.append(batch)
+            size += len(batch)
+            if size > at_once:
+                yield from of_portion(held)
+                held, size = [], 0
+        if size:
+            yield from of_portion(held)
+
+    links = links.select(*keys, "other")
+    return links.mapInArrow(connect, links.schema)
+
+
 def _relabel(rows: DataFrame, column: str, labels: DataFrame, groups: Sequence[str]) -> DataFrame:
     """Replace the nodes in ``column`` by their components, where they have one.
 

@@ -99,6 +99,23 @@ def test_marking_near_copies_broadcasts_nothing(spark, written_plans):
     assert {row.component_id for row in marked.collect()} == {0}
 
 
+def test_a_long_run_of_revisions_takes_no_more_passes_than_a_single_copy(spark, written_plans):
+    words = prose(1, 700).split()
+    texts = [" ".join(words[start : start + 400]) for start in range(300)]
+    mark_near_duplicates(documents(spark, [(0, texts[0]), (1, texts[0])]))
+    passes = len(written_plans)
+    written_plans.clear()
+    marked = mark_near_duplicates(documents(spark, list(enumerate(texts))))
+    assert len(written_plans) == passes
+
+    prints = [brute_fingerprint(text) for text in texts]
+    groups = groups_of(prints, brute_links(prints, 3))
+    assert max(map(len, groups)) > 50
+    firsts = {value: min(map(prints.index, group)) for group in groups for value in group}
+    found = [row.component_id for row in sorted(marked.collect())]
+    assert found == [firsts[value] for value in prints]
+
+
 def test_empty_table(spark):
     assert mark_near_duplicates(documents(spark, [])).collect() == []
 

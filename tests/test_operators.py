@@ -14,6 +14,7 @@ from fairline.operators.days import from_newest_days
 from fairline.operators.graph import connected_components
 from fairline.operators.nesting import broken_links, with_row_ids
 from fairline.operators.ranking import greatest_per_key, with_position, with_standing
+from fairline.session import materialize
 from tests.builders import at, frame, odds_table, offer, race
 from tests.comparing import assert_rows, rows_of
 
@@ -130,3 +131,25 @@ def test_components_follow_long_chains_and_stay_within_groups(spark):
         members.agg(F.min("node"), F.max("node"), F.count("*")).drop("component"),
         [("a", 0, 100, 101), ("a", 500, 519, 20), ("b", 1, 500, 2)],
     )
+
+
+def test_components_of_more_links_than_a_task_holds_keep_plans_flat(
+    spark, configure, written_plans
+):
+    configure({"spark.sql.execution.arrow.maxRecordsPerBatch": "3"})
+    chains = [("a", node, node + 1) for node in range(200) if node != 120]
+    star = [("b", 7, leaf) for leaf in range(40)]
+    pairs = [("c", node + 1, node) for node in range(0, 20, 2)]
+    rows = [(scope, f"n{a}", f"n{b}") for scope, a, b in [*chains, *star, *pairs, *pairs]]
+    random.Random(1).shuffle(rows)
+    links = frame(spark, "scope string, node string, other string", [*rows, ("a", "n0", None)])
+    labels = materialize(connected_components(links, ["scope"], at_once=8))
+    assert len(written_plans) > 10
+    assert max(plan.count("Join") for plan in written_plans) == 2
+
+    members = labels.groupBy("scope", "component").agg(F.sort_array(F.collect_list("node")))
+    spans = [("a", 0, 121), ("a", 121, 201), ("b", 0, 40), *(("c", b, a + 1) for _, a, b in pairs)]
+    expected = [(scope, sorted(f"n{node}" for node in range(a, b))) for scope, a, b in spans]
+    found = members.collect()
+    assert sorted((scope, nodes) for scope, _, nodes in found) == sorted(expected)
+    assert all(component in nodes for _, component, nodes in found)
